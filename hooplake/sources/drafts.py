@@ -1,0 +1,60 @@
+"""Drafts: the new content of some partitions, saved in full before the table is touched.
+
+Spark swaps partitions one by one, so a job that stops in the middle of its commit can lose a partition.
+That is harmless when the rows can be derived again, and fatal when they came from the partition itself.
+Such rewrites save a draft first, and the next writer publishes any sealed draft that was left behind.
+"""
+
+from __future__ import annotations
+
+import json
+import uuid
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
+
+from pyspark.sql import SparkSession
+
+from hooplake.sources.folders import Folder
+
+_SEAL = "partitions.json"
+_PUBLISHED = "published"
+
+
+class Draft:
+    """A folder with the new rows and, once they are complete, a seal naming the partitions they replace."""
+
+    def __init__(self, folder: Folder):
+        self.folder = folder
+        self.rows_path = folder.child("rows").path
+
+    @classmethod
+    @contextmanager
+    def create(cls, spark: SparkSession, parent: str) -> Iterator[Draft]:
+        """A new draft that is cleaned up when the block ends well, and kept for recovery otherwise."""
+        draft = cls(Folder(spark, parent).child(uuid.uuid4().hex))
+        yield draft
+        # The seal goes first, so that a half-removed draft is never taken for a complete one.
+        own = draft.folder
+        own.system.delete(own.child(_SEAL).hadoop_path, False)
+        own.system.delete(own.hadoop_path, True)
+
+    @classmethod
+    def left_behind(cls, spark: SparkSession, parent: str) -> list[Draft]:
+        """The sealed drafts of stopped runs that nobody has published since."""
+        return [
+            cls(folder)
+            for folder in Folder(spark, parent).children()
+            if folder.child(_SEAL).exists() and not folder.child(_PUBLISHED).exists()
+        ]
+
+    def seal(self, partitions: Iterable[Sequence[str]]) -> None:
+        """Declare the rows complete."""
+        self.folder.write_text(_SEAL, json.dumps(sorted(partitions)))
+
+    def partitions(self) -> list[list[str]]:
+        """The partitions that the sealed rows replace."""
+        return json.loads(self.folder.read_text(_SEAL))
+
+    def mark_published(self) -> None:
+        """Retire another run's draft. Its files are left for the owner of the storage to expire."""
+        self.folder.write_text(_PUBLISHED, "")
