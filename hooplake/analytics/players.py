@@ -18,6 +18,7 @@ from hooplake.functions.measures import ratio, rollup_level, true_shooting
 from hooplake.functions.seasons import dated_within
 from hooplake.functions.tallies import BOX_FIGURES, tallies
 from hooplake.schemas import SEASON
+from hooplake.sources.warehouse import GOLD, Warehouse
 
 LEADER_FIGURES = ("pts", "reb", "stl", "blk", "fg3m")
 LEADERS = 10
@@ -100,3 +101,8 @@ def distinct_players(sketches: DataFrame) -> DataFrame:
         F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("players"),
     )
     return levels.where(F.col("events") > 0).select("level", "season_id", "game_month", "events", "players")
+
+
+def count_players(warehouse: Warehouse, plays: DataFrame) -> DataFrame:
+    """Store the monthly sketches in the gold table `monthly_player_sketches` and answer from that table."""
+    return distinct_players(warehouse.save(GOLD, "monthly_player_sketches", monthly_player_sketches(plays)))

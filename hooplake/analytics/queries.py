@@ -1,26 +1,14 @@
 """The reports, each run straight from a folder of feeds."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hooplake.analytics import form, lineups, players, possessions, results, scoring, seasons, shots
 from hooplake.functions.events import is_credited, is_shot
-from hooplake.operators.sequences import Sequences
-from hooplake.plans.staging import stage_gamelog_feed, stage_play_feed
+from hooplake.plans.queries import staged_box_scores, staged_games
 from hooplake.schemas import SEASON
 from hooplake.sources.feeds import Feeds
-from hooplake.sources.warehouse import GOLD, SILVER, Warehouse
-
-
-def staged_box_scores(spark: SparkSession, feed_dir: str) -> DataFrame:
-    """The staged box scores of a folder of feeds."""
-    return stage_gamelog_feed(Feeds(spark, feed_dir).gamelogs)
-
-
-def staged_games(spark: SparkSession, feed_dir: str, where: Column | None = None) -> Sequences:
-    """The staged plays of a folder of feeds, game by game. Events that fail `where` are never shuffled."""
-    feeds = Feeds(spark, feed_dir)
-    return stage_play_feed(feeds.gamelogs, feeds.plays, where)
+from hooplake.sources.warehouse import SILVER, Warehouse
 
 
 def game_results(spark: SparkSession, feed_dir: str) -> DataFrame:
@@ -128,8 +116,7 @@ def player_season_shooting(spark: SparkSession, feed_dir: str) -> DataFrame:
 def approx_distinct_players(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Estimated numbers of different players, answered from stored monthly sketches."""
     plays = staged_games(spark, feed_dir, is_credited(F.col("player_id"))).rows()
-    sketches = players.monthly_player_sketches(plays)
-    return players.distinct_players(Warehouse.scratch(spark).save(GOLD, "monthly_player_sketches", sketches))
+    return players.count_players(Warehouse.scratch(spark), plays)
 
 
 def shot_chart_grid(spark: SparkSession, feed_dir: str) -> DataFrame:

@@ -79,7 +79,7 @@ def daily_standings(staged: DataFrame) -> DataFrame:
     daily = records.join(F.broadcast(calendar), list(SEASON)).select(
         *SEASON, F.explode(held_on).alias("game_date"), "team_id", "wins", "losses"
     )
-    return with_dense_rank(daily, (*SEASON, "game_date"), "wins", "rnk").select(*daily.columns, "rnk")
+    return with_dense_rank(daily, (*SEASON, "game_date"), "wins", "rnk")
 
 
 def opponent_records(staged: DataFrame) -> DataFrame:

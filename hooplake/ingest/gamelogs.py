@@ -10,6 +10,7 @@ from hooplake.functions.seasons import day_before, real_date
 from hooplake.ingest.games import accepted_gamelogs
 from hooplake.ingest.load_log import LoadLog
 from hooplake.operators.joins import latest_version
+from hooplake.sources.csv_archive import archived_gamelogs, read_archive_files, rejected_lines
 from hooplake.sources.warehouse import AUDIT, RAW_GAMELOGS, Warehouse
 
 log = logging.getLogger(__name__)
@@ -60,3 +61,10 @@ def catch_up(
 def reload_days(warehouse: Warehouse, refetches: DataFrame) -> None:
     """Replace each refetched day by its latest fetch, unless that fetch holds no accepted row."""
     land_days(warehouse, latest_version(refetches, ["game_date"], "fetched_at"))
+
+
+def import_day_files(warehouse: Warehouse, root: str) -> None:
+    """Take over a lake with one CSV file per day, whatever their headers. Broken lines are set aside."""
+    files = read_archive_files(warehouse.spark, root)
+    warehouse.save(AUDIT, "rejected_csv_lines", rejected_lines(files))
+    land_days(warehouse, archived_gamelogs(files))

@@ -12,6 +12,9 @@ from hooplake.functions.seasons import WEEKLY_KINDS, dated_within, day_before, s
 from hooplake.ingest.games import filed_events, index_games
 from hooplake.ingest.load_log import LoadLog
 from hooplake.operators.joins import keys_of, latest_version
+from hooplake.schemas import LAKE_FOLDERS
+from hooplake.session import materialize
+from hooplake.sources.game_files import read_game_files
 from hooplake.sources.incremental import high_water_mark, upsert
 from hooplake.sources.warehouse import RAW_PLAYS, Warehouse
 
@@ -108,3 +111,12 @@ def with_refetched_games(plays: DataFrame, refetches: DataFrame) -> DataFrame:
 def reload_games(warehouse: Warehouse, gamelogs: DataFrame, refetches: DataFrame) -> None:
     """Replace each refetched game in the lake by its latest version."""
     land_games(warehouse, latest_games(refetches), index_games(gamelogs))
+
+
+def import_game_files(warehouse: Warehouse, root: str) -> None:
+    """Take over a lake with one file per game. A game that was filed twice keeps its earlier date."""
+    events = read_game_files(warehouse.spark, root)
+    folder = F.min(F.struct("game_date", "season_type", "season")).alias("folder")
+    filed = materialize(events.groupBy("gameid").agg(folder).select("gameid", "folder.*"))
+    kept = events.join(filed, ["gameid", *LAKE_FOLDERS], "left_semi")
+    land_games(warehouse, kept, filed.withColumnRenamed("gameid", "game_id"))

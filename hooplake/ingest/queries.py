@@ -15,6 +15,7 @@ from hooplake.sources.feeds import Feeds
 from hooplake.sources.warehouse import RAW_GAMELOGS, RAW_PLAYS, Warehouse
 
 RUN_DATE = date(2025, 12, 26)
+LAST_RUN = date(2026, 4, 30)
 WEEK_START = date(2025, 4, 14)
 
 
@@ -48,7 +49,7 @@ def catch_up_gamelogs(
     spark: SparkSession,
     feed_dir: str,
     stopped_after_run: date = date(2025, 1, 1),
-    last_run: date = date(2026, 4, 30),
+    last_run: date = LAST_RUN,
 ) -> DataFrame:
     """Rows, games and points per landed folder, after a catch-up that stopped once and was started again."""
     feed, warehouse = Feeds(spark, feed_dir).gamelogs, Warehouse.scratch(spark)

@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hooplake.analytics.queries import assist_pairs, game_results, lineup_stints, staged_box_scores, staged_games
+from hooplake.analytics.queries import assist_pairs, game_results, lineup_stints
 from hooplake.analytics.results import team_games
 from hooplake.functions.events import is_shot
 from hooplake.learning import elo, forecasts, networks, ratings, shooters
+from hooplake.plans.queries import staged_box_scores, staged_games
 from hooplake.sources.feeds import Feeds
-from hooplake.sources.warehouse import GOLD, Warehouse
+from hooplake.sources.warehouse import Warehouse
 
 
 def team_adjusted_ratings(spark: SparkSession, feed_dir: str) -> DataFrame:
@@ -43,9 +44,7 @@ def similar_shooters(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 def shooter_archetypes(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Players grouped into four shooting styles, whose mean profiles are stored in a gold table."""
-    grouped = shooters.with_archetypes(shooters.shot_profiles(Feeds(spark, feed_dir).plays))
-    Warehouse.scratch(spark).save(GOLD, "archetype_profiles", shooters.mean_profiles(grouped))
-    return grouped
+    return shooters.find_archetypes(Warehouse.scratch(spark), Feeds(spark, feed_dir).plays)
 
 
 def shot_make_model(spark: SparkSession, feed_dir: str) -> DataFrame:

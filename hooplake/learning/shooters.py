@@ -9,6 +9,7 @@ from hooplake.functions.events import is_credited, is_shot
 from hooplake.operators.neighbours import nearest_neighbours
 from hooplake.schemas import FEED_EVENT_KEY
 from hooplake.session import materialize
+from hooplake.sources.warehouse import GOLD, Warehouse
 
 MIN_SHOTS = 20
 NEIGHBOURS = 5
@@ -49,8 +50,9 @@ def with_archetypes(profiles: DataFrame, styles: int = STYLES, seed: int = 1) ->
     return clustering.fit(vectors).transform(vectors).drop("features")
 
 
-def mean_profiles(grouped: DataFrame) -> DataFrame:
-    """Each archetype's number of players and mean shares."""
-    return grouped.groupBy("archetype").agg(
-        F.count("*").alias("players"), *(F.avg(name).alias(name) for name in SHARES)
-    )
+def find_archetypes(warehouse: Warehouse, plays: DataFrame) -> DataFrame:
+    """Group the profiled players, and store each group's size and mean shares in `archetype_profiles`."""
+    grouped = with_archetypes(shot_profiles(plays))
+    means = (F.avg(name).alias(name) for name in SHARES)
+    warehouse.save(GOLD, "archetype_profiles", grouped.groupBy("archetype").agg(F.count("*").alias("players"), *means))
+    return grouped

@@ -23,7 +23,7 @@ def with_dense_rank(rows: DataFrame, groups: Sequence[str], count: str, name: st
     highest_first = Window.partitionBy(*groups).orderBy(F.desc(count))
     levels = rows.select(*groups, count).distinct()
     ranks = levels.withColumn(name, F.dense_rank().over(highest_first).cast("bigint"))
-    return rows.join(counted_lookup(ranks), [*groups, count])
+    return rows.join(counted_lookup(ranks), [*groups, count]).select(*rows.columns, name)
 
 
 def with_position(rows: DataFrame, order: Sequence[str | Column], name: str = "position") -> DataFrame:

@@ -27,10 +27,15 @@ def method_totals(payments: DataFrame) -> DataFrame:
     )
 
 
+def distinct_methods(payments: DataFrame) -> DataFrame:
+    """Each method that occurs, the null method included."""
+    return payments.select("payment_method").distinct()
+
+
 def payment_methods(payments: DataFrame) -> list[str]:
     """The non-null methods in code point order. Like `pivot`, it refuses more than could be columns."""
     most = int(payments.sparkSession.conf.get("spark.sql.pivotMaxValues"))
-    found = payments.select("payment_method").dropna().distinct().take(most + 1)
+    found = distinct_methods(payments).dropna().take(most + 1)
     if len(found) > most:
         raise ValueError(f"More than {most} payment methods; raise spark.sql.pivotMaxValues to allow them")
     return sorted(row.payment_method for row in found)

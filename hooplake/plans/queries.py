@@ -2,13 +2,14 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from hooplake import schemas
 from hooplake.ingest.gamelogs import land_days, reload_days
 from hooplake.ingest.games import index_games
 from hooplake.ingest.plays import land_games, reload_games, with_refetched_games
 from hooplake.ingest.queries import RUN_DATE
+from hooplake.operators.sequences import Sequences
 from hooplake.plans import builds, payments, possessions, runs, staging, standings
 from hooplake.sources.csv_archive import archived_gamelogs
 from hooplake.sources.feeds import Feeds
@@ -18,6 +19,17 @@ SEASON_ID = "2025-26"
 SEASON_TYPE = "regular_season"
 
 
+def staged_box_scores(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """The staged box scores of a folder of feeds."""
+    return staging.stage_gamelog_feed(Feeds(spark, feed_dir).gamelogs)
+
+
+def staged_games(spark: SparkSession, feed_dir: str, where: Column | None = None) -> Sequences:
+    """The staged plays of a folder of feeds, game by game. Events that fail `where` are never shuffled."""
+    feeds = Feeds(spark, feed_dir)
+    return staging.stage_play_feed(feeds.gamelogs, feeds.plays, where)
+
+
 def stg_gamelogs(spark: SparkSession, feed_dir: str) -> DataFrame:
     """The staged box score table after landing and staging the whole feed."""
     warehouse = Warehouse.scratch(spark)

@@ -24,10 +24,15 @@ def team_records(staged: DataFrame) -> DataFrame:
     return staged.groupBy(*STANDINGS_KEY).agg(*result_counts())
 
 
+def ranked_records(staged: DataFrame) -> DataFrame:
+    """`team_records` with `rnk`. Equal wins share a rank, and no rank is skipped."""
+    return with_dense_rank(team_records(staged), SEASON, "wins", "rnk")
+
+
 def season_standings(staged: DataFrame) -> DataFrame:
     """The standings of all seasons in the staged box scores."""
-    ranked = with_dense_rank(team_records(staged), SEASON, "wins", "rnk")
-    return ranked.withColumn("wl_record", win_loss_record(F.col("wins"), F.col("losses"))).select(*STANDINGS)
+    record = win_loss_record(F.col("wins"), F.col("losses"))
+    return ranked_records(staged).withColumn("wl_record", record).select(*STANDINGS)
 
 
 def season_slice(standings: DataFrame, season_id: str, season_type: str) -> DataFrame:
@@ -37,8 +42,12 @@ def season_slice(standings: DataFrame, season_id: str, season_type: str) -> Data
 
 def season_overview(standings: DataFrame, season_id: str, season_type: str) -> DataFrame:
     """`season_slice` in rank order, numbered by `position`. Equal ranks go by name, nameless teams last."""
-    order = ["rnk", F.asc_nulls_last("team_name"), F.asc_nulls_last("team_abbreviation")]
-    return with_position(season_slice(standings, season_id, season_type), order)
+    return with_position(season_slice(standings, season_id, season_type), ["rnk", *_by_name()])
+
+
+def all_seasons_overview(standings: DataFrame) -> DataFrame:
+    """All standings by season, then rank, then season type, numbered by `position`."""
+    return with_position(standings, ["season_id", "rnk", "season_type", *_by_name()])
 
 
 def standings_moves(current: DataFrame, previous: DataFrame) -> DataFrame:
@@ -46,3 +55,7 @@ def standings_moves(current: DataFrame, previous: DataFrame) -> DataFrame:
     earlier = previous.toDF(*(f"prev_{name}" for name in previous.columns))
     same_team = [F.col(name).eqNullSafe(F.col(f"prev_{name}")) for name in STANDINGS_KEY]
     return current.join(earlier, same_team, "left").select(*STANDINGS, "prev_rnk", "prev_wl_record")
+
+
+def _by_name() -> list[Column]:
+    return [F.asc_nulls_last("team_name"), F.asc_nulls_last("team_abbreviation")]

@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hooplake.ingest.games import index_games
-from hooplake.plans.queries import game_sides
-from hooplake.plans.staging import stage_gamelog_feed, stage_play_feed
+from hooplake.plans.queries import game_sides, staged_box_scores, staged_games
 from hooplake.quality import coverage, play_by_play, reconciliation, vocabulary
 from hooplake.quality.box_scores import quarantine_gamelogs
 from hooplake.quality.checks import check_season_codes
@@ -39,21 +38,18 @@ def play_corrections(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 def action_type_catalog(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Every action type and subtype among the staged plays, with how often and when it occurs."""
-    feeds = Feeds(spark, feed_dir)
-    return vocabulary.action_types(stage_play_feed(feeds.gamelogs, feeds.plays).rows())
+    return vocabulary.action_types(staged_games(spark, feed_dir).rows())
 
 
 def frequent_action_sequences(spark: SparkSession, feed_dir: str) -> DataFrame:
     """The common runs of three action types, which the possession rules have to handle."""
-    feeds = Feeds(spark, feed_dir)
-    return vocabulary.frequent_sequences(stage_play_feed(feeds.gamelogs, feeds.plays))
+    return vocabulary.frequent_sequences(staged_games(spark, feed_dir))
 
 
 def reconcile_box_scores(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Each team's box score beside the totals recounted from play-by-play."""
-    feeds = Feeds(spark, feed_dir)
-    plays = stage_play_feed(feeds.gamelogs, feeds.plays).rows()
-    return reconciliation.compare_totals(stage_gamelog_feed(feeds.gamelogs), plays)
+    plays = staged_games(spark, feed_dir).rows()
+    return reconciliation.compare_totals(staged_box_scores(spark, feed_dir), plays)
 
 
 def verify_game_sides(spark: SparkSession, feed_dir: str) -> DataFrame:
@@ -78,5 +74,5 @@ def rows_behind_high_water(spark: SparkSession, feed_dir: str) -> DataFrame:
     feeds = Feeds(spark, feed_dir)
     with_events = feeds.plays.select(F.col("gameid").alias("game_id")).distinct()
     staged_games = index_games(feeds.gamelogs).join(with_events, "game_id", "left_semi")
-    box_scores = coverage.late_gamelogs(stage_gamelog_feed(feeds.gamelogs), feeds.gamelog_refetches)
+    box_scores = coverage.late_gamelogs(staged_box_scores(spark, feed_dir), feeds.gamelog_refetches)
     return box_scores.unionByName(coverage.late_plays(staged_games, feeds.play_refetches, feeds.gamelogs))

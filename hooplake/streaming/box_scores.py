@@ -54,15 +54,15 @@ def update_standings(warehouse: Warehouse, inbox: str) -> DataFrame:
     return standings.read()
 
 
-def seed_current_gamelogs(warehouse: Warehouse, gamelogs: DataFrame) -> None:
-    """Start the table of current box scores from the feed's distinct rows, whatever their code or date."""
-    rows = never_refetched(gamelogs.distinct()).withColumns({"refetches": F.lit(0), "month": _game_month()})
-    warehouse.table(CURRENT_GAMELOGS).replace(rows)
+def update_current_gamelogs(warehouse: Warehouse, inbox: str, gamelogs: DataFrame) -> DataFrame:
+    """Upsert newly arrived refetches. The latest fetch wins whenever it arrives, and fetches are counted.
 
-
-def update_current_gamelogs(warehouse: Warehouse, inbox: str) -> DataFrame:
-    """Upsert newly arrived refetches. The latest fetch wins whenever it arrives, and fetches are counted."""
+    Until the first refetch is taken in, the table starts over from the distinct rows of `gamelogs`.
+    """
     current, fetches = warehouse.table(CURRENT_GAMELOGS), warehouse.table(SEEN_FETCHES)
+    if not fetches.partitions():
+        first_rows = never_refetched(gamelogs.distinct())
+        current.replace(first_rows.withColumns({"refetches": F.lit(0), "month": _game_month()}))
 
     def handle(batch: DataFrame) -> None:
         delivered = batch.select(*_FETCH_KEY).distinct()
