@@ -7,10 +7,7 @@ from hooplake.operators.joins import broadcast_if_small
 from hooplake.schemas import LAKE_FOLDERS
 from hooplake.session import materialize
 from hooplake.sources.tables import Table
-from hooplake.sources.warehouse import RAW_PLAYS, Warehouse
-
-# About 100 MB of Parquet.
-EVENTS_PER_FILE = 4_000_000
+from hooplake.sources.warehouse import EVENTS_PER_FILE, RAW_PLAYS, Warehouse
 
 # Events of one game stay in one file while their numbers fall in the same span, so only absurdly long games
 # are spread over several.

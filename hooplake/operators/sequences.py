@@ -53,13 +53,19 @@ class Sequences:
     census: _LongGroups | None = None
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Sequences:
-        """Group `rows`. Filter them and derive narrow columns before this call, which shuffles them."""
-        spark, keys, order = rows.sparkSession, tuple(keys), tuple(order)
-        limit = max_task_rows(spark)
+    def of(
+        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], together: Sequence[str] = ()
+    ) -> Sequences:
+        """Group `rows`. Filter them and derive narrow columns before this call, which shuffles them.
+
+        `together` names columns that are constant within a group. Short groups that agree in them go to one
+        task, so that the same shuffle can lay the rows out for writing.
+        """
+        spark, keys, order = rows.sparkSession, (*together, *keys), tuple(order)
+        limit, placement = max_task_rows(spark), together or keys
         oversized = rows.groupBy(*keys).count().where(F.col("count") > limit)
         if oversized.isEmpty():
-            return cls(keys, order, rows.repartition(*keys))
+            return cls(keys, order, rows.repartition(*placement))
 
         oversized = materialize(oversized)
         groups, total = oversized.agg(F.count("*"), F.sum("count")).first()
@@ -68,7 +74,7 @@ class Sequences:
         return cls(
             keys,
             order,
-            short=rows.join(long_keys, list(keys), "left_anti").repartition(*keys),
+            short=rows.join(long_keys, list(keys), "left_anti").repartition(*placement),
             long=rows.join(long_keys, list(keys), "left_semi"),
             census=_LongGroups(long_keys, groups, pieces),
         )
@@ -91,8 +97,15 @@ class Sequences:
         return self.transform(lambda rows: rows.withColumns(columns))
 
     def distinct(self) -> Sequences:
-        """Keep one of the rows that share a place in a group. They must be copies of each other."""
-        return self.transform(lambda rows: rows.dropDuplicates([*self.keys, *self.order]))
+        """Keep one of the rows that share a place in a group. They must be copies of each other.
+
+        Sorting puts a short group's copies side by side, which is several times cheaper than aggregating wide
+        rows. A long group may be long because of its copies, so they are merged before any shuffle.
+        """
+        place = F.struct(*self.order)
+        marked = self.short.withColumn("_is_copy", place.eqNullSafe(F.lag(place).over(self._window())))
+        long = None if self.long is None else self.long.dropDuplicates([*self.keys, *self.order])
+        return replace(self, short=marked.where(~F.col("_is_copy")).drop("_is_copy"), long=long)
 
     def ordered_by(self, *order: str) -> Sequences:
         """The same groups in another order."""

@@ -90,7 +90,7 @@ def build_possession_flags(warehouse: Warehouse, since: date | None = None) -> D
     table, staged = warehouse.table(POSSESSION_FLAGS), warehouse.table(STAGED_PLAYS)
     first = since or high_water_mark(table)
     plays = dated_from(staged.read(_seasons_from(staged, first) if first else None), first)
-    table.replace(possession_flags(staging.by_game(plays)), _dates_from(table, since))
+    table.replace(possession_flags(staging.by_file_and_game(plays)), _dates_from(table, since), as_read)
     return table.read()
 
 

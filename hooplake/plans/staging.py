@@ -8,6 +8,8 @@ from hooplake.functions.seasons import STAGED_KINDS, game_kind, real_date
 from hooplake.ingest.games import accepted_gamelogs, index_games
 from hooplake.operators.sequences import Sequences
 from hooplake.schemas import BOX_KEY, EVENT_ORDER, STAGED_GAMELOGS, STAGED_PLAYS
+from hooplake.session import materialize
+from hooplake.sources.warehouse import EVENTS_PER_FILE
 
 # Staged names of the play-by-play feed's columns. The others keep their names.
 PLAY_NAMES = {
@@ -97,6 +99,18 @@ def by_game(plays: DataFrame) -> Sequences:
     return Sequences.of(with_points(plays), ["game_id"], EVENT_ORDER)
 
 
+def by_file_and_game(plays: DataFrame) -> Sequences:
+    """`by_game`, with each date's games dealt out to as many tasks as that date needs files.
+
+    Whatever is computed per event can then be written to date partitions without a second shuffle.
+    """
+    dates = plays.groupBy("game_date").agg(F.ceil(F.count("*") / EVENTS_PER_FILE).alias("files"))
+    # One row per date, so the calendar bounds this broadcast.
+    dealt = with_points(plays).join(F.broadcast(materialize(dates)), "game_date")
+    filed = dealt.withColumn("file", F.pmod(F.xxhash64("game_id"), F.col("files")))
+    return Sequences.of(filed, ["game_id"], EVENT_ORDER, together=["game_date", "file"])
+
+
 def stage_play_feed(gamelogs: DataFrame, plays: DataFrame, where: Column | None = None) -> Sequences:
     """`by_game` straight from the feeds, with one shuffle for dropping repeats, dating and ordering.
 
