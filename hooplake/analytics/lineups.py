@@ -14,11 +14,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hooplake.functions import events
-from hooplake.functions.events import HOME, SUBSTITUTION, VISITOR, is_credited
+from hooplake.functions.events import HOME, SUBSTITUTION, VISITOR
 from hooplake.functions.measures import flag, sum_if
 from hooplake.operators.sequences import Sequences
+from hooplake.operators.versions import first_rows
 from hooplake.plans.possessions import with_possession_ends
-from hooplake.schemas import EVENT_ORDER, SEASON
+from hooplake.schemas import SEASON
 from hooplake.session import materialize
 
 ON_COURT = 5
@@ -30,10 +31,8 @@ SEEN, IMPLIED, CARRIED = range(3)
 # an id that gathers very many events becomes many blocks instead of one oversized group.
 _BLOCK_STINTS = 128
 
-# A substitution reads "SUB: Entering FOR Leaving".
+# A substitution reads "SUB: Entering FOR Leaving", and a shortened name "A. Surname".
 _ENTERING_NAME = r"\ASUB: (.+?) FOR "
-
-# A shortened name reads "A. Surname".
 _INITIAL = r"\A\S+\. "
 
 # Actions that only a player on court can make. Technical fouls are also called on the bench.
@@ -51,7 +50,8 @@ _COURT_ACTIONS = (
     SUBSTITUTION,
 )
 
-_STINT = ["game_id", "stint_no"]
+_BLOCK = ["game_id", "block"]
+_STINT = [*_BLOCK, "stint_no"]
 
 
 def stints_with_lineups(games: Sequences) -> DataFrame:
@@ -59,144 +59,128 @@ def stints_with_lineups(games: Sequences) -> DataFrame:
 
     `margin` is home minus away. `is_complete` is 1 if five players were found for both sides.
     """
-    numbered = _with_stint_numbers(games)
+    numbered = materialize(_with_stint_numbers(games))
     stints = materialize(_stint_totals(numbered))
     lineups = _best_five(_claims(_sightings(numbered), stints))
-    players = {
-        f"{side}_players": F.coalesce(f"{side}_players", F.array().cast("array<bigint>")) for side in SIDES
-    }
-    joined = stints.drop("block", "period_no").join(lineups, _STINT, "left").withColumns(players)
-    complete = (F.size("home_players") == ON_COURT) & (F.size("away_players") == ON_COURT)
-    return joined.withColumns({"margin": F.col("home_points") - F.col("away_points"), "is_complete": flag(complete)})
+    nobody = F.array().cast("array<bigint>")
+    joined = stints.join(lineups, _STINT, "left").withColumns(
+        {f"{side}_players": F.coalesce(f"{side}_players", nobody) for side in SIDES}
+    )
+    is_complete = flag((F.size("home_players") == ON_COURT) & (F.size("away_players") == ON_COURT))
+    summed_up = {"margin": F.col("home_points") - F.col("away_points"), "is_complete": is_complete}
+    return joined.withColumns(summed_up).drop("block", "period_no")
 
 
 def _with_stint_numbers(games: Sequences) -> DataFrame:
-    """Events with `period_no` and `stint_no`. A stint opens with a period or with a batch of substitutions."""
-    carried = ("quarter", "minutes_left", "seconds_left", "miliseconds_left", "team_id", "player_id")
-    described = ("player_name_shortened", "description", "subtype", "points", *SEASON)
-    flagged = with_possession_ends(games, *carried, *described).with_previous(last_quarter=F.col("quarter"))
-
-    opens_period = F.col("quarter") != F.col("last_quarter")
-    opens_batch = (F.col("action_type") == SUBSTITUTION) & ~F.col("prev_action_type").eqNullSafe(SUBSTITUTION)
-    is_first = F.col("earlier_event").isNull()
-    counted = flagged.with_previous(earlier_event=F.col("action_id")).with_running_sums(
-        period_no=flag(is_first | opens_period), stint_no=flag(is_first | opens_period | opens_batch)
-    )
-    teams = {
-        f"{side}_team_id": F.min_by("team_id", F.when(_acts_for(location), F.struct(*EVENT_ORDER)))
-        for side, location in SIDES.items()
+    """Narrow events with their running numbers. A stint opens with a period or a batch of substitutions."""
+    action, is_swap = F.col("action_type"), F.col("action_type") == SUBSTITUTION
+    on_bench = (action == events.FOUL) & F.col("subtype").contains("Technical").eqNullSafe(True)
+    on_court = action.isin(*_COURT_ACTIONS) & ~on_bench
+    telling = {
+        "hundredths": (F.col("minutes_left") * 60 + F.col("seconds_left")) * 100 + F.col("miliseconds_left"),
+        "team_id": F.nullifzero("team_id"),
+        "player_id": F.when(on_court, F.nullifzero("player_id")),
+        "name": F.col("player_name_shortened"),
+        "entrant": F.when(is_swap, _folded(F.regexp_extract("description", _ENTERING_NAME, 1))),
+        "is_swap": is_swap,
     }
-    rows = counted.with_totals(last_stint=F.max("stint_no"), **teams).rows()
-    return rows.withColumn("block", F.floor((F.col("stint_no") - 1) / _BLOCK_STINTS))
+    kept = (*telling, "quarter", "points", *SEASON)
+    flagged = with_possession_ends(games.with_columns(**telling), *kept)
+
+    opens_period = F.col("last_event").isNull() | (F.col("quarter") != F.col("last_quarter"))
+    opens_batch = is_swap & ~F.col("prev_action_type").eqNullSafe(SUBSTITUTION)
+    counted = flagged.with_previous(last_event=F.col("action_id"), last_quarter=F.col("quarter")).with_running_sums(
+        event_no=F.lit(1), period_no=flag(opens_period), stint_no=flag(opens_period | opens_batch)
+    )
+    blocked = counted.rows().withColumn("block", F.floor((F.col("stint_no") - 1) / _BLOCK_STINTS))
+    return blocked.select(*_STINT, "period_no", "event_no", "action_number", "location", "is_possession_end", *kept)
 
 
-def _acts_for(location: str) -> Column:
-    return (F.col("location") == location) & is_credited(F.col("team_id"))
+def _folded(surname: Column) -> Column:
+    """The feed varies the case and spacing of names."""
+    return F.upper(F.trim(surname))
 
 
 def _stint_totals(numbered: DataFrame) -> DataFrame:
     """One row per stint. It lasts from its first readable clock to that of the period's next stint."""
-    clock = (F.col("minutes_left") * 60 + F.col("seconds_left")) * 100 + F.col("miliseconds_left")
-    totals = (
-        sum_if(F.col("location") == location, F.col(column)).alias(f"{side}_{name}")
-        for name, column in (("possessions", "is_possession_end"), ("points", "points"))
-        for side, location in SIDES.items()
-    )
-    stints = numbered.groupBy(*_STINT, *SEASON, "home_team_id", "away_team_id", "block", "period_no").agg(
+    clock, sides = F.col("hundredths"), {side: F.col("location") == mark for side, mark in SIDES.items()}
+    stints = numbered.groupBy(*_STINT, *SEASON, "period_no").agg(
         F.max("quarter").alias("quarter"),
         F.min("action_number").alias("start_action_number"),
         F.max("action_number").alias("end_action_number"),
-        F.min_by(clock, F.when(clock.isNotNull(), F.struct(*EVENT_ORDER))).alias("opening_clock"),
+        F.min_by(clock, F.when(clock.isNotNull(), F.col("event_no"))).alias("opening_clock"),
         F.min(clock).alias("lowest_clock"),
-        *totals,
+        *(F.min(F.when(acts, F.col("team_id"))).alias(f"{side}_team_id") for side, acts in sides.items()),
+        *(sum_if(acts, F.col("is_possession_end")).alias(f"{side}_possessions") for side, acts in sides.items()),
+        *(sum_if(acts, F.col("points")).alias(f"{side}_points") for side, acts in sides.items()),
     )
+    block = Window.partitionBy(_BLOCK)
+    period = Window.partitionBy(*_BLOCK, "period_no").orderBy("stint_no")
+    teamed = stints.withColumns({f"{side}_team_id": F.mode(f"{side}_team_id", True).over(block) for side in SIDES})
     # A clock only runs down, so the lowest reading so far overrules events that are numbered out of order.
-    period = Window.partitionBy("game_id", "block", "period_no").orderBy("stint_no")
-    started = stints.withColumn("opening_clock", F.min("opening_clock").over(period))
-    closing_clock = F.coalesce(F.lead("opening_clock").over(period), F.least("lowest_clock", "opening_clock"))
-    timed = started.withColumns(
-        {
-            "quarter": F.max("quarter").over(period),
-            "seconds": (F.col("opening_clock") - closing_clock) / 100,
-        }
+    started = teamed.withColumns(
+        {"opening_clock": F.min("opening_clock").over(period), "quarter": F.max("quarter").over(period)}
     )
+    closing_clock = F.coalesce(F.lead("opening_clock").over(period), F.least("lowest_clock", "opening_clock"))
+    timed = started.withColumn("seconds", (F.col("opening_clock") - closing_clock) / 100)
     return timed.drop("opening_clock", "lowest_clock")
 
 
 def _sightings(numbered: DataFrame) -> DataFrame:
     """One row per stint and player seen in it: whether they `entered` in it, and whether they `stayed` on."""
-    action, player = F.col("action_type"), F.col("player_id")
-    is_swap = action == SUBSTITUTION
-    on_bench = (action == events.FOUL) & F.col("subtype").contains("Technical").eqNullSafe(True)
-    telling = numbered.where(F.col("location").isin(HOME, VISITOR) & action.isin(*_COURT_ACTIONS) & ~on_bench)
-
-    def mention(player_id: Column, surname: Column, move: Column) -> Column:
-        return F.struct(player_id.alias("player_id"), surname.alias("surname"), move.alias("move"))
-
-    surname = F.regexp_replace("player_name_shortened", _INITIAL, "")
-    actor = mention(F.when(is_credited(player), player), surname, F.when(is_swap, "leaves").otherwise("acts"))
-    entrant = mention(F.lit(None), F.regexp_extract("description", _ENTERING_NAME, 1), F.lit("enters"))
-    side = ["game_id", "block", "location"]
-    place = ["stint_no", "period_no", "last_stint"]
-    mentioned = F.when(is_swap, F.array(actor, entrant)).otherwise(F.array(actor))
-    mentions = telling.select(*side, *place, *EVENT_ORDER, F.inline(mentioned))
+    player, side, event = F.col("player_id"), [*_BLOCK, "location"], F.col("event_no")
+    sided = numbered.where(F.col("location").isin(HOME, VISITOR))
+    actors = sided.where(player.isNotNull())
 
     # A surname stands for a player if only one player of that side bears it.
-    namesakes = Window.partitionBy(*side, "surname")
-    lowest, highest = F.min(player).over(namesakes), F.max(player).over(namesakes)
-    sole_bearer = F.when((F.col("surname") != "") & (lowest == highest), lowest)
-    named = mentions.withColumn("player_id", F.coalesce(player, sole_bearer)).where(player.isNotNull())
-    moment = F.struct(*EVENT_ORDER, "move")
-    return named.groupBy(*side, "player_id", *place).agg(
-        (F.min(moment)["move"] == "enters").alias("entered"), (F.max(moment)["move"] != "leaves").alias("stayed")
+    names = actors.select(*side, "player_id", "name").distinct()
+    bearers = names.groupBy(*side, _folded(F.regexp_replace("name", _INITIAL, "")).alias("entrant"))
+    roster = bearers.agg(F.when(F.min(player) == F.max(player), F.min(player)).alias("player_id")).dropna()
+    entrants = sided.where(F.col("entrant") != "").drop("player_id").join(roster, [*side, "entrant"])
+
+    sighting = [*side, "player_id", "stint_no", "period_no"]
+    moves = actors.select(*sighting, event, F.when(F.col("is_swap"), event).alias("left_at")).unionByName(
+        entrants.select(*sighting, event, event.alias("entered_at")), allowMissingColumns=True
+    )
+    return moves.groupBy(sighting).agg(
+        F.min(event).eqNullSafe(F.min("entered_at")).alias("entered"),
+        (~F.max(event).eqNullSafe(F.max("left_at"))).alias("stayed"),
     )
 
 
 def _claims(sightings: DataFrame, stints: DataFrame) -> DataFrame:
     """Spread each sighting over the stints up to the player's next one, and back to the previous one."""
-    career = Window.partitionBy("game_id", "block", "location", "player_id").orderBy("stint_no")
-    seen_in = F.col("stint_no")
+    in_order = F.sort_array(F.collect_list(F.struct("stint_no", "period_no")))
+    timelines = stints.groupBy(_BLOCK).agg(in_order["period_no"].alias("periods"))
+    career = Window.partitionBy(*_BLOCK, "location", "player_id").orderBy("stint_no")
     sighting = F.struct("stint_no", "period_no", "entered", "stayed")
-    linked = sightings.withColumns({"before": F.lag(sighting).over(career), "after": F.lead(sighting).over(career)})
-    before, after, own_period = F.col("before"), F.col("after"), F.col("period_no")
+    linked = sightings.join(timelines, _BLOCK).withColumns(
+        {"own": sighting, "before": F.lag(sighting).over(career), "after": F.lead(sighting).over(career)}
+    )
+    own, before, after = F.col("own"), F.col("before"), F.col("after")
 
     block_start = F.col("block") * _BLOCK_STINTS + 1
-    block_end = F.least(block_start + _BLOCK_STINTS - 1, "last_stint")
-    accounted_for = F.col("entered") | (before.stayed & (before.period_no == own_period)).eqNullSafe(True)
+    accounted_for = own.entered | (before.stayed & (before.period_no == own.period_no)).eqNullSafe(True)
     free_from = F.coalesce(before.stint_no + before.stayed.cast("int"), block_start)
-    first = F.when(accounted_for, seen_in).otherwise(free_from)
-    last = F.when(F.col("stayed"), F.coalesce(after.stint_no - 1, block_end)).otherwise(seen_in - 1)
-    spread = linked.where(first <= last).select(
-        "game_id",
-        "location",
-        "player_id",
-        "after",
-        sighting.alias("source"),
-        F.explode(F.sequence(first, last)).alias("stint_no"),
-    )
+    first = F.when(accounted_for, own.stint_no).otherwise(free_from)
+    end = F.when(own.stayed, F.coalesce(after.stint_no, block_start + F.size("periods"))).otherwise(own.stint_no)
+    spread = linked.where(first < end).withColumn("stint_no", F.explode(F.sequence(first, end - 1)))
 
-    source, period = F.col("source"), F.col("period_no")
-    wait = source.stint_no - F.col("stint_no")
+    period, wait = F.col("periods")[(F.col("stint_no") - block_start).cast("int")], own.stint_no - F.col("stint_no")
     seen_again = after.period_no.eqNullSafe(period)
     # Somebody who enters again without having left did leave at some point, which weakens their claim.
     exit_missed = (wait < 0) & seen_again & after.entered
     strength = (
-        F.when((source.period_no == period) & (wait <= 0) & ~exit_missed, SEEN)
-        .when(source.period_no == period, IMPLIED)
+        F.when((own.period_no == period) & (wait <= 0) & ~exit_missed, SEEN)
+        .when(own.period_no == period, IMPLIED)
         .when((wait < 0) & ~seen_again, CARRIED)
     )
-    placed = spread.join(stints.select(*_STINT, "period_no"), _STINT)
-    graded = placed.select(*_STINT, "location", "player_id", strength.alias("strength"), F.abs(wait).alias("gap"))
+    graded = spread.select(*_STINT, "location", "player_id", strength.alias("strength"), F.abs(wait).alias("gap"))
     return graded.dropna(subset="strength")
 
 
 def _best_five(claims: DataFrame) -> DataFrame:
-    best_first = Window.partitionBy(*_STINT, "location").orderBy("strength", "gap", "player_id")
-    chosen = claims.withColumn("place", F.row_number().over(best_first)).where(F.col("place") <= ON_COURT)
-    lineups = (
-        F.sort_array(F.collect_list(F.when(F.col("location") == location, F.col("player_id")))).alias(
-            f"{side}_players"
-        )
-        for side, location in SIDES.items()
-    )
+    chosen = first_rows(claims, [*_STINT, "location"], ["strength", "gap", "player_id"], ON_COURT)
+    players = {side: F.when(F.col("location") == mark, F.col("player_id")) for side, mark in SIDES.items()}
+    lineups = (F.sort_array(F.collect_list(player)).alias(f"{side}_players") for side, player in players.items())
     return chosen.groupBy(_STINT).agg(*lineups)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from hooplake.functions.seasons import day_before, real_date
 from hooplake.ingest.games import accepted_gamelogs
 from hooplake.ingest.load_log import LoadLog
-from hooplake.operators.joins import latest_version
+from hooplake.operators.versions import latest_version
 from hooplake.sources.csv_archive import archived_gamelogs, read_archive_files, rejected_lines
 from hooplake.sources.warehouse import AUDIT, RAW_GAMELOGS, Warehouse
 

@@ -29,10 +29,10 @@ def accepted_gamelogs(
 
     Each row is routed by its own code, so a day with games of both season types fills two folders.
     """
-    day, code = real_date(F.col("game_date")), F.col("season_id")
-    in_range = gamelogs.where(dated_within(F.col("game_date"), first, last))
-    accepted = in_range.where(game_kind(code).isin(*kinds) & day.isNotNull())
-    return accepted.withColumns({"season": season_label(day), "season_type": season_type(code)})
+    code, day = F.col("season_id"), F.col("game_date")
+    in_range = gamelogs.where(dated_within(day, first, last))
+    accepted = in_range.where(game_kind(code).isin(*kinds) & real_date(day).isNotNull())
+    return accepted.withColumns({"season": season_label(day.try_cast("date")), "season_type": season_type(code)})
 
 
 def filings(accepted: DataFrame) -> DataFrame:

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame
 from hooplake.functions.seasons import WEEKLY_KINDS, dated_within, day_before, season_of, season_start
 from hooplake.ingest.games import filed_events, index_games
 from hooplake.ingest.load_log import LoadLog
-from hooplake.operators.joins import keys_of, latest_version
+from hooplake.operators.joins import keys_of
+from hooplake.operators.versions import latest_version
 from hooplake.schemas import LAKE_FOLDERS
 from hooplake.session import materialize
 from hooplake.sources.game_files import read_game_files

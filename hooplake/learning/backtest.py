@@ -1,12 +1,12 @@
 """Train a probability model on earlier seasons, save it, and score the later ones with the saved model."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,20 +19,22 @@ log = logging.getLogger(__name__)
 # Probabilities keep this far from 0 and 1, so that one surprise can't make the log loss infinite.
 _MARGIN = 1e-6
 
-# Just enough to keep the fit defined when a feature never varies.
+# Just enough to keep the weights finite when a feature separates the outcomes.
 _RIDGE = 1e-4
 
 
 @dataclass(frozen=True)
 class ModelSpec:
-    """A logistic model: its 0/1 label, its features, and the columns stored beside its probability.
+    """A logistic model: its 0/1 label, what it predicts from, and the columns stored beside its probability.
 
-    Features should take few values, because training runs on their distinct combinations. Null counts as 0.
+    `inputs` are derived from each example and should take few values, because training runs on their distinct
+    combinations. `features` are numeric expressions over the inputs alone, in which null counts as 0.
     """
 
     name: str
     label: str
     probability: str
+    inputs: Mapping[str, Column]
     features: Sequence[Column]
     columns: Sequence[str]
 
@@ -52,9 +54,9 @@ def backtest(warehouse: Warehouse, spec: ModelSpec, examples: DataFrame, held_ou
     Predictions go to the gold table of the model's name. The audit table `<name>_report` compares their log
     loss and squared error with those of always predicting the training share.
     """
-    values = F.array(*(F.zeroifnull(feature.cast("double")) for feature in spec.features)).alias("values")
+    inputs = (value.alias(name) for name, value in spec.inputs.items())
     is_held_out = (F.col("game_date").cast("date") >= held_out_from).alias("is_held_out")
-    examples = materialize(examples.select(*spec.columns, values, is_held_out))
+    examples = materialize(examples.select(*spec.columns, *inputs, is_held_out))
 
     path = warehouse.new_model_folder(spec.name)
     training_share = _train(spec, examples.where(~F.col("is_held_out")), path)
@@ -72,25 +74,25 @@ def backtest(warehouse: Warehouse, spec: ModelSpec, examples: DataFrame, held_ou
     return Backtest(predictions, report, path)
 
 
+def _features(spec: ModelSpec) -> Column:
+    return array_to_vector(F.array(*(F.zeroifnull(feature.cast("double")) for feature in spec.features)))
+
+
 def _train(spec: ModelSpec, examples: DataFrame, path: str) -> float:
-    """Fit the model to the examples, counted per feature combination, and save it. Returns their mean label."""
-    outcomes = examples.select("values", spec.label)
+    """Fit the model to the examples, counted per input combination, and save it. Returns their mean label."""
     # One imagined success and one failure keep the fit defined, at 0.5, when there is nothing to learn from.
-    imagined = examples.sparkSession.range(0, 2, numPartitions=1)
-    prior = imagined.select(F.array_repeat(F.lit(0.0), len(spec.features)), "id")
-    cells = outcomes.union(prior).groupBy("values", spec.label).count()
-    cells = materialize(cells).withColumn("features", array_to_vector(F.col("values")))
-    regression = GeneralizedLinearRegression(
-        family="binomial", labelCol=spec.label, weightCol="count", regParam=_RIDGE, tol=1e-4
-    )
+    imagined = examples.sparkSession.range(0, 2, numPartitions=1).toDF(spec.label)
+    outcomes = examples.unionByName(imagined, allowMissingColumns=True)
+    cells = materialize(outcomes.groupBy(*spec.inputs, spec.label).count().withColumn("features", _features(spec)))
+    regression = LogisticRegression(labelCol=spec.label, weightCol="count", regParam=_RIDGE, tol=1e-5)
     regression.fit(cells).save(path)
     return cells.agg(F.sum(F.col(spec.label) * F.col("count")) / F.sum("count")).first()[0]
 
 
 def _score(spec: ModelSpec, examples: DataFrame, path: str) -> DataFrame:
-    model = GeneralizedLinearRegressionModel.load(path)
-    scored = model.transform(examples.withColumn("features", array_to_vector(F.col("values"))))
-    probability = F.least(F.greatest("prediction", F.lit(_MARGIN)), F.lit(1 - _MARGIN))
+    model = LogisticRegressionModel.load(path)
+    scored = model.transform(examples.withColumn("features", _features(spec)))
+    probability = F.least(F.greatest(vector_to_array(F.col("probability"))[1], F.lit(_MARGIN)), F.lit(1 - _MARGIN))
     return scored.select(*spec.columns, probability.alias(spec.probability))
 
 

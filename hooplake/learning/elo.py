@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hooplake.operators.joins import latest_row
+from hooplake.operators.versions import latest_row
 from hooplake.session import materialize, max_task_rows, scratch_folder
 
 START_RATING = 1500.0

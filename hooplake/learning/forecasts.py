@@ -17,7 +17,7 @@ from hooplake.sources.warehouse import Warehouse
 HELD_OUT_FROM = date(2025, 10, 1)
 
 # Words in a shot's subtype that say how it was taken.
-SHOT_WORDS = ("dunk", "layup", "tip", "hook", "float", "bank", "fadeaway", "pullup", "step back", "running")
+SHOT_WORDS = ("Dunk", "Layup", "Tip", "Hook", "Float", "Bank", "Fadeaway", "Pullup", "Step Back", "Running")
 
 # The distances in feet beyond which the make rate may take a new slope.
 _DISTANCE_KNOTS = (0, 2, 4, 6, 14, 22, 30)
@@ -32,17 +32,21 @@ _IMAGINED_DRAWS = 10
 
 def shot_quality(warehouse: Warehouse, plays: DataFrame, held_out_from: date = HELD_OUT_FROM) -> Backtest:
     """Learn `p_make` from a shot's distance, value, kind, side and clock. Nothing that tells its result."""
-    feet, kind = _clipped(F.col("shot_distance"), 0, _COURT_FEET), F.lower("subtype")
+    inputs = {
+        "feet": _clipped(F.col("shot_distance"), 0, _COURT_FEET),
+        "word": F.regexp_substr("subtype", F.lit("|".join(SHOT_WORDS))),
+        "is_three": F.col("shot_value") == 3,
+        "is_at_home": F.col("location") == HOME,
+        "is_at_buzzer": (F.col("minutes_left") == 0) & (F.col("seconds_left") < 3),
+    }
     features = [
-        *(F.greatest(feet - knot, F.lit(0)) / 10 for knot in _DISTANCE_KNOTS),
-        feet.isNull(),
-        F.col("shot_value") == 3,
-        F.col("location") == HOME,
-        (F.col("minutes_left") == 0) & (F.col("seconds_left") < 3),
-        *(kind.contains(word) for word in SHOT_WORDS),
+        *(F.greatest(F.col("feet") - knot, F.lit(0)) / 10 for knot in _DISTANCE_KNOTS),
+        F.col("feet").isNull(),
+        *(F.col("word") == word for word in SHOT_WORDS),
+        *map(F.col, ("is_three", "is_at_home", "is_at_buzzer")),
     ]
     shots = plays.where(is_shot(F.col("action_type"))).withColumn("made", flag(F.col("action_type") == MADE_SHOT))
-    spec = ModelSpec("shot_make_model", "made", "p_make", features, (*EVENT_KEY, "made"))
+    spec = ModelSpec("shot_make_model", "made", "p_make", inputs, features, (*EVENT_KEY, "made"))
     return backtest(warehouse, spec, shots, held_out_from)
 
 
@@ -67,11 +71,10 @@ def win_probability(
 
     later_quarters = _QUARTERS - _clipped(F.col("quarter"), 1, _QUARTERS)
     minutes = later_quarters * _QUARTER_MINUTES + F.col("minutes_left") + F.ceil(F.col("seconds_left") / 15) / 4
-    lead, spread = _clipped(F.col("home_lead"), -_DECIDED_LEAD, _DECIDED_LEAD), F.sqrt(minutes + 0.25)
-    features = [lead / spread, lead / 10, spread / 10]
-    spec = ModelSpec(
-        "win_probability_model", "home_won", "p_home_win", features, (*EVENT_KEY, "home_lead", "home_won")
-    )
+    inputs = {"lead": _clipped(F.col("home_lead"), -_DECIDED_LEAD, _DECIDED_LEAD), "minutes": minutes}
+    lead, spread = F.col("lead"), F.sqrt(F.col("minutes") + 0.25)
+    features, columns = [lead / spread, lead / 10, spread / 10], (*EVENT_KEY, "home_lead", "home_won")
+    spec = ModelSpec("win_probability_model", "home_won", "p_home_win", inputs, features, columns)
     return backtest(warehouse, spec, moments.withColumn("home_lead", score.home - score.away), held_out_from)
 
 
@@ -84,9 +87,11 @@ def pregame_forecast(warehouse: Warehouse, results: DataFrame, held_out_from: da
         games = games.join(form.toDF(f"{side}_team_id", "game_date", side), [f"{side}_team_id", "game_date"])
 
     # Half points are as fine as a form estimate is worth.
-    edges = (F.round(2 * (F.col("home")[span] - F.col("away")[span])) / 20 for span in ("season", "ever"))
+    edges = {span: F.rint(2 * (F.col("home")[span] - F.col("away")[span])) / 2 for span in ("season", "ever")}
+    inputs = edges | {"is_neutral": F.col("is_neutral")}
+    features = [F.col("season") / 10, F.col("ever") / 10, F.col("is_neutral")]
     columns = ("game_id", "game_date", "home_team_id", "away_team_id", "home_won")
-    spec = ModelSpec("game_winner_forecast", "home_won", "p_home_win", [*edges, F.col("is_neutral")], columns)
+    spec = ModelSpec("game_winner_forecast", "home_won", "p_home_win", inputs, features, columns)
     return backtest(warehouse, spec, games, held_out_from)
 
 

@@ -26,19 +26,3 @@ def counted_lookup(lookup: DataFrame) -> DataFrame:
 def keys_of(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """The distinct keys of `rows`, ready for semi and anti joins against a large table."""
     return counted_lookup(rows.select(*key).distinct())
-
-
-def latest_version(rows: DataFrame, key: Sequence[str], version: str) -> DataFrame:
-    """All rows of each key's greatest version.
-
-    An aggregate and a join, not a window, so a key with very many rows is never sorted in one task.
-    """
-    newest = counted_lookup(rows.groupBy(*key).agg(F.max(version).alias(version)))
-    return rows.join(newest, [*key, version], "left_semi").select(*rows.columns)
-
-
-def latest_row(rows: DataFrame, key: Sequence[str], version: str) -> DataFrame:
-    """One row per key: the one with the greatest version. A null version is the oldest."""
-    values = [name for name in rows.columns if name not in (*key, version)]
-    newest = rows.groupBy(*key).agg(F.max(F.struct(version, *values)).alias("newest"))
-    return newest.select(*key, "newest.*").select(*rows.columns)

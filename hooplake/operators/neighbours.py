@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from hooplake.operators.sequences import Sequences
+from hooplake.operators.versions import first_rows
 from hooplake.session import materialize
 
 # A curve jumps at cell borders. A second, shifted one has its borders elsewhere and tightens those radii.
@@ -28,12 +29,12 @@ def nearest_neighbours(points: DataFrame, identity: str, axes: Sequence[str], k:
     """
     axes = list(axes)
     # No point can need more than k + 1 of those that share a position: k neighbours and itself.
-    residents = _first_rows(points, axes, [identity], k + 1)
+    residents = first_rows(points, axes, [identity], k + 1)
     sites = materialize(residents.groupBy(axes).agg(F.collect_list(identity).alias("residents")))
 
     found = _within_radius(materialize(_search_radii(sites.select(axes), axes, k)), sites, axes)
     candidates = found.select(*axes, "distance", F.explode("residents").alias("neighbour_id"))
-    closest = _first_rows(candidates, axes, ["distance", "neighbour_id"], k + 1).groupBy(axes)
+    closest = first_rows(candidates, axes, ["distance", "neighbour_id"], k + 1).groupBy(axes)
     nearest = closest.agg(F.sort_array(F.collect_list(F.struct("distance", "neighbour_id"))).alias("nearest"))
 
     others = F.slice(F.filter("nearest", lambda each: each.neighbour_id != F.col(identity)), 1, k)
@@ -41,11 +42,6 @@ def nearest_neighbours(points: DataFrame, identity: str, axes: Sequence[str], k:
     return listed.select(identity, (F.col("at") + 1).alias("position"), "each.neighbour_id", "each.distance")
 
 
-def _first_rows(rows: DataFrame, groups: list[str], order: list[str], count: int) -> DataFrame:
-    place = F.row_number().over(Window.partitionBy(groups).orderBy(order))
-    return rows.withColumn("place", place).where(F.col("place") <= count)
-
-
 def _distance(axes: list[str], other: Column) -> Column:
     return F.sqrt(sum((F.col(axis) - other[axis]) ** 2 for axis in axes))
 

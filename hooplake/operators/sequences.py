@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from hooplake.operators.joins import broadcast_if_small
+from hooplake.operators.versions import drop_copies
 from hooplake.session import materialize, max_task_rows
 
 MAX_PIECES = 20_000
@@ -104,7 +105,7 @@ class Sequences:
         """
         place = F.struct(*self.order)
         marked = self.short.withColumn("_is_copy", place.eqNullSafe(F.lag(place).over(self._window())))
-        long = None if self.long is None else self.long.dropDuplicates([*self.keys, *self.order])
+        long = None if self.long is None else drop_copies(self.long, [*self.keys, *self.order])
         return replace(self, short=marked.where(~F.col("_is_copy")).drop("_is_copy"), long=long)
 
     def ordered_by(self, *order: str) -> Sequences:

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from hooplake.functions.seasons import dated_within, is_later_season, season_of
 from hooplake.ingest.games import accepted_gamelogs
-from hooplake.operators.joins import broadcast_if_small, keys_of, latest_row
+from hooplake.operators.joins import broadcast_if_small, keys_of
+from hooplake.operators.versions import latest_row
 from hooplake.plans import staging
 from hooplake.plans.possessions import possession_flags
 from hooplake.plans.standings import season_standings

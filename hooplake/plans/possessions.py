@@ -127,8 +127,8 @@ def with_possession_ends(games: Sequences, *carried: str) -> Sequences:
 
 def flag_events(games: Sequences, *carried: str) -> Sequences:
     """`with_possession_ends` plus the game's sides, the resolved team, and home and clutch flags."""
-    team = resolved_team_id()
-    return with_sides(with_possession_ends(games, *FLAG_INPUTS, *carried)).with_columns(
+    sided, team = with_sides(games.keep(*FLAG_INPUTS, *carried)), resolved_team_id()
+    return with_possession_ends(sided, *FLAG_INPUTS, *SIDE_SCORES, *carried).with_columns(
         team_id=team,
         is_home_team=flag(team == F.col("home_team_id")),
         is_clutch=flag(is_clutch_time(F.col("quarter"), F.col("minutes_left"))),

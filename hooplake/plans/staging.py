@@ -7,6 +7,7 @@ from hooplake.functions import events
 from hooplake.functions.seasons import STAGED_KINDS, game_kind, real_date
 from hooplake.ingest.games import accepted_gamelogs, index_games
 from hooplake.operators.sequences import Sequences
+from hooplake.operators.versions import drop_copies
 from hooplake.schemas import BOX_KEY, EVENT_ORDER, STAGED_GAMELOGS, STAGED_PLAYS
 from hooplake.session import materialize
 from hooplake.sources.warehouse import EVENTS_PER_FILE
@@ -41,16 +42,16 @@ def stage_gamelogs(raw: DataFrame, *extra: str) -> DataFrame:
 
     `extra` names further columns to carry along.
     """
-    day = real_date(F.col("game_date"))
-    kept = raw.where(game_kind(F.col("season_id")).isin(*STAGED_KINDS) & day.isNotNull())
-    staged = {"orig_season_id": F.col("season_id"), "season_id": F.col("season"), "game_date": day}
+    code, day = F.col("season_id"), F.col("game_date")
+    kept = raw.where(game_kind(code).isin(*STAGED_KINDS) & real_date(day).isNotNull())
+    staged = {"orig_season_id": code, "season_id": F.col("season"), "game_date": day.try_cast("date")}
     staged |= {name: F.when(F.col(name) != "", F.col(name)) for name in _BOX_TEXTS}
     return kept.withColumns(staged).select(*STAGED_GAMELOGS, *extra)
 
 
 def stage_gamelog_feed(gamelogs: DataFrame) -> DataFrame:
     """Staged box scores straight from the feed: the rows that landing and then staging would give."""
-    return stage_gamelogs(accepted_gamelogs(gamelogs, STAGED_KINDS)).dropDuplicates(list(BOX_KEY))
+    return drop_copies(stage_gamelogs(accepted_gamelogs(gamelogs, STAGED_KINDS)), BOX_KEY)
 
 
 def stage_archive(archived: DataFrame) -> DataFrame:

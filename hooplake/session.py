@@ -28,7 +28,22 @@ DEFAULT_SETTINGS = {
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the library's defaults. Leave `master` out to take it from spark-submit."""
     builder = SparkSession.builder.appName("hooplake").config(map={**DEFAULT_SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    prepare_for_date_folders(spark)
+    return spark
+
+
+def prepare_for_date_folders(spark: SparkSession) -> None:
+    """Tune reads for tables with many folders of uneven size. Settings that the user made are left alone."""
+    preferred = {
+        # By default each folder is listed by a task of its own, which costs more than the listing.
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": max(spark.sparkContext.defaultParallelism, 8),
+        # By default a small file weighs 4 MB, so the large files of a busy date end up together in one task.
+        "spark.sql.files.openCostInBytes": 2**17,
+    }
+    for name, value in preferred.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
 
 
 def max_task_rows(spark: SparkSession) -> int:

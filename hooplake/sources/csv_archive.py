@@ -2,7 +2,7 @@
 
 Spark's CSV reader binds fields by position under one header for all files, which would silently shift
 these files' columns. Here each file's own header says where its fields are. The header is resolved once per
-file and the lines are split by built-in expressions, so reading takes no shuffle.
+file, and the lines are split and typed by built-in expressions.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -47,13 +47,15 @@ def data_lines(opened: DataFrame, *per_file: str | Column) -> DataFrame:
     `problem` is null for a line that has no unclosed quote and as many fields as its header.
     """
     files = opened.select(*per_file, F.size("header").alias("width"), "lines")
-    lines = files.withColumn("line", F.explode_outer("lines")).where(F.col("line").isNotNull())
+    lines = files.withColumn("line", F.explode_outer("lines")).dropna(subset="line").drop("lines")
+    # Parsing a line costs far more than moving it, so the lines of large files are spread over all tasks.
+    lines = lines.hint("rebalance")
     # Generating the fields keeps the optimizer from splitting the line again inside every later filter.
     split = lines.withColumn("fields", F.explode_outer(F.array(_fields(F.col("line")))))
     problem = F.when(F.col("fields").isNull(), "unclosed quote").when(
         F.size("fields") != F.col("width"), "field count"
     )
-    return split.withColumn("problem", problem).drop("width", "lines")
+    return split.withColumn("problem", problem).drop("width")
 
 
 def archived_gamelogs(files: DataFrame) -> DataFrame:
@@ -61,12 +63,14 @@ def archived_gamelogs(files: DataFrame) -> DataFrame:
 
     Unknown columns are ignored. Absent columns, empty fields and fields that don't fit their type are null.
     """
-    places = F.array(*(F.array_position("header", name).cast("int") - 1 for name in GAMELOG_FEED))
+    kinds = dict.fromkeys(GAMELOG_FEED.values())
+    names = {kind: [name for name in GAMELOG_FEED if GAMELOG_FEED[name] == kind] for kind in kinds}
     folders = ("file_path", "partition_0", "partition_1")
-    lines = data_lines(opened_files(files), *folders, places.alias("places")).where(F.col("problem").isNull())
-    texts = (F.get("fields", F.col("places")[at]).alias(name) for at, name in enumerate(GAMELOG_FEED))
-    typed = (_typed(F.col(name), kind).alias(name) for name, kind in GAMELOG_FEED.items())
-    return lines.select(*folders, *texts).select(*folders, *typed)
+    lines = data_lines(opened_files(files), *folders, *(_places(names[kind]).alias(kind) for kind in kinds))
+    # One loop per type: an expression per column would generate a method too long for the JVM to compile.
+    typed = lines.where(F.col("problem").isNull()).withColumns({kind: _typed_fields(kind) for kind in kinds})
+    values = (F.col(kind)[names[kind].index(name)].alias(name) for name, kind in GAMELOG_FEED.items())
+    return typed.select(*folders, *values)
 
 
 def rejected_lines(files: DataFrame) -> DataFrame:
@@ -88,6 +92,16 @@ def _unquoted(field: Column) -> Column:
     return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
+def _places(names: list[str]) -> Column:
+    """Where each name first stands in the header, from 0; -1 if it is absent."""
+    return F.transform(F.lit(names), lambda name: F.array_position("header", name).cast("int") - 1)
+
+
+def _typed_fields(kind: str) -> Column:
+    """The fields at the places that the column named after the type lists, converted to that type."""
+    return F.transform(kind, lambda place: _typed(F.get("fields", place), kind))
+
+
 def _typed(text: Column, kind: str) -> Column:
     if kind == "bigint":
         # Counts may be written '240.0'. Cutting the fraction off keeps ids exact, which a double would not.

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hooplake import schemas
 from hooplake.functions.sql_text import quoted_text
 from hooplake.schemas import EVENT_KEY, FEED_EVENT_KEY, LAKE_FOLDERS, SEASON
-from hooplake.session import scratch_folder
+from hooplake.session import prepare_for_date_folders, scratch_folder
 from hooplake.sources.folders import Folder
 from hooplake.sources.tables import Layout, Table, TableSpec
 
@@ -55,8 +55,6 @@ POSSESSION_FLAGS = TableSpec(
 )
 STANDINGS = TableSpec(GOLD, "fct_season_overview", schemas.STANDINGS, SEASON, sort_by=("rnk",))
 
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-
 
 class Warehouse:
     """Tables live at `<root>/<layer>/<table>` and are named `<name>_<layer>.<table>` in the catalog."""
@@ -66,9 +64,7 @@ class Warehouse:
             raise ValueError(f"A warehouse name takes lower-case letters, digits and underscores: {name!r}")
         self.spark, self.root, self.name = spark, Folder(spark, str(root)).path, name
         self._namespaces: set[str] = set()
-        # Left unset, Spark lists each date folder in a task of its own, which costs more than the listing.
-        if spark.conf.get(_LISTING_TASKS, None) is None:
-            spark.conf.set(_LISTING_TASKS, max(spark.sparkContext.defaultParallelism, 8))
+        prepare_for_date_folders(spark)
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:

@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hooplake.functions.seasons import real_date
-from hooplake.operators.joins import keys_of, latest_row
+from hooplake.operators.joins import keys_of
+from hooplake.operators.versions import latest_row
 from hooplake.plans.builds import never_refetched
 from hooplake.plans.staging import stage_gamelog_feed
 from hooplake.plans.standings import STANDINGS_KEY, season_standings
