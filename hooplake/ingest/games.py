@@ -18,6 +18,8 @@ from hooplake.operators.sequences import Sequences
 from hooplake.schemas import FEED_EVENT_ORDER, LAKE_FOLDERS, PLAY_FEED
 from hooplake.session import materialize, max_broadcast_rows
 
+_MAX_LISTED_GAMES = 500
+
 
 def accepted_gamelogs(
     gamelogs: DataFrame,
@@ -66,11 +68,16 @@ def feed_games(plays: DataFrame) -> Sequences:
 def filed_events(plays: DataFrame, games: DataFrame) -> DataFrame:
     """The distinct events of the indexed `games`, each with its game's lake folder.
 
-    When the games are few, as on a daily run, other games' events are dropped at the scan and never shuffled.
+    The games are counted to choose the plan. A day's or week's ids go into the scan as a filter, so that
+    Parquet skips the row groups of other games. More games are broadcast, which still drops other games' events
+    before the shuffle. Beyond that the games join the events in the shuffle that the events need anyway.
     """
     folders = materialize(games.select(F.col("game_id").alias("gameid"), *LAKE_FOLDERS))
-    events = plays.select(*PLAY_FEED)
-    if folders.count() <= max_broadcast_rows(plays.sparkSession):
+    events, count = plays.select(*PLAY_FEED), folders.count()
+    if count <= max_broadcast_rows(plays.sparkSession):
         folders = F.broadcast(folders)
-        events = events.join(folders, "gameid", "left_semi")
+        if count <= _MAX_LISTED_GAMES:
+            events = events.where(F.col("gameid").isin([game.gameid for game in folders.collect()]))
+        else:
+            events = events.join(folders, "gameid", "left_semi")
     return feed_games(events).join(folders).rows()

@@ -46,7 +46,8 @@ def with_archetypes(profiles: DataFrame, styles: int = STYLES, seed: int = 1) ->
     if profiles.isEmpty():
         return profiles.withColumn("archetype", F.lit(0))
     vectors = profiles.withColumn("features", array_to_vector(F.array(*SHARES)))
-    clustering = KMeans(k=styles, seed=seed, maxIter=100, tol=1e-4, predictionCol="archetype")
+    # The block solver fails when there are fewer distinct profiles than groups.
+    clustering = KMeans(k=styles, seed=seed, maxIter=100, solver="row", predictionCol="archetype")
     return clustering.fit(vectors).transform(vectors).drop("features")
 
 

@@ -20,7 +20,7 @@ from hooplake.plans.possessions import possession_flags
 from hooplake.plans.standings import season_standings
 from hooplake.schemas import BOX_KEY, EVENT_KEY, LAKE_FOLDERS
 from hooplake.session import materialize
-from hooplake.sources.incremental import high_water_mark, upsert
+from hooplake.sources.incremental import high_water_mark, partitions_holding, upsert
 from hooplake.sources.tables import Partition, Table, as_read
 from hooplake.sources.warehouse import (
     AUDIT,
@@ -60,7 +60,7 @@ def merge_refetched_gamelogs(warehouse: Warehouse, refetches: DataFrame) -> Data
     """Upsert each game and team's latest refetched box score, however old, into the staged table."""
     table = warehouse.table(STAGED_GAMELOGS)
     staged = staging.stage_gamelogs(accepted_gamelogs(refetches), "fetched_at")
-    upsert(table, latest_row(staged, BOX_KEY, "fetched_at"), BOX_KEY, keys_move=True)
+    upsert(table, latest_row(staged, BOX_KEY, "fetched_at"), BOX_KEY, partitions_holding(table, staged, BOX_KEY))
     return table.read()
 
 

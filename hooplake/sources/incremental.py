@@ -44,22 +44,25 @@ def append_unseen(table: Table, rows: DataFrame, key: Sequence[str]) -> set[Part
     return touched
 
 
-def upsert(table: Table, rows: DataFrame, key: Sequence[str], keys_move: bool = False) -> None:
+def partitions_holding(table: Table, rows: DataFrame, key: Sequence[str]) -> set[Partition]:
+    """The partitions in which the keys of `rows` are stored. Only the key columns are scanned."""
+    return table.partitions_of(table.read().join(keys_of(rows, key), list(key), "left_semi"))
+
+
+def upsert(table: Table, rows: DataFrame, key: Sequence[str], also_in: Collection[Partition] = ()) -> None:
     """Let `rows` replace all stored rows that share a key with them, and add the rest.
 
-    With `keys_move`, the key columns of the whole table are searched, so that a key whose partition
-    changed leaves the old one. Either way only partitions that gain or lose a row are rewritten.
+    Only the partitions that `rows` belong in are rewritten. Where a key may have changed its partition, pass
+    `partitions_holding` as `also_in`, so that it leaves the old one.
     """
     stored = table.partitions()
     if not stored:
         table.overwrite_partitions(rows)
         return
     rows = materialize(rows.select(*table.spec.columns))
-    keys = keys_of(rows, key)
-    touched = table.partitions_of(rows) & stored
-    if keys_move:
-        touched |= table.partitions_of(table.read().join(keys, list(key), "left_semi"))
+    touched = (table.partitions_of(rows) & stored) | set(also_in)
     if touched:
-        table.rewrite(table.read(touched).join(keys, list(key), "left_anti").unionByName(rows), touched)
+        kept = table.read(touched).join(keys_of(rows, key), list(key), "left_anti")
+        table.rewrite(kept.unionByName(rows), touched)
     else:
         table.overwrite_partitions(rows)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 import uuid
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -62,7 +63,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str, name: str = "hooplake"):
         if not re.fullmatch(r"[a-z][a-z0-9_]*", name):
             raise ValueError(f"A warehouse name takes lower-case letters, digits and underscores: {name!r}")
-        self.spark, self.root, self.name = spark, Folder(spark, str(root)).path, name
+        self.spark, self.root, self.name = spark, Folder(spark, str(root)).path.rstrip("/"), name
         self._namespaces: set[str] = set()
         prepare_for_date_folders(spark)
 
@@ -76,7 +77,7 @@ class Warehouse:
         namespace, location = f"{self.name}_{layer}", f"{self.root}/{layer}"
         if namespace not in self._namespaces:
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace} LOCATION {quoted_text(location)}")
-            if Folder(self.spark, self.spark.catalog.getDatabase(namespace).locationUri).path != location:
+            if unquote(self.spark.catalog.getDatabase(namespace).locationUri) != location:
                 raise ValueError(f"The namespace {namespace} already belongs to another warehouse")
             self._namespaces.add(namespace)
         return namespace

@@ -70,10 +70,11 @@ def update_current_gamelogs(warehouse: Warehouse, inbox: str, gamelogs: DataFram
         append_unseen(fetches, delivered.withColumn("month", _month(F.col("fetched_at"))), _FETCH_KEY)
 
         key, touched = list(BOX_KEY), keys_of(batch, BOX_KEY)
-        stored = current.read().join(touched, key, "left_semi").select(*batch.columns)
+        months = current.partitions_of(current.read().join(touched, key, "left_semi"))
+        stored = current.read(months).join(touched, key, "left_semi").select(*batch.columns)
         counts = fetches.read().join(touched, key, "left_semi").groupBy(key).agg(F.count("*").alias("refetches"))
         newest = latest_row(stored.unionByName(batch), key, "fetched_at").join(counts, key)
-        upsert(current, newest.withColumn("month", _game_month()), key, keys_move=True)
+        upsert(current, newest.withColumn("month", _game_month()), key, also_in=months)
 
     drain(warehouse, CURRENT_GAMELOGS.name, arriving(warehouse.spark, inbox, GAMELOG_FEED | FETCH_TIME), handle)
     return current.read().drop("month")

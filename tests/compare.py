@@ -8,16 +8,7 @@ import duckdb
 from pyspark.sql import DataFrame
 
 from hooplake.statements import statement
-
-FEED_TABLES = (
-    "gamelog_feed",
-    "play_feed",
-    "gamelog_refetch",
-    "play_refetch",
-    "gamelog_files",
-    "lake_objects",
-    "payment_transactions",
-)
+from tests.rows import FEED_COLUMNS
 
 SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
 
@@ -25,7 +16,7 @@ SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_nt
 def run_sql(sql: str, feed_dir: str) -> tuple[list[tuple[str, str]], list[tuple]]:
     """The columns, typed as Spark would name them, and the rows of a query over the feed tables."""
     with duckdb.connect() as connection:
-        for table in FEED_TABLES:
+        for table in FEED_COLUMNS:
             path = Path(feed_dir, f"{table}.parquet")
             files = path / "*.parquet" if path.is_dir() else path
             connection.execute(f"CREATE VIEW {table} AS SELECT * FROM '{files}'")
