@@ -36,7 +36,7 @@ def shot_chart(plays: DataFrame) -> DataFrame:
     # Aggregates and joins rather than windows: every team shoots from the cell under the basket.
     league = chart.groupBy(cell).agg((F.sum("makes") / F.sum("attempts")).alias("league_fg_pct"))
     volume = chart.groupBy(team).agg(F.sum("attempts").alias("team_attempts"))
-    compared = chart.join(counted_lookup(league), cell).join(volume, team)
+    compared = chart.join(counted_lookup(league), cell).join(counted_lookup(volume), team)
     return compared.selectExpr(
         *chart.columns, "makes / attempts AS fg_pct", "league_fg_pct", "attempts / team_attempts AS attempt_share"
     )

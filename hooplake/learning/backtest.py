@@ -83,7 +83,9 @@ def _train(spec: ModelSpec, examples: DataFrame, path: str) -> float:
     # One imagined success and one failure keep the fit defined, at 0.5, when there is nothing to learn from.
     imagined = examples.sparkSession.range(0, 2, numPartitions=1).toDF(spec.label)
     outcomes = examples.unionByName(imagined, allowMissingColumns=True)
-    cells = materialize(outcomes.groupBy(*spec.inputs, spec.label).count().withColumn("features", _features(spec)))
+    # A fixed order of summation makes the same examples give the very same weights.
+    counted = outcomes.groupBy(*spec.inputs, spec.label).count().sortWithinPartitions(*spec.inputs, spec.label)
+    cells = materialize(counted.withColumn("features", _features(spec)))
     regression = LogisticRegression(labelCol=spec.label, weightCol="count", regParam=_RIDGE, tol=1e-5)
     regression.fit(cells).save(path)
     return cells.agg(F.sum(F.col(spec.label) * F.col("count")) / F.sum("count")).first()[0]

@@ -44,6 +44,7 @@ def elo_history(team_games: DataFrame) -> DataFrame:
     # Stored in date order, so that each stretch reads little besides its own days.
     pairings.orderBy("game_date", "team_id").write.parquet(f"{folder}/pairings")
     pairings = spark.read.schema(pairings.schema).parquet(f"{folder}/pairings")
+    # One count per game day, so the calendar bounds what is collected.
     stretches = _stretches(sorted(pairings.groupBy("game_date").count().collect()), limit)
 
     ratings = pairings.select("team_id", "game_date", F.lit(START_RATING).alias("rating")).limit(0)

@@ -1,7 +1,8 @@
 """Broadcasts behind a row count.
 
 Spark sizes a filtered or aggregated side by the table it came from, so it would shuffle a whole feed to
-meet one day's games. Counting the small side first avoids that, and leaves a shuffle join when it is large.
+meet one day's games. Counting the small side first avoids that. When it is large, the join shuffles both
+sides afresh, which is the form in which adaptive execution can split a hot key.
 """
 
 from collections.abc import Sequence

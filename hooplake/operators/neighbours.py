@@ -38,7 +38,8 @@ def nearest_neighbours(points: DataFrame, identity: str, axes: Sequence[str], k:
     nearest = closest.agg(F.sort_array(F.collect_list(F.struct("distance", "neighbour_id"))).alias("nearest"))
 
     others = F.slice(F.filter("nearest", lambda each: each.neighbour_id != F.col(identity)), 1, k)
-    listed = points.join(nearest, axes).select(identity, F.posexplode(others).alias("at", "each"))
+    # Stored first, because Spark splits a hot key only if both sides of the join come fresh from a shuffle.
+    listed = points.join(materialize(nearest), axes).select(identity, F.posexplode(others).alias("at", "each"))
     return listed.select(identity, (F.col("at") + 1).alias("position"), "each.neighbour_id", "each.distance")
 
 
@@ -72,6 +73,7 @@ def _within_radius(searches: DataFrame, sites: DataFrame, axes: list[str]) -> Da
     """
     radius, scale = F.col("radius"), F.col("scale")
     probes = searches.withColumn("scale", F.pow(2, F.floor(F.log2(0.5 / radius))))
+    # Scales are powers of two, and `_SLACK` bounds the radii from below, so there are about forty at most.
     scales = [row.scale for row in probes.select("scale").distinct().collect()]
     cells = {f"cell_{axis}": F.col(axis) for axis in axes}
     for cell, at in cells.items():

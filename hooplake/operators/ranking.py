@@ -29,7 +29,8 @@ def with_dense_rank(rows: DataFrame, groups: Sequence[str], count: str, name: st
 def with_position(rows: DataFrame, order: Sequence[str | Column], name: str = "position") -> DataFrame:
     """Sort all rows and number them from 1.
 
-    The sort is range-partitioned, and each partition counts on from the sizes of those before it.
+    The sort is range-partitioned, and each partition counts on from the sizes of those before it. Only those
+    sizes are collected.
     """
     place = F.monotonically_increasing_id().bitwiseAND(_PLACE_MASK)
     placed = materialize(rows.orderBy(*order).withColumns({"_part": F.spark_partition_id(), name: place}))

@@ -6,7 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hooplake.functions.seasons import real_date
+from hooplake.operators.versions import drop_copies
 from hooplake.plans.standings import LOSS, WIN
+from hooplake.schemas import BOX_KEY
 from hooplake.sources.warehouse import AUDIT, Warehouse
 
 log = logging.getLogger(__name__)
@@ -14,13 +16,9 @@ log = logging.getLogger(__name__)
 
 def broken_rules(gamelogs: DataFrame) -> DataFrame:
     """Each distinct feed row once for every `rule` that it breaks. A comparison with null breaks none."""
-    rows = gamelogs.distinct()
-    side = F.struct("team_id", "pts", "game_date")
-    games = rows.groupBy("game_id").agg(
-        F.count("*").alias("teams"), F.min(side).alias("lower"), F.max(side).alias("higher")
-    )
-    names = F.array(*(F.when(broken, name) for name, broken in _rules().items()))
-    return rows.join(games, "game_id").select(*rows.columns, F.explode(F.array_compact(names)).alias("rule"))
+    rows = drop_copies(gamelogs, BOX_KEY)
+    names = F.array_compact(F.array(*(F.when(broken, name) for name, broken in _rules().items())))
+    return rows.join(_opponents(rows), list(BOX_KEY), "left").select(*rows.columns, F.explode(names).alias("rule"))
 
 
 def quarantine_gamelogs(warehouse: Warehouse, gamelogs: DataFrame) -> DataFrame:
@@ -36,11 +34,21 @@ def failures_per_rule(quarantined: DataFrame) -> dict[str, int]:
     return dict(quarantined.groupBy("rule").count().collect())
 
 
+def _opponents(rows: DataFrame) -> DataFrame:
+    """The `opponent` of each row in a game with two teams. Keyed by row, so a hot game id makes no hot join."""
+    side = F.struct("team_id", "pts", "game_date")
+    games = rows.groupBy("game_id").agg(
+        F.count("*").alias("teams"), F.min(side).alias("lower"), F.max(side).alias("higher")
+    )
+    lower, higher = F.col("lower"), F.col("higher")
+    opponents = F.create_map(lower.team_id, higher, higher.team_id, lower)
+    return games.select("game_id", F.explode(F.when(F.col("teams") == 2, opponents)).alias("team_id", "opponent"))
+
+
 def _rules() -> dict[str, Column]:
     # Decimals, so that an absurd count fails its rule instead of overflowing.
     fgm, oreb = (F.col(name).cast("decimal(20, 0)") for name in ("fgm", "oreb"))
-    pts, result, paired = F.col("pts"), F.col("wl"), F.col("teams") == 2
-    opponent = F.when(F.col("team_id") == F.col("lower.team_id"), F.col("higher")).otherwise(F.col("lower"))
+    pts, result, opponent = F.col("pts"), F.col("wl"), F.col("opponent")
     false_win, false_loss = (result == WIN) & (pts <= opponent.pts), (result == LOSS) & (pts >= opponent.pts)
     return {
         "date": real_date(F.col("game_date")).isNull(),
@@ -48,7 +56,7 @@ def _rules() -> dict[str, Column]:
         "rebounds": F.col("reb") != oreb + F.col("dreb"),
         "attempts": F.expr("fgm > fga OR fg3m > fg3a OR ftm > fta"),
         "result": ~result.isin(WIN, LOSS),
-        "unpaired": ~paired,
-        "winner": paired & (false_win | false_loss),
-        "split_date": paired & (F.col("game_date") != opponent.game_date),
+        "unpaired": opponent.isNull(),
+        "winner": false_win | false_loss,
+        "split_date": F.col("game_date") != opponent.game_date,
     }

@@ -35,14 +35,15 @@ def code_coverage(gamelogs: DataFrame, plays: DataFrame) -> DataFrame:
 def file_problems(games: DataFrame, listing: DataFrame) -> DataFrame:
     """The games whose play-by-play file is missing, misfiled or doubled, and files of unknown games."""
     expected = games.select("game_id", game_key().alias("expected_key"))
-    found = expected.join(data_files(listing).select("game_id", "object_key"), "game_id", "full")
-    key = F.col("object_key")
-    in_place = key.eqNullSafe(F.col("expected_key"))
-    per_game = found.groupBy("game_id", "expected_key").agg(
-        F.count(key).alias("files"),
+    # Files meet their game by their whole key, which is unique, and are summed up before the join by game.
+    placed = data_files(listing).join(expected.drop("game_id"), F.col("object_key") == F.col("expected_key"), "left")
+    in_place = F.col("expected_key").isNotNull()
+    found = placed.groupBy("game_id").agg(
+        F.count("*").alias("files"),
         F.bool_or(in_place).alias("is_in_place"),
-        F.min(F.when(~in_place, key)).alias("stray_key"),
+        F.min(F.when(~in_place, F.col("object_key"))).alias("stray_key"),
     )
+    per_game = expected.join(found, "game_id", "full").fillna({"files": 0})
     problem = (
         F.when(F.col("expected_key").isNull(), "unknown")
         .when(F.col("files") == 0, "missing")

@@ -10,6 +10,7 @@ from hooplake.functions.events import is_credited
 from hooplake.functions.matchups import is_listed_at_home, is_listed_away
 from hooplake.functions.measures import flag
 from hooplake.functions.tallies import tallies
+from hooplake.operators.joins import keys_of
 from hooplake.schemas import BOX_KEY
 from hooplake.session import materialize
 
@@ -19,7 +20,7 @@ _COMPARED = ("pts", "fgm", "fga", "fta")
 def compare_totals(staged_gamelogs: DataFrame, plays: DataFrame) -> DataFrame:
     """Each box score of a game that has events, beside the totals recounted from its team's events."""
     recounted = materialize(plays.groupBy(*BOX_KEY).agg(F.struct(*tallies(*_COMPARED)).alias("recount")))
-    covered = staged_gamelogs.join(recounted.select("game_id").distinct(), "game_id", "left_semi")
+    covered = staged_gamelogs.join(keys_of(recounted, ["game_id"]), "game_id", "left_semi")
     pairs = [
         (F.col(name).alias(f"box_{name}"), F.zeroifnull(F.col("recount")[name]).alias(f"play_{name}"))
         for name in _COMPARED
