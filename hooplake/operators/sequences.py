@@ -72,13 +72,8 @@ class Sequences:
         groups, total = oversized.agg(F.count("*"), F.sum("count")).first()
         long_keys = broadcast_if_small(oversized.select(*keys), groups)
         pieces = min(max(math.ceil(total / limit), spark.sparkContext.defaultParallelism), MAX_PIECES)
-        return cls(
-            keys,
-            order,
-            short=rows.join(long_keys, list(keys), "left_anti").repartition(*placement),
-            long=rows.join(long_keys, list(keys), "left_semi"),
-            census=_LongGroups(long_keys, groups, pieces),
-        )
+        short, long = (rows.join(long_keys, list(keys), how).select(*rows.columns) for how in ("anti", "semi"))
+        return cls(keys, order, short.repartition(*placement), long, _LongGroups(long_keys, groups, pieces))
 
     def rows(self) -> DataFrame:
         """All rows as one DataFrame."""

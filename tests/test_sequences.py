@@ -59,7 +59,8 @@ def test_every_step_equals_the_plain_window(spark, rows, limit):
         .with_run_numbers("run", "value")
     )
     assert (groups.long is None) == (limit == 1000)
-    assert_same_rows(actual.rows().select(*expected.columns).collect(), expected.collect())
+    assert actual.rows().dtypes == expected.dtypes
+    assert_same_rows(actual.rows().collect(), expected.collect())
 
 
 def test_a_hot_group_is_spread_over_tasks(spark):
