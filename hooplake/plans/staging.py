@@ -1,5 +1,7 @@
 """Staging models: raw rows under the warehouse's column names and types."""
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -35,6 +37,7 @@ PLAY_NAMES = {
 CLOCK_COLUMNS = ("minutes_left", "seconds_left", "miliseconds_left")
 
 _BOX_TEXTS = ("team_abbreviation", "team_name", "matchup", "wl")
+_FEWEST_EVENTS_PER_FILE = 100_000
 
 
 def stage_gamelogs(raw: DataFrame, *extra: str) -> DataFrame:
@@ -103,12 +106,16 @@ def by_game(plays: DataFrame) -> Sequences:
 def by_file_and_game(plays: DataFrame) -> Sequences:
     """`by_game`, with each date's games dealt out to as many tasks as that date needs files.
 
-    Whatever is computed per event can then be written to date partitions without a second shuffle.
+    Whatever is computed per event can then be written to date partitions without a second shuffle. Files are
+    kept smaller than usual where a busy date would otherwise leave most of the cluster idle.
     """
-    dates = plays.groupBy("game_date").agg(F.ceil(F.count("*") / EVENTS_PER_FILE).alias("files"))
+    dates = materialize(plays.groupBy("game_date").agg(F.count("*").alias("date_events")))
+    total = dates.agg(F.sum("date_events")).first()[0] or 1
+    per_file = min(math.ceil(total / plays.sparkSession.sparkContext.defaultParallelism), EVENTS_PER_FILE)
     # One row per date, so the calendar bounds this broadcast.
-    dealt = with_points(plays).join(F.broadcast(materialize(dates)), "game_date")
-    filed = dealt.withColumn("file", F.pmod(F.xxhash64("game_id"), F.col("files")))
+    dealt = with_points(plays).join(F.broadcast(dates), "game_date")
+    files = F.ceil(F.col("date_events") / max(per_file, _FEWEST_EVENTS_PER_FILE))
+    filed = dealt.withColumn("file", F.pmod(F.xxhash64("game_id"), files))
     return Sequences.of(filed, ["game_id"], EVENT_ORDER, together=["game_date", "file"])
 
 

@@ -6,8 +6,8 @@ from pathlib import Path
 import pytest
 
 from hooplake import Warehouse, build_session
-from hooplake.session import MAX_BROADCAST_ROWS, MAX_TASK_ROWS, scoped_settings
-from tests.rough_feeds import rough_tables
+from hooplake.session import scoped_settings
+from tests.rough_feeds import TIGHT_LIMITS, rough_tables
 from tests.rows import write_feeds
 
 
@@ -58,7 +58,7 @@ def warehouse(spark):
 @pytest.fixture
 def tight_limits(spark):
     """Limits so low that small data takes the paths meant for hot keys and large lookups."""
-    with scoped_settings(spark, {MAX_TASK_ROWS: "13", MAX_BROADCAST_ROWS: "3"}):
+    with scoped_settings(spark, TIGHT_LIMITS):
         yield
 
 

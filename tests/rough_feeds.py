@@ -10,6 +10,10 @@ from datetime import datetime, timedelta
 from random import Random
 
 from hooplake.schemas import GAMELOG_FEED
+from hooplake.session import MAX_BROADCAST_ROWS, MAX_TASK_ROWS
+
+# Under these limits the hot game and team are split, the other games are not, and few lookups are broadcast.
+TIGHT_LIMITS = {MAX_TASK_ROWS: "13", MAX_BROADCAST_ROWS: "3"}
 
 DATES = (
     "1999-10-01 2024-09-29 2024-09-30 2024-10-01 2024-11-30 2024-12-01 2024-12-31 2025-01-01 2025-04-14 "

@@ -1,6 +1,7 @@
 """Every query whose result SQL can state, compared with that SQL."""
 
 import inspect
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -10,9 +11,11 @@ from hooplake.ingest import steps as load_steps
 from hooplake.plans import queries as models
 from hooplake.plans import steps as model_steps
 from hooplake.quality import queries as quality
+from hooplake.session import scoped_settings
 from hooplake.sources import queries as sources
 from hooplake.statements import has_statement, statement
 from tests.compare import assert_matches_sql
+from tests.rough_feeds import TIGHT_LIMITS
 
 # Steps that return the same rows as a statement of another name.
 STATED_BY = {
@@ -51,55 +54,65 @@ SPLIT_WHEN_HOT = (
     analytics.team_possession_ratings,
 )
 
-
-def stated(*modules):
-    functions = (function for module in modules for _, function in inspect.getmembers(module, inspect.isfunction))
-    own = {function for function in functions if inspect.getmodule(function) in modules}
-    return sorted((query for query in own if has_statement(statement_name(query))), key=name_of)
-
-
-def name_of(query):
-    return query.__name__
+ON_EMPTY_FEEDS = (
+    loads.game_index,
+    loads.resume_plays_load,
+    sources.last_ingested_date,
+    models.build_warehouse,
+    models.payment_summary,
+    quality.rows_behind_high_water,
+    analytics.league_season_kpis,
+    model_steps.default_high_water,
+)
 
 
 def statement_name(query):
     return STATED_BY.get(query.__name__, query.__name__)
 
 
-def check(spark, query, feed_dir):
-    assert_matches_sql(query(spark, feed_dir), statement(statement_name(query)), feed_dir)
-
-
-@pytest.mark.parametrize(
-    "query", stated(loads, sources, models, quality, analytics, load_steps, model_steps), ids=name_of
-)
-def test_on_rough_feeds(spark, rough_feeds, query):
-    check(spark, query, rough_feeds)
+def stated(*modules):
+    """The modules' own functions that have a statement."""
+    return [
+        query
+        for module in modules
+        for _, query in inspect.getmembers(module, inspect.isfunction)
+        if inspect.getmodule(query) is module and has_statement(statement_name(query))
+    ]
+
+
+JOBS = stated(loads, sources, models, quality, analytics)
+
+# Each setting with its queries, the fixture of its feeds, and its session settings.
+SETTINGS = {
+    "realistic": (JOBS, "small_feeds", {}),
+    "rough": (JOBS + stated(load_steps, model_steps), "rough_feeds", {}),
+    "hot_keys_split": (SPLIT_WHEN_HOT, "rough_feeds", TIGHT_LIMITS),
+    "empty": (ON_EMPTY_FEEDS, "empty_feeds", {}),
+}
+CASES = {
+    f"{query.__name__}-{setting}": (query, feeds, limits)
+    for setting, (queries, feeds, limits) in SETTINGS.items()
+    for query in queries
+}
 
 
-@pytest.mark.parametrize("query", stated(loads, sources, models, quality, analytics), ids=name_of)
-def test_on_realistic_feeds(spark, small_feeds, query):
-    check(spark, query, small_feeds)
+def compare(session, query, feed_dir, limits):
+    with scoped_settings(session, limits):
+        assert_matches_sql(query(session, feed_dir), statement(statement_name(query)), feed_dir)
 
 
-@pytest.mark.parametrize("query", SPLIT_WHEN_HOT, ids=name_of)
-def test_with_hot_keys_split(spark, rough_feeds, tight_limits, query):
-    check(spark, query, rough_feeds)
+@pytest.fixture(scope="module")
+def comparisons(spark, request):
+    """Starts the selected cases four at a time, each in its own session. Small jobs mostly wait for Spark."""
+    selected = [item.callspec.params["case"] for item in request.session.items if item.module is request.module]
+    pool, started = ThreadPoolExecutor(4), {}
+    for case in selected:
+        query, feeds, limits = CASES[case]
+        started[case] = pool.submit(compare, spark.newSession(), query, request.getfixturevalue(feeds), limits)
+    yield started
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize(
-    "query",
-    [
-        loads.game_index,
-        loads.resume_plays_load,
-        sources.last_ingested_date,
-        models.build_warehouse,
-        models.payment_summary,
-        quality.rows_behind_high_water,
-        analytics.league_season_kpis,
-        model_steps.default_high_water,
-    ],
-    ids=name_of,
-)
-def test_on_empty_feeds(spark, empty_feeds, query):
-    check(spark, query, empty_feeds)
+@pytest.mark.parametrize("case", CASES)
+def test_the_query_matches_its_sql(comparisons, case):
+    comparisons[case].result()
