@@ -17,7 +17,7 @@ from hooplake.operators.versions import latest_version
 from hooplake.schemas import LAKE_FOLDERS
 from hooplake.session import materialize
 from hooplake.sources.game_files import read_game_files
-from hooplake.sources.incremental import high_water_mark, upsert
+from hooplake.sources.incremental import Increment, high_water_mark, resumable, upsert
 from hooplake.sources.warehouse import RAW_PLAYS, Warehouse
 
 log = logging.getLogger(__name__)
@@ -46,10 +46,15 @@ def land_games(warehouse: Warehouse, plays: DataFrame, games: DataFrame) -> None
 
 
 def load_days(warehouse: Warehouse, gamelogs: DataFrame, plays: DataFrame, first: date, last: date) -> None:
-    """Land a range of game dates under the daily load's rules, as one logged run."""
+    """Land a range of game dates under the daily load's rules, as one logged run.
+
+    If such a run stopped halfway before, this one starts no later than that one did.
+    """
     games = index_games(gamelogs)
-    land_games(warehouse, plays, games.where(dated_within(games["game_date"], first, last)))
-    LoadLog(warehouse, DAILY_JOB).record(first, last)
+    with resumable(warehouse.table(RAW_PLAYS), Increment(first)) as run:
+        if run.first <= last:
+            land_games(warehouse, plays, games.where(dated_within(games["game_date"], run.first, last)))
+            LoadLog(warehouse, DAILY_JOB).record(run.first, last)
 
 
 def load_yesterday(warehouse: Warehouse, gamelogs: DataFrame, plays: DataFrame, run_date: date) -> None:
@@ -94,9 +99,7 @@ def restart_date(warehouse: Warehouse, today: date) -> date:
 
 def resume(warehouse: Warehouse, gamelogs: DataFrame, plays: DataFrame, today: date) -> None:
     """After an outage, land everything from where the lake ends through yesterday."""
-    first, last = restart_date(warehouse, today), day_before(today)
-    if first <= last:
-        load_days(warehouse, gamelogs, plays, first, last)
+    load_days(warehouse, gamelogs, plays, restart_date(warehouse, today), day_before(today))
 
 
 def latest_games(refetches: DataFrame) -> DataFrame:

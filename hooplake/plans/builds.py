@@ -6,6 +6,7 @@ takes everything. Passing `since` rebuilds all dates from that day on instead, a
 """
 
 import logging
+from contextlib import AbstractContextManager
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -20,7 +21,7 @@ from hooplake.plans.possessions import possession_flags
 from hooplake.plans.standings import season_standings
 from hooplake.schemas import BOX_KEY, EVENT_KEY, LAKE_FOLDERS
 from hooplake.session import materialize
-from hooplake.sources.incremental import high_water_mark, partitions_holding, upsert
+from hooplake.sources.incremental import Increment, high_water_mark, partitions_holding, resumable, upsert
 from hooplake.sources.tables import Partition, Table, as_read
 from hooplake.sources.warehouse import (
     AUDIT,
@@ -51,8 +52,9 @@ def never_refetched(staged: DataFrame) -> DataFrame:
 def build_staged_gamelogs(warehouse: Warehouse, since: date | None = None) -> DataFrame:
     """Stage landed box scores, overwriting the date partitions that they fall in."""
     table = warehouse.table(STAGED_GAMELOGS)
-    raw = dated_from(warehouse.table(RAW_GAMELOGS).read(), since or high_water_mark(table))
-    table.replace(never_refetched(staging.stage_gamelogs(raw)), _dates_from(table, since), as_read)
+    with _increment(table, since) as run:
+        raw = dated_from(warehouse.table(RAW_GAMELOGS).read(), run.first)
+        table.replace(never_refetched(staging.stage_gamelogs(raw)), _replaced_dates(table, run), as_read)
     return table.read().drop("fetched_at")
 
 
@@ -70,28 +72,29 @@ def build_staged_plays(warehouse: Warehouse, since: date | None = None) -> DataF
     The run's events with a malformed clock are listed in the audit table `malformed_clocks`.
     """
     table = warehouse.table(STAGED_PLAYS)
-    first = since or high_water_mark(table)
-    raw = _first_filing_only(dated_from(warehouse.table(RAW_PLAYS).read(), first))
-    unreadable = warehouse.save(AUDIT, "malformed_clocks", staging.malformed_clocks(raw)).count()
-    if unreadable:
-        log.warning("%d events have a malformed clock and are staged without one", unreadable)
-
-    plays = staging.stage_plays(raw)
-    if since:
-        _restage(table, plays, since)
-    elif first:
-        table.append(_not_among(plays, table.read(_seasons_from(table, first))))
-    else:
-        table.overwrite_partitions(plays, as_read)
+    with _increment(table, since) as run:
+        raw = _first_filing_only(dated_from(warehouse.table(RAW_PLAYS).read(), run.first))
+        unreadable = warehouse.save(AUDIT, "malformed_clocks", staging.malformed_clocks(raw)).count()
+        if unreadable:
+            log.warning("%d events have a malformed clock and are staged without one", unreadable)
+
+        plays, stored = staging.stage_plays(raw), _seasons_from(table, run.first)
+        if run.replaces:
+            _restage(table, plays, run.first)
+        elif stored:
+            # The whole season is searched, since a game may have landed under an earlier date before.
+            table.append(_not_among(plays, table.read(stored)))
+        else:
+            table.append(plays, as_read)
     return table.read()
 
 
 def build_possession_flags(warehouse: Warehouse, since: date | None = None) -> DataFrame:
     """Flag staged events, overwriting whole dates, because an event's flags depend on its whole game."""
     table, staged = warehouse.table(POSSESSION_FLAGS), warehouse.table(STAGED_PLAYS)
-    first = since or high_water_mark(table)
-    plays = dated_from(staged.read(_seasons_from(staged, first) if first else None), first)
-    table.replace(possession_flags(staging.by_file_and_game(plays)), _dates_from(table, since), as_read)
+    with _increment(table, since) as run:
+        plays = dated_from(staged.read(_seasons_from(staged, run.first)), run.first)
+        table.replace(possession_flags(staging.by_file_and_game(plays)), _replaced_dates(table, run), as_read)
     return table.read()
 
 
@@ -112,8 +115,13 @@ def seed_staged_plays(warehouse: Warehouse, gamelogs: DataFrame, plays: DataFram
     warehouse.table(STAGED_PLAYS).replace(staging.stage_play_feed(gamelogs, plays).rows())
 
 
-def _dates_from(table: Table, first: date | None) -> list[Partition]:
-    return [each for each in table.partitions() if each.game_date >= first.isoformat()] if first else []
+def _increment(table: Table, since: date | None) -> AbstractContextManager[Increment]:
+    return resumable(table, Increment(since or high_water_mark(table) or date.min, replaces=since is not None))
+
+
+def _replaced_dates(table: Table, run: Increment) -> list[Partition]:
+    """The partitions that end empty unless the run has rows for them. A run from the mark empties none."""
+    return [each for each in table.partitions() if each.game_date >= run.first.isoformat()] if run.replaces else []
 
 
 def _seasons_from(table: Table, first: date) -> list[Partition]:

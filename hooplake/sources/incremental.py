@@ -1,7 +1,9 @@
 """Incremental writes to partitioned tables. Each touches few partitions and can be repeated safely."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +13,13 @@ from hooplake.session import materialize
 from hooplake.sources.tables import Partition, Table
 
 
+class Increment(NamedTuple):
+    """The first game date that a run takes on, and whether it replaces all that is stored from then on."""
+
+    first: date
+    replaces: bool = False
+
+
 def high_water_mark(table: Table, among: Collection[Partition] | None = None) -> date | None:
     """The newest `game_date` in a table or some of its partitions; None if they hold no rows.
 
@@ -27,6 +36,24 @@ def high_water_mark(table: Table, among: Collection[Partition] | None = None) ->
     return None
 
 
+@contextmanager
+def resumable(table: Table, planned: Increment) -> Iterator[Increment]:
+    """Run an increment, widened to cover those of stopped runs.
+
+    A run that stopped in its commit may have stored its last date but not its first, so the table's newest
+    date alone would skip days for good.
+    """
+    journal = table.journal("increments")
+    stopped = journal.unfinished()
+    intents = [(planned.first.isoformat(), planned.replaces), *(entry.intent() for entry in stopped)]
+    firsts, replacing = zip(*intents)
+    with journal.entry() as own:
+        own.declare(intents[0])
+        yield Increment(date.fromisoformat(min(firsts)), any(replacing))
+        for entry in stopped:
+            entry.settle()
+
+
 def append_unseen(table: Table, rows: DataFrame, key: Sequence[str]) -> set[Partition]:
     """Append the rows whose key is not stored yet, and return the partitions that `rows` belong in.
 

@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from hooplake.functions.sql_text import quoted_name, quoted_text
 from hooplake.schemas import Columns, ddl
 from hooplake.session import scoped_settings
-from hooplake.sources.drafts import Draft
 from hooplake.sources.folders import Folder
+from hooplake.sources.journal import Entry, Journal
 
 Partition = tuple[str, ...]
 Layout = Callable[[DataFrame], DataFrame]
@@ -50,9 +50,9 @@ class TableSpec:
 class Table:
     """An external catalog table. Opening it registers it, along with any folders that it already has."""
 
-    def __init__(self, spark: SparkSession, spec: TableSpec, name: str, location: str, drafts: str):
+    def __init__(self, spark: SparkSession, spec: TableSpec, name: str, location: str, journals: str):
         self.spark, self.spec, self.name, self.location = spark, spec, name, location
-        self._drafts = drafts
+        self._journals = journals
         self._partition = namedtuple("Partition", spec.partition_by)
         self._data_columns = [column for column in spec.columns if column not in spec.partition_by]
         if not spark.catalog.tableExists(name):
@@ -82,13 +82,15 @@ class Table:
 
     def discover(self) -> None:
         """Make folders and files that something else put under the table's location queryable."""
-        if self.spec.partition_by:
+        if self.spec.partition_by and Folder(self.spark, self.location).exists():
             self.spark.catalog.recoverPartitions(self.name)
         self.spark.catalog.refreshTable(self.name)
 
     def append(self, rows: DataFrame, layout: Layout | None = None) -> None:
         """Add rows to the table."""
-        self._insert(rows, overwrite=False, layout=layout)
+        with self.journal("appends").entry() as entry:
+            entry.declare("append")
+            self._insert(rows, overwrite=False, layout=layout)
 
     def overwrite_partitions(self, rows: DataFrame, layout: Layout | None = None) -> None:
         """Replace the partitions that occur in `rows`, and no others."""
@@ -122,23 +124,30 @@ class Table:
     ) -> None:
         """`replace` for rows that are read from the very partitions they replace.
 
-        The rows are saved as a draft first. `verify` may inspect the saved rows and raise to call it off.
+        The rows are saved in the journal first. `verify` may inspect them there and raise to call it off.
         """
-        with Draft.create(self.spark, self._drafts) as draft:
-            self._conformed(rows).write.parquet(draft.rows_path)
-            saved = self._saved_rows(draft)
+        with self.journal("rewrites").entry() as entry:
+            self._conformed(rows).write.parquet(entry.rows_path)
+            saved = self._saved_rows(entry)
             if verify:
                 verify(saved)
-            draft.seal(partitions)
+            entry.declare(sorted(partitions))
             self.replace(saved, partitions, layout)
 
     def recover(self) -> Table:
-        """Finish a rewrite that an earlier run left half done. Jobs call this before they use a table."""
-        for draft in Draft.left_behind(self.spark, self._drafts):
-            self.replace(self._saved_rows(draft), {self._partition(*values) for values in draft.partitions()})
-            draft.mark_published()
+        """Finish the rewrites of stopped runs, and register what their appends left. Jobs call this first."""
+        for entry in self.journal("rewrites").unfinished():
+            self.replace(self._saved_rows(entry), {self._partition(*values) for values in entry.intent()})
+            entry.settle()
+        for entry in self.journal("appends").unfinished():
+            self.discover()
+            entry.settle()
         return self
 
+    def journal(self, kind: str) -> Journal:
+        """The journal of one kind of write to this table."""
+        return Journal(Folder(self.spark, f"{self._journals}/{kind}"))
+
     def _register(self) -> None:
         spec = self.spec
         has_files = Folder(self.spark, self.location).exists()
@@ -152,8 +161,8 @@ class Table:
         if has_files:
             self.discover()
 
-    def _saved_rows(self, draft: Draft) -> DataFrame:
-        return self.spark.read.schema(ddl(self.spec.columns)).parquet(draft.rows_path)
+    def _saved_rows(self, entry: Entry) -> DataFrame:
+        return self.spark.read.schema(ddl(self.spec.columns)).parquet(entry.rows_path)
 
     def _conformed(self, rows: DataFrame) -> DataFrame:
         """The declared columns and types in catalog order, since an insert binds by position."""

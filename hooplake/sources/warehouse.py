@@ -83,7 +83,7 @@ class Warehouse:
         return namespace
 
     def table(self, spec: TableSpec) -> Table:
-        """Open a table for a job that writes to the warehouse, finishing any interrupted rewrite of it."""
+        """Open a table for a job that writes to the warehouse, repairing any interrupted write to it."""
         return self._open(spec).recover()
 
     def read(self, spec: TableSpec) -> DataFrame:
@@ -115,4 +115,4 @@ class Warehouse:
 
     def _open(self, spec: TableSpec) -> Table:
         name, place = f"{self.namespace(spec.layer)}.{spec.name}", f"{spec.layer}/{spec.name}"
-        return Table(self.spark, spec, name, f"{self.root}/{place}", drafts=f"{self.root}/drafts/{place}")
+        return Table(self.spark, spec, name, f"{self.root}/{place}", journals=f"{self.root}/journal/{place}")

@@ -31,3 +31,19 @@ def stopping(method: str, table: str, calls_before: int = 0, losing_partitions:
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="Stopped in"):
         patch.setattr(Table, method, interrupted)
         yield
+
+
+@contextmanager
+def stopping_halfway(table: str, committed: str):
+    """Expect the block to stop while committing to the named table, with only the `committed` rows in place."""
+    insert = Table._insert
+
+    def interrupted(self, rows, **options):
+        if self.spec.name != table:
+            return insert(self, rows, **options)
+        insert(self, rows.where(committed), **options)
+        raise Stopped("Stopped in the commit")
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(Table, "_insert", interrupted)
+        yield

@@ -12,7 +12,7 @@ from hooplake.sources.feeds import Feeds
 from hooplake.sources.warehouse import STAGED_PLAYS
 from hooplake.statements import statement
 from tests.compare import assert_matches_sql
-from tests.faults import stopping
+from tests.faults import stopping, stopping_halfway
 from tests.rows import box, data_files, events, fetched, frame, values
 
 LAST_SEASON, SUN, MON, TUE, WED = "2024-01-05", "2025-01-05", "2025-01-06", "2025-01-07", "2025-01-08"
@@ -87,6 +87,19 @@ def test_plays_are_appended_from_the_mark_and_corrected_from_a_date(warehouse):
     assert versions(builds.build_possession_flags(warehouse, builds.FULL_REFRESH)) == refreshed
 
 
+def test_a_half_committed_build_does_not_move_the_mark_past_missing_days(warehouse):
+    days = {"01": MON, "02": TUE, "03": WED}
+    land_boxes(warehouse, *(box(game, 1, day) for game, day in days.items()))
+    land_plays(warehouse, {game: (day, 1) for game, day in days.items()})
+    for model in ("stg_gamelogs", "stg_plays", "int_possessions"):
+        with stopping_halfway(model, committed="game_id = '03'"):
+            runs.build_models(warehouse, [model])
+        assert runs.build_models(warehouse, [model])[0].row_count == 3
+
+    land_boxes(warehouse, box("00", 1, SUN))
+    assert builds.build_staged_gamelogs(warehouse).count() == 3
+
+
 def test_a_game_that_landed_under_several_dates_is_staged_once(warehouse):
     land_plays(warehouse, {"01": (SUN, 2)})
     land_plays(warehouse, {"01": (MON, 2), "02": (TUE, 1)})

@@ -15,7 +15,7 @@ from hooplake.sources.tables import Table
 from hooplake.sources.warehouse import RAW_GAMELOGS, RAW_PLAYS
 from hooplake.statements import statement
 from tests.compare import assert_matches_sql
-from tests.faults import stopping
+from tests.faults import stopping, stopping_halfway
 from tests.rows import arrow_table, box, data_files, events, fetched, frame, game, values
 
 MON, TUE, WED = "2025-01-06", "2025-01-07", "2025-01-08"
@@ -132,6 +132,13 @@ def test_resuming_starts_after_the_seasons_last_landed_date(warehouse, week, wee
     assert landed_games(warehouse) == [("01", MON, 3), ("02", TUE, 3), ("03", TUE, 3)]
 
 
+def test_resuming_goes_back_to_the_days_that_a_half_committed_run_left_out(warehouse, week, week_plays):
+    with stopping_halfway("plays", committed="gameid = '04'"):
+        plays.resume(warehouse, week, week_plays, date(2025, 1, 9))
+    plays.resume(warehouse, week, week_plays, date(2025, 1, 9))
+    assert landed_games(warehouse) == [("01", MON, 3), ("02", TUE, 3), ("03", TUE, 3), ("04", WED, 3)]
+
+
 @pytest.fixture
 def fragmented(warehouse, week, week_plays):
     """A lake whose Tuesday has three files and whose other days have one."""

@@ -11,7 +11,7 @@ from hooplake import Warehouse
 from hooplake.session import materialize, scoped_settings, shared_folder
 from hooplake.sources.incremental import append_unseen, high_water_mark, partitions_holding, upsert
 from hooplake.sources.tables import TableSpec
-from tests.faults import stopping
+from tests.faults import stopping, stopping_halfway
 from tests.rows import data_files, values
 
 SCORES = TableSpec("silver", "scores", {"game_date": "string", "id": "string", "score": "int"}, ("game_date",))
@@ -69,11 +69,20 @@ def test_an_append_ignores_the_files_of_a_killed_job(spark, table):
     assert values(table.read(), "id") == [("01",), ("02",), ("03",), ("04",)]
 
 
+def test_files_that_a_stopped_append_never_registered_are_not_appended_again(spark, warehouse, table):
+    rows = scores(spark, (WED, "04", 4), (WED, "05", 5))
+    with stopping_halfway("scores", committed="id = '04'"):
+        append_unseen(table, rows, ["id"])
+    spark.sql(f"ALTER TABLE {table.name} DROP PARTITION (game_date = '{WED}')")
+    append_unseen(warehouse.table(SCORES), rows, ["id"])
+    assert values(table.read([(WED,)]), "id") == [("04",), ("05",)]
+
+
 def test_a_moved_key_leaves_its_old_partition(spark, warehouse, table):
     changed = scores(spark, (WED, "01", 5), (TUE, "02", None))
     upsert(table, changed, ["id"], partitions_holding(table, changed, ["id"]))
     assert content(table) == [(TUE, "02", None), (TUE, "03", 3), (WED, "01", 5)]
-    assert not data_files(f"{warehouse.root}/drafts")
+    assert not data_files(f"{warehouse.root}/journal")
 
 
 def test_a_rewrite_that_lost_its_partitions_is_finished_once_by_the_next_job(spark, warehouse, table):
