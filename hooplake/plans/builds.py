@@ -21,6 +21,7 @@ from hooplake.plans.possessions import possession_flags
 from hooplake.plans.standings import season_standings
 from hooplake.schemas import BOX_KEY, EVENT_KEY, LAKE_FOLDERS
 from hooplake.session import materialize
+from hooplake.sources.csv_lake import read_by_header
 from hooplake.sources.incremental import Increment, high_water_mark, partitions_holding, resumable, upsert
 from hooplake.sources.tables import Partition, Table, as_read
 from hooplake.sources.warehouse import (
@@ -51,9 +52,9 @@ def never_refetched(staged: DataFrame) -> DataFrame:
 
 def build_staged_gamelogs(warehouse: Warehouse, since: date | None = None) -> DataFrame:
     """Stage landed box scores, overwriting the date partitions that they fall in."""
-    table = warehouse.table(STAGED_GAMELOGS)
+    table, lake = warehouse.table(STAGED_GAMELOGS), warehouse.table(RAW_GAMELOGS)
     with _increment(table, since) as run:
-        raw = dated_from(warehouse.table(RAW_GAMELOGS).read(), run.first)
+        raw = read_by_header(lake, _dates_from(lake, run.first))
         table.replace(never_refetched(staging.stage_gamelogs(raw)), _replaced_dates(table, run), as_read)
     return table.read().drop("fetched_at")
 
@@ -119,9 +120,13 @@ def _increment(table: Table, since: date | None) -> AbstractContextManager[Incre
     return resumable(table, Increment(since or high_water_mark(table) or date.min, replaces=since is not None))
 
 
+def _dates_from(table: Table, first: date) -> list[Partition]:
+    return [each for each in table.partitions() if each.game_date >= first.isoformat()]
+
+
 def _replaced_dates(table: Table, run: Increment) -> list[Partition]:
     """The partitions that end empty unless the run has rows for them. A run from the mark empties none."""
-    return [each for each in table.partitions() if each.game_date >= run.first.isoformat()] if run.replaces else []
+    return _dates_from(table, run.first) if run.replaces else []
 
 
 def _seasons_from(table: Table, first: date) -> list[Partition]:

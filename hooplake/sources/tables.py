@@ -46,6 +46,11 @@ class TableSpec:
     file_format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
 
+    @property
+    def data_columns(self) -> Columns:
+        """The columns that the files hold; the others are spelled by the folders."""
+        return {name: kind for name, kind in self.columns.items() if name not in self.partition_by}
+
 
 class Table:
     """An external catalog table. Opening it registers it, along with any folders that it already has."""
@@ -54,7 +59,6 @@ class Table:
         self.spark, self.spec, self.name, self.location = spark, spec, name, location
         self._journals = journals
         self._partition = namedtuple("Partition", spec.partition_by)
-        self._data_columns = [column for column in spec.columns if column not in spec.partition_by]
         if not spark.catalog.tableExists(name):
             self._register()
 
@@ -108,7 +112,7 @@ class Table:
 
     def overwrite_with_nothing(self, partitions: Collection[Partition]) -> None:
         """Give partitions an empty content, which a dynamic overwrite has no row to ask for."""
-        nulls = ", ".join("NULL" for _ in self._data_columns)
+        nulls = ", ".join("NULL" for _ in self.spec.data_columns)
         for partition in partitions:
             values = zip(self.spec.partition_by, partition)
             clause = ", ".join(f"{quoted_name(column)} = {quoted_text(value)}" for column, value in values)
@@ -166,7 +170,7 @@ class Table:
 
     def _conformed(self, rows: DataFrame) -> DataFrame:
         """The declared columns and types in catalog order, since an insert binds by position."""
-        names = (*self._data_columns, *self.spec.partition_by)
+        names = (*self.spec.data_columns, *self.spec.partition_by)
         return rows.selectExpr(*(f"CAST(`{name}` AS {self.spec.columns[name]}) `{name}`" for name in names))
 
     def _balanced(self, rows: DataFrame) -> DataFrame:

@@ -22,7 +22,7 @@ RAW, SILVER, GOLD, AUDIT = "raw", "silver", "gold", "audit"
 EVENTS_PER_FILE = 4_000_000
 
 # Text survives these options unchanged, line breaks and outer spaces included; only '' comes back as null.
-# With `enforceSchema` off, every file's header must name the declared columns, or the read fails.
+# With `enforceSchema` off, a plain read fails on a file with another header instead of shifting its columns.
 CSV_OPTIONS = {
     "header": "true",
     "enforceSchema": "false",

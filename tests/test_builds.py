@@ -1,6 +1,7 @@
 """Incremental builds: what each run picks up, and that a repeated run changes nothing."""
 
 from datetime import date
+from pathlib import Path
 
 import pytest
 
@@ -9,7 +10,7 @@ from hooplake.ingest.games import index_games
 from hooplake.ingest.plays import land_games
 from hooplake.plans import builds, runs
 from hooplake.sources.feeds import Feeds
-from hooplake.sources.warehouse import STAGED_PLAYS
+from hooplake.sources.warehouse import RAW_GAMELOGS, STAGED_PLAYS
 from hooplake.statements import statement
 from tests.compare import assert_matches_sql
 from tests.faults import stopping, stopping_halfway
@@ -48,6 +49,20 @@ def test_box_scores_are_overwritten_from_the_mark_on(warehouse):
     assert values(refreshed, "game_id", "pts") == [("00", 2), ("02", 2), ("03", 2), ("04", 2)]
 
 
+def test_landed_files_are_staged_by_their_own_headers(warehouse):
+    land_boxes(warehouse, box("01", 1, MON, pts=7, ast=3))
+    lake = warehouse.table(RAW_GAMELOGS)
+    folder = Path(lake.location.removeprefix("file:"), f"season=2024-25/season_type=post_season/game_date={TUE}")
+    folder.mkdir(parents=True)
+    (folder / "older.csv").write_text('TEAM_NAME,PTS,RETIRED,GAME_ID,GAME_DATE,SEASON_ID\n"A,\nB",9,x,02,x,42024\n')
+    (folder / "empty.csv").touch()
+    lake.discover()
+    assert values(builds.build_staged_gamelogs(warehouse), "game_id", "team_name", "pts", "ast", "season_type") == [
+        ("01", "Team 1", 7, 3, "regular_season"),
+        ("02", "A,\nB", 9, None, "post_season"),
+    ]
+
+
 def test_a_stopped_merge_can_be_repeated(spark, warehouse):
     feed = [box("01", 1, MON, pts=1), box("02", 1, TUE, pts=1), box("02", 2, TUE, pts=1)]
     refetches = [
