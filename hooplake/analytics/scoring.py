@@ -18,7 +18,7 @@ def lead_summary(plays: DataFrame) -> DataFrame:
     scored = plays.where(F.col("scorehome") != "").select(*FEED_EVENT_KEY, score.alias("score")).dropna()
     lead = F.col("score.home") - F.col("score.away")
     leader = F.when(lead != 0, lead > 0)
-    events = feed_games(scored).with_previous(last_lead=lead, last_leader=leader).rows()
+    events = feed_games(scored, plays).with_previous(last_lead=lead, last_leader=leader).rows()
     final = F.max(F.struct(*FEED_EVENT_ORDER, "score"))["score"]
     games = events.groupBy("gameid").agg(
         final["home"].alias("final_home"),
@@ -35,7 +35,8 @@ def lead_summary(plays: DataFrame) -> DataFrame:
 
 def unanswered_runs(plays: DataFrame, min_points: int = RUN_POINTS) -> DataFrame:
     """Every stretch in which one side scored at least `min_points` and the other none."""
-    baskets = feed_games(_side_points(plays).where(F.col("points") > 0)).with_run_numbers("stretch", "location")
+    scoring = _side_points(plays).where(F.col("points") > 0)
+    baskets = feed_games(scoring, plays).with_run_numbers("stretch", "location")
 
     def long_stretches(rows: DataFrame) -> DataFrame:
         stretches = rows.groupBy("gameid", "stretch", "location").agg(
@@ -55,7 +56,7 @@ def unanswered_runs(plays: DataFrame, min_points: int = RUN_POINTS) -> DataFrame
 def line_scores(plays: DataFrame) -> DataFrame:
     """Each side's points per quarter, in overtime, and in events without a usable period."""
     period, scored = F.col("period"), F.col("points")
-    sides = feed_games(_side_points(plays)).rows().groupBy("gameid", "location")
+    sides = feed_games(_side_points(plays), plays).rows().groupBy("gameid", "location")
     return sides.agg(
         *(sum_if(period == quarter, scored).alias(f"q{quarter}") for quarter in range(1, QUARTERS + 1)),
         sum_if(period > QUARTERS, scored).alias("overtime"),

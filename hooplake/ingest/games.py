@@ -60,9 +60,9 @@ def index_games(
     return earliest_filing(filings(accepted_gamelogs(gamelogs, kinds, first, last)))
 
 
-def feed_games(plays: DataFrame) -> Sequences:
-    """Delivered events game by game, without their repeats."""
-    return Sequences.of(plays, ["gameid"], FEED_EVENT_ORDER).distinct()
+def feed_games(plays: DataFrame, superset: DataFrame | None = None) -> Sequences:
+    """Delivered events game by game, without their repeats. `superset` is the feed they were picked from."""
+    return Sequences.of(plays, ["gameid"], FEED_EVENT_ORDER, superset=superset).distinct()
 
 
 def filed_events(plays: DataFrame, games: DataFrame) -> DataFrame:

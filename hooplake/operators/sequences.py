@@ -55,16 +55,23 @@ class Sequences:
 
     @classmethod
     def of(
-        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], together: Sequence[str] = ()
+        cls,
+        rows: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[str],
+        together: Sequence[str] = (),
+        superset: DataFrame | None = None,
     ) -> Sequences:
         """Group `rows`. Filter them and derive narrow columns before this call, which shuffles them.
 
         `together` names columns that are constant within a group. Short groups that agree in them go to one
-        task, so that the same shuffle can lay the rows out for writing.
+        task, so that the same shuffle can lay the rows out for writing. If `rows` were filtered from a
+        `superset`, that is counted in their place, which spares reading the filter's columns twice.
         """
         spark, keys, order = rows.sparkSession, (*together, *keys), tuple(order)
         limit, placement = max_task_rows(spark), together or keys
-        oversized = rows.groupBy(*keys).count().where(F.col("count") > limit)
+        counted = rows if superset is None else superset
+        oversized = counted.groupBy(*keys).count().where(F.col("count") > limit)
         if oversized.isEmpty():
             return cls(keys, order, rows.repartition(*placement))
 

@@ -98,9 +98,9 @@ def with_points(plays: DataFrame) -> DataFrame:
     return plays.withColumn("points", scored)
 
 
-def by_game(plays: DataFrame) -> Sequences:
+def by_game(plays: DataFrame, superset: DataFrame | None = None) -> Sequences:
     """Staged plays in game order. `points` is added first, so that descriptions need not be shuffled."""
-    return Sequences.of(with_points(plays), ["game_id"], EVENT_ORDER)
+    return Sequences.of(with_points(plays), ["game_id"], EVENT_ORDER, superset=superset)
 
 
 def by_file_and_game(plays: DataFrame) -> Sequences:
@@ -126,4 +126,4 @@ def stage_play_feed(gamelogs: DataFrame, plays: DataFrame, where: Column | None
     """
     renamed = with_staged_play_columns(plays)
     picked = renamed if where is None else renamed.where(where)
-    return by_game(picked).distinct().join(staged_game_index(gamelogs))
+    return by_game(picked, renamed).distinct().join(staged_game_index(gamelogs))

@@ -82,7 +82,7 @@ def shared_folder(spark: SparkSession) -> str:
     in_use = context.getCheckpointDir()
     folder = spark.conf.get(CHECKPOINT_DIR, None) or in_use
     if not folder:
-        if context.master != "local" and not context.master.startswith("local["):
+        if not context.master.startswith("local"):
             raise RuntimeError(f"Set {CHECKPOINT_DIR} to a folder that every executor can reach")
         folder = tempfile.mkdtemp(prefix="hooplake-")
     if not in_use or urlparse(folder).path.strip("./") not in in_use:

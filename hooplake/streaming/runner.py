@@ -12,12 +12,15 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from hooplake.schemas import Columns, ddl
 from hooplake.session import scoped_settings
-from hooplake.sources.tables import TableSpec, as_read
+from hooplake.sources.tables import TableSpec
 from hooplake.sources.warehouse import Warehouse
 
+Handler = Callable[[DataFrame], None]
+
 # A long backlog is taken in batches of this size, so that a stop costs one batch and not the backlog.
 MAX_BATCH_BYTES = 256 * 2**30
 
@@ -40,24 +43,25 @@ def game_bucket(game_id: str) -> Column:
     return F.pmod(F.xxhash64(game_id), F.lit(GAME_BUCKETS))
 
 
-def drain(
-    warehouse: Warehouse, job: str, stream: DataFrame, handle: Callable[[DataFrame], None], mode: str = "append"
-) -> None:
+def drain(warehouse: Warehouse, job: str, stream: DataFrame, handle: Handler) -> None:
     """Hand everything that `job` has not processed yet to `handle`, batch by batch, then return."""
-
-    def handle_batch(batch: DataFrame, _: int) -> None:
-        # Stateful streams switch adaptive execution off, but table writes rely on it to size their files.
-        with scoped_settings(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
-            handle(batch)
-
-    writer = stream.writeStream.outputMode(mode).foreachBatch(handle_batch).trigger(availableNow=True)
-    writer.option("checkpointLocation", f"{warehouse.root}/checkpoints/{job}").start().awaitTermination()
+    _start(warehouse, job, stream.writeStream, handle).awaitTermination()
 
 
 def drain_aggregate(warehouse: Warehouse, layer: str, table: str, totals: DataFrame) -> DataFrame:
     """Keep a streaming aggregate with few keys in a table, which every batch replaces whole."""
-    spec = TableSpec(layer, table, dict(totals.dtypes))
-    stored = warehouse.table(spec)
+    stored = warehouse.table(TableSpec(layer, table, dict(totals.dtypes)))
     with scoped_settings(totals.sparkSession, {"spark.sql.shuffle.partitions": str(_STATE_PARTITIONS)}):
-        drain(warehouse, table, totals, lambda batch: stored.replace(batch, layout=as_read), "complete")
+        query = _start(warehouse, table, totals.writeStream.outputMode("complete"), stored.replace)
+    query.awaitTermination()
     return stored.read()
+
+
+def _start(warehouse: Warehouse, job: str, writer: DataStreamWriter, handle: Handler) -> StreamingQuery:
+    def handle_batch(batch: DataFrame, _: int) -> None:
+        # Stateful streams switch adaptive execution off, but table writes rely on it to size their files.
+        with scoped_settings(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
+            handle(batch)
+
+    checkpoint = f"{warehouse.root}/checkpoints/{job}"
+    return writer.foreachBatch(handle_batch).trigger(availableNow=True).start(checkpointLocation=checkpoint)
