@@ -52,6 +52,11 @@ def reconcile_box_scores(spark: SparkSession, feed_dir: str) -> DataFrame:
     return reconciliation.compare_totals(staged_box_scores(spark, feed_dir), plays)
 
 
+def reconcile_possessions(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Each team's counted possessions in a game beside the estimate from its box score."""
+    return reconciliation.compare_possessions(staged_box_scores(spark, feed_dir), staged_games(spark, feed_dir))
+
+
 def verify_game_sides(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Whether the sides inferred from scores agree with the box scores' matchup text."""
     return reconciliation.compare_sides(game_sides(spark, feed_dir), Feeds(spark, feed_dir).gamelogs)

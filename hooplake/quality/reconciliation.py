@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 
 from hooplake.functions.events import is_credited
 from hooplake.functions.matchups import is_listed_at_home, is_listed_away
-from hooplake.functions.measures import flag
+from hooplake.functions.measures import FREE_THROW_WEIGHT, flag
 from hooplake.functions.tallies import tallies
 from hooplake.operators.joins import keys_of
+from hooplake.operators.sequences import Sequences
+from hooplake.plans.possessions import flag_events
 from hooplake.schemas import BOX_KEY
 from hooplake.session import materialize
 
@@ -32,6 +34,19 @@ def compare_totals(staged_gamelogs: DataFrame, plays: DataFrame) -> DataFrame:
     return compared.withColumn("is_match", flag(reduce(and_, equal)))
 
 
+def compare_possessions(staged_gamelogs: DataFrame, games: Sequences) -> DataFrame:
+    """Each team's counted possessions in a game beside the usual estimate from its box score.
+
+    The rules see only adjacent events, so the two differ by a few. A large `gap` marks a game whose events
+    broke off or are out of order. Teams without events in the game have no row.
+    """
+    flagged = flag_events(games).rows().where(is_credited(F.col("team_id")))
+    counted = flagged.groupBy(*BOX_KEY).agg(F.sum("is_possession_end").alias("counted"))
+    estimate = F.col("fga").cast("double") - F.col("oreb") + F.col("tov") + FREE_THROW_WEIGHT * F.col("fta")
+    estimated = staged_gamelogs.select(*BOX_KEY, estimate.alias("estimated"))
+    return counted.join(estimated, list(BOX_KEY)).withColumn("gap", F.col("counted") - F.col("estimated"))
+
+
 def compare_sides(sides: DataFrame, gamelogs: DataFrame) -> DataFrame:
     """Each game's inferred home and away team beside those in its matchup texts, with a `verdict`."""
     matchup = F.col("matchup")

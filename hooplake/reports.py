@@ -59,6 +59,7 @@ REPORTS: dict[str, Callable[[StoredModels], DataFrame]] = {
     "action_type_catalog": lambda stored: vocabulary.action_types(with_staged_play_columns(stored.raw_plays)),
     "frequent_action_sequences": lambda stored: vocabulary.frequent_sequences(stored.games()),
     "reconcile_box_scores": lambda stored: reconciliation.compare_totals(stored.box_scores, stored.plays),
+    "reconcile_possessions": lambda stored: reconciliation.compare_possessions(stored.box_scores, stored.games()),
     "team_adjusted_ratings": lambda stored: ratings.opponent_adjusted_ratings(stored.results),
     "team_elo_ratings": lambda stored: elo.elo_history(results.team_games(stored.box_scores)),
     "adjusted_plus_minus": lambda stored: ratings.player_impact(lineups.stints_with_lineups(stored.games())),

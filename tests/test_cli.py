@@ -56,6 +56,32 @@ def test_a_daily_load_takes_its_run_date(spark, rough_feeds, tmp_path):
     assert_matches_sql(spark.table("daily_raw.plays"), statement("daily_load_plays"), rough_feeds)
 
 
+def test_loads_and_upkeep_add_up_to_the_reloaded_lakes(spark, small_feeds, tmp_path):
+    def run(*arguments):
+        main([*arguments, "--warehouse", str(tmp_path), "--name", "upkeep", "--show", "0"])
+
+    for command in (
+        "load-gamelogs --run-date 2025-12-26",
+        "catch-up --last-run 2026-04-30 --batch-days 7600",
+        "nightly --run-date 2025-12-26",
+        "load-week --start 2025-04-14",
+        "backfill --last 2025-09-30",
+        "resume --today 2026-04-30",
+        "reload-days",
+        "reload-games",
+        "merge-refetches",
+        "record-partitions",
+    ):
+        run(*command.split(), "--feeds", small_feeds)
+    for command in ("compact", "discover", "run --models stg_plays --full-refresh"):
+        run(*command.split())
+
+    for table, result in (("raw.gamelogs", "reload_gamelog_days"), ("silver.stg_gamelogs", "stg_gamelogs_merge")):
+        columns, _ = run_sql(statement(result), small_feeds)
+        assert_matches_sql(spark.table(f"upkeep_{table}").select(*dict(columns)), statement(result), small_feeds)
+    assert spark.table("upkeep_silver.stg_plays").count() == spark.table("upkeep_raw.plays").count() > 0
+
+
 def test_a_bad_date_is_refused_before_anything_runs(tmp_path):
     with pytest.raises(SystemExit):
         main(["load-week", "--start", "2025-02-30", "--warehouse", str(tmp_path), "--feeds", str(tmp_path)])

@@ -91,3 +91,17 @@ def test_copies_and_leaders_are_cut_down_before_the_shuffle(feeds, built, plan_o
 
 def test_a_lookup_over_the_limit_is_not_broadcast(feeds, plan_of, tight_limits):
     assert "Broadcast" not in plan_of(feeds.gamelogs.join(keys_of(feeds.gamelogs, ["game_id"]), "game_id"))
+
+
+def test_a_hot_key_is_split_in_a_join_with_a_large_lookup(spark, plan_of, tight_limits):
+    rows = spark.range(60_000, numPartitions=4).selectExpr("if(id % 3 = 0, -1, id) AS key", "sha2(string(id), 256)")
+    small_scale = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.shuffle.partitions": "40",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "200k",
+    }
+    with scoped_settings(spark, small_scale):
+        joined = rows.join(keys_of(rows, ["key"]), "key", "left_semi")
+        assert len(joined.collect()) == 60_000
+    assert "skew=true" in plan_of(joined)
