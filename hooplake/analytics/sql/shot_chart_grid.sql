@@ -7,7 +7,7 @@ SELECT
 FROM (
     SELECT
         season_id, team_id,
-        CAST(floor(xlegacy / 50) AS BIGINT) AS cell_x, CAST(floor(ylegacy / 50) AS BIGINT) AS cell_y,
+        xlegacy // 50 - if(xlegacy % 50 < 0, 1, 0) AS cell_x, ylegacy // 50 - if(ylegacy % 50 < 0, 1, 0) AS cell_y,
         count(*) AS attempts, count(*) FILTER (action_type = 'Made Shot') AS makes
     FROM plays_with_points
     WHERE is_shot AND team_id <> 0 AND xlegacy IS NOT NULL AND ylegacy IS NOT NULL

@@ -8,8 +8,8 @@ SELECT
     sum(pts) / nullif(2 * (sum(fga) + 0.44e0 * sum(fta)), 0) AS ts_pct
 FROM (
     SELECT
-        t.*, o.pts AS opp_pts, t.fta + o.fta AS both_fta,
-        t.fga - t.oreb + t.tov + o.fga - o.oreb + o.tov AS from_play
+        t.*, o.pts AS opp_pts, CAST(t.fta AS DOUBLE) + o.fta AS both_fta,
+        (CAST(t.fga AS DOUBLE) - t.oreb + t.tov) + (CAST(o.fga AS DOUBLE) - o.oreb + o.tov) AS from_play
     FROM team_games g
     JOIN stg_gamelogs t ON t.game_id = g.game_id AND t.team_id = g.team_id
     JOIN stg_gamelogs o ON o.game_id = g.game_id AND o.team_id = g.opponent_id

@@ -53,7 +53,7 @@ def elo_history(team_games: DataFrame) -> DataFrame:
         if played:
             moved = spark.read.schema(_HISTORY).parquet(played[-1]).select("team_id", "game_date", "rating_after")
             ratings = materialize(latest_row(ratings.union(moved), ["team_id"], "game_date"))
-        days = pairings.where(F.col("game_date").between(stretch.first, stretch.last))
+        days = pairings.where(F.col("game_date").between(stretch.first.isoformat(), stretch.last.isoformat()))
         play = _play_across_cluster if stretch.pairings > limit else _play_in_task
         played.append(f"{folder}/history/{stretch.first}")
         play(days, ratings).write.parquet(played[-1])

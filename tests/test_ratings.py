@@ -12,6 +12,8 @@ from hooplake.learning.shooters import SHARES, find_archetypes
 from hooplake.session import MAX_TASK_ROWS, scoped_settings
 from hooplake.sources.feeds import Feeds
 from tests.compare import assert_same_rows, run_sql, stated_rows
+from tests.rows import game as box_scores_of
+from tests.rows import write_feeds
 
 
 @pytest.fixture(params=["rough_feeds", "medium_feeds"])
@@ -78,6 +80,13 @@ def test_elo_is_the_same_when_busy_days_are_played_across_the_cluster(spark, rou
         assert_same_rows(learning.team_elo_ratings(spark, rough_feeds).collect(), replayed_elo(rough_feeds))
 
 
+def test_elo_keeps_games_with_absurdly_early_dates(spark, tmp_path):
+    days = ("0202-01-05", "1582-10-10", "2025-01-05")
+    feed_dir = write_feeds(tmp_path, {"gamelog_feed": [row for day in days for row in box_scores_of(day, day)]})
+    with scoped_settings(spark, {MAX_TASK_ROWS: "2"}):
+        assert_same_rows(learning.team_elo_ratings(spark, feed_dir).collect(), replayed_elo(feed_dir))
+
+
 def test_playmaker_scores_solve_their_equations(spark, feed_dir):
     pairs, given, received = stated_rows("assist_pairs", feed_dir), Counter(), Counter()
     for pair in pairs:
