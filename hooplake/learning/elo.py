@@ -1,33 +1,36 @@
 """Elo ratings, moved once per game day.
 
-Days must be played in order, but the games of a day are independent. Spark first folds the games into
-pairings per day. A day with more pairings than a task should hold is played as a join across the cluster.
-Quieter days are gathered into stretches within that limit and played in one task each, which saves a Spark job
-per day. The ratings stay distributed throughout; a stretch gets only those of its own teams.
+Days depend on each other, but the games of a day don't, so a busy day is played as one job across the cluster.
+A job per quiet day would be nearly all overhead. Quiet days are therefore gathered into stretches and solved
+together: guess that no rating moves, play every game at the guessed ratings, add up each team's moves into a
+better guess, and repeat. Each pass makes at least one more day exact, and in practice the ratings stop changing
+after a few dozen passes, however many days the stretch has.
 """
 
 from collections.abc import Iterable
 from datetime import date
 from typing import NamedTuple
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hooplake.operators.versions import latest_row
-from hooplake.session import materialize, max_task_rows, scratch_folder
+from hooplake.session import iterating, materialize, max_task_rows, scratch_folder
 
 START_RATING = 1500.0
 DAILY_STEP = 20
 TENFOLD_ODDS_GAP = 400
 
-_HISTORY = "team_id bigint, game_date date, games bigint, rating_before double, rating_after double"
+# Ratings are settled when a pass changes none by more than this, which is near the precision of their sums.
+_SETTLED = 1e-10
+_PASSES_PER_CHECKPOINT = 6
+_MAX_STRETCH_DAYS = 366
 
 
 class _Stretch(NamedTuple):
     first: date
     last: date
+    days: int
     pairings: int
 
 
@@ -37,71 +40,72 @@ def elo_history(team_games: DataFrame) -> DataFrame:
     A rating moves by `DAILY_STEP` times the mean of result minus expectation over the team's games that day.
     """
     spark = team_games.sparkSession
-    folder, limit = scratch_folder(spark, "elo"), max_task_rows(spark)
+    folder = scratch_folder(spark, "elo")
     pairings = team_games.groupBy("game_date", "team_id", "opponent_id").agg(
         F.count("*").alias("games"), F.sum((F.signum("margin") + 1) / 2).alias("results")
     )
     # Stored in date order, so that each stretch reads little besides its own days.
-    pairings.orderBy("game_date", "team_id").write.parquet(f"{folder}/pairings")
+    pairings.orderBy("game_date", "team_id", "opponent_id").write.parquet(f"{folder}/pairings")
     pairings = spark.read.schema(pairings.schema).parquet(f"{folder}/pairings")
     # One count per game day, so the calendar bounds what is collected.
-    stretches = _stretches(sorted(pairings.groupBy("game_date").count().collect()), limit)
+    stretches = _stretches(sorted(pairings.groupBy("game_date").count().collect()), max_task_rows(spark))
 
-    ratings = pairings.select("team_id", "game_date", F.lit(START_RATING).alias("rating")).limit(0)
-    played = []
+    history = spark.read.schema(
+        "team_id bigint, game_date date, games bigint, rating_before double, rating_after double"
+    )
+    latest, played = history.parquet(), []
     for stretch in stretches:
         if played:
-            moved = spark.read.schema(_HISTORY).parquet(played[-1]).select("team_id", "game_date", "rating_after")
-            ratings = materialize(latest_row(ratings.union(moved), ["team_id"], "game_date"))
+            latest = materialize(latest_row(latest.union(history.parquet(played[-1])), ["team_id"], "game_date"))
         days = pairings.where(F.col("game_date").between(stretch.first.isoformat(), stretch.last.isoformat()))
-        play = _play_across_cluster if stretch.pairings > limit else _play_in_task
+        known = days.join(latest.select("team_id", "rating_after"), "team_id", "left")
+        opening = F.coalesce("rating_after", F.lit(START_RATING))
+        rated = known.withColumns({"opening": opening, "rating": opening}).drop("rating_after")
         played.append(f"{folder}/history/{stretch.first}")
-        play(days, ratings).write.parquet(played[-1])
-    return spark.read.schema(_HISTORY).parquet(*played)
+        _daily_moves(_settled(rated, stretch) if stretch.days > 1 else rated).write.parquet(played[-1])
+    return history.parquet(*played)
 
 
 def _stretches(days: Iterable[tuple[date, int]], limit: int) -> list[_Stretch]:
-    """Consecutive days with at most `limit` pairings together. A busier day stands alone."""
+    """Consecutive days with at most `limit` pairings together, which bounds every window over a team's days."""
     stretches: list[_Stretch] = []
     for day, pairings in days:
-        if stretches and stretches[-1].pairings + pairings <= limit:
-            stretches[-1] = _Stretch(stretches[-1].first, day, stretches[-1].pairings + pairings)
+        current = stretches[-1] if stretches else None
+        if current and current.pairings + pairings <= limit and current.days < _MAX_STRETCH_DAYS:
+            stretches[-1] = _Stretch(current.first, day, current.days + 1, current.pairings + pairings)
         else:
-            stretches.append(_Stretch(day, day, pairings))
+            stretches.append(_Stretch(day, day, 1, pairings))
     return stretches
 
 
-def _with_rating(pairings: DataFrame, ratings: DataFrame, team: str, name: str) -> DataFrame:
-    known = ratings.select(F.col("team_id").alias(team), F.col("rating").alias(name))
-    return pairings.join(known, team, "left").fillna({name: START_RATING})
-
-
-def _play_across_cluster(day: DataFrame, ratings: DataFrame) -> DataFrame:
-    rated = _with_rating(_with_rating(day, ratings, "opponent_id", "opposing"), ratings, "team_id", "rating")
-    expected = F.col("games") / (1 + F.pow(10, (F.col("opposing") - F.col("rating")) / TENFOLD_ODDS_GAP))
-    move = DAILY_STEP * F.sum(F.col("results") - expected) / F.sum("games")
-    return rated.groupBy("team_id", "game_date").agg(
+def _surprise() -> Column:
+    """A pairing's results minus their expectation. The opponent's rating is on the pairing's mirror row."""
+    mirrored = Window.partitionBy("game_date", F.least("team_id", "opponent_id"), F.greatest("team_id", "opponent_id"))
+    deficit = F.sum("rating").over(mirrored) - 2 * F.col("rating")
+    return F.col("results") - F.col("games") / (1 + F.pow(10, deficit / TENFOLD_ODDS_GAP))
+
+
+def _settled(rated: DataFrame, stretch: _Stretch) -> DataFrame:
+    """The pairings with `rating` as it stood before their date, given each team's `opening` rating."""
+    by_date = Window.partitionBy("team_id").orderBy(F.unix_date("game_date"))
+    earlier_days = by_date.rangeBetween(Window.unboundedPreceding, -1)
+    play = {"guess": F.col("rating"), "move": DAILY_STEP * _surprise() / F.col("day_games")}
+    add_up = F.col("opening") + F.zeroifnull(F.sum("move").over(earlier_days))
+    with iterating(rated.sparkSession, stretch.pairings):
+        rated = rated.withColumn("day_games", F.sum("games").over(Window.partitionBy("team_id", "game_date")))
+        for _ in range(1, stretch.days, _PASSES_PER_CHECKPOINT):
+            for _ in range(min(_PASSES_PER_CHECKPOINT, stretch.days - 1)):
+                rated = rated.withColumns(play).withColumn("rating", add_up)
+            rated = materialize(rated)
+            if rated.where(F.abs(F.col("rating") - F.col("guess")) > _SETTLED).isEmpty():
+                break
+    return rated
+
+
+def _daily_moves(rated: DataFrame) -> DataFrame:
+    days = rated.withColumn("surprise", _surprise()).groupBy("team_id", "game_date")
+    return days.agg(
         F.sum("games").alias("games"),
         F.max("rating").alias("rating_before"),
-        (F.max("rating") + move).alias("rating_after"),
+        (F.max("rating") + DAILY_STEP * F.sum("surprise") / F.sum("games")).alias("rating_after"),
     )
-
-
-def _play_in_task(days: DataFrame, ratings: DataFrame) -> DataFrame:
-    def play(stretch: pd.DataFrame) -> pd.DataFrame:
-        team, teams = pd.factorize(stretch["team_id"])
-        opponent = teams.get_indexer(stretch["opponent_id"])
-        games, results = stretch["games"].to_numpy(), stretch["results"].to_numpy()
-        rating, history = np.empty(len(teams)), []
-        rating[team] = stretch["rating"]
-        for day, rows in sorted(stretch.groupby("game_date").indices.items()):
-            gap = rating[opponent[rows]] - rating[team[rows]]
-            surprise = results[rows] - games[rows] / (1 + 10 ** (gap / TENFOLD_ODDS_GAP))
-            active, slot = np.unique(team[rows], return_inverse=True)
-            played, before = np.bincount(slot, games[rows]).astype(np.int64), rating[active]
-            rating[active] = before + DAILY_STEP * np.bincount(slot, surprise) / played
-            history.append(pd.DataFrame(dict(enumerate([teams[active], day, played, before, rating[active]]))))
-        return pd.concat(history)
-
-    rated = _with_rating(days, ratings, "team_id", "rating")
-    return rated.groupBy(F.lit("stretch").alias("stretch")).applyInPandas(play, _HISTORY)

@@ -33,8 +33,8 @@ def playmaker_scores(assists: DataFrame) -> DataFrame:
         F.col("scorer_id").alias("source"),
         (DAMPING * F.col("assists") / F.col("assists_received")).alias("weight"),
     )
-    constants = players.select(league, F.col("personid").alias("node"), F.lit(1).alias("constant"))
-    credit = materialize(propagate(constants, links, tolerance=1e-5))
+    constants = players.select(league, F.col("personid").alias("node"), F.lit(1 - DAMPING).alias("constant"))
+    credit = propagate(constants, links, start=1)
     score = F.col("value") / credit.agg(F.avg("value")).scalar()
     return players.join(credit.select(F.col("node").alias("personid"), score.alias("score")), "personid")
 

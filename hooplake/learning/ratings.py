@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from hooplake.functions.measures import ratio
 from hooplake.functions.seasons import REGULAR_SEASON
-from hooplake.operators.ridge import fit_effects
+from hooplake.operators.ridge import fit_effects, signed_members
 from hooplake.session import materialize
 
 # Every team is given five imagined draws against a team rated 100, which anchors unconnected groups of teams.
@@ -67,8 +67,5 @@ def player_impact(stints: DataFrame, imagined_possessions: float = IMAGINED_POSS
 
 def _member_totals(matchups: DataFrame) -> DataFrame:
     """Each member's total weight and margin, whichever side they were on."""
-    members = matchups.select("*", F.posexplode(F.concat("side", "against")).alias("at", "member"))
-    own_margin = F.when(F.col("at") < F.size("side"), F.col("margin")).otherwise(-F.col("margin"))
-    return members.groupBy("system", "member").agg(
-        F.sum("weight").alias("weight"), F.sum(own_margin).alias("margin")
-    )
+    members = signed_members(matchups).groupBy("system", "member")
+    return members.agg(F.sum("weight").alias("weight"), F.sum(F.col("sign") * F.col("margin")).alias("margin"))

@@ -1,69 +1,39 @@
 """Solves sparse equations of the form: value = constant + weighted sum of other values.
 
-Each sweep is a join and an aggregation over the links, so neither nodes nor links have to fit on one
-machine. A sweep costs a Spark job, though, so independent systems that were counted and fit in a task each
-run their sweeps inside one instead.
+Each sweep is a join and an aggregation over the links, so neither nodes nor links have to fit on one machine.
 """
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hooplake.operators.joins import broadcast_if_small
-from hooplake.session import materialize, max_task_rows
+from hooplake.session import iterating, materialize
 
-_SWEEPS_PER_CHECKPOINT = 5
-_MAX_CHECKPOINTS = 400
+_SWEEPS_PER_CHECKPOINT = 8
+_MAX_CHECKPOINTS = 1000
+_NODE = ["system", "node"]
 
-# Sweeps inside a task are so cheap that they run on to a much tighter tolerance.
-_MAX_TASK_SWEEPS = 1_000_000
-_TASK_TOLERANCE = 1e-12
 
-
-def fits_in_tasks(rows: DataFrame) -> bool:
-    """Whether every `system` has few enough of these rows to be given to a single task."""
-    return rows.groupBy("system").count().where(F.col("count") > max_task_rows(rows.sparkSession)).isEmpty()
-
-
-def propagate(constants: DataFrame, links: DataFrame, tolerance: float = 1e-6) -> DataFrame:
+def propagate(constants: DataFrame, links: DataFrame, tolerance: float = 1e-6, start: float = 0.0) -> DataFrame:
     """The `value` of every (system, node) of `constants`, which also holds each node's `constant`.
 
     `links` holds (system, node, source, weight): the node receives `weight` times the source's value. Weight
-    must leak out of every cycle. Sweeps stop when no value moves by more than `tolerance` of itself.
+    must leak out of every cycle. Sweeps begin with all values at `start`, and stop when a batch of them moves
+    no value by more than `tolerance` of itself.
     """
-    constants = materialize(constants.selectExpr("system", "node", "double(constant) AS value"))
-    links = materialize(links.select("system", "node", "source", "weight"))
-    if fits_in_tasks(constants.select("system").union(links.select("system"))):
-        return _task_sweeps(constants, links)
-    return _cluster_sweeps(constants, links, tolerance)
-
-
-def _cluster_sweeps(constants: DataFrame, links: DataFrame, tolerance: float) -> DataFrame:
-    nodes, values = constants.count(), constants
-    for _ in range(_MAX_CHECKPOINTS):
-        earlier = values.withColumnRenamed("value", "earlier")
-        for _ in range(_SWEEPS_PER_CHECKPOINT):
-            sources = broadcast_if_small(values.withColumnRenamed("node", "source"), nodes)
-            received = links.join(sources, ["system", "source"]).selectExpr("system", "node", "weight * value")
-            values = constants.union(received).groupBy("system", "node").agg(F.sum("value").alias("value"))
-        values = materialize(values)
-        moved = F.abs(F.col("value") - F.col("earlier")) > tolerance * F.abs("value")
-        if values.join(earlier, ["system", "node"]).where(moved).isEmpty():
-            return values
+    constants = materialize(constants.selectExpr(*_NODE, "double(constant) AS value"))
+    links = materialize(links.select(*_NODE, "source", "weight"))
+    nodes, values = constants.count(), constants.withColumn("value", F.lit(float(start)))
+    moved = F.abs(F.col("value") - F.col("earlier")) > tolerance * F.abs("value")
+
+    with iterating(links.sparkSession, nodes + links.count()):
+        for _ in range(_MAX_CHECKPOINTS):
+            earlier = values.withColumnRenamed("value", "earlier")
+            for _ in range(_SWEEPS_PER_CHECKPOINT):
+                sources = broadcast_if_small(values.withColumnRenamed("node", "source"), nodes)
+                received = links.join(sources, ["system", "source"]).selectExpr(*_NODE, "weight * value")
+                values = constants.union(received).groupBy(_NODE).agg(F.sum("value").alias("value"))
+            values = materialize(values)
+            if values.join(earlier, _NODE).where(moved).isEmpty():
+                return values
     raise ArithmeticError(f"Values still move after {_MAX_CHECKPOINTS * _SWEEPS_PER_CHECKPOINT} sweeps")
-
-
-def _task_sweeps(constants: DataFrame, links: DataFrame) -> DataFrame:
-    def sweep(nodes: pd.DataFrame, edges: pd.DataFrame) -> pd.DataFrame:
-        index = pd.Index(nodes["node"])
-        receiver, source = index.get_indexer(edges["node"]), index.get_indexer(edges["source"])
-        weight = edges["weight"].to_numpy(float)
-        values = constant = nodes["value"].to_numpy()
-        for _ in range(_MAX_TASK_SWEEPS):
-            earlier, values = values, constant + np.bincount(receiver, weight * values[source], len(index))
-            if np.all(np.abs(values - earlier) <= _TASK_TOLERANCE * np.abs(values)):
-                return nodes.assign(value=values)
-        raise ArithmeticError(f"Values still move after {_MAX_TASK_SWEEPS} sweeps")
-
-    return constants.groupBy("system").cogroup(links.groupBy("system")).applyInPandas(sweep, constants.schema)

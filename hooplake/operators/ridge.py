@@ -1,22 +1,19 @@
 """Ridge regression of margins on who took part: margin = effects of one side - effects of the other.
 
 There is an unknown per team or player, so the coefficients grow with the data and can't be held in one place
-the way MLlib holds them. The normal equations are solved by preconditioned conjugate gradients instead, each
-step being a join and two aggregations. Independent systems that were counted and fit in a task each run the
-same steps inside one.
+the way MLlib holds them. The normal equations are solved by preconditioned conjugate gradients instead. Each
+step is a join and two aggregations, and only five numbers are collected from it.
 """
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hooplake.operators.joins import broadcast_if_small
-from hooplake.operators.propagation import fits_in_tasks
-from hooplake.session import materialize
+from hooplake.session import iterating, materialize
 
 _MAX_STEPS = 500
 _UNKNOWN = ["system", "member"]
+_STATE = ["diagonal", "residual", "effect", "direction"]
 
 
 def fit_effects(matchups: DataFrame, ridge: float, tolerance: float = 1e-4) -> DataFrame:
@@ -26,72 +23,55 @@ def fit_effects(matchups: DataFrame, ridge: float, tolerance: float = 1e-4) -> D
     side's total `margin` over that weight. `ridge` is the weight of level play imagined for every member,
     which pulls effects towards 0. Steps stop when no residual exceeds `tolerance` times `ridge`.
     """
-    numbered = materialize(matchups.withColumn("matchup", F.monotonically_increasing_id()))
-    members = F.posexplode(F.concat("side", "against")).alias("at", "member")
-    entries = numbered.select("system", "matchup", "weight", "margin", F.size("side").alias("size"), members)
-    entries = entries.selectExpr(
-        *_UNKNOWN, "matchup", "double(weight)", "double(margin)", "if(at < size, 1, -1) AS sign"
-    )
-    solve = _task_steps if fits_in_tasks(entries) else _cluster_steps
-    return solve(entries, ridge, tolerance * ridge)
-
-
-def _cluster_steps(entries: DataFrame, ridge: float, largest_residual: float) -> DataFrame:
-    sign, residual, direction = F.col("sign"), F.col("residual"), F.col("direction")
-    diagonal, product = F.col("diagonal"), F.col("product")
+    entries = signed_members(materialize(matchups.withColumn("matchup", F.monotonically_increasing_id())))
+    diagonal, residual, effect, direction, product = map(F.col, (*_STATE, "product"))
     sums = entries.groupBy(_UNKNOWN).agg(
-        (F.sum("weight") + ridge).alias("diagonal"), F.sum(sign * F.col("margin")).alias("residual")
+        (F.sum("weight") + float(ridge)).alias("diagonal"),
+        F.sum(F.col("sign") * F.col("margin").cast("double")).alias("residual"),
     )
     state = materialize(sums.withColumns({"effect": F.lit(0.0), "direction": residual / diagonal}))
     unknowns = state.count()
+    # One pass yields the step length and, by expanding the square, the size of the next residual too.
+    measures = (
+        F.max(F.abs(residual)),
+        F.sum(residual * residual / diagonal),
+        F.sum(direction * product),
+        F.sum(residual * product / diagonal),
+        F.sum(product * product / diagonal),
+    )
 
-    for _ in range(_MAX_STEPS):
-        directed = entries.join(broadcast_if_small(state.select(*_UNKNOWN, "direction"), unknowns), _UNKNOWN)
-        fitted = F.sum(sign * direction).over(Window.partitionBy("matchup")) * F.col("weight")
-        pulls = directed.select(*_UNKNOWN, (sign * fitted).alias("pull")).groupBy(_UNKNOWN).sum("pull")
-        pulled = state.join(pulls, _UNKNOWN).withColumn("product", F.col("sum(pull)") + ridge * direction)
-        state = materialize(pulled.drop("sum(pull)"))
-
-        # One pass yields the step length and, by expanding the square, the size of the next residual too.
-        worst, size, curvature, overlap, product_size = state.agg(
-            F.max(F.abs(residual)),
-            F.sum(residual * residual / diagonal),
-            F.sum(direction * product),
-            F.sum(residual * product / diagonal),
-            F.sum(product * product / diagonal),
-        ).first()
-        if worst <= largest_residual:
-            return state.select(*_UNKNOWN, "effect")
-        step = size / curvature
-        next_size = max(size - 2 * step * overlap + step * step * product_size, 0.0)
-        next_residual = residual - step * product
-        state = state.withColumns(
-            {
-                "effect": F.col("effect") + step * direction,
-                "residual": next_residual,
-                "direction": next_residual / diagonal + next_size / size * direction,
-            }
-        )
+    with iterating(matchups.sparkSession, entries.count()):
+        for _ in range(_MAX_STEPS):
+            state = materialize(_with_product(state, entries, ridge, unknowns))
+            worst, size, curvature, overlap, product_size = state.agg(*measures).first()
+            if not worst or worst <= tolerance * ridge:
+                return state.select(*_UNKNOWN, "effect")
+            step = size / curvature
+            next_size = max(size - 2 * step * overlap + step * step * product_size, 0.0)
+            next_residual = residual - step * product
+            next_direction = next_residual / diagonal + next_size / size * direction
+            state = state.withColumns(
+                {"effect": effect + step * direction, "residual": next_residual, "direction": next_direction}
+            )
     raise ArithmeticError(f"Effects still move after {_MAX_STEPS} steps")
 
 
-def _task_steps(entries: DataFrame, ridge: float, largest_residual: float) -> DataFrame:
-    def solve(system: pd.DataFrame) -> pd.DataFrame:
-        (matchup, _), (member, members) = pd.factorize(system["matchup"]), pd.factorize(system["member"])
-        sign, weight = system["sign"].to_numpy(float), system["weight"].to_numpy()
-        diagonal = np.bincount(member, weight) + ridge
-        residual = np.bincount(member, sign * system["margin"].to_numpy())
-        effect, direction = np.zeros(len(members)), residual / diagonal
-        for _ in range(_MAX_STEPS):
-            if np.abs(residual).max() <= largest_residual:
-                return pd.DataFrame({"system": system["system"].iloc[0], "member": members, "effect": effect})
-            fitted = np.bincount(matchup, sign * direction[member])[matchup] * weight
-            product = np.bincount(member, sign * fitted) + ridge * direction
-            size = residual @ (residual / diagonal)
-            step = size / (direction @ product)
-            effect, residual = effect + step * direction, residual - step * product
-            direction = residual / diagonal + residual @ (residual / diagonal) / size * direction
-        raise ArithmeticError(f"Effects still move after {_MAX_STEPS} steps")
+def signed_members(matchups: DataFrame) -> DataFrame:
+    """One row per matchup and `member`, whose `sign` is 1 on the side and -1 against it."""
+    members = matchups.select("*", F.posexplode(F.concat("side", "against")).alias("at", "member"))
+    sign = F.when(F.col("at") < F.size("side"), 1).otherwise(-1)
+    return members.withColumn("sign", sign).drop("at", "side", "against")
+
 
-    schema = entries.select(*_UNKNOWN, F.lit(0.0).alias("effect")).schema
-    return entries.groupBy("system").applyInPandas(solve, schema)
+def _with_product(state: DataFrame, entries: DataFrame, ridge: float, unknowns: int) -> DataFrame:
+    """The state with `product`, the normal matrix times its direction. That matrix is never formed.
+
+    State and sums meet in a union. With a second join, Spark's size estimate for the state would be squared
+    at every step, checkpoints or not, until multiplying those numbers took longer than the work.
+    """
+    directions = broadcast_if_small(state.select(*_UNKNOWN, "direction"), unknowns)
+    fitted = F.sum(F.col("sign") * F.col("direction")).over(Window.partitionBy("matchup"))
+    pull = (F.col("sign") * F.col("weight") * fitted).alias("product")
+    pulls = entries.join(directions, _UNKNOWN).select(*_UNKNOWN, pull)
+    parts = state.withColumn("product", ridge * F.col("direction")).unionByName(pulls, allowMissingColumns=True)
+    return parts.groupBy(_UNKNOWN).agg(*(F.sum(name).alias(name) for name in (*_STATE, "product")))

@@ -3,7 +3,7 @@
 import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager, nullcontext
 from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +25,8 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_ROWS_PER_SHORT_TASK = 4000
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the library's defaults. Leave `master` out to take it from spark-submit."""
@@ -73,6 +75,26 @@ def scoped_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterato
                 spark.conf.set(name, value)
 
 
+def iterating(spark: SparkSession, rows: int) -> AbstractContextManager[None]:
+    """Settings for many short steps over `rows` rows.
+
+    While the rows are too few for any key to be hot, replanning, broadcasting and compiling a step each cost
+    more than running it. Larger inputs keep the session's own settings.
+    """
+    if rows > max_task_rows(spark):
+        return nullcontext()
+    partitions = max(2, min(rows // _ROWS_PER_SHORT_TASK, spark.sparkContext.defaultParallelism))
+    settings = {
+        "spark.sql.adaptive.enabled": "false",
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        MAX_BROADCAST_ROWS: "0",
+        "spark.sql.codegen.wholeStage": "false",
+        "spark.sql.constraintPropagation.enabled": "false",
+    }
+    return scoped_settings(spark, settings)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named in `spark.checkpoint.dir`.
 

@@ -75,7 +75,7 @@ def test_elo_equals_a_replay(spark, feed_dir):
     assert_same_rows(learning.team_elo_ratings(spark, feed_dir).collect(), replayed_elo(feed_dir))
 
 
-def test_elo_is_the_same_when_busy_days_are_played_across_the_cluster(spark, rough_feeds):
+def test_elo_is_the_same_when_busy_days_are_played_one_by_one(spark, rough_feeds):
     with scoped_settings(spark, {MAX_TASK_ROWS: "4"}):
         assert_same_rows(learning.team_elo_ratings(spark, rough_feeds).collect(), replayed_elo(rough_feeds))
 
