@@ -8,18 +8,16 @@ import duckdb
 from pyspark.sql import DataFrame
 
 from hooplake.statements import statement
-from tests.rows import FEED_COLUMNS
 
 SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
 
 
 def run_sql(sql: str, feed_dir: str) -> tuple[list[tuple[str, str]], list[tuple]]:
-    """The columns, typed as Spark would name them, and the rows of a query over the feed tables."""
+    """The columns, typed as Spark would name them, and the rows of a query over a folder's tables."""
     with duckdb.connect() as connection:
-        for table in FEED_COLUMNS:
-            path = Path(feed_dir, f"{table}.parquet")
+        for path in Path(feed_dir).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {table} AS SELECT * FROM '{files}'")
+            connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{files}'")
         result = connection.sql(sql)
         kinds = (SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in result.types)
         return list(zip(result.columns, kinds)), result.fetchall()
