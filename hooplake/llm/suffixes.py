@@ -65,8 +65,8 @@ def compare_spans(batches: Iterator[pa.RecordBatch], min_length: int) -> Iterato
             heads = sliding_window_view(np.frombuffer(data, np.uint8), min_length)[starts].view(f"S{min_length}").ravel()
             order = np.argsort(heads)
             heads = heads[order]
-            same = np.flatnonzero(heads[1:] == heads[:-1])
-            shared = starts[np.union1d(order[same], order[same + 1])]
+            like_next = np.append(heads[:-1] == heads[1:], False)
+            shared = np.sort(starts[order[like_next | np.roll(like_next, 1)]])
             bounds = np.searchsorted(shared, offsets)
             found = np.flatnonzero(np.diff(bounds))
             yield pa.record_batch(
