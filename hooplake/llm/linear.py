@@ -45,6 +45,13 @@ class SparseRows:
         entries = pa.record_batch({"feature": self.feature.astype(np.int32), "value": self.value.astype(np.float32)})
         return lists(np.bincount(self.row, minlength=self.count), entries.to_struct_array())
 
+    def thinned(self, copies: int, dropout: float) -> SparseRows:
+        """The rows as they are, then further copies that each lose a random share of their entries."""
+        keep = np.random.default_rng(0).random((copies, len(self.row))) >= dropout
+        keep[0] = True
+        copy, entry = np.nonzero(keep)
+        return SparseRows(copies * self.count, copy * self.count + self.row[entry], self.feature[entry], self.value[entry])
+
     def dot(self, weights: np.ndarray) -> np.ndarray:
         """The weighted sum of each row."""
         return np.bincount(self.row, self.value * weights[self.feature], self.count)

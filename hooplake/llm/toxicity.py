@@ -21,6 +21,9 @@ from hooplake.llm.storage import store
 from hooplake.llm.text import NOT_ALPHANUMERIC, Words, chunks, hashes, per_text
 
 _STEM_BYTES = (4, 6)
+# A feature that has nothing to do with the grades reaches this log likelihood ratio about once in 400 times.
+_MIN_SURPRISE = 4
+_COPIES = 4
 
 
 @dataclass(frozen=True)
@@ -51,12 +54,16 @@ def fit_toxicity(
     grades: int,
     max_examples: int = 30_000,
     max_features: int = 4_096,
-    l1: float = 0.3,
+    l1: float = 0.1,
+    dropout: float = 0.5,
 ) -> ToxicityModel:
     """Learn from `labels`, which give a `doc_id` a `grade` from 0 (harmless) to `grades` - 1.
 
     At most `max_examples` labelled documents are used, chosen by hash. Spark first finds the `max_features`
     features that go most clearly with high grades. Only those are collected, and the L1 penalty keeps few of them.
+    Each example is also shown with a `dropout` share of its features hidden. Otherwise insults that come in packs
+    would share their weight, and a text with only one or two would pass.
+
     Labels that are null, out of range or without a document are ignored, and copies with one grade count once.
     Without any example all grades are equally likely.
     """
@@ -66,22 +73,23 @@ def fit_toxicity(
     chosen = F.broadcast(bounded_sample(usable, max_examples, usable.count(), "doc_id", "grade"))
     graded = documents.select("doc_id", "text").join(chosen, "doc_id").select("text", "grade").distinct()
     with store(graded, "toxicity-examples") as examples:
-        features = _telling_features(examples, max_features)
+        count, mean = examples.agg(F.count("*"), F.avg("grade")).first()
+        features = _telling_features(examples, mean or 0.0, max_features)
         encode = per_text(lambda texts: _present(texts, features).to_arrow(), SPARSE_ROW, "text")
-        sample = examples.select(encode.alias("row"), "grade").limit(max_examples).toArrow()
-    targets = np.eye(grades)[sample["grade"].to_numpy()]
-    regression = CumulativeLink.fit(SparseRows.from_arrow(sample["row"]), targets, len(features), l1=l1, l2=l1 / 10)
+        sample = bounded_sample(examples, max_examples, count, encode.alias("row"), "grade").toArrow()
+    rows = SparseRows.from_arrow(sample["row"]).thinned(_COPIES, dropout)
+    targets = np.eye(grades)[np.tile(sample["grade"].to_numpy(), _COPIES)] / _COPIES
+    regression = CumulativeLink.fit(rows, targets, len(features), l1=l1, l2=l1 / 100)
     return ToxicityModel(features, regression)
 
 
-def _telling_features(examples: DataFrame, limit: int) -> np.ndarray:
+def _telling_features(examples: DataFrame, mean: float, limit: int) -> np.ndarray:
     """Features whose texts are graded higher than chance allows, by a likelihood-ratio test of their grade sums."""
-    mean = examples.agg(F.avg("grade")).first()[0] or 0.0
     partial_sums = examples.mapInArrow(_grade_sums, "feature bigint, texts bigint, grades double")
     sums = partial_sums.groupBy("feature").agg((F.sum("texts") * mean).alias("due"), F.sum("grades").alias("seen"))
     surprise = sums.seen * F.log(F.try_divide(sums.seen, sums.due)) - (sums.seen - sums.due)
-    telling = sums.where((sums.seen > sums.due) & (surprise > 3)).orderBy(surprise.desc(), "feature").limit(limit)
-    return np.sort(telling.select("feature").toArrow()["feature"].to_numpy())
+    telling = sums.where((sums.seen > sums.due) & (surprise > _MIN_SURPRISE))
+    return np.sort(telling.orderBy(surprise.desc(), "feature").limit(limit).toArrow()["feature"].to_numpy())
 
 
 def _word_features(vocabulary: pa.Array) -> np.ndarray:
