@@ -8,7 +8,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hooplake.llm.arrays import lists, owners
@@ -50,7 +50,8 @@ class SparseRows:
         keep = np.random.default_rng(0).random((copies, len(self.row))) >= dropout
         keep[0] = True
         copy, entry = np.nonzero(keep)
-        return SparseRows(copies * self.count, copy * self.count + self.row[entry], self.feature[entry], self.value[entry])
+        row = copy * self.count + self.row[entry]
+        return SparseRows(copies * self.count, row, self.feature[entry], self.value[entry])
 
     def dot(self, weights: np.ndarray) -> np.ndarray:
         """The weighted sum of each row."""

@@ -8,6 +8,7 @@ lower case. No word list is built in: what is toxic is learnt from the graded ex
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import partial
+from itertools import starmap
 
 import numpy as np
 import pyarrow as pa
@@ -73,8 +74,8 @@ def fit_toxicity(
     chosen = F.broadcast(bounded_sample(usable, max_examples, usable.count(), "doc_id", "grade"))
     graded = documents.select("doc_id", "text").join(chosen, "doc_id").select("text", "grade").distinct()
     with store(graded, "toxicity-examples") as examples:
-        count, mean = examples.agg(F.count("*"), F.avg("grade")).first()
-        features = _telling_features(examples, mean or 0.0, max_features)
+        count, *above = examples.agg(*(F.count_if(F.col("grade") >= grade) for grade in range(grades))).first()
+        features = _telling_features(examples, [some / max(count, 1) for some in above], max_features)
         encode = per_text(lambda texts: _present(texts, features).to_arrow(), SPARSE_ROW, "text")
         sample = bounded_sample(examples, max_examples, count, encode.alias("row"), "grade").toArrow()
     rows = SparseRows.from_arrow(sample["row"]).thinned(_COPIES, dropout)
@@ -83,13 +84,17 @@ def fit_toxicity(
     return ToxicityModel(features, regression)
 
 
-def _telling_features(examples: DataFrame, mean: float, limit: int) -> np.ndarray:
-    """Features whose texts are graded higher than chance allows, by a likelihood-ratio test of their grade sums."""
-    partial_sums = examples.mapInArrow(_grade_sums, "feature bigint, texts bigint, grades double")
-    sums = partial_sums.groupBy("feature").agg((F.sum("texts") * mean).alias("due"), F.sum("grades").alias("seen"))
-    surprise = sums.seen * F.log(F.try_divide(sums.seen, sums.due)) - (sums.seen - sums.due)
-    telling = sums.where((sums.seen > sums.due) & (surprise > _MIN_SURPRISE))
-    return np.sort(telling.orderBy(surprise.desc(), "feature").limit(limit).toArrow()["feature"].to_numpy())
+def _telling_features(examples: DataFrame, shares_above: list[float], limit: int) -> np.ndarray:
+    """Features whose texts pass some threshold more often than chance allows, by a likelihood-ratio test."""
+
+    def surprise_at(threshold: int, share: float) -> Column:
+        seen, due = F.sum(F.when(F.col("grade") > threshold, F.col("texts"))), F.sum("texts") * share
+        return F.when(seen > due, seen * F.log(F.try_divide(seen, due)) - (seen - due))
+
+    surprise = F.array_max(F.array(*starmap(surprise_at, enumerate(shares_above)))).alias("surprise")
+    tested = examples.mapInArrow(_texts_by_grade, "feature bigint, grade bigint, texts bigint").groupBy("feature")
+    telling = tested.agg(surprise).where(F.col("surprise") > _MIN_SURPRISE).orderBy(F.desc("surprise"), "feature")
+    return np.sort(telling.limit(limit).toArrow()["feature"].to_numpy())
 
 
 def _word_features(vocabulary: pa.Array) -> np.ndarray:
@@ -101,14 +106,14 @@ def _word_features(vocabulary: pa.Array) -> np.ndarray:
     return np.stack(columns, axis=1).view(np.int64)
 
 
-def _grade_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _texts_by_grade(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in chunks(batches):
         words = Words.of(chunk["text"], NOT_ALPHANUMERIC)
         codes, vocabulary = words.factorize()
         features, numbers = np.unique(_word_features(vocabulary), return_inverse=True)
         rows = SparseRows.counting(chunk.num_rows, words.owners[:, None], numbers[codes])
-        grades = np.bincount(rows.feature, chunk["grade"].to_numpy()[rows.row]).astype(np.float64)
-        yield pa.record_batch({"feature": features, "texts": np.bincount(rows.feature), "grades": grades})
+        counted = SparseRows.counting(len(features), rows.feature, chunk["grade"].to_numpy()[rows.row])
+        yield pa.record_batch({"feature": features[counted.row], "grade": counted.feature, "texts": counted.value})
 
 
 def _present(texts: pa.Array, features: np.ndarray) -> SparseRows:

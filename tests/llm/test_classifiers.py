@@ -24,7 +24,12 @@ def graded_text(rng, grade):
 def junk(rng):
     tokens = words(rng, rng.randint(60, 200))
     return rng.choice(
-        [" | ".join(tokens), " ".join(f"{t}$$$" for t in tokens), "!! ".join(tokens).upper(), f"{tokens[0]} " * len(tokens)]
+        [
+            " | ".join(tokens),
+            " ".join(f"{t}$$$" for t in tokens),
+            "!! ".join(tokens).upper(),
+            f"{tokens[0]} " * len(tokens),
+        ]
     )
 
 
@@ -43,7 +48,8 @@ def test_the_label_model_recovers_planted_accuracies():
     truth = np.where(rng.random((50_000, 1)) < 0.7, 1, -1)
     votes = np.where(rng.random((50_000, 5)) < accuracies, truth, -truth) * (rng.random((50_000, 5)) < coverage)
     model = LabelModel.fit(*np.unique(votes, axis=0, return_counts=True))
-    assert model.accuracies == pytest.approx(accuracies, abs=0.015) and model.good_share == pytest.approx(0.7, abs=0.015)
+    assert model.accuracies == pytest.approx(accuracies, abs=0.015)
+    assert model.good_share == pytest.approx(0.7, abs=0.015)
 
 
 def test_a_sample_is_bounded_and_independent_of_partitioning(spark):
@@ -76,7 +82,8 @@ def test_toxicity_on_held_out_labels(spark, data_root):
     documents, labels = (queries.read_table(spark, str(data_root / "sf0.1"), name) for name in ("documents", "labels"))
     labels = labels.select("doc_id", F.col("toxic").alias("grade"))
     scored = fit_toxicity(documents, labels.where("doc_id % 4 > 0"), grades=2).score(documents).drop("grade")
-    flagged = dict(scored.join(labels.where("doc_id % 4 = 0"), "doc_id").groupBy("grade").agg(F.avg(F.col("toxic").cast("int"))).collect())
+    held_out = scored.join(labels.where("doc_id % 4 = 0"), "doc_id")
+    flagged = dict(held_out.groupBy("grade").agg(F.avg(F.col("toxic").cast("int"))).collect())
     assert flagged[1] > 0.9 and flagged[0] < 0.01
 
 
