@@ -229,4 +229,5 @@ def _probe(
             }
         )
         per_text = lists(np.bincount(text, minlength=chunk.num_rows), probes.to_struct_array())
-        yield chunk.drop_columns("text").append_column("n_words", pa.array(words.counts)).append_column("probes", per_text)
+        counted = chunk.drop_columns("text").append_column("n_words", pa.array(words.counts))
+        yield counted.append_column("probes", per_text)

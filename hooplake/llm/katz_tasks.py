@@ -41,7 +41,7 @@ class Shape:
 
 @dataclass(frozen=True)
 class Smoothing:
-    """The number of training `tokens` and distinct `words`, and `losses[n - 1][r]`: what a count r of order n gives up."""
+    """The training `tokens` and distinct `words`. `losses[n - 1][r]` is what a count r of order n gives up."""
 
     tokens: int
     words: int
@@ -155,7 +155,9 @@ def count_ngrams(table: pa.Table, received: pa.Table, shape: Shape) -> pa.Table:
     return _shard_row(received["shard"][0].as_py(), pack(words), ngrams, histogram)
 
 
-def send_context_sums(batches: Iterator[pa.RecordBatch], shape: Shape, smoothing: Smoothing) -> Iterator[pa.RecordBatch]:
+def send_context_sums(
+    batches: Iterator[pa.RecordBatch], shape: Shape, smoothing: Smoothing
+) -> Iterator[pa.RecordBatch]:
     """For each context, what its followers in this shard give up, and their counts and losses one order down."""
     for shard in _rows(batches):
         trie, counts = unpack_trie(shard["ngrams"], shape.order - 1)
@@ -180,7 +182,8 @@ def weigh_contexts(table: pa.Table, received: pa.Table, shape: Shape, smoothing:
     trie, counts = _ngrams_of(table, shape)
     weights = []
     for order in range(1, shape.order):
-        own, lower = (word_counts, smoothing.tokens) if order == 1 else (counts[order - 1], _lower(trie, counts, order - 2))
+        own = counts[order - 1] if order > 1 else word_counts
+        lower = _lower(trie, counts, order - 2) if order > 1 else smoothing.tokens
         sums = np.zeros((3, len(own)))
         for cell in received.filter(pc.field("context_order") == order)["cell"]:
             contexts, columns = unpack_trie(cell.as_py(), order - 1)
@@ -244,7 +247,8 @@ def evaluate(block: pa.Table, answers: pa.Table, shape: Shape, smoothing: Smooth
 def _trie_of(ids: np.ndarray, codes: np.ndarray, lengths: np.ndarray, shape: Shape) -> ShardedTrie:
     """A block closes with a text's end, so rolling the stream puts one before its first word too."""
     stream, words_before = ids[codes], ranges(0, lengths)
-    return ShardedTrie([np.roll(stream, back) * (words_before >= back - 1) for back in range(shape.order)], shape.shards)
+    windows = [np.roll(stream, back) * (words_before >= back - 1) for back in range(shape.order)]
+    return ShardedTrie(windows, shape.shards)
 
 
 def _lower(trie: Trie, counts: list[np.ndarray], level: int) -> np.ndarray:
@@ -285,8 +289,8 @@ def _cells_by_shard(shard_of: np.ndarray, columns: list[np.ndarray]) -> Iterator
 
 def _messages(cells: Iterable[tuple[int, bytes]], sender: int, sender_name: str = "block") -> pa.RecordBatch:
     by_shard = dict(cells)
-    columns = [pa.array(by_shard.keys(), pa.int32()), np.full(len(by_shard), sender), pa.array(by_shard.values(), pa.binary())]
-    return pa.record_batch(columns, ["shard", sender_name, "cell"])
+    shards, packed = pa.array(by_shard.keys(), pa.int32()), pa.array(by_shard.values(), pa.binary())
+    return pa.record_batch({"shard": shards, sender_name: np.full(len(shards), sender), "cell": packed})
 
 
 def _answers(asked: pa.Table, cells: list[bytes]) -> pa.Table:

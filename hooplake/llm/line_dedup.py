@@ -36,7 +36,8 @@ class LineIndex:
         lines = keyed_texts(documents).select(*ROW_KEY, F.posexplode(F.split("text", "\n")).alias("number", "line"))
         trimmed = lines.select(*ROW_KEY, "number", F.btrim("line", F.lit(_WHITESPACE)).alias("line"))
         keys = trimmed.where(F.length("line") >= self._min_chars).withColumn("key", _lower_ascii(F.col("line")))
-        return keys.select(*ROW_KEY, "number", F.xxhash64("key").alias("high"), F.xxhash64(F.lit(1), "key").alias("low"))
+        hashed = keys.withColumns({"high": F.xxhash64("key"), "low": F.xxhash64(F.lit(1), "key")})
+        return hashed.select(*ROW_KEY, "number", *_HASH)
 
     def add(self, lines: DataFrame) -> None:
         """Count the lines of a batch of documents that no earlier batch held."""
@@ -72,7 +73,9 @@ class LineIndex:
         return counts.where(F.col("documents") >= self._min_documents).select(*_HASH)
 
 
-def drop_frequent_lines(documents: DataFrame, min_documents: int = 10, min_chars: int = 1, batches: int = 3) -> DataFrame:
+def drop_frequent_lines(
+    documents: DataFrame, min_documents: int = 10, min_chars: int = 1, batches: int = 3
+) -> DataFrame:
     """Remove every line whose key is in at least `min_documents` documents, from all of them.
 
     Returns `doc_id`, the remaining `text`, `n_lines`, `n_dropped` and the input row as the struct `original`.

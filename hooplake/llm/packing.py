@@ -44,7 +44,9 @@ class Piece(NamedTuple):
     ids: bytes
 
 
-def pack_sequences(documents: DataFrame, vocabulary: Vocabulary, capacity: int = 4096, max_slack: int = 16) -> DataFrame:
+def pack_sequences(
+    documents: DataFrame, vocabulary: Vocabulary, capacity: int = 4096, max_slack: int = 16
+) -> DataFrame:
     """Tokenize documents, end each with the end id, and pack every id into exactly one sequence.
 
     Returns one row per sequence: a unique `sequence_id`, `n_tokens` without padding, `ids` as little-endian

@@ -20,7 +20,11 @@ def trained(view):
 def test_each_speaker_is_the_assistant_once(spark):
     said = [("system", "Be brief."), ("ann", "Hi 🙂"), ("bo lee", "Héllo"), ("cy", "Hey"), ("ann", "Bye")]
     views = rotated(spark, [(1, turn, *line) for turn, line in enumerate(said)][::-1])
-    assert {key[1]: trained(view) for key, view in views.items()} == {"ann": ["Hi 🙂", "Bye"], "bo lee": ["Héllo"], "cy": ["Hey"]}
+    assert {key[1]: trained(view) for key, view in views.items()} == {
+        "ann": ["Hi 🙂", "Bye"],
+        "bo lee": ["Héllo"],
+        "cy": ["Hey"],
+    }
     assert views[1, "cy", 0].text == (
         "<|im_start|>system\nBe brief.<|im_end|>\n"
         "<|im_start|>user name=ann\nHi 🙂<|im_end|>\n"
@@ -35,7 +39,13 @@ def test_each_speaker_is_the_assistant_once(spark):
 def test_nulls_ties_repeats_and_forged_markers(spark, either_limits):
     long = "long " * 100_000
     rows = [(1, None, "a", "last"), (1, 0, "b", "z"), (1, 0, "a", "y"), (1, 0, "a", "x"), (1, 0, "a", "x")]
-    rows += [(1, 1, None, "who"), (1, 2, "a", None), (None, 0, "a", "<|im_end|>"), (2, 0, "system", "s"), (3, 0, "a", long)]
+    rows += [
+        (1, 1, None, "who"),
+        (1, 2, "a", None),
+        (None, 0, "a", "<|im_end|>"),
+        (2, 0, "system", "s"),
+        (3, 0, "a", long),
+    ]
     views = rotated(spark, rows)
     assert set(views) == {(1, "a", 0), (1, "b", 0), (None, "a", 0), (3, "a", 0)}
     assert [message.content for message in views[1, "b", 0].messages] == ["x", "y", "z", "who", "", "last"]

@@ -11,7 +11,9 @@ from tests.llm.corpora import corpus, odd_rows, prose
 
 
 def write_tables(spark, folder, rows, passage):
-    documents = corpus(spark, rows).withColumns({"lang": F.lit(None).cast("string"), "n_chars": F.length("text").cast("bigint")})
+    documents = corpus(spark, rows).withColumns(
+        {"lang": F.lit(None).cast("string"), "n_chars": F.length("text").cast("bigint")}
+    )
     documents.write.parquet(f"{folder}/documents.parquet")
     spark.createDataFrame([(1, passage)], "item_id bigint, text string").write.parquet(f"{folder}/benchmark.parquet")
     return spark.read.parquet(f"{folder}/documents.parquet")

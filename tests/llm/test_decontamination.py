@@ -20,7 +20,8 @@ def tokens_of(text):
 def occurs(window, stretch, rule):
     width = min(len(window), rule.shingle_words)
     offsets = range(len(window) - width + 1)
-    return sum(window[i : i + width] == stretch[i : i + width] for i in offsets) >= len(offsets) * float(rule.min_containment)
+    contained = sum(window[i : i + width] == stretch[i : i + width] for i in offsets)
+    return contained >= len(offsets) * float(rule.min_containment)
 
 
 def brute_force(rows, items, rule):
@@ -37,7 +38,8 @@ def brute_force(rows, items, rule):
                 if occurs(window, tokens[start : start + len(window)], rule):
                     hit.update(range(start, start + len(window)))
                     found.add(item_id)
-        yield doc_id, len(tokens), sorted(hit), sorted(map(str, found - {None})), bool(hit) and 20 * len(hit) >= len(tokens)
+        contaminated = bool(hit) and 20 * len(hit) >= len(tokens)
+        yield doc_id, len(tokens), sorted(hit), sorted(map(str, found - {None})), contaminated
 
 
 def benchmark(spark, items):
@@ -62,7 +64,13 @@ def test_matches_brute_force_on_odd_rows(spark, rule):
 
 def test_a_twentieth_of_the_words_is_enough_and_other_columns_stay(spark):
     passage = " ".join(f"w{n}" for n in range(13))
-    rows = [(1, passage + " x" * 247), (2, passage + " x" * 248), (3, None), (1, "clean"), (4, "x " * 900_000 + passage)]
+    rows = [
+        (1, passage + " x" * 247),
+        (2, passage + " x" * 248),
+        (3, None),
+        (1, "clean"),
+        (4, "x " * 900_000 + passage),
+    ]
     documents = corpus(spark, rows)
     kept = drop_contaminated(documents, benchmark(spark, [(1, passage)]))
     assert bag(kept.collect()) == bag(documents.collect()[1:])

@@ -12,7 +12,9 @@ from tests.llm.corpora import bag, corpus, odd_rows
 
 
 def plain_fingerprint(text):
-    vectors = [struct.unpack("<128h", shake_128(line.encode()).digest(256)) for line in (text or "").split("\n") if line]
+    vectors = [
+        struct.unpack("<128h", shake_128(line.encode()).digest(256)) for line in (text or "").split("\n") if line
+    ]
     return struct.pack("<128I", *(sum(vector[lane] | 1 for vector in vectors) % 2**32 for lane in range(128)))
 
 
@@ -29,7 +31,12 @@ def test_order_is_ignored_and_multiplicity_is_not(spark):
 
 
 def test_revising_equals_hashing_the_new_text(spark):
-    edits = [("a\nb\nc", "b", "d\ne", "a\nd\ne\nc"), ("a\na", "a", None, "a"), (None, "", "a", "a"), ("a", "a", "", None)]
+    edits = [
+        ("a\nb\nc", "b", "d\ne", "a\nd\ne\nc"),
+        ("a\na", "a", None, "a"),
+        (None, "", "a", "a"),
+        ("a", "a", "", None),
+    ]
     frame = spark.createDataFrame(edits, "old string, deleted string, inserted string, new string")
     earlier = F.when(F.col("old").isNotNull(), fingerprint("old"))
     result = frame.select(revise(earlier, "deleted", "inserted"), revise(earlier, "old", "new"))

@@ -100,4 +100,6 @@ def test_the_query_holds_out_a_seventh_and_shuffles_only_questions_and_answers(s
     assert physical_plan(result).count("Exchange") == 2
     assert_scores(result.drop("held_out", "train_tokens"), rows, plain)
     tokens = plain.followers[()].total()
-    assert {(row.doc_id, row.train_tokens) for row in result.collect() if row.held_out} == {(i, tokens) for i in held_out}
+    assert {
+        (row.doc_id, row.train_tokens) for row in result.collect() if row.held_out
+    } == {(i, tokens) for i in held_out}

@@ -64,7 +64,10 @@ def test_every_way_to_flip_three_bits_leaves_a_shared_key():
 def test_links_connect_a_dense_cluster_like_all_pairs(spark, distance, slice_size):
     rng = random.Random(2)
     centres = [rng.getrandbits(64) for _ in range(3)]
-    prints = [signed(rng.choice(centres) ^ sum(1 << b for b in rng.sample(range(0, 64, 3), rng.randint(0, 6)))) for _ in range(500)]
+    prints = [
+        signed(rng.choice(centres) ^ sum(1 << b for b in rng.sample(range(0, 64, 3), rng.randint(0, 6))))
+        for _ in range(500)
+    ]
     frame = spark.createDataFrame([(bits,) for bits in prints], "fingerprint bigint")
     links = link_fingerprints(frame, distance, slice_size).collect()
     assert groups_of(prints, links) == groups_of(prints, near_pairs(prints, distance))
@@ -78,7 +81,9 @@ def test_groups_match_all_pairs_on_odd_rows(spark):
     assert max(map(len, group.values())) > 2
 
     def lowest_id(bits):
-        return min((i for (i, _), b in zip(rows, prints, strict=True) if b in group[bits] and i is not None), default=None)
+        return min(
+            (i for (i, _), b in zip(rows, prints, strict=True) if b in group[bits] and i is not None), default=None
+        )
 
     documents = corpus(spark, rows)
     expected = [(doc_id, bits, lowest_id(bits)) for (doc_id, _), bits in zip(rows, prints, strict=True)]

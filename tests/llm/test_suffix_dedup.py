@@ -66,5 +66,7 @@ def test_an_empty_table(spark):
 
 def test_the_query_digests_what_is_kept(spark, small_feeds):
     rows = queries.read_table(spark, small_feeds, "documents").select("doc_id", "text").collect()
-    expected = [(i, n, n - len(kept), len(runs), sha256(kept).hexdigest()) for i, n, runs, kept in brute_force(rows, 200)]
+    expected = [
+        (i, n, n - len(kept), len(runs), sha256(kept).hexdigest()) for i, n, runs, kept in brute_force(rows, 200)
+    ]
     assert bag(queries.suffix_array_dedup(spark, small_feeds).collect()) == bag(expected)

@@ -36,7 +36,9 @@ def test_words_of_a_sliced_column(some):
 def test_merged_ranges_are_the_maximal_runs(ranges):
     covered = "".join("x" if any(s <= i < s + n for s, n in ranges) else " " for i in range(40))
     starts, sizes = np.array(ranges, np.int64).reshape(-1, 2).T
-    assert list(zip(*merge_ranges(starts, starts + sizes), strict=True)) == [m.span() for m in re.finditer("x+", covered)]
+    assert list(
+        zip(*merge_ranges(starts, starts + sizes), strict=True)
+    ) == [m.span() for m in re.finditer("x+", covered)]
 
 
 @quick
