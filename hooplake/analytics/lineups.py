@@ -8,14 +8,18 @@ in nearby stints, and a side's five best claims are its lineup:
 * IMPLIED: the player turns up later in the period without having entered, so either started it or came in
   under a surname that couldn't be resolved. The sooner they turn up, the better the claim.
 * CARRIED: the player finished an earlier period on court and isn't seen at all in this one.
+
+Evidence reaches across the whole game, however long. A claim is one row for a whole range of stints.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hooplake.analytics.substitutions import ENTERING_NAME
 from hooplake.functions import events
 from hooplake.functions.events import HOME, SUBSTITUTION, VISITOR
 from hooplake.functions.measures import flag, sum_if
+from hooplake.operators.intervals import best_covering
 from hooplake.operators.sequences import Sequences
 from hooplake.operators.versions import first_rows
 from hooplake.plans.possessions import with_possession_ends
@@ -27,12 +31,7 @@ SIDES = {"home": HOME, "away": VISITOR}
 
 SEEN, IMPLIED, CARRIED = range(3)
 
-# Evidence is weighed within blocks of this many stints. A real game has well under 100, so it is one block;
-# an id that gathers very many events becomes many blocks instead of one oversized group.
-_BLOCK_STINTS = 128
-
-# A substitution reads "SUB: Entering FOR Leaving", and a shortened name "A. Surname".
-_ENTERING_NAME = r"\ASUB: (.+?) FOR "
+# A shortened name reads "A. Surname".
 _INITIAL = r"\A\S+\. "
 
 # Actions that only a player on court can make. Technical fouls are also called on the bench.
@@ -50,8 +49,9 @@ _COURT_ACTIONS = (
     SUBSTITUTION,
 )
 
-_BLOCK = ["game_id", "block"]
-_STINT = [*_BLOCK, "stint_no"]
+_STINT = ["game_id", "stint_no"]
+# The first stint of a stint's period, and the numbers after the last of its period and of its game.
+_BOUNDS = ["period_start", "period_end", "game_end"]
 
 
 def stints_with_lineups(games: Sequences) -> DataFrame:
@@ -61,14 +61,14 @@ def stints_with_lineups(games: Sequences) -> DataFrame:
     """
     numbered = materialize(_with_stint_numbers(games))
     stints = materialize(_stint_totals(numbered))
-    lineups = _best_five(_claims(_sightings(numbered), stints))
+    lineups = _best_five(_claims(_sightings(numbered), stints), stints)
     nobody = F.array().cast("array<bigint>")
     joined = stints.join(lineups, _STINT, "left").withColumns(
         {f"{side}_players": F.coalesce(f"{side}_players", nobody) for side in SIDES}
     )
     is_complete = flag((F.size("home_players") == ON_COURT) & (F.size("away_players") == ON_COURT))
     summed_up = {"margin": F.col("home_points") - F.col("away_points"), "is_complete": is_complete}
-    return joined.withColumns(summed_up).drop("block", "period_no")
+    return joined.withColumns(summed_up).drop("period_no", *_BOUNDS)
 
 
 def _with_stint_numbers(games: Sequences) -> DataFrame:
@@ -81,7 +81,7 @@ def _with_stint_numbers(games: Sequences) -> DataFrame:
         "team_id": F.nullifzero("team_id"),
         "player_id": F.when(on_court, F.nullifzero("player_id")),
         "name": F.col("player_name_shortened"),
-        "entrant": F.when(is_swap, _folded(F.regexp_extract("description", _ENTERING_NAME, 1))),
+        "entrant": F.when(is_swap, _folded(F.regexp_extract("description", ENTERING_NAME, 1))),
         "is_swap": is_swap,
     }
     kept = (*telling, "quarter", "points", *SEASON)
@@ -92,8 +92,8 @@ def _with_stint_numbers(games: Sequences) -> DataFrame:
     counted = flagged.with_previous(last_event=F.col("action_id"), last_quarter=F.col("quarter")).with_running_sums(
         event_no=F.lit(1), period_no=flag(opens_period), stint_no=flag(opens_period | opens_batch)
     )
-    blocked = counted.rows().withColumn("block", F.floor((F.col("stint_no") - 1) / _BLOCK_STINTS))
-    return blocked.select(*_STINT, "period_no", "event_no", "action_number", "location", "is_possession_end", *kept)
+    placed = (*_STINT, "period_no", "event_no", "action_number", "location")
+    return counted.rows().select(*placed, "is_possession_end", *kept)
 
 
 def _folded(surname: Column) -> Column:
@@ -114,21 +114,24 @@ def _stint_totals(numbered: DataFrame) -> DataFrame:
         *(sum_if(acts, F.col("is_possession_end")).alias(f"{side}_possessions") for side, acts in sides.items()),
         *(sum_if(acts, F.col("points")).alias(f"{side}_points") for side, acts in sides.items()),
     )
-    block = Window.partitionBy(_BLOCK)
-    period = Window.partitionBy(*_BLOCK, "period_no").orderBy("stint_no")
-    teamed = stints.withColumns({f"{side}_team_id": F.mode(f"{side}_team_id", True).over(block) for side in SIDES})
+    stints, number = materialize(stints), F.col("stint_no")
+    teams = {f"{side}_team": F.mode(f"{side}_team_id", True) for side in SIDES}
+    teamed = Sequences.of(stints, ["game_id"], ["stint_no"]).with_totals(game_end=F.max(number + 1), **teams).rows()
+    periods = Sequences.of(teamed, ["game_id", "period_no"], ["stint_no"], superset=stints)
     # A clock only runs down, so the lowest reading so far overrules events that are numbered out of order.
-    started = teamed.withColumns(
-        {"opening_clock": F.min("opening_clock").over(period), "quarter": F.max("quarter").over(period)}
+    started = periods.with_totals(period_start=F.min(number), period_end=F.max(number + 1)).with_running_minima(
+        opening_clock=F.col("opening_clock"), quarter=F.col("quarter")
     )
-    closing_clock = F.coalesce(F.lead("opening_clock").over(period), F.least("lowest_clock", "opening_clock"))
-    timed = started.withColumn("seconds", (F.col("opening_clock") - closing_clock) / 100)
+    linked = started.with_neighbours(lambda period: {"next_clock": F.lead("opening_clock").over(period)}, ahead=1)
+    closing_clock = F.coalesce("next_clock", F.least("lowest_clock", "opening_clock"))
+    named = linked.rows().withColumns({f"{team}_id": F.col(team) for team in teams})
+    timed = named.select(*stints.columns, ((F.col("opening_clock") - closing_clock) / 100).alias("seconds"), *_BOUNDS)
     return timed.drop("opening_clock", "lowest_clock")
 
 
 def _sightings(numbered: DataFrame) -> DataFrame:
     """One row per stint and player seen in it: whether they `entered` in it, and whether they `stayed` on."""
-    player, side, event = F.col("player_id"), [*_BLOCK, "location"], F.col("event_no")
+    player, side, event = F.col("player_id"), ["game_id", "location"], F.col("event_no")
     sided = numbered.where(F.col("location").isin(HOME, VISITOR))
     actors = sided.where(player.isNotNull())
 
@@ -138,7 +141,7 @@ def _sightings(numbered: DataFrame) -> DataFrame:
     roster = bearers.agg(F.when(F.min(player) == F.max(player), F.min(player)).alias("player_id")).dropna()
     entrants = sided.where(F.col("entrant") != "").drop("player_id").join(roster, [*side, "entrant"])
 
-    sighting = [*side, "player_id", "stint_no", "period_no"]
+    sighting = [*side, "player_id", "stint_no"]
     moves = actors.select(*sighting, event, F.when(F.col("is_swap"), event).alias("left_at")).unionByName(
         entrants.select(*sighting, event, event.alias("entered_at")), allowMissingColumns=True
     )
@@ -149,38 +152,44 @@ def _sightings(numbered: DataFrame) -> DataFrame:
 
 
 def _claims(sightings: DataFrame, stints: DataFrame) -> DataFrame:
-    """Spread each sighting over the stints up to the player's next one, and back to the previous one."""
-    in_order = F.sort_array(F.collect_list(F.struct("stint_no", "period_no")))
-    timelines = stints.groupBy(_BLOCK).agg(in_order["period_no"].alias("periods"))
-    career = Window.partitionBy(*_BLOCK, "location", "player_id").orderBy("stint_no")
-    sighting = F.struct("stint_no", "period_no", "entered", "stayed")
-    linked = sightings.join(timelines, _BLOCK).withColumns(
-        {"own": sighting, "before": F.lag(sighting).over(career), "after": F.lead(sighting).over(career)}
+    """The ranges of stints that each sighting speaks for: back to the player's previous one, and up to the next."""
+    sighting = F.struct("stint_no", "entered", "stayed", *_BOUNDS)
+    bounded = materialize(sightings.join(stints.select(*_STINT, *_BOUNDS), _STINT))
+    linked = Sequences.of(bounded, ["game_id", "location", "player_id"], ["stint_no"]).with_neighbours(
+        lambda career: {"before": F.lag(sighting).over(career), "after": F.lead(sighting).over(career)},
+        behind=1,
+        ahead=1,
     )
-    own, before, after = F.col("own"), F.col("before"), F.col("after")
-
-    block_start = F.col("block") * _BLOCK_STINTS + 1
-    accounted_for = own.entered | (before.stayed & (before.period_no == own.period_no)).eqNullSafe(True)
-    free_from = F.coalesce(before.stint_no + before.stayed.cast("int"), block_start)
-    first = F.when(accounted_for, own.stint_no).otherwise(free_from)
-    end = F.when(own.stayed, F.coalesce(after.stint_no, block_start + F.size("periods"))).otherwise(own.stint_no)
-    spread = linked.where(first < end).withColumn("stint_no", F.explode(F.sequence(first, end - 1)))
+    own, before, after = sighting, F.col("before"), F.col("after")
 
-    period, wait = F.col("periods")[(F.col("stint_no") - block_start).cast("int")], own.stint_no - F.col("stint_no")
-    seen_again = after.period_no.eqNullSafe(period)
+    accounted_for = own.entered | (before.stayed & (before.period_start == own.period_start)).eqNullSafe(True)
+    implied_from = F.when(~accounted_for, F.greatest(before.stint_no, own.period_start))
     # Somebody who enters again without having left did leave at some point, which weakens their claim.
-    exit_missed = (wait < 0) & seen_again & after.entered
-    strength = (
-        F.when((own.period_no == period) & (wait <= 0) & ~exit_missed, SEEN)
-        .when(own.period_no == period, IMPLIED)
-        .when((wait < 0) & ~seen_again, CARRIED)
-    )
-    graded = spread.select(*_STINT, "location", "player_id", strength.alias("strength"), F.abs(wait).alias("gap"))
-    return graded.dropna(subset="strength")
+    exit_missed = after.period_start.eqNullSafe(own.period_start) & after.entered
 
+    def claim(strength: Column | int, first: Column, end: Column) -> Column:
+        return F.struct(F.lit(strength).alias("strength"), first.alias("first"), end.alias("end"))
 
-def _best_five(claims: DataFrame) -> DataFrame:
-    chosen = first_rows(claims, [*_STINT, "location"], ["strength", "gap", "player_id"], ON_COURT)
+    staying = F.array(
+        claim(SEEN, own.stint_no, own.stint_no + 1),
+        claim(F.when(exit_missed, IMPLIED).otherwise(SEEN), own.stint_no + 1, F.least(after.stint_no, own.period_end)),
+        claim(CARRIED, own.period_end, F.coalesce(after.period_start, own.game_end)),
+    )
+    claims = F.array_append(F.filter(staying, lambda _: own.stayed), claim(IMPLIED, implied_from, own.stint_no))
+    return linked.rows().select("game_id", "location", "player_id", own.stint_no.alias("seen_in"), F.inline(claims))
+
+
+def _best_five(claims: DataFrame, stints: DataFrame) -> DataFrame:
+    """Each side's five strongest claims on a stint. Of equally strong ones, the nearer sighting wins."""
+    seen_in, looks_back = F.col("seen_in"), F.col("looks_back")
+    directed = claims.withColumn("looks_back", F.col("first") < seen_in)
+    nearer_first = F.when(looks_back, seen_in).otherwise(-seen_in)
+    positions = stints.select(*_STINT, F.col("stint_no").alias("position"), F.col("game_end").alias("length"))
+    covering = best_covering(
+        positions, directed, ["game_id"], ["location", "looks_back"], ["strength", nearer_first, "player_id"], ON_COURT
+    )
+    gap = F.abs(seen_in - F.col("stint_no"))
+    chosen = first_rows(covering, [*_STINT, "location"], ["strength", gap, "player_id"], ON_COURT)
     players = {side: F.when(F.col("location") == mark, F.col("player_id")) for side, mark in SIDES.items()}
     lineups = (F.sort_array(F.collect_list(player)).alias(f"{side}_players") for side, player in players.items())
     return chosen.groupBy(_STINT).agg(*lineups)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hooplake.analytics import form, lineups, players, possessions, results, scoring, seasons, shots
+from hooplake.analytics import form, lineups, players, possessions, results, scoring, seasons, shots, substitutions
 from hooplake.functions.events import is_credited, is_shot
 from hooplake.plans.queries import staged_box_scores, staged_games
 from hooplake.schemas import SEASON
@@ -88,6 +88,11 @@ def team_possession_ratings(spark: SparkSession, feed_dir: str) -> DataFrame:
     return possessions.efficiency_ratings(staged_games(spark, feed_dir))
 
 
+def substitution_log(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Who left and who entered at every substitution."""
+    return substitutions.resolve_substitutions(staged_games(spark, feed_dir))
+
+
 def lineup_stints(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Every stint between substitutions, with both lineups, its duration, possessions and margin."""
     return lineups.stints_with_lineups(staged_games(spark, feed_dir))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from hooplake.analytics.results import team_games
 from hooplake.functions.measures import FREE_THROW_WEIGHT, ratio, rollup_level, true_shooting
+from hooplake.operators.joins import counted_lookup
 from hooplake.operators.ranking import with_dense_rank
 from hooplake.plans.standings import result_counts
 from hooplake.schemas import SEASON
@@ -72,11 +73,10 @@ def daily_standings(staged: DataFrame) -> DataFrame:
             "next_played": F.lead("game_date").over(by_date),
         }
     )
-    # The calendar is bounded the same way, which makes it safe to broadcast.
     calendar = staged.groupBy(*SEASON).agg(F.collect_set("game_date").alias("game_days"))
     since, until = F.col("game_date"), F.col("next_played")
     held_on = F.filter("game_days", lambda day: (day >= since) & (until.isNull() | (day < until)))
-    daily = records.join(F.broadcast(calendar), list(SEASON)).select(
+    daily = records.join(counted_lookup(calendar), list(SEASON)).select(
         *SEASON, F.explode(held_on).alias("game_date"), "team_id", "wins", "losses"
     )
     return with_dense_rank(daily, (*SEASON, "game_date"), "wins", "rnk")

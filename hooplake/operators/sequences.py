@@ -61,18 +61,20 @@ class Sequences:
         order: Sequence[str],
         together: Sequence[str] = (),
         superset: DataFrame | None = None,
+        longest: int | None = None,
     ) -> Sequences:
         """Group `rows`. Filter them and derive narrow columns before this call, which shuffles them.
 
         `together` names columns that are constant within a group. Short groups that agree in them go to one
         task, so that the same shuffle can lay the rows out for writing. If `rows` were filtered from a
-        `superset`, that is counted in their place, which spares reading the filter's columns twice.
+        `superset`, that is counted in their place, which spares reading the filter's columns twice. A caller
+        who has counted the `longest` group already spares the count if that fits in a task.
         """
         spark, keys, order = rows.sparkSession, (*together, *keys), tuple(order)
         limit, placement = max_task_rows(spark), together or keys
         counted = rows if superset is None else superset
         oversized = counted.groupBy(*keys).count().where(F.col("count") > limit)
-        if oversized.isEmpty():
+        if (longest is not None and longest <= limit) or oversized.isEmpty():
             return cls(keys, order, rows.repartition(*placement))
 
         oversized = materialize(oversized)
@@ -156,6 +158,10 @@ class Sequences:
             combine=lambda own, carried: own + F.coalesce(carried, F.lit(0)),
         )
 
+    def with_running_minima(self, **values: Column) -> Sequences:
+        """Add the least of each value from the start of the group through each row."""
+        return self._scan(values, last_row=Window.currentRow, running=F.min, summary=F.min, combine=F.least)
+
     def with_previous(self, **values: Column) -> Sequences:
         """Add each value as it stood on the nearest earlier row where it is not null."""
         return self._scan(

@@ -49,13 +49,30 @@ def played_game(random, game_id, stints):
     return plays, truth
 
 
-def test_true_lineups_are_recovered_even_across_blocks(spark, either_limits, monkeypatch):
-    monkeypatch.setattr(lineups, "_BLOCK_STINTS", 7)
+def test_true_lineups_are_recovered_from_repeated_events(spark, either_limits):
     (plays, truth), (more_plays, more_truth) = played_game(Random(1), "01", 20), played_game(Random(2), "02", 5)
     stints = stints_of(spark, plays + more_plays * 2)
     assert values(stints, "game_id", "stint_no", "home_players", "away_players") == truth + more_truth
 
 
+@pytest.mark.parametrize("periods", [1, 4])
+def test_silent_players_team_ids_and_seconds_last_through_a_game_of_300_stints(spark, either_limits, periods):
+    """Nine players act only at the start. After that, players 5 and 6 swap places every two seconds."""
+    plays, truth, playing, resting = [], [], 5, 6
+    for stint in range(300):
+        period, step = divmod(stint, 300 // periods)
+        at = {"period": period + 1, "clock": "PT{:02}M{:02}.00S".format(*divmod(720 - 2 * step, 60))}
+        if step:
+            plays.append(action("01", len(plays), playing, entrant=f"Name{resting}", **at))
+            playing, resting = resting, playing
+        for player in [playing] if stint else [*range(1, 6), *range(11, 16)]:
+            plays.append(action("01", len(plays), player, **at))
+        seconds = 0.0 if step + 1 == 300 // periods else 2.0
+        truth.append((stint + 1, [1, 2, 3, 4, playing], [11, 12, 13, 14, 15], 100, 200, seconds))
+    columns = ("stint_no", "home_players", "away_players", "home_team_id", "away_team_id", "seconds")
+    assert values(stints_of(spark, plays), *columns) == truth
+
+
 def test_silent_players_namesakes_and_the_bench(spark):
     def at(minutes, period=1):
         return {"clock": f"PT{minutes:02d}M00.00S", "period": period}
