@@ -1,10 +1,9 @@
 """Elo ratings, moved once per game day.
 
-Days depend on each other, but the games of a day don't, so a busy day is played as one job across the cluster.
-A job per quiet day would be nearly all overhead. Quiet days are therefore gathered into stretches and solved
-together: guess that no rating moves, play every game at the guessed ratings, add up each team's moves into a
-better guess, and repeat. Each pass makes at least one more day exact, and in practice the ratings stop changing
-after a few dozen passes, however many days the stretch has.
+Days depend on each other, but the games of a day don't. A job per day would be nearly all overhead, so days are
+solved in stretches: guess that no rating moves, play every game at the guessed ratings, add up each team's moves
+into a better guess, and repeat. The first guess is exact for the first day, and each pass makes at least one more
+day exact. In practice the ratings stop changing after a few dozen passes, however many days the stretch has.
 """
 
 from collections.abc import Iterable
@@ -15,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hooplake.operators.versions import latest_row
-from hooplake.session import iterating, materialize, max_task_rows, scratch_folder
+from hooplake.session import materialize, max_task_rows, scratch_folder
 
 START_RATING = 1500.0
 DAILY_STEP = 20
@@ -62,7 +61,7 @@ def elo_history(team_games: DataFrame) -> DataFrame:
         opening = F.coalesce("rating_after", F.lit(START_RATING))
         rated = known.withColumns({"opening": opening, "rating": opening}).drop("rating_after")
         played.append(f"{folder}/history/{stretch.first}")
-        _daily_moves(_settled(rated, stretch) if stretch.days > 1 else rated).write.parquet(played[-1])
+        _daily_moves(_settled(rated, stretch.days)).write.parquet(played[-1])
     return history.parquet(*played)
 
 
@@ -85,20 +84,19 @@ def _surprise() -> Column:
     return F.col("results") - F.col("games") / (1 + F.pow(10, deficit / TENFOLD_ODDS_GAP))
 
 
-def _settled(rated: DataFrame, stretch: _Stretch) -> DataFrame:
+def _settled(rated: DataFrame, days: int) -> DataFrame:
     """The pairings with `rating` as it stood before their date, given each team's `opening` rating."""
     by_date = Window.partitionBy("team_id").orderBy(F.unix_date("game_date"))
     earlier_days = by_date.rangeBetween(Window.unboundedPreceding, -1)
     play = {"guess": F.col("rating"), "move": DAILY_STEP * _surprise() / F.col("day_games")}
     add_up = F.col("opening") + F.zeroifnull(F.sum("move").over(earlier_days))
-    with iterating(rated.sparkSession, stretch.pairings):
-        rated = rated.withColumn("day_games", F.sum("games").over(Window.partitionBy("team_id", "game_date")))
-        for _ in range(1, stretch.days, _PASSES_PER_CHECKPOINT):
-            for _ in range(min(_PASSES_PER_CHECKPOINT, stretch.days - 1)):
-                rated = rated.withColumns(play).withColumn("rating", add_up)
-            rated = materialize(rated)
-            if rated.where(F.abs(F.col("rating") - F.col("guess")) > _SETTLED).isEmpty():
-                break
+    rated = rated.withColumn("day_games", F.sum("games").over(Window.partitionBy("team_id", "game_date")))
+    for exact_days in range(1, days, _PASSES_PER_CHECKPOINT):
+        for _ in range(min(_PASSES_PER_CHECKPOINT, days - exact_days)):
+            rated = rated.withColumns(play).withColumn("rating", add_up)
+        rated = materialize(rated)
+        if rated.where(F.abs(F.col("rating") - F.col("guess")) > _SETTLED).isEmpty():
+            break
     return rated
 
 

@@ -2,12 +2,14 @@
 
 Points that lie close on a Z-order curve lie close in space, so a short window along the curve gives every
 point a radius that is sure to hold its k nearest. A grid whose cells match that radius then yields all points
-inside it. Equal points are searched for once, so a position that many share makes no hot cell.
+inside it. Cells are counted first, and a crowded one is divided until the parts within reach are small, so an
+outlier is never compared with a whole cluster. Equal points are searched for once.
 """
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from hooplake.operators.sequences import Sequences
@@ -21,6 +23,11 @@ _CURVE_BITS = 60
 # Allows for rounding when a distance is computed a second time.
 _SLACK = 1e-12
 
+# A cell with more sites than this is divided `_ZOOM` times along each axis, while its number still fits a bigint.
+_CELL_SITES = 32
+_ZOOM = 4
+_FINEST_SCALE = 2.0**58
+
 
 def nearest_neighbours(points: DataFrame, identity: str, axes: Sequence[str], k: int) -> DataFrame:
     """For each point its `k` nearest others, or all if fewer: `position`, `neighbour_id` and `distance`.
@@ -32,7 +39,7 @@ def nearest_neighbours(points: DataFrame, identity: str, axes: Sequence[str], k:
     residents = first_rows(points, axes, [identity], k + 1)
     sites = materialize(residents.groupBy(axes).agg(F.collect_list(identity).alias("residents")))
 
-    found = _within_radius(materialize(_search_radii(sites.select(axes), axes, k)), sites, axes)
+    found = candidate_pairs(sites, axes, k).where(F.col("distance") <= F.col("radius"))
     candidates = found.select(*axes, "distance", F.explode("residents").alias("neighbour_id"))
     closest = first_rows(candidates, axes, ["distance", "neighbour_id"], k + 1).groupBy(axes)
     nearest = closest.agg(F.sort_array(F.collect_list(F.struct("distance", "neighbour_id"))).alias("nearest"))
@@ -43,6 +50,27 @@ def nearest_neighbours(points: DataFrame, identity: str, axes: Sequence[str], k:
     return listed.select(identity, (F.col("at") + 1).alias("position"), "each.neighbour_id", "each.distance")
 
 
+def candidate_pairs(sites: DataFrame, axes: list[str], k: int) -> DataFrame:
+    """Each site with the `distance` and `residents` of others, among them all within a `radius` that holds k."""
+    cell = ["scale", *(f"cell_{axis}" for axis in axes)]
+    probes = _first_probes(materialize(_search_radii(sites.select(axes), axes, k)), axes)
+    # Scales are powers of two, and `_SLACK` bounds the radii from below, so there are about forty at most.
+    scales = F.lit([row.scale for row in probes.select("scale").distinct().collect()]).cast("array<double>")
+    grid = _in_cells(sites.select(F.struct(axes).alias("site"), "residents", F.explode(scales).alias("scale")), axes)
+
+    crowded, pairs = (F.col("sites") > max(_CELL_SITES, k)) & (F.col("scale") < _FINEST_SCALE), []
+    while True:
+        probes = materialize(_within_reach(probes, grid, axes, cell, k))
+        pairs.append(probes.where(~crowded).join(grid, cell).select(*axes, "radius", "site", "residents"))
+        if probes.where(crowded).isEmpty():
+            return reduce(DataFrame.union, pairs).withColumn("distance", _distance(axes, F.col("site")))
+        divided = grid.join(probes.where(crowded).select(cell).distinct(), cell, "left_semi")
+        finer = divided.withColumns({"parent": F.struct(cell), "scale": F.col("scale") * _ZOOM})
+        grid = materialize(_in_cells(finer, axes))
+        zooming = probes.where(crowded).select(*axes, "radius", F.struct(cell).alias("parent"))
+        probes = zooming.join(grid.select("parent", *cell).distinct(), "parent")
+
+
 def _distance(axes: list[str], other: Column) -> Column:
     return F.sqrt(sum((F.col(axis) - other[axis]) ** 2 for axis in axes))
 
@@ -66,25 +94,30 @@ def _search_radii(sites: DataFrame, axes: list[str], k: int) -> DataFrame:
     return curves.rows().groupBy(axes).agg((F.min("radius") + _SLACK).alias("radius"))
 
 
-def _within_radius(searches: DataFrame, sites: DataFrame, axes: list[str]) -> DataFrame:
-    """Each search with every site inside its radius, as that site's `distance` and `residents`.
-
-    A search uses the finest grid whose cells are as wide as its ball, so it probes two cells per axis at most.
-    """
+def _first_probes(searches: DataFrame, axes: list[str]) -> DataFrame:
+    """Each search with the cells that it reaches, two per axis at most, in the finest grid as wide as its ball."""
     radius, scale = F.col("radius"), F.col("scale")
     probes = searches.withColumn("scale", F.pow(2, F.floor(F.log2(0.5 / radius))))
-    # Scales are powers of two, and `_SLACK` bounds the radii from below, so there are about forty at most.
-    scales = [row.scale for row in probes.select("scale").distinct().collect()]
-    cells = {f"cell_{axis}": F.col(axis) for axis in axes}
-    for cell, at in cells.items():
-        reached = F.sequence(F.floor((at - radius) * scale), F.floor((at + radius) * scale))
-        probes = probes.withColumn(cell, F.explode(reached))
-
-    grids = sites.withColumn("scale", F.explode(F.lit(scales).cast("array<double>"))).select(
-        "scale",
-        *(F.floor(at * scale).alias(cell) for cell, at in cells.items()),
-        F.struct(axes).alias("site"),
-        "residents",
+    for axis in axes:
+        reached = F.sequence(F.floor((F.col(axis) - radius) * scale), F.floor((F.col(axis) + radius) * scale))
+        probes = probes.withColumn(f"cell_{axis}", F.explode(reached))
+    return probes
+
+
+def _in_cells(grid: DataFrame, axes: list[str]) -> DataFrame:
+    return grid.withColumns({f"cell_{axis}": F.floor(F.col("site")[axis] * F.col("scale")) for axis in axes})
+
+
+def _within_reach(probes: DataFrame, grid: DataFrame, axes: list[str], cell: list[str], k: int) -> DataFrame:
+    """The probes whose cell's `sites` may lie within the radius. A cell with enough of them narrows the radius."""
+    boxes = grid.groupBy(cell).agg(
+        F.count("*").alias("sites"),
+        F.struct(*(F.min(F.col("site")[axis]).alias(axis) for axis in axes)).alias("low"),
+        F.struct(*(F.max(F.col("site")[axis]).alias(axis) for axis in axes)).alias("high"),
     )
-    measured = probes.join(grids, ["scale", *cells]).withColumn("distance", _distance(axes, F.col("site")))
-    return measured.where(F.col("distance") <= radius)
+    gaps = [(F.col("low")[axis] - F.col(axis), F.col(axis) - F.col("high")[axis]) for axis in axes]
+    nearest = F.sqrt(sum(F.greatest(*gap, F.lit(0.0)) ** 2 for gap in gaps))
+    farthest = F.sqrt(sum(F.least(*gap) ** 2 for gap in gaps)) + _SLACK
+    enough_within = F.min(F.when(F.col("sites") > k, farthest)).over(Window.partitionBy(axes))
+    narrowed = probes.join(boxes, cell).withColumn("radius", F.least("radius", enough_within))
+    return narrowed.where(nearest <= F.col("radius")).select(*axes, "radius", *cell, "sites")

@@ -1,15 +1,15 @@
 """Ridge regression of margins on who took part: margin = effects of one side - effects of the other.
 
 There is an unknown per team or player, so the coefficients grow with the data and can't be held in one place
-the way MLlib holds them. The normal equations are solved by preconditioned conjugate gradients instead. Each
-step is a join and two aggregations, and only five numbers are collected from it.
+the way MLlib holds them. The normal equations are solved by preconditioned conjugate gradients instead. Their
+sparse matrix is built once. A step is then a join and one shuffle, and only five numbers are collected from it.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hooplake.operators.joins import broadcast_if_small
-from hooplake.session import iterating, materialize
+from hooplake.session import materialize
 
 _MAX_STEPS = 500
 _UNKNOWN = ["system", "member"]
@@ -23,9 +23,9 @@ def fit_effects(matchups: DataFrame, ridge: float, tolerance: float = 1e-4) -> D
     side's total `margin` over that weight. `ridge` is the weight of level play imagined for every member,
     which pulls effects towards 0. Steps stop when no residual exceeds `tolerance` times `ridge`.
     """
-    entries = signed_members(materialize(matchups.withColumn("matchup", F.monotonically_increasing_id())))
+    matrix = materialize(_normal_matrix(matchups))
     diagonal, residual, effect, direction, product = map(F.col, (*_STATE, "product"))
-    sums = entries.groupBy(_UNKNOWN).agg(
+    sums = signed_members(matchups).groupBy(_UNKNOWN).agg(
         (F.sum("weight") + float(ridge)).alias("diagonal"),
         F.sum(F.col("sign") * F.col("margin").cast("double")).alias("residual"),
     )
@@ -40,19 +40,18 @@ def fit_effects(matchups: DataFrame, ridge: float, tolerance: float = 1e-4) -> D
         F.sum(product * product / diagonal),
     )
 
-    with iterating(matchups.sparkSession, entries.count()):
-        for _ in range(_MAX_STEPS):
-            state = materialize(_with_product(state, entries, ridge, unknowns))
-            worst, size, curvature, overlap, product_size = state.agg(*measures).first()
-            if not worst or worst <= tolerance * ridge:
-                return state.select(*_UNKNOWN, "effect")
-            step = size / curvature
-            next_size = max(size - 2 * step * overlap + step * step * product_size, 0.0)
-            next_residual = residual - step * product
-            next_direction = next_residual / diagonal + next_size / size * direction
-            state = state.withColumns(
-                {"effect": effect + step * direction, "residual": next_residual, "direction": next_direction}
-            )
+    for _ in range(_MAX_STEPS):
+        state = materialize(_with_product(state, matrix, ridge, unknowns))
+        worst, size, curvature, overlap, product_size = state.agg(*measures).first()
+        if not worst or worst <= tolerance * ridge:
+            return state.select(*_UNKNOWN, "effect")
+        step = size / curvature
+        next_size = max(size - 2 * step * overlap + step * step * product_size, 0.0)
+        next_residual = residual - step * product
+        next_direction = next_residual / diagonal + next_size / size * direction
+        state = state.withColumns(
+            {"effect": effect + step * direction, "residual": next_residual, "direction": next_direction}
+        )
     raise ArithmeticError(f"Effects still move after {_MAX_STEPS} steps")
 
 
@@ -63,15 +62,24 @@ def signed_members(matchups: DataFrame) -> DataFrame:
     return members.withColumn("sign", sign).drop("at", "side", "against")
 
 
-def _with_product(state: DataFrame, entries: DataFrame, ridge: float, unknowns: int) -> DataFrame:
-    """The state with `product`, the normal matrix times its direction. That matrix is never formed.
+def _normal_matrix(matchups: DataFrame) -> DataFrame:
+    """For every two members that met, the weight of playing together less that of playing against each other.
+
+    A matchup has as many entries as the square of its members: 4 for teams and 100 for lineups.
+    """
+    everyone = matchups.withColumns({"met": F.concat("side", "against"), "side_size": F.size("side")})
+    pairs = signed_members(everyone).select("*", F.posexplode("met").alias("at", "other"))
+    together = F.when(F.col("at") < F.col("side_size"), F.col("sign")).otherwise(-F.col("sign"))
+    return pairs.groupBy(*_UNKNOWN, "other").agg(F.sum(together * F.col("weight")).alias("entry"))
+
+
+def _with_product(state: DataFrame, matrix: DataFrame, ridge: float, unknowns: int) -> DataFrame:
+    """The state with `product`, the normal matrix times its direction.
 
     State and sums meet in a union. With a second join, Spark's size estimate for the state would be squared
     at every step, checkpoints or not, until multiplying those numbers took longer than the work.
     """
-    directions = broadcast_if_small(state.select(*_UNKNOWN, "direction"), unknowns)
-    fitted = F.sum(F.col("sign") * F.col("direction")).over(Window.partitionBy("matchup"))
-    pull = (F.col("sign") * F.col("weight") * fitted).alias("product")
-    pulls = entries.join(directions, _UNKNOWN).select(*_UNKNOWN, pull)
+    directions = broadcast_if_small(state.select("system", F.col("member").alias("other"), "direction"), unknowns)
+    pulls = matrix.join(directions, ["system", "other"]).selectExpr(*_UNKNOWN, "entry * direction AS product")
     parts = state.withColumn("product", ridge * F.col("direction")).unionByName(pulls, allowMissingColumns=True)
     return parts.groupBy(_UNKNOWN).agg(*(F.sum(name).alias(name) for name in (*_STATE, "product")))

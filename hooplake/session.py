@@ -2,11 +2,12 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping
-from contextlib import AbstractContextManager, contextmanager, nullcontext
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
+from typing import Any
 from urllib.parse import urlparse
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 MAX_TASK_ROWS = "spark.hooplake.maxTaskRows"
@@ -25,8 +26,6 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-_ROWS_PER_SHORT_TASK = 4000
-
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the library's defaults. Leave `master` out to take it from spark-submit."""
@@ -75,26 +74,6 @@ def scoped_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterato
                 spark.conf.set(name, value)
 
 
-def iterating(spark: SparkSession, rows: int) -> AbstractContextManager[None]:
-    """Settings for many short steps over `rows` rows.
-
-    While the rows are too few for any key to be hot, replanning, broadcasting and compiling a step each cost
-    more than running it. Larger inputs keep the session's own settings.
-    """
-    if rows > max_task_rows(spark):
-        return nullcontext()
-    partitions = max(2, min(rows // _ROWS_PER_SHORT_TASK, spark.sparkContext.defaultParallelism))
-    settings = {
-        "spark.sql.adaptive.enabled": "false",
-        "spark.sql.shuffle.partitions": str(partitions),
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        MAX_BROADCAST_ROWS: "0",
-        "spark.sql.codegen.wholeStage": "false",
-        "spark.sql.constraintPropagation.enabled": "false",
-    }
-    return scoped_settings(spark, settings)
-
-
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named in `spark.checkpoint.dir`.
 
@@ -121,3 +100,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into the shared folder, so that reusing them survives the loss of executors."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def observed(rows: DataFrame, measure: Column) -> tuple[DataFrame, Callable[[], Any]]:
+    """`rows`, and a function that gives an aggregate over them once they were written, without a pass of its own.
+
+    The aggregate is None if Spark found that there are no rows and left them out of its plan.
+    """
+    observation = Observation()
+
+    def result() -> Any:
+        return observation.get["measure"] if observation._jo.getRow().length() else None
+
+    return rows.observe(observation, measure.alias("measure")), result

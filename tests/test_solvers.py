@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from hooplake.operators.neighbours import nearest_neighbours
+from hooplake.operators.neighbours import candidate_pairs, nearest_neighbours
 from hooplake.operators.propagation import propagate
 from hooplake.operators.ridge import fit_effects
 from tests.compare import assert_same_rows
@@ -61,6 +61,14 @@ def test_neighbours_are_exact_for_clusters_copies_and_outliers(spark, either_lim
     assert_exact_neighbours(spark, np.vstack([cluster, copies, random.random((150, 2)), [[0, 0], [1, 1], [0, 1]]]))
 
 
+def test_outliers_are_not_compared_with_a_whole_cluster(spark):
+    random = np.random.default_rng(4)
+    points = np.vstack([0.5 + random.normal(0, 0.002, (4000, 2)), random.random((12, 2))])
+    sites = spark.createDataFrame([([at], *xy) for at, xy in enumerate(points.tolist())], ["residents", "x", "y"])
+    compared = candidate_pairs(sites, ["x", "y"], k=5).groupBy("x", "y").count().toPandas()["count"]
+    assert len(compared) == len(points) and compared.max() < 300 and compared.mean() < 60
+
+
 @pytest.mark.parametrize("points", [[[0.5, 0.5]], [[0, 0], [1, 1], [1, 1]]], ids=["alone", "three"])
 def test_fewer_points_than_neighbours(spark, points):
     assert_exact_neighbours(spark, np.array(points, dtype=float))
