@@ -10,10 +10,13 @@ from pyspark.sql import DataFrame
 from hooplake import reports
 from hooplake.functions.seasons import REGULAR_SEASON
 from hooplake.ingest import compaction, gamelogs, plays
+from hooplake.ingest.game_folders import GameFolders
+from hooplake.ingest.repair import repair_lake
 from hooplake.learning.forecasts import HELD_OUT_FROM
-from hooplake.plans import builds, runs
+from hooplake.plans import builds, lookup, runs
 from hooplake.plans.standings import season_overview
 from hooplake.quality import queries as audits
+from hooplake.quality.inspection import inspect_models
 from hooplake.session import build_session
 from hooplake.sources import queries as sources
 from hooplake.sources.feeds import Feeds
@@ -121,6 +124,11 @@ def _add_upkeep(commands: _Commands) -> None:
         "Replace refetched games in the play-by-play lake.",
         lambda warehouse, feeds, _: plays.reload_games(warehouse, feeds.gamelogs, feeds.play_refetches),
     )
+    commands.add(
+        "repair",
+        "Move misfiled games in the play-by-play lake and land the missing ones.",
+        lambda warehouse, feeds, _: repair_lake(warehouse, feeds.gamelogs, feeds.plays),
+    )
     commands.add(
         "merge-refetches",
         "Upsert refetched box scores of any age into the staged table.",
@@ -165,6 +173,12 @@ def _add_models(commands: _Commands, today: date) -> None:
         lambda warehouse, feeds, args: runs.refresh_standings(warehouse, feeds.gamelogs, args.run_date),
         run_date=today,
     )
+    commands.add(
+        "nightly-plays",
+        "Land yesterday's play-by-play, stage it and extend the possessions.",
+        lambda warehouse, feeds, args: runs.refresh_possessions(warehouse, feeds.gamelogs, feeds.plays, args.run_date),
+        run_date=today,
+    )
 
 
 def _add_reports(commands: _Commands) -> None:
@@ -176,6 +190,18 @@ def _add_reports(commands: _Commands) -> None:
     )
     standings.add_argument("season", help="a label such as 2025-26")
     standings.add_argument("season_type", nargs="?", default=REGULAR_SEASON)
+    commands.add(
+        "game",
+        "Show one game's staged play-by-play in event order.",
+        lambda warehouse, _, args: lookup.game_plays(warehouse, args.game_id),
+        feeds=False,
+    ).add_argument("game_id")
+    commands.add(
+        "inspect",
+        "Show the fill and the high-water mark of every model's columns.",
+        lambda warehouse, *_: inspect_models(Warehouse.open(warehouse.spark, warehouse.root, warehouse.name)),
+        feeds=False,
+    )
     commands.add(
         "report",
         "Store a report over the built models as a gold table.",
@@ -225,11 +251,12 @@ def _add_streams(commands: _Commands) -> None:
 def _discover(warehouse: Warehouse, *_: object) -> None:
     for lake in (RAW_GAMELOGS, RAW_PLAYS):
         warehouse.table(lake).discover()
+    GameFolders(warehouse).survey()
 
 
 def _import(warehouse: Warehouse, _: Feeds, args: Args) -> None:
     gamelogs.import_day_files(warehouse, f"{args.lake}/gamelogs")
-    plays.import_game_files(warehouse, f"{args.lake}/plays")
+    plays.import_game_files(warehouse, args.lake)
 
 
 def main(argv: Sequence[str] | None = None) -> None:

@@ -10,7 +10,7 @@ from hooplake.functions.seasons import day_before, real_date
 from hooplake.ingest.games import accepted_gamelogs
 from hooplake.ingest.load_log import LoadLog
 from hooplake.operators.versions import latest_version
-from hooplake.sources.csv_archive import archived_gamelogs, read_archive_files, rejected_lines
+from hooplake.sources.csv_archive import read_and_quarantine, read_archive_files
 from hooplake.sources.warehouse import AUDIT, RAW_GAMELOGS, Warehouse
 
 log = logging.getLogger(__name__)
@@ -65,6 +65,4 @@ def reload_days(warehouse: Warehouse, refetches: DataFrame) -> None:
 
 def import_day_files(warehouse: Warehouse, root: str) -> None:
     """Take over a lake with one CSV file per day, whatever their headers. Broken lines are set aside."""
-    files = read_archive_files(warehouse.spark, root)
-    warehouse.save(AUDIT, "rejected_csv_lines", rejected_lines(files))
-    land_days(warehouse, archived_gamelogs(files))
+    land_days(warehouse, read_and_quarantine(warehouse, read_archive_files(warehouse.spark, root)))

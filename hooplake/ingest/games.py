@@ -1,7 +1,9 @@
 """Which games a load accepts, and the lake folder that each is filed under."""
 
+import math
 from collections.abc import Sequence
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,11 +16,28 @@ from hooplake.functions.seasons import (
     season_label,
     season_type,
 )
+from hooplake.operators.joins import Keys, broadcast_if_small
 from hooplake.operators.sequences import Sequences
 from hooplake.schemas import FEED_EVENT_ORDER, LAKE_FOLDERS, PLAY_FEED
-from hooplake.session import materialize, max_broadcast_rows
+from hooplake.session import materialize
+from hooplake.sources.warehouse import EVENTS_PER_FILE
 
-_MAX_LISTED_GAMES = 500
+_FEWEST_EVENTS_PER_FILE = 100_000
+
+
+class FilePlan(NamedTuple):
+    """How many `files` each `game_date` gets, the number of games, and the events of the longest."""
+
+    dates: DataFrame
+    games: int
+    longest: int
+
+
+class FiledGames(NamedTuple):
+    """The folder of each game that has events, and those events, which arrive file by file."""
+
+    folders: DataFrame
+    events: DataFrame
 
 
 def accepted_gamelogs(
@@ -65,19 +84,38 @@ def feed_games(plays: DataFrame, superset: DataFrame | None = None) -> Sequences
     return Sequences.of(plays, ["gameid"], FEED_EVENT_ORDER, superset=superset).distinct()
 
 
-def filed_events(plays: DataFrame, games: DataFrame) -> DataFrame:
+def plan_files(sizes: DataFrame) -> FilePlan:
+    """Plan from each game's `game_date` and number of `events`.
+
+    Files are kept smaller than usual where a busy date would otherwise leave most of the cluster idle.
+    """
+    per_date = (F.sum("events").alias("events"), F.count("*").alias("games"), F.max("events").alias("longest"))
+    dates = materialize(sizes.groupBy("game_date").agg(*per_date))
+    # One row per date, so the calendar bounds what is collected.
+    counted = dates.collect()
+    per_task = math.ceil(sum(day.events for day in counted) / sizes.sparkSession.sparkContext.defaultParallelism)
+    files = F.ceil(F.col("events") / max(min(per_task, EVENTS_PER_FILE), _FEWEST_EVENTS_PER_FILE))
+    lookup = broadcast_if_small(dates.select("game_date", files.alias("files")), len(counted))
+    return FilePlan(lookup, sum(day.games for day in counted), max((day.longest for day in counted), default=0))
+
+
+def file_games(plays: DataFrame, games: DataFrame) -> FiledGames:
     """The distinct events of the indexed `games`, each with its game's lake folder.
 
-    The games are counted to choose the plan. A day's or week's ids go into the scan as a filter, so that
-    Parquet skips the row groups of other games. More games are broadcast, which still drops other games' events
-    before the shuffle. Beyond that the games join the events in the shuffle that the events need anyway.
+    The events are counted by their id column alone. They then get their folder and file before their only
+    shuffle, which both brings copies together and lays the rows out for writing.
     """
-    folders = materialize(games.select(F.col("game_id").alias("gameid"), *LAKE_FOLDERS))
-    events, count = plays.select(*PLAY_FEED), folders.count()
-    if count <= max_broadcast_rows(plays.sparkSession):
-        folders = F.broadcast(folders)
-        if count <= _MAX_LISTED_GAMES:
-            events = events.where(F.col("gameid").isin([game.gameid for game in folders.collect()]))
-        else:
-            events = events.join(folders, "gameid", "left_semi")
-    return feed_games(events).join(folders).rows()
+    asked = materialize(games.select(F.col("game_id").alias("gameid"), *LAKE_FOLDERS))
+    events = Keys(asked, ["gameid"]).pick(plays.select(*PLAY_FEED))
+    sizes = materialize(events.groupBy("gameid").agg(F.count("*").alias("events")).join(asked, "gameid"))
+    plan = plan_files(sizes)
+    file = F.pmod(F.xxhash64("gameid"), "files").alias("file")
+    placed = sizes.join(plan.dates, "game_date").select("gameid", *LAKE_FOLDERS, file)
+    filed = events.join(broadcast_if_small(placed, plan.games), "gameid")
+    by_file = Sequences.of(filed, ["gameid"], FEED_EVENT_ORDER, together=["game_date", "file"], longest=plan.longest)
+    return FiledGames(sizes.drop("events"), by_file.distinct().rows().select(*PLAY_FEED, *LAKE_FOLDERS))
+
+
+def filed_events(plays: DataFrame, games: DataFrame) -> DataFrame:
+    """The events of `file_games`."""
+    return file_games(plays, games).events

@@ -10,14 +10,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hooplake.functions.seasons import WEEKLY_KINDS, dated_within, day_before, season_of, season_start
-from hooplake.ingest.games import filed_events, index_games
+from hooplake.ingest.game_folders import FILING, GameFolders, earliest_folders
+from hooplake.ingest.games import file_games, index_games
 from hooplake.ingest.load_log import LoadLog
-from hooplake.operators.joins import keys_of
+from hooplake.operators.joins import Keys, keys_of
 from hooplake.operators.versions import latest_version
-from hooplake.schemas import LAKE_FOLDERS
 from hooplake.session import materialize
-from hooplake.sources.game_files import read_game_files
+from hooplake.sources.game_files import newest_game_files
 from hooplake.sources.incremental import Increment, high_water_mark, resumable, upsert
+from hooplake.sources.tables import as_read
 from hooplake.sources.warehouse import RAW_PLAYS, Warehouse
 
 log = logging.getLogger(__name__)
@@ -35,14 +36,29 @@ def week_end(start: date) -> date:
 
 
 def land_games(warehouse: Warehouse, plays: DataFrame, games: DataFrame) -> None:
-    """Land the events of the indexed `games`. Other games in the same folders stay as they are."""
-    lake = warehouse.table(RAW_PLAYS)
-    events = filed_events(plays, games)
-    landed = lake.partitions()
-    if landed and landed & lake.partitions_of(games):
-        upsert(lake, events, ["gameid"])
+    """Land the events of the indexed `games`. Other games in the same folders stay as they are.
+
+    No game ends in two folders. One that is stored under an earlier date is replaced there, and one that is
+    stored anywhere else leaves that folder.
+    """
+    folders = GameFolders(warehouse)
+    lake, landed = folders.lake, folders.lake.partitions()
+    asked = games.withColumnRenamed("game_id", "gameid").select(FILING)
+    stored = asked.limit(0)
+    if landed:
+        asked = materialize(asked)
+        stored = folders.stored(Keys(asked, ["gameid"]))
+    wanted = asked.select("gameid", F.col("game_date").alias("asked_date"))
+    staying = earliest_folders(stored.join(wanted, "gameid").where(F.col("game_date") < F.col("asked_date")))
+    settled = asked.join(staying, "gameid", "left_anti").unionByName(staying)
+
+    filed = file_games(plays, settled.withColumnRenamed("gameid", "game_id"))
+    folders.note(filed.folders)
+    replaced = lake.partitions_of(stored.join(filed.folders, "gameid", "left_semi")) if landed else set()
+    if replaced or (landed and landed & lake.partitions_of(filed.folders)):
+        upsert(lake, filed.events, ["gameid"], also_in=replaced)
     else:
-        lake.overwrite_partitions(events)
+        lake.overwrite_partitions(filed.events, as_read)
 
 
 def load_days(warehouse: Warehouse, gamelogs: DataFrame, plays: DataFrame, first: date, last: date) -> None:
@@ -118,10 +134,9 @@ def reload_games(warehouse: Warehouse, gamelogs: DataFrame, refetches: DataFrame
     land_games(warehouse, latest_games(refetches), index_games(gamelogs))
 
 
-def import_game_files(warehouse: Warehouse, root: str) -> None:
-    """Take over a lake with one file per game. A game that was filed twice keeps its earlier date."""
-    events = read_game_files(warehouse.spark, root)
-    folder = F.min(F.struct("game_date", "season_type", "season")).alias("folder")
-    filed = materialize(events.groupBy("gameid").agg(folder).select("gameid", "folder.*"))
-    kept = events.join(filed, ["gameid", *LAKE_FOLDERS], "left_semi")
-    land_games(warehouse, kept, filed.withColumnRenamed("gameid", "game_id"))
+def import_game_files(warehouse: Warehouse, root: str, listing: DataFrame | None = None) -> None:
+    """Take over the lake at `root`, which has one file per game under `plays/`, and leave it untouched.
+
+    A game with several files is taken whole from its newest, and filed as that one is. See `newest_game_files`.
+    """
+    land_games(warehouse, *newest_game_files(warehouse.spark, root, listing))

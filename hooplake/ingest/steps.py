@@ -14,11 +14,12 @@ from hooplake.ingest.gamelogs import FIRST_RUN, land_days
 from hooplake.ingest.games import filed_events, index_games
 from hooplake.ingest.plays import land_games, week_end
 from hooplake.ingest.queries import LAST_RUN, WEEK_START
-from hooplake.operators.joins import keys_of
+from hooplake.operators.joins import Keys
 from hooplake.operators.ranking import with_position
 from hooplake.schemas import BOX_KEY
 from hooplake.sources import listing
-from hooplake.sources.csv_archive import archived_gamelogs
+from hooplake.sources.csv_archive import archived_gamelogs, sound_lines
+from hooplake.sources.csv_lake import parsed_lines
 from hooplake.sources.feeds import Feeds
 from hooplake.sources.game_files import read_game_files
 from hooplake.sources.queries import TODAY
@@ -34,10 +35,12 @@ def scan_games_by_date(
     return Feeds(spark, feed_dir).gamelogs.where(seasons.dated_within(F.col("game_date"), first, last))
 
 
-def scan_plays_by_game(spark: SparkSession, feed_dir: str) -> DataFrame:
-    """The delivered events of every game that has a box score."""
+def scan_plays_by_game(spark: SparkSession, feed_dir: str, game_ids: Sequence[str] | None = None) -> DataFrame:
+    """The delivered events of the given games, whose ids go into the scan; by default of all with a box score."""
     feeds = Feeds(spark, feed_dir)
-    return feeds.plays.join(keys_of(feeds.gamelogs, ["game_id"]), F.col("gameid") == F.col("game_id"), "semi")
+    if game_ids is None:
+        return Keys(feeds.gamelogs, ["game_id"]).named("gameid").pick(feeds.plays)
+    return feeds.plays.where(F.col("gameid").isin(list(game_ids)))
 
 
 def project_game_index(spark: SparkSession, feed_dir: str) -> DataFrame:
@@ -135,9 +138,10 @@ def sink_gamelogs_csv(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 
 def scan_gamelogs_csv(spark: SparkSession, feed_dir: str) -> DataFrame:
-    """The landed CSV lake as a catalog that has never seen it discovers and reads it."""
+    """The landed CSV lake as a catalog that has never seen it discovers it, each file read by its own header."""
     landed = _with_landed_gamelogs(Feeds(spark, feed_dir))
-    return Warehouse(spark, landed.root, f"{landed.name}_reader").read(RAW_GAMELOGS)
+    lake = Warehouse(spark, landed.root, f"{landed.name}_reader").table(RAW_GAMELOGS)
+    return sound_lines(parsed_lines(lake, lake.partitions())).select(*RAW_GAMELOGS.columns)
 
 
 def sink_plays_parquet(spark: SparkSession, feed_dir: str) -> DataFrame:

@@ -6,12 +6,16 @@ sides afresh, which is the form in which adaptive execution can split a hot key.
 """
 
 from collections.abc import Sequence
+from copy import copy
+from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hooplake.session import materialize, max_broadcast_rows
 
+_MAX_LISTED_IDS = 500
+
 
 def broadcast_if_small(lookup: DataFrame, rows: int) -> DataFrame:
     """Mark a narrow lookup of at most `rows` rows for broadcast if that is within the limit."""
@@ -27,3 +31,31 @@ def counted_lookup(lookup: DataFrame) -> DataFrame:
 def keys_of(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """The distinct keys of `rows`, ready for semi and anti joins against a large table."""
     return counted_lookup(rows.select(*key).distinct())
+
+
+class Keys:
+    """The distinct keys of some rows, for looking them up in tables that are sorted by the key's first column.
+
+    A day's or a delivery's ids go into the scan as a filter, so that Parquet skips the pages of other ids. More
+    keys are broadcast, and beyond that limit joined by a shuffle. All three pick the same rows.
+    """
+
+    def __init__(self, rows: DataFrame, key: Sequence[str]):
+        distinct = materialize(rows.select(*key).distinct())
+        self._key, self.count = list(key), distinct.count()
+        self._lookup = broadcast_if_small(distinct, self.count)
+        self._ids = [row[0] for row in distinct.collect()] if self.count <= _MAX_LISTED_IDS else None
+
+    def named(self, *key: str) -> Self:
+        """The same keys, for tables that call their columns otherwise."""
+        renamed = copy(self)
+        renamed._key, renamed._lookup = list(key), self._lookup.toDF(*key)
+        return renamed
+
+    def pick(self, stored: DataFrame) -> DataFrame:
+        """The stored rows that have one of the keys."""
+        if self._ids is not None:
+            stored = stored.where(F.col(self._key[0]).isin(self._ids))
+            if len(self._key) == 1:
+                return stored
+        return stored.join(self._lookup, self._key, "left_semi").select(stored.columns)

@@ -9,26 +9,35 @@ import logging
 from contextlib import AbstractContextManager
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hooplake.functions.seasons import dated_within, is_later_season, season_of
-from hooplake.ingest.games import accepted_gamelogs
-from hooplake.operators.joins import broadcast_if_small, keys_of
+from hooplake.ingest.game_folders import FILING, GameFolders, earliest_folders
+from hooplake.ingest.games import accepted_gamelogs, file_games, index_games
+from hooplake.operators.joins import Keys, counted_lookup, keys_of
 from hooplake.operators.versions import latest_row
 from hooplake.plans import staging
 from hooplake.plans.possessions import possession_flags
 from hooplake.plans.standings import season_standings
-from hooplake.schemas import BOX_KEY, EVENT_KEY, LAKE_FOLDERS
-from hooplake.session import materialize
-from hooplake.sources.csv_lake import read_by_header
-from hooplake.sources.incremental import Increment, high_water_mark, partitions_holding, resumable, upsert
-from hooplake.sources.tables import Partition, Table, as_read
+from hooplake.schemas import BOX_KEY, EVENT_KEY, columns
+from hooplake.session import materialize, observed
+from hooplake.sources.csv_archive import broken_lines, sound_lines
+from hooplake.sources.csv_lake import parsed_lines
+from hooplake.sources.incremental import (
+    Increment,
+    append_unseen,
+    high_water_mark,
+    partitions_holding,
+    resumable,
+    stored_near,
+    upsert,
+)
+from hooplake.sources.tables import Partition, Table, TableSpec, as_read
 from hooplake.sources.warehouse import (
     AUDIT,
     POSSESSION_FLAGS,
     RAW_GAMELOGS,
-    RAW_PLAYS,
     STAGED_GAMELOGS,
     STAGED_PLAYS,
     STANDINGS,
@@ -39,6 +48,13 @@ log = logging.getLogger(__name__)
 
 FULL_REFRESH = date.min
 
+REJECTED_LINES = TableSpec(
+    AUDIT,
+    "rejected_gamelog_lines",
+    columns("file_path string, line string, problem string, game_date string"),
+    partition_by=("game_date",),
+)
+
 
 def dated_from(rows: DataFrame, first: date | None) -> DataFrame:
     """The rows whose `game_date` text is `first` or later; all rows if there is no such day."""
@@ -51,49 +67,74 @@ def never_refetched(staged: DataFrame) -> DataFrame:
 
 
 def build_staged_gamelogs(warehouse: Warehouse, since: date | None = None) -> DataFrame:
-    """Stage landed box scores, overwriting the date partitions that they fall in."""
+    """Stage landed box scores, overwriting the date partitions that they fall in.
+
+    Rows that a merge brought in neither move the mark nor give way to their landed versions. Lines that can't be
+    read are kept by date in the audit table `rejected_gamelog_lines`.
+    """
     table, lake = warehouse.table(STAGED_GAMELOGS), warehouse.table(RAW_GAMELOGS)
-    with _increment(table, since) as run:
-        raw = read_by_header(lake, _dates_from(lake, run.first))
-        table.replace(never_refetched(staging.stage_gamelogs(raw)), _replaced_dates(table, run), as_read)
+    was_merged = F.col("fetched_at").isNotNull()
+    with _increment(table, since, counted=~was_merged) as run:
+        lines = parsed_lines(lake, _dates_from(lake, run.first))
+        watched, broken = observed(lines, F.count("problem"))
+        staged, replaced = never_refetched(staging.stage_gamelogs(sound_lines(watched))), _replaced_dates(table, run)
+        # Parquet's null counts answer this for every file that no merge has touched.
+        merged = table.read().where(was_merged)
+        if merged.isEmpty():
+            table.replace(staged, replaced, as_read)
+        else:
+            staged = materialize(staged)
+            dates = table.partitions_of(staged) | set(replaced)
+            landed = staged.join(keys_of(merged, BOX_KEY), list(BOX_KEY), "left_anti")
+            table.rewrite(landed.unionByName(table.read(dates).where(was_merged)), dates)
+        if broken() != 0:
+            warehouse.table(REJECTED_LINES).overwrite_partitions(broken_lines(lines, "game_date"))
     return table.read().drop("fetched_at")
 
 
 def merge_refetched_gamelogs(warehouse: Warehouse, refetches: DataFrame) -> DataFrame:
-    """Upsert each game and team's latest refetched box score, however old, into the staged table."""
+    """Upsert each game and team's latest refetched box score, however old its game, unless a later one is stored."""
     table = warehouse.table(STAGED_GAMELOGS)
     staged = staging.stage_gamelogs(accepted_gamelogs(refetches), "fetched_at")
-    upsert(table, latest_row(staged, BOX_KEY, "fetched_at"), BOX_KEY, partitions_holding(table, staged, BOX_KEY))
+    holding = partitions_holding(table, staged, BOX_KEY)
+    stored = Keys(staged, BOX_KEY).pick(table.read(holding))
+    upsert(table, latest_row(staged.unionByName(stored), BOX_KEY, "fetched_at"), BOX_KEY, holding)
     return table.read()
 
 
 def build_staged_plays(warehouse: Warehouse, since: date | None = None) -> DataFrame:
     """Stage landed events. From the mark only new events are added; with `since`, corrections apply too.
 
-    The run's events with a malformed clock are listed in the audit table `malformed_clocks`.
+    The run's events with a malformed clock are listed in the audit table `malformed_clocks`. If a game was moved
+    across `since`, the run starts early enough to take in both of its dates.
     """
-    table = warehouse.table(STAGED_PLAYS)
-    with _increment(table, since) as run:
-        raw = _first_filing_only(dated_from(warehouse.table(RAW_PLAYS).read(), run.first))
+    table, folders = warehouse.table(STAGED_PLAYS), GameFolders(warehouse)
+    with _increment(table, since and folders.clean_cut(since)) as run:
+        raw = _first_filing_only(folders, dated_from(folders.lake.read(), run.first))
         unreadable = warehouse.save(AUDIT, "malformed_clocks", staging.malformed_clocks(raw)).count()
         if unreadable:
             log.warning("%d events have a malformed clock and are staged without one", unreadable)
 
-        plays, stored = staging.stage_plays(raw), _seasons_from(table, run.first)
+        plays = staging.stage_plays(raw)
         if run.replaces:
             _restage(table, plays, run.first)
-        elif stored:
-            # The whole season is searched, since a game may have landed under an earlier date before.
-            table.append(_not_among(plays, table.read(stored)))
+        elif table.partitions():
+            append_unseen(table, plays, EVENT_KEY, staged_events(table, folders, Keys(raw, ["gameid"])))
         else:
             table.append(plays, as_read)
     return table.read()
 
 
+def staged_events(table: Table, folders: GameFolders, games: Keys) -> DataFrame:
+    """The staged events of some games. Only the dates that they were ever filed under are read."""
+    places = materialize(folders.noted(games).withColumnRenamed("season", "season_id"))
+    return stored_near(table, places, games.named("game_id"))
+
+
 def build_possession_flags(warehouse: Warehouse, since: date | None = None) -> DataFrame:
     """Flag staged events, overwriting whole dates, because an event's flags depend on its whole game."""
     table, staged = warehouse.table(POSSESSION_FLAGS), warehouse.table(STAGED_PLAYS)
-    with _increment(table, since) as run:
+    with _increment(table, since and GameFolders(warehouse).clean_cut(since)) as run:
         plays = dated_from(staged.read(_seasons_from(staged, run.first)), run.first)
         table.replace(possession_flags(staging.by_file_and_game(plays)), _replaced_dates(table, run), as_read)
     return table.read()
@@ -113,11 +154,14 @@ def seed_staged_gamelogs(warehouse: Warehouse, gamelogs: DataFrame) -> None:
 
 def seed_staged_plays(warehouse: Warehouse, gamelogs: DataFrame, plays: DataFrame) -> None:
     """Fill the staged plays straight from the feeds, for a warehouse that keeps no raw copy."""
-    warehouse.table(STAGED_PLAYS).replace(staging.stage_play_feed(gamelogs, plays).rows())
+    filed = file_games(plays, index_games(gamelogs))
+    GameFolders(warehouse).note(filed.folders)
+    warehouse.table(STAGED_PLAYS).replace(staging.stage_plays(filed.events), layout=as_read)
 
 
-def _increment(table: Table, since: date | None) -> AbstractContextManager[Increment]:
-    return resumable(table, Increment(since or high_water_mark(table) or date.min, replaces=since is not None))
+def _increment(table: Table, since: date | None, counted: Column | None = None) -> AbstractContextManager[Increment]:
+    first = since or high_water_mark(table, where=counted) or date.min
+    return resumable(table, Increment(first, replaces=since is not None))
 
 
 def _dates_from(table: Table, first: date) -> list[Partition]:
@@ -134,23 +178,13 @@ def _seasons_from(table: Table, first: date) -> list[Partition]:
     return [each for each in table.partitions() if each.season_id == own or is_later_season(each.season_id, first)]
 
 
-def _first_filing_only(raw: DataFrame) -> DataFrame:
-    """Leave out the later copies of a game whose box scores disagree on the date, so that it landed twice."""
-    filed = raw.select("gameid", *LAKE_FOLDERS).distinct()
-    folder = F.struct("game_date", "season_type")
-    spread = filed.groupBy("gameid").agg(F.count("*").alias("folders"), F.min(folder).alias("first_folder"))
-    doubled = materialize(spread.where(F.col("folders") > 1).drop("folders"))
-    games = doubled.count()
-    if not games:
+def _first_filing_only(folders: GameFolders, raw: DataFrame) -> DataFrame:
+    """Leave out the later copies of a game that something other than the loads put in several folders."""
+    refiled = folders.refiled()
+    if refiled.isEmpty():
         return raw
-    marked = raw.join(broadcast_if_small(doubled, games), "gameid", "left")
-    return marked.where(F.coalesce("first_folder", folder) == folder).drop("first_folder")
-
-
-def _not_among(plays: DataFrame, stored: DataFrame) -> DataFrame:
-    """The plays whose key is not stored. Only the keys of the same games are shuffled to find out."""
-    same_games = stored.select(*EVENT_KEY).join(keys_of(plays, ["game_id"]), "game_id", "left_semi")
-    return plays.join(same_games, list(EVENT_KEY), "left_anti")
+    stored = folders.stored(Keys(refiled, ["gameid"]))
+    return raw.join(counted_lookup(stored.subtract(earliest_folders(stored))), FILING, "left_anti")
 
 
 def _restage(table: Table, plays: DataFrame, since: date) -> None:
@@ -160,6 +194,6 @@ def _restage(table: Table, plays: DataFrame, since: date) -> None:
     if cut:
         in_cut_season = F.col("season_id") == season_of(since)
         kept = table.read(cut).where(F.col("game_date") < since.isoformat())
-        table.rewrite(kept.unionByName(_not_among(plays.where(in_cut_season), kept)), cut)
+        table.rewrite(kept.unionByName(plays.where(in_cut_season)), cut)
         plays = plays.where(~in_cut_season)
     table.replace(plays, set(affected) - set(cut), as_read)

@@ -10,13 +10,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hooplake.functions.sql_text import quoted_name, quoted_text
-from hooplake.session import scoped_settings
 from hooplake.sources.warehouse import GOLD, RAW_PAYMENTS, Warehouse
 
 SUMMARY_VIEW = "payment_summary"
 
-# A view keeps the settings it was created under. These let its columns be named after any method, even two
-# that differ only in case or one that looks like a variable.
+# These let the view's columns be named after any method, even two that differ only in case or one that looks
+# like a variable.
 _VIEW_SETTINGS = {"spark.sql.caseSensitive": "true", "spark.sql.variable.substitute": "false"}
 
 
@@ -49,10 +48,8 @@ def wide_summary(payments: DataFrame) -> DataFrame:
 
 def publish_summary(warehouse: Warehouse) -> DataFrame:
     """Publish `wide_summary` of the landed payments as a lasting view. New methods need a new build."""
-    source = warehouse.table(RAW_PAYMENTS)
-    select = _summary_select(source.name, payment_methods(source.read()))
-    with scoped_settings(warehouse.spark, _VIEW_SETTINGS):
-        return warehouse.create_view(GOLD, SUMMARY_VIEW, select)
+    select = _summary_select(payment_methods(warehouse.table(RAW_PAYMENTS).read()))
+    return warehouse.create_view(GOLD, SUMMARY_VIEW, select, RAW_PAYMENTS, _VIEW_SETTINGS)
 
 
 def summary_cells(summary: DataFrame) -> DataFrame:
@@ -73,7 +70,7 @@ def _cell(method: str) -> str:
     return f"if(payment_method = {quoted_text(method)}, total_payment, NULL)"
 
 
-def _summary_select(source: str, methods: Sequence[str]) -> str:
+def _summary_select(methods: Sequence[str]) -> str:
     cells = "".join(f", {_cell(method)} AS {quoted_name(_column_name(method))}" for method in methods)
-    totals = f"SELECT payment_method, sum(payment_amount) AS total_payment FROM {source} GROUP BY ALL"
+    totals = "SELECT payment_method, sum(payment_amount) AS total_payment FROM source GROUP BY ALL"
     return f"SELECT payment_method, total_payment{cells} FROM ({totals})"

@@ -3,6 +3,7 @@
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hooplake import schemas
 from hooplake.ingest.gamelogs import land_days, reload_days
@@ -10,10 +11,11 @@ from hooplake.ingest.games import index_games
 from hooplake.ingest.plays import land_games, reload_games, with_refetched_games
 from hooplake.ingest.queries import RUN_DATE
 from hooplake.operators.sequences import Sequences
-from hooplake.plans import builds, payments, possessions, runs, staging, standings
+from hooplake.plans import builds, lookup, payments, possessions, runs, staging, standings
+from hooplake.quality.inspection import inspect_models
 from hooplake.sources.csv_archive import archived_gamelogs
 from hooplake.sources.feeds import Feeds
-from hooplake.sources.warehouse import GOLD, SILVER, STANDINGS, Warehouse
+from hooplake.sources.warehouse import GOLD, SILVER, STAGED_PLAYS, STANDINGS, Warehouse
 
 SEASON_ID = "2025-26"
 SEASON_TYPE = "regular_season"
@@ -70,6 +72,15 @@ def stg_plays_restage_since(spark: SparkSession, feed_dir: str, since: date = da
     return builds.build_staged_plays(_staged_then_reloaded(Feeds(spark, feed_dir)), since)
 
 
+def get_game_plays(spark: SparkSession, feed_dir: str, game_id: str | None = None) -> DataFrame:
+    """One game of the stored staged plays in event order; by default the newest."""
+    feeds, warehouse = Feeds(spark, feed_dir), Warehouse.scratch(spark)
+    builds.seed_staged_plays(warehouse, feeds.gamelogs, feeds.plays)
+    if game_id is None:
+        game_id = warehouse.read(STAGED_PLAYS).agg(F.max(F.struct("game_date", "game_id"))["game_id"]).first()[0]
+    return lookup.game_plays(warehouse, game_id or "")
+
+
 def game_sides(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Each staged game's home and away team, inferred from its scoring events."""
     feeds = Feeds(spark, feed_dir)
@@ -149,6 +160,30 @@ def nightly_standings_refresh(spark: SparkSession, feed_dir: str, run_date: date
     return runs.refresh_standings(warehouse, gamelogs, run_date)
 
 
+def nightly_possessions_refresh(
+    spark: SparkSession, feed_dir: str, first_run: date = date(2026, 3, 30), nights: int = 3
+) -> DataFrame:
+    """Each game's rows in the three stores, and the run that landed it, after consecutive nightly runs."""
+    feeds, warehouse = Feeds(spark, feed_dir), Warehouse.scratch(spark)
+    land_games(warehouse, feeds.plays, index_games(feeds.gamelogs, last=first_run - timedelta(days=2)))
+    builds.build_staged_plays(warehouse)
+    builds.build_possession_flags(warehouse)
+    for night in range(nights):
+        runs.refresh_possessions(warehouse, feeds.gamelogs, feeds.plays, first_run + timedelta(days=night))
+
+    # A game stays under the date that it first landed with, so the run after that date is the one that landed it.
+    counts, run_date = runs.event_counts(warehouse), F.date_add("game_date", 1)
+    loaded_on = F.when(run_date >= first_run, run_date).alias("loaded_on")
+    return counts.select(*counts.columns[:4], loaded_on, *counts.columns[4:])
+
+
+def inspect_warehouse(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Every model column's fill and high-water mark, in a built warehouse that is reopened under new names."""
+    built = Warehouse.scratch(spark)
+    runs.build_all(built, Feeds(spark, feed_dir))
+    return inspect_models(Warehouse.open(spark, built.root, f"{built.name}_reopened"))
+
+
 def _staged_then_reloaded(feeds: Feeds) -> Warehouse:
     """A warehouse whose raw plays took the refetched games after they had been staged."""
     warehouse = Warehouse.scratch(feeds.spark)

@@ -1,22 +1,25 @@
-"""Whole runs: building the warehouse from the feeds, and the nightly refresh of the standings."""
+"""Whole runs: building the warehouse from the feeds, and the nightly refreshes."""
 
 from collections.abc import Callable, Collection
 from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from hooplake.ingest.gamelogs import land_days, load_yesterday
 from hooplake.ingest.games import index_games
 from hooplake.ingest.plays import land_games
+from hooplake.ingest.plays import load_yesterday as load_yesterdays_plays
 from hooplake.plans import builds
 from hooplake.plans.payments import publish_summary
 from hooplake.plans.standings import standings_moves
 from hooplake.quality.checks import check_season_codes
+from hooplake.schemas import SEASON
 from hooplake.session import materialize
 from hooplake.sources.feeds import Feeds
 from hooplake.sources.tables import as_read
-from hooplake.sources.warehouse import RAW_PAYMENTS, STANDINGS, Warehouse
+from hooplake.sources.warehouse import POSSESSION_FLAGS, RAW_PAYMENTS, RAW_PLAYS, STAGED_PLAYS, STANDINGS, Warehouse
 
 
 class Model(NamedTuple):
@@ -93,3 +96,25 @@ def refresh_standings(warehouse: Warehouse, gamelogs: DataFrame, run_date: date)
     check_season_codes(gamelogs)
     builds.build_staged_gamelogs(warehouse)
     return standings_moves(builds.build_standings(warehouse), previous)
+
+
+def refresh_possessions(warehouse: Warehouse, gamelogs: DataFrame, plays: DataFrame, run_date: date) -> None:
+    """One night: land yesterday's play-by-play, then extend the staged plays and possessions from their marks."""
+    load_yesterdays_plays(warehouse, gamelogs, plays, run_date)
+    builds.build_staged_plays(warehouse)
+    builds.build_possession_flags(warehouse)
+
+
+def event_counts(warehouse: Warehouse) -> DataFrame:
+    """Each landed game's rows in the lake, the staged plays and the possessions, which should be equally many."""
+    ends = F.col("is_possession_end") == 1
+    raw = warehouse.read(RAW_PLAYS).groupBy(F.col("gameid").alias("game_id")).agg(F.count("*").alias("raw_events"))
+    staged = warehouse.read(STAGED_PLAYS).groupBy("game_id", *SEASON, "game_date")
+    flagged = warehouse.read(POSSESSION_FLAGS).groupBy("game_id").agg(
+        F.count("*").alias("flagged_events"),
+        F.count_if(ends).alias("possessions"),
+        F.count_if(ends & (F.col("is_clutch") == 1)).alias("clutch_possessions"),
+    )
+    counted = staged.agg(F.count("*").alias("staged_events")).join(raw, "game_id", "right")
+    columns = ("game_id", *SEASON, "game_date", "raw_events", "staged_events", *flagged.columns[1:])
+    return counted.join(flagged, "game_id", "left").select(*columns).fillna(0)

@@ -1,18 +1,14 @@
 """Staging models: raw rows under the warehouse's column names and types."""
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hooplake.functions import events
 from hooplake.functions.seasons import STAGED_KINDS, game_kind, real_date
-from hooplake.ingest.games import accepted_gamelogs, index_games
+from hooplake.ingest.games import accepted_gamelogs, index_games, plan_files
 from hooplake.operators.sequences import Sequences
 from hooplake.operators.versions import drop_copies
 from hooplake.schemas import BOX_KEY, EVENT_ORDER, STAGED_GAMELOGS, STAGED_PLAYS
-from hooplake.session import materialize
-from hooplake.sources.warehouse import EVENTS_PER_FILE
 
 # Staged names of the play-by-play feed's columns. The others keep their names.
 PLAY_NAMES = {
@@ -37,7 +33,6 @@ PLAY_NAMES = {
 CLOCK_COLUMNS = ("minutes_left", "seconds_left", "miliseconds_left")
 
 _BOX_TEXTS = ("team_abbreviation", "team_name", "matchup", "wl")
-_FEWEST_EVENTS_PER_FILE = 100_000
 
 
 def stage_gamelogs(raw: DataFrame, *extra: str) -> DataFrame:
@@ -106,17 +101,12 @@ def by_game(plays: DataFrame, superset: DataFrame | None = None) -> Sequences:
 def by_file_and_game(plays: DataFrame) -> Sequences:
     """`by_game`, with each date's games dealt out to as many tasks as that date needs files.
 
-    Whatever is computed per event can then be written to date partitions without a second shuffle. Files are
-    kept smaller than usual where a busy date would otherwise leave most of the cluster idle.
+    Whatever is computed per event can then be written to date partitions without a second shuffle. One count by
+    date and game both sizes the files and tells whether any game is too long for a task.
     """
-    dates = materialize(plays.groupBy("game_date").agg(F.count("*").alias("date_events")))
-    total = dates.agg(F.sum("date_events")).first()[0] or 1
-    per_file = min(math.ceil(total / plays.sparkSession.sparkContext.defaultParallelism), EVENTS_PER_FILE)
-    # One row per date, so the calendar bounds this broadcast.
-    dealt = with_points(plays).join(F.broadcast(dates), "game_date")
-    files = F.ceil(F.col("date_events") / max(per_file, _FEWEST_EVENTS_PER_FILE))
-    filed = dealt.withColumn("file", F.pmod(F.xxhash64("game_id"), files))
-    return Sequences.of(filed, ["game_id"], EVENT_ORDER, together=["game_date", "file"])
+    plan = plan_files(plays.groupBy("game_date", "game_id").agg(F.count("*").alias("events")))
+    filed = with_points(plays).join(plan.dates, "game_date").withColumn("file", F.pmod(F.xxhash64("game_id"), "files"))
+    return Sequences.of(filed, ["game_id"], EVENT_ORDER, together=["game_date", "file"], longest=plan.longest)
 
 
 def stage_play_feed(gamelogs: DataFrame, plays: DataFrame, where: Column | None = None) -> Sequences:

@@ -29,10 +29,15 @@ def ranked_records(staged: DataFrame) -> DataFrame:
     return with_dense_rank(team_records(staged), SEASON, "wins", "rnk")
 
 
+def with_standing(records: DataFrame) -> DataFrame:
+    """Records of `wins` and `losses` with their `rnk` and `wl_record`."""
+    ranked = with_dense_rank(records, SEASON, "wins", "rnk")
+    return ranked.withColumn("wl_record", win_loss_record(F.col("wins"), F.col("losses")))
+
+
 def season_standings(staged: DataFrame) -> DataFrame:
     """The standings of all seasons in the staged box scores."""
-    record = win_loss_record(F.col("wins"), F.col("losses"))
-    return ranked_records(staged).withColumn("wl_record", record).select(*STANDINGS)
+    return with_standing(team_records(staged)).select(*STANDINGS)
 
 
 def season_slice(standings: DataFrame, season_id: str, season_type: str) -> DataFrame:

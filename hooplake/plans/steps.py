@@ -16,6 +16,7 @@ from hooplake.plans import builds, payments, possessions, staging, standings
 from hooplake.plans.queries import SEASON_ID, SEASON_TYPE, game_sides, staged_box_scores, staged_games
 from hooplake.schemas import BOX_KEY, EVENT_KEY, SEASON, STAGED_PLAYS
 from hooplake.sources.feeds import Feeds
+from hooplake.sources.incremental import high_water_mark
 from hooplake.sources.warehouse import GOLD, RAW, RAW_GAMELOGS, STAGED_GAMELOGS, Warehouse
 
 # The newest game date that the first of two incremental builds finds landed.
@@ -171,9 +172,12 @@ def dynamic_pivot(spark: SparkSession, feed_dir: str) -> DataFrame:
     return payments.wide_summary(Feeds(spark, feed_dir).payments)
 
 
-def max_high_water(spark: SparkSession, feed_dir: str) -> DataFrame:
-    """The newest date among the staged box scores; null if there are none."""
-    return staged_box_scores(spark, feed_dir).agg(F.max("game_date").alias("mark"))
+def max_high_water(spark: SparkSession, feed_dir: str, column: str = "game_date") -> DataFrame:
+    """The mark of any column of the stored staged box scores, as the builds take it; null if they are empty."""
+    warehouse = Warehouse.scratch(spark)
+    builds.seed_staged_gamelogs(warehouse, Feeds(spark, feed_dir).gamelogs)
+    mark = high_water_mark(warehouse.table(STAGED_GAMELOGS), column=column)
+    return spark.range(0, 1, numPartitions=1).select(F.lit(mark).cast(STAGED_GAMELOGS.columns[column]).alias("mark"))
 
 
 def default_high_water(spark: SparkSession, feed_dir: str) -> DataFrame:
@@ -198,8 +202,7 @@ def materialize_view(spark: SparkSession, feed_dir: str) -> DataFrame:
     """A catalog view of the season folder of every landed box score."""
     warehouse = Warehouse.scratch(spark)
     land_days(warehouse, Feeds(spark, feed_dir).gamelogs)
-    select = f"SELECT season AS partition_0 FROM {warehouse.table(RAW_GAMELOGS).name}"
-    return warehouse.create_view(RAW, "gamelog_seasons", select)
+    return warehouse.create_view(RAW, "gamelog_seasons", "SELECT season AS partition_0 FROM source", RAW_GAMELOGS)
 
 
 def materialize_table(spark: SparkSession, feed_dir: str) -> DataFrame:

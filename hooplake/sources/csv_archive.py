@@ -5,10 +5,15 @@ these files' columns. Here each file's own header says where its fields are. The
 file, and the lines are split and typed by built-in expressions.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hooplake.schemas import GAMELOG_FEED
+from hooplake.schemas import GAMELOG_FEED, Columns
+from hooplake.session import materialize
+from hooplake.sources.folders import file_path
+from hooplake.sources.warehouse import AUDIT, Warehouse
 
 _PATH = r"/gamelogs/([^/]+)/([^/]+)/[^/]+\.csv\z"
 _LINE_END = r"\r?\n"
@@ -23,33 +28,33 @@ _DECIMAL_NUMBER = r"\A-?[0-9]+(?:\.[0-9]+)?\z"
 def read_archive_files(spark: SparkSession, root: str) -> DataFrame:
     """The CSV files under a folder as (file_path, csv_text) rows, the form that this module reads."""
     files = spark.read.text(root, wholetext=True, recursiveFileLookup=True, pathGlobFilter="*.csv")
-    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
-    return files.select(path.alias("file_path"), F.col("value").alias("csv_text"))
+    return files.select(file_path().alias("file_path"), F.col("value").alias("csv_text"))
 
 
 def opened_files(files: DataFrame) -> DataFrame:
     """Non-empty files under `gamelogs/SEASON/TYPE/` with their folders, lower-case `header` and `lines`."""
     path, text = F.col("file_path"), F.col("csv_text")
     lines = F.split(F.regexp_replace(text, _LINE_END + r"\z", ""), _LINE_END)
-    split = files.where(path.rlike(_PATH) & (text != "")).select("file_path", lines.alias("lines"))
-    return split.select(
-        "file_path",
-        F.regexp_extract(path, _PATH, 1).alias("partition_0"),
-        F.regexp_extract(path, _PATH, 2).alias("partition_1"),
-        F.transform(_fields(F.col("lines")[0]), lambda name: F.lower(name)).alias("header"),
-        F.slice("lines", 2, F.size("lines")).alias("lines"),
-    )
+    folders = (F.regexp_extract(path, _PATH, level + 1).alias(f"partition_{level}") for level in range(2))
+    return with_header(files.where(path.rlike(_PATH) & (text != "")).select(path, *folders, lines.alias("lines")))
+
+
+def with_header(files: DataFrame) -> DataFrame:
+    """Take the first of each file's `lines` off as its lower-case `header`."""
+    header = F.transform(_fields(F.get("lines", 0)), lambda name: F.lower(name))
+    return files.withColumns({"header": header, "lines": F.slice("lines", 2, F.size("lines"))})
 
 
-def data_lines(opened: DataFrame, *per_file: str | Column) -> DataFrame:
+def data_lines(opened: DataFrame, *per_file: str | Column, spread: bool = True) -> DataFrame:
     """One row per data line of the opened files: the `per_file` columns, `line`, `fields` and `problem`.
 
-    `problem` is null for a line that has no unclosed quote and as many fields as its header.
+    `problem` is null for a line that has no unclosed quote and as many fields as its header. Parsing a line
+    costs far more than moving it, so unless files are known to be small, lines are `spread` over all tasks.
     """
     files = opened.select(*per_file, F.size("header").alias("width"), "lines")
     lines = files.withColumn("line", F.explode_outer("lines")).dropna(subset="line").drop("lines")
-    # Parsing a line costs far more than moving it, so the lines of large files are spread over all tasks.
-    lines = lines.hint("rebalance")
+    if spread:
+        lines = lines.hint("rebalance")
     # Generating the fields keeps the optimizer from splitting the line again inside every later filter.
     split = lines.withColumn("fields", F.explode_outer(F.array(_fields(F.col("line")))))
     problem = F.when(F.col("fields").isNull(), "unclosed quote").when(
@@ -58,25 +63,48 @@ def data_lines(opened: DataFrame, *per_file: str | Column) -> DataFrame:
     return split.withColumn("problem", problem).drop("width")
 
 
-def archived_gamelogs(files: DataFrame) -> DataFrame:
-    """Every sound line as a typed box score row, after the file's path and its two folders.
+def typed_lines(
+    opened: DataFrame, declared: Columns, per_file: Sequence[str], spread: bool = True, plain_decimals: bool = True
+) -> DataFrame:
+    """Each data line as the `per_file` and the `declared` columns. A broken one has its `line` and `problem` instead.
 
-    Unknown columns are ignored. Absent columns, empty fields and fields that don't fit their type are null.
+    Unknown columns are ignored. Absent columns, empty fields and fields that don't fit their type are null. With
+    `plain_decimals`, so are doubles written with an exponent or as a word.
     """
-    kinds = dict.fromkeys(GAMELOG_FEED.values())
-    names = {kind: [name for name in GAMELOG_FEED if GAMELOG_FEED[name] == kind] for kind in kinds}
-    folders = ("file_path", "partition_0", "partition_1")
-    lines = data_lines(opened_files(files), *folders, *(_places(names[kind]).alias(kind) for kind in kinds))
+    names = {kind: [name for name in declared if declared[name] == kind] for kind in declared.values()}
+    lines = data_lines(opened, *per_file, *(_places(names[kind]).alias(kind) for kind in names), spread=spread)
     # One loop per type: an expression per column would generate a method too long for the JVM to compile.
-    typed = lines.where(F.col("problem").isNull()).withColumns({kind: _typed_fields(kind) for kind in kinds})
-    values = (F.col(kind)[names[kind].index(name)].alias(name) for name, kind in GAMELOG_FEED.items())
-    return typed.select(*folders, *values)
+    typed = lines.withColumns({kind: _typed_fields(kind, plain_decimals) for kind in names})
+    values = (F.col(kind)[names[kind].index(name)].alias(name) for name, kind in declared.items())
+    broken = F.when(F.col("problem").isNotNull(), F.col("line")).alias("line")
+    return typed.select(*per_file, *values, broken, "problem")
+
+
+def archived_lines(files: DataFrame) -> DataFrame:
+    """The `typed_lines` of archived files, after the file's path and its two folders."""
+    return typed_lines(opened_files(files), GAMELOG_FEED, ("file_path", "partition_0", "partition_1"))
+
+
+def sound_lines(lines: DataFrame) -> DataFrame:
+    """The rows among `typed_lines`."""
+    return lines.where(F.col("problem").isNull()).drop("line", "problem")
+
+
+def broken_lines(lines: DataFrame, *more: str) -> DataFrame:
+    """The others, with their file and what is wrong with them."""
+    return lines.where(F.col("problem").isNotNull()).select("file_path", "line", "problem", *more)
+
+
+def archived_gamelogs(files: DataFrame) -> DataFrame:
+    """Every sound line of archived files as a typed box score row."""
+    return sound_lines(archived_lines(files))
 
 
-def rejected_lines(files: DataFrame) -> DataFrame:
-    """The lines that `archived_gamelogs` leaves out, with their file and what is wrong with them."""
-    lines = data_lines(opened_files(files), "file_path")
-    return lines.where(F.col("problem").isNotNull()).select("file_path", "line", "problem")
+def read_and_quarantine(warehouse: Warehouse, files: DataFrame) -> DataFrame:
+    """`archived_gamelogs`, with the broken lines put in the audit table `rejected_csv_lines`. Each is parsed once."""
+    lines = materialize(archived_lines(files))
+    warehouse.save(AUDIT, "rejected_csv_lines", broken_lines(lines))
+    return sound_lines(lines)
 
 
 def _fields(line: Column) -> Column:
@@ -97,15 +125,15 @@ def _places(names: list[str]) -> Column:
     return F.transform(F.lit(names), lambda name: F.array_position("header", name).cast("int") - 1)
 
 
-def _typed_fields(kind: str) -> Column:
+def _typed_fields(kind: str, plain_decimals: bool) -> Column:
     """The fields at the places that the column named after the type lists, converted to that type."""
-    return F.transform(kind, lambda place: _typed(F.get("fields", place), kind))
+    return F.transform(kind, lambda place: _typed(F.get("fields", place), kind, plain_decimals))
 
 
-def _typed(text: Column, kind: str) -> Column:
+def _typed(text: Column, kind: str, plain_decimals: bool) -> Column:
     if kind == "bigint":
         # Counts may be written '240.0'. Cutting the fraction off keeps ids exact, which a double would not.
         return F.when(text.rlike(_WHOLE_NUMBER), F.substring_index(text, ".", 1).try_cast(kind))
     if kind == "double":
-        return F.when(text.rlike(_DECIMAL_NUMBER), text.try_cast(kind))
+        return F.when(text.rlike(_DECIMAL_NUMBER), text.try_cast(kind)) if plain_decimals else text.try_cast(kind)
     return F.when(text != "", text)

@@ -1,58 +1,38 @@
-"""Reading a CSV table by column name.
+"""Reading the landed box score CSV files by column name.
 
-Spark binds CSV fields by position, but landed files outlive the column order that they were written in. The
-headers are therefore looked at first. If they differ from the table's own, files are grouped by header, and
-each group is read with the declared types in its own order.
+Spark binds CSV fields by position, and turns a count written `240.0` into null. Landed files outlive the column
+order that they were written in, and other tools add to them. So each file is read once, whole, and the task that
+reads it resolves its header, as it does for the archive.
 """
 
-import csv
 from collections.abc import Collection
-from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, DataFrameReader
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hooplake.schemas import Columns, ddl
+from hooplake.schemas import LAKE_FOLDERS, ddl
+from hooplake.sources.csv_archive import typed_lines, with_header
+from hooplake.sources.folders import file_path
 from hooplake.sources.tables import Partition, Table
 
+# A record whose quoted fields may hold line breaks. Failing that, one line, so a stray quote spoils only its own.
+_FIELD = r'(?:"(?:[^"]++|"")*+"|(?!")[^,\n]*+)'
+_RECORD = rf"({_FIELD}(?:,{_FIELD})*+\r?|[^\n]*+)\n"
 
-def read_by_header(table: Table, partitions: Collection[Partition]) -> DataFrame:
-    """The rows of some partitions. Columns that a file lacks are null, and undeclared ones are ignored."""
-    if not partitions:
-        return table.read(partitions)
-    headers = _headers(table, partitions)
-    if headers.where(F.col("header") != ",".join(table.spec.data_columns)).isEmpty():
-        return table.read(partitions)
-
-    # One path per file, which is no more than Spark's own listing holds.
-    files: dict[str, list[str]] = {}
-    for path, header in headers.collect():
-        files.setdefault(header, []).append(unquote(path))
-    rows = table.read(())
-    for header, paths in files.items():
-        rows = rows.unionByName(_read_files(table, header, paths), allowMissingColumns=True)
-    return rows
-
-
-def _headers(table: Table, partitions: Collection[Partition]) -> DataFrame:
-    """Each file's path and its first line in lower case. Lines that start with a digit are plainly data."""
-    levels = "/".join(f"{name}={{}}" for name in table.spec.partition_by)
-    folders = [f"{table.location}/{levels.format(*partition)}" for partition in partitions]
-    lines = _reader(table, {"value": "string"}).text(folders)
-    candidates = lines.where((F.col("_metadata.file_block_start") == 0) & ~F.col("value").rlike(r"\A[0-9]"))
-    numbered = candidates.select("_metadata.file_path", "value", F.monotonically_increasing_id().alias("line"))
-    return numbered.groupBy("file_path").agg(F.lower(F.min_by("value", "line")).alias("header"))
-
-
-def _read_files(table: Table, header: str, paths: list[str]) -> DataFrame:
-    declared, fields = table.spec.data_columns, {}
-    for place, name in enumerate(next(csv.reader([header]))):
-        fields |= {name: declared[name]} if name in declared and name not in fields else {f"_{place}": "string"}
-    rows = _reader(table, fields).options(**{**table.spec.options, "enforceSchema": "true"}).csv(paths)
-    return rows.select(*(name for name in rows.columns if name in table.spec.columns))
-
-
-def _reader(table: Table, fields: Columns) -> DataFrameReader:
-    """A reader that takes the partition columns from the folders, with their declared types."""
-    folders = {name: table.spec.columns[name] for name in table.spec.partition_by}
-    return table.spark.read.schema(ddl({**fields, **folders})).option("basePath", table.location)
+
+def parsed_lines(lake: Table, partitions: Collection[Partition]) -> DataFrame:
+    """Every data line of some partitions as a typed row, with its `file_path`.
+
+    A line that can't be split into its header's fields has its `line` and `problem` filled instead. Columns that
+    a file lacks are null, and undeclared ones are ignored.
+    """
+    levels = "/".join(f"{name}={{}}" for name in LAKE_FOLDERS)
+    reader = lake.spark.read.schema(ddl(dict.fromkeys(("value", *LAKE_FOLDERS), "string")))
+    folders = [f"{lake.location}/{levels.format(*partition)}" for partition in partitions]
+    files = reader.option("basePath", lake.location).text(folders, wholetext=True)
+
+    text = F.concat(F.regexp_replace("value", r"\A\x{FEFF}", ""), F.lit("\n"))
+    records = F.regexp_extract_all(text, F.lit(_RECORD), 1)
+    lines = F.array_remove(F.transform(records, lambda line: F.regexp_replace(line, r"\r\z", "")), "").alias("lines")
+    opened = with_header(files.select(file_path().alias("file_path"), *LAKE_FOLDERS, lines))
+    return typed_lines(opened, lake.spec.data_columns, ("file_path", *LAKE_FOLDERS), spread=False, plain_decimals=False)

@@ -1,10 +1,16 @@
 """Play-by-play files read by path, for lakes that no catalog knows."""
 
+from urllib.parse import urlsplit
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hooplake.functions.seasons import POST_SEASON, REGULAR_SEASON, real_date
+from hooplake.operators.joins import counted_lookup
+from hooplake.operators.versions import first_rows
 from hooplake.schemas import LAKE_FOLDERS, PLAY_FEED, ddl
+from hooplake.sources.folders import Folder, file_path
+from hooplake.sources.listing import data_files
 
 # SEASON/TYPE/DATE/FILE at the end of a path, with or without column names before the folder values.
 _FOLDERS = (
@@ -17,7 +23,36 @@ def read_game_files(spark: SparkSession, root: str) -> DataFrame:
 
     Files at another depth, or under a date that isn't real, are left out.
     """
-    files = spark.read.schema(ddl(PLAY_FEED)).parquet(root, recursiveFileLookup=True, pathGlobFilter="*.parquet")
-    path = F.col("_metadata.file_path")
-    folders = {name: F.regexp_extract(path, _FOLDERS, level) for level, name in enumerate(LAKE_FOLDERS, 1)}
-    return files.withColumns(folders).where(real_date(F.col("game_date")).isNotNull())
+    folders = {name: F.regexp_extract(file_path(), _FOLDERS, level) for level, name in enumerate(LAKE_FOLDERS, 1)}
+    return _events(spark, root).withColumns(folders).where(real_date(F.col("game_date")).isNotNull())
+
+
+def newest_game_files(spark: SparkSession, root: str, listing: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """From `root/plays/SEASON/TYPE/DATE/GAME.parquet`, the events of each game's newest file, and that file's folder.
+
+    An event belongs to its `gameid`, whatever the file is called. Of equally new files the first by name counts.
+    Sizes and times come from the lake's object `listing`, and unlisted files are ignored; without one they come
+    from the files themselves.
+    """
+    lake = Folder(spark, root)
+    levels_above = len(urlsplit(lake.hadoop_path.toUri().toString()).path.rstrip("/").split("/"))
+    key = F.regexp_replace(file_path(), rf"\A[^/]*(?://[^/]*)?(?:[^/]*/){{{levels_above}}}", "")
+    plays = lake.child("plays")
+    events = _events(spark, *([plays.path] if plays.exists() else []))
+    described = events.groupBy("gameid", "_metadata").count().select(
+        "gameid",
+        F.col("_metadata.file_path").alias("source"),
+        key.alias("object_key"),
+        F.col("_metadata.file_size").alias("size_bytes"),
+        F.col("_metadata.file_modification_time").alias("modified_at"),
+    )
+    if listing is not None:
+        described = described.drop("size_bytes", "modified_at").join(listing, "object_key")
+    newest = first_rows(data_files(described), ["gameid"], [F.desc("modified_at"), "object_key"])
+    chosen = counted_lookup(newest.select("gameid", "source", *LAKE_FOLDERS))
+    kept = events.withColumn("source", F.col("_metadata.file_path")).join(chosen, ["gameid", "source"], "left_semi")
+    return kept.select(*PLAY_FEED), chosen.withColumnRenamed("gameid", "game_id")
+
+
+def _events(spark: SparkSession, *roots: str) -> DataFrame:
+    return spark.read.schema(ddl(PLAY_FEED)).parquet(*roots, recursiveFileLookup=True, pathGlobFilter="*.parquet")

@@ -3,12 +3,12 @@
 from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import date
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hooplake.operators.joins import keys_of
+from hooplake.operators.joins import Keys, keys_of
 from hooplake.session import materialize
 from hooplake.sources.tables import Partition, Table
 
@@ -20,20 +20,26 @@ class Increment(NamedTuple):
     replaces: bool = False
 
 
-def high_water_mark(table: Table, among: Collection[Partition] | None = None) -> date | None:
-    """The newest `game_date` in a table or some of its partitions; None if they hold no rows.
+def high_water_mark(
+    table: Table, among: Collection[Partition] | None = None, column: str = "game_date", where: Column | None = None
+) -> Any:
+    """The greatest value of any column, in a table or some of its partitions and rows; None if there is none.
 
-    The catalog names the newest date or season, so only that one is scanned.
+    The mark of `game_date` is a date. The catalog names the newest date or season, so only that one is scanned.
     """
-    level = "game_date" if "game_date" in table.spec.partition_by else "season_id"
+
+    def greatest(partitions: Collection[Partition] | None) -> Any:
+        rows, mark = table.read(partitions), F.max(column)
+        picked = rows if where is None else rows.where(where)
+        return picked.agg(mark.try_cast("date") if column == "game_date" else mark).first()[0]
+
+    level = next((name for name in ("game_date", "season_id") if name in table.spec.partition_by), None)
+    if column != "game_date" or level is None:
+        return greatest(among)
     partitions = table.partitions() if among is None else among
-    values = {getattr(partition, level) for partition in partitions}
-    for value in sorted(values, key=lambda text: (len(text), text), reverse=True):
-        newest = table.read([partition for partition in partitions if getattr(partition, level) == value])
-        mark = newest.agg(F.max("game_date").try_cast("date")).first()[0]
-        if mark:
-            return mark
-    return None
+    values = sorted({getattr(each, level) for each in partitions}, key=lambda text: (len(text), text), reverse=True)
+    marks = (greatest([each for each in partitions if getattr(each, level) == value]) for value in values)
+    return next(filter(None, marks), None)
 
 
 @contextmanager
@@ -54,26 +60,33 @@ def resumable(table: Table, planned: Increment) -> Iterator[Increment]:
             entry.settle()
 
 
-def append_unseen(table: Table, rows: DataFrame, key: Sequence[str]) -> set[Partition]:
-    """Append the rows whose key is not stored yet, and return the partitions that `rows` belong in.
+def stored_near(table: Table, places: DataFrame, keys: Keys) -> DataFrame:
+    """The stored rows with these keys, looked for only in the partitions and clusters that `places` name.
 
-    `rows` must be unique by key, and a key must always belong in the same partition: only the partitions
-    of `rows` are searched for it.
+    Files are sorted by cluster and key, so the scan skips whatever else the partitions hold. Clusters are dates,
+    which bounds what is collected.
     """
-    rows = materialize(rows.select(*table.spec.columns))
-    touched = table.partitions_of(rows)
-    occupied = touched & table.partitions()
-    if occupied:
-        stored = table.read(occupied).select(*key).join(keys_of(rows, key[:1]), key[0], "left_semi")
-        rows = rows.join(stored, list(key), "left_anti")
-    if touched:
-        table.append(rows)
-    return touched
+    stored = table.read(table.partitions_of(places) & table.partitions())
+    for column in table.spec.cluster_by:
+        stored = stored.where(F.col(column).isin([row[0] for row in places.select(column).distinct().collect()]))
+    return keys.pick(stored)
+
+
+def append_unseen(table: Table, rows: DataFrame, key: Sequence[str], stored: DataFrame | None = None) -> None:
+    """Append the rows, which must be unique by key, whose key is not among the `stored` ones.
+
+    By default those are looked for where the rows themselves belong. Callers that know those places from a narrow
+    index pass its `stored_near`, which spares computing the rows ahead of the write.
+    """
+    if stored is None:
+        rows = materialize(rows.select(*table.spec.columns))
+        stored = stored_near(table, rows, Keys(rows, key[:1]))
+    table.append(rows.join(stored.select(*key), list(key), "left_anti"))
 
 
 def partitions_holding(table: Table, rows: DataFrame, key: Sequence[str]) -> set[Partition]:
     """The partitions in which the keys of `rows` are stored. Only the key columns are scanned."""
-    return table.partitions_of(table.read().join(keys_of(rows, key), list(key), "left_semi"))
+    return table.partitions_of(Keys(rows, key).pick(table.read()))
 
 
 def upsert(table: Table, rows: DataFrame, key: Sequence[str], also_in: Collection[Partition] = ()) -> None:

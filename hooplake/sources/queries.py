@@ -5,19 +5,17 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from hooplake.sources.crawler import crawl_schema
-from hooplake.sources.csv_archive import archived_gamelogs, rejected_lines
+from hooplake.sources.csv_archive import archived_gamelogs, read_and_quarantine
 from hooplake.sources.feeds import Feeds
 from hooplake.sources.listing import last_landed_dates, record_partitions
-from hooplake.sources.warehouse import AUDIT, Warehouse
+from hooplake.sources.warehouse import Warehouse
 
 TODAY = date(2026, 4, 20)
 
 
 def scan_gamelog_csv(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Typed rows of the archived CSV files. Broken lines go to the audit table `rejected_csv_lines`."""
-    files = Feeds(spark, feed_dir).archived_files
-    Warehouse.scratch(spark).save(AUDIT, "rejected_csv_lines", rejected_lines(files))
-    return archived_gamelogs(files)
+    return read_and_quarantine(Warehouse.scratch(spark), Feeds(spark, feed_dir).archived_files)
 
 
 def crawl_csv_schema(spark: SparkSession, feed_dir: str) -> DataFrame:

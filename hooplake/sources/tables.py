@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from hooplake.functions.sql_text import quoted_name, quoted_text
 from hooplake.schemas import Columns, ddl
-from hooplake.session import scoped_settings
+from hooplake.session import observed, scoped_settings
 from hooplake.sources.folders import Folder
 from hooplake.sources.journal import Entry, Journal
 
@@ -106,9 +106,14 @@ class Table:
         """Let `rows` replace the given partitions, or the whole table. Partitions without rows end empty."""
         if partitions is None:
             partitions = self.partitions() if self.spec.partition_by else ()
-        vacated = set(partitions) - self.partitions_of(rows) if partitions else ()
-        self.overwrite_partitions(rows, layout)
-        self.overwrite_with_nothing(vacated)
+        if not partitions:
+            self.overwrite_partitions(rows, layout)
+            return
+        # The write itself tells which partitions it fills, so that the rows are computed only once.
+        folder = F.array(*(F.col(column).cast("string") for column in self.spec.partition_by))
+        arranged, filled = observed((layout or self._balanced)(rows), F.collect_set(folder))
+        self.overwrite_partitions(arranged, as_read)
+        self.overwrite_with_nothing(set(partitions) - set(map(tuple, filled() or ())))
 
     def overwrite_with_nothing(self, partitions: Collection[Partition]) -> None:
         """Give partitions an empty content, which a dynamic overwrite has no row to ask for."""

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import asdict
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from hooplake import schemas
 from hooplake.functions.sql_text import quoted_text
 from hooplake.schemas import EVENT_KEY, FEED_EVENT_KEY, LAKE_FOLDERS, SEASON
-from hooplake.session import prepare_for_date_folders, scratch_folder
+from hooplake.session import prepare_for_date_folders, scoped_settings, scratch_folder
+from hooplake.sources.definitions import Definitions
 from hooplake.sources.folders import Folder
 from hooplake.sources.tables import Layout, Table, TableSpec
 
@@ -23,8 +25,10 @@ EVENTS_PER_FILE = 4_000_000
 
 # Text survives these options unchanged, line breaks and outer spaces included; only '' comes back as null.
 # With `enforceSchema` off, a plain read fails on a file with another header instead of shifting its columns.
+# Staging reads each file whole, so files are kept to about 15 MB.
 CSV_OPTIONS = {
     "header": "true",
+    "maxRecordsPerFile": "100000",
     "enforceSchema": "false",
     "multiLine": "true",
     "lineSep": "\n",
@@ -65,8 +69,19 @@ class Warehouse:
             raise ValueError(f"A warehouse name takes lower-case letters, digits and underscores: {name!r}")
         self.spark, self.root, self.name = spark, Folder(spark, str(root)).path.rstrip("/"), name
         self._namespaces: set[str] = set()
+        self._defined: set[str] = set()
         prepare_for_date_folders(spark)
 
+    @classmethod
+    def open(cls, spark: SparkSession, root: str, name: str = "hooplake") -> Warehouse:
+        """A stored warehouse, with all its tables and views registered in this session. Nothing is written."""
+        warehouse = cls(spark, root, name)
+        for spec in warehouse._definitions("tables").current():
+            warehouse._open(TableSpec(**spec))
+        for view in warehouse._definitions("views").current():
+            warehouse._register_view(**view)
+        return warehouse
+
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:
         """A new, empty warehouse under the session's shared folder."""
@@ -84,7 +99,11 @@ class Warehouse:
 
     def table(self, spec: TableSpec) -> Table:
         """Open a table for a job that writes to the warehouse, repairing any interrupted write to it."""
-        return self._open(spec).recover()
+        table = self._open(spec).recover()
+        if table.name not in self._defined:
+            self._definitions("tables").put(f"{spec.layer}.{spec.name}", asdict(spec))
+            self._defined.add(table.name)
+        return table
 
     def read(self, spec: TableSpec) -> DataFrame:
         """A table's rows, for readers that must not write."""
@@ -103,16 +122,35 @@ class Warehouse:
         table.replace(rows, layout=layout)
         return table.read()
 
-    def create_view(self, layer: str, name: str, select: str) -> DataFrame:
-        """Publish a SELECT over the warehouse's tables as a named view, and read it."""
-        view = f"{self.namespace(layer)}.{name}"
-        self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {select}")
-        return self.spark.table(view)
+    def create_view(
+        self, layer: str, name: str, select: str, source: TableSpec, settings: Mapping[str, str] | None = None
+    ) -> DataFrame:
+        """Publish a SELECT from a table, which it calls `source`, as a named view that `open` restores, and read it.
+
+        A view keeps the session `settings` that it was created under.
+        """
+        self.table(source)
+        view = {"layer": layer, "name": name, "select": select, "source": [source.layer, source.name]}
+        view["settings"] = dict(settings or {})
+        rows = self._register_view(**view)
+        self._definitions("views").put(f"{layer}.{name}", view)
+        return rows
 
     def new_model_folder(self, model: str) -> str:
         """Where to save a newly trained model. Earlier versions stay where they are."""
         return f"{self.root}/models/{model}/{uuid.uuid4().hex}"
 
+    def _definitions(self, kind: str) -> Definitions:
+        return Definitions(Folder(self.spark, f"{self.root}/catalog/{kind}"))
+
+    def _register_view(
+        self, layer: str, name: str, select: str, source: Sequence[str], settings: Mapping[str, str]
+    ) -> DataFrame:
+        view, table = f"{self.namespace(layer)}.{name}", f"{self.namespace(source[0])}.{source[1]}"
+        with scoped_settings(self.spark, settings):
+            self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS WITH source AS (SELECT * FROM {table}) {select}")
+            return self.spark.table(view)
+
     def _open(self, spec: TableSpec) -> Table:
         name, place = f"{self.namespace(spec.layer)}.{spec.name}", f"{spec.layer}/{spec.name}"
         return Table(self.spark, spec, name, f"{self.root}/{place}", journals=f"{self.root}/journal/{place}")

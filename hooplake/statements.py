@@ -12,10 +12,15 @@ _FILES = {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
 
 def statement(name: str) -> str:
     """The named statement with everything it uses, ready to run over views named like the feed tables."""
+    return statement_in(_FILES[name])
+
+
+def statement_in(file: Path) -> str:
+    """Like `statement`, for a file that may lie anywhere."""
     bodies: dict[str, str] = {}
-    _gather(name, bodies)
+    _gather(file, bodies)
     tables = ",\n".join(f"{used} AS (\n{body}\n)" for used, body in bodies.items())
-    return f"WITH {tables}\nSELECT * FROM {name}"
+    return f"WITH {tables}\nSELECT * FROM {file.stem}"
 
 
 def has_statement(name: str) -> bool:
@@ -23,10 +28,10 @@ def has_statement(name: str) -> bool:
     return name in _FILES
 
 
-def _gather(name: str, bodies: dict[str, str]) -> None:
-    body = _FILES[name].read_text(encoding="utf-8").strip()
+def _gather(file: Path, bodies: dict[str, str]) -> None:
+    body = file.read_text(encoding="utf-8").strip()
     first_line = body.partition("\n")[0]
     if first_line.startswith(_USES):
         for used in first_line.removeprefix(_USES).split(","):
-            _gather(used.strip(), bodies)
-    bodies.setdefault(name, body)
+            _gather(_FILES[used.strip()], bodies)
+    bodies.setdefault(file.stem, body)

@@ -40,6 +40,14 @@ def test_training_prints_the_held_out_errors(run, capsys, name):
     assert "baseline_log_loss" in capsys.readouterr().out
 
 
+def test_a_game_and_the_marks_are_printed(spark, run, capsys):
+    game_id = spark.table("cli_silver.stg_plays").first().game_id
+    run("game", game_id)
+    assert game_id in capsys.readouterr().out
+    run("inspect", "--show", "200")
+    assert "total_payment" in capsys.readouterr().out
+
+
 def test_an_audit_is_stored(spark, run, rough_feeds):
     run("audit", "validate_plays", "--feeds", rough_feeds)
     assert_matches_sql(spark.table("cli_audit.validate_plays"), statement("validate_plays"), rough_feeds)
@@ -67,6 +75,8 @@ def test_loads_and_upkeep_add_up_to_the_reloaded_lakes(spark, small_feeds, tmp_p
         "load-week --start 2025-04-14",
         "backfill --last 2025-09-30",
         "resume --today 2026-04-30",
+        "nightly-plays --run-date 2025-12-26",
+        "repair",
         "reload-days",
         "reload-games",
         "merge-refetches",

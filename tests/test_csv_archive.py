@@ -1,7 +1,7 @@
 """Reading CSV files by their own headers. The files are made up, and some are broken on purpose."""
 
 from hooplake.sources.crawler import crawl_schema
-from hooplake.sources.csv_archive import archived_gamelogs, rejected_lines
+from hooplake.sources.csv_archive import archived_gamelogs, archived_lines, broken_lines
 from tests.rows import frame, values
 
 
@@ -33,7 +33,7 @@ def test_numbers_that_do_not_fit_are_null(spark):
 def test_a_broken_line_is_set_aside_and_does_not_swallow_the_next(spark):
     archive = files(spark, 'PTS,TEAM_NAME\n1,"cut off\n2,whole\n3\n4,a,b\n5,"open""\n')
     assert values(archived_gamelogs(archive), "pts") == [(2,)]
-    assert values(rejected_lines(archive), "line", "problem") == [
+    assert values(broken_lines(archived_lines(archive)), "line", "problem") == [
         ('1,"cut off', "unclosed quote"),
         ("3", "field count"),
         ("4,a,b", "field count"),

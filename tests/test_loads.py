@@ -1,5 +1,6 @@
 """Reruns, restarts and reloads of the raw lake."""
 
+import os
 from datetime import date
 
 import pyarrow.parquet as pq
@@ -182,13 +183,14 @@ def test_a_lake_with_a_file_per_day_and_game_can_be_taken_over(spark, warehouse,
         folder.mkdir(parents=True, exist_ok=True)
         table = arrow_table("play_feed", events(game_id, 2)).rename_columns({"gameid": "gameId"})
         pq.write_table(table, folder / f"{game_id}.parquet")
+        os.utime(folder / f"{game_id}.parquet", (1, 1))
         (folder / "04.parquet").touch()
     folder = tmp_path / "gamelogs" / "2024-25" / "regular_season"
     folder.mkdir(parents=True)
     (folder / f"{MON}.csv").write_text(f"GAME_ID,MIN,GAME_DATE,SEASON_ID\n01,240.0,{MON},22024\n01,24")
 
     gamelogs.import_day_files(warehouse, str(tmp_path / "gamelogs"))
-    plays.import_game_files(warehouse, str(tmp_path / "plays"))
+    plays.import_game_files(warehouse, str(tmp_path))
     assert landed_games(warehouse) == [("01", MON, 2), ("02", TUE, 2)]
     assert values(warehouse.read(RAW_GAMELOGS), "game_id", "min", "season") == [("01", 240, "2024-25")]
     assert values(spark.table(f"{warehouse.name}_audit.rejected_csv_lines"), "line") == [("01,24",)]

@@ -52,6 +52,7 @@ SPLIT_WHEN_HOT = (
     analytics.scoring_runs,
     analytics.possession_origin_scoring,
     analytics.team_possession_ratings,
+    analytics.substitution_log,
 )
 
 ON_EMPTY_FEEDS = (
@@ -60,6 +61,7 @@ ON_EMPTY_FEEDS = (
     sources.last_ingested_date,
     models.build_warehouse,
     models.payment_summary,
+    models.get_game_plays,
     quality.rows_behind_high_water,
     analytics.league_season_kpis,
     model_steps.default_high_water,

@@ -7,8 +7,10 @@ import pytest
 
 from hooplake import Feeds, Warehouse
 from hooplake.analytics import players, possessions
+from hooplake.ingest.game_folders import GameFolders
 from hooplake.ingest.games import accepted_gamelogs, filed_events, index_games
-from hooplake.operators.joins import keys_of
+from hooplake.ingest.steps import scan_plays_by_game
+from hooplake.operators.joins import Keys, keys_of
 from hooplake.plans import builds, staging
 from hooplake.plans.possessions import possession_flags
 from hooplake.plans.runs import land_feeds
@@ -72,6 +74,24 @@ def test_a_larger_load_still_filters_before_it_shuffles(spark, medium_feeds, pla
     assert re.search(r"Exchange hashpartitioning.*BroadcastHashJoin[^\n]*LeftSemi", plan, re.DOTALL)
 
 
+def test_a_load_shuffles_its_events_once(feeds, plan_of):
+    plan = plan_of(filed_events(feeds.plays, index_games(feeds.gamelogs)))
+    assert shuffles(plan) == ["game_date"]
+
+
+def test_chosen_game_ids_go_into_the_scan(spark, small_feeds, plan_of):
+    assert "In(gameid, [01,02])" in plan_of(scan_plays_by_game(spark, small_feeds, ["01", "02"]))
+
+
+def test_the_search_for_staged_keys_reads_only_the_dates_and_ids_of_its_games(built, plan_of):
+    lake = built.table(RAW_PLAYS)
+    newest = max(lake.partitions(), key=lambda folder: folder.game_date)
+    stored = builds.staged_events(built.table(STAGED_PLAYS), GameFolders(built), Keys(lake.read([newest]), ["gameid"]))
+    pushed = plan_of(stored).partition("PushedFilters")[2]
+    assert f"EqualTo(game_date,{newest.game_date})" in pushed and re.search(r"(In|EqualTo)\(game_id", pushed)
+    assert stored.count() == lake.read([newest]).count()
+
+
 def test_incremental_reads_prune_partitions(built, plan_of):
     lake = built.table(RAW_PLAYS)
     for rows in (builds.dated_from(lake.read(), date(2025, 12, 25)), lake.read([max(lake.partitions())])):

@@ -6,6 +6,7 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from hooplake import Warehouse
 from hooplake.session import materialize, scoped_settings, shared_folder
@@ -56,6 +57,19 @@ def test_an_empty_table_has_no_mark(warehouse):
     assert high_water_mark(warehouse.table(SCORES)) is None
 
 
+def test_any_column_has_a_mark(table):
+    assert (high_water_mark(table, column="score"), high_water_mark(table, [(MON,)], "id")) == (3, "01")
+
+
+def test_replacing_computes_its_rows_once(spark, table):
+    calls = spark.sparkContext.accumulator(0)
+    counted_day = F.udf(lambda day: calls.add(1) or day).asNondeterministic()
+    table.replace(scores(spark, (WED, "04", 4)).withColumn("game_date", counted_day("game_date")))
+    assert (content(table), calls.value) == ([(WED, "04", 4)], 1)
+    table.replace(scores(spark))
+    assert content(table) == []
+
+
 def test_unseen_rows_are_appended_once(spark, table):
     for _ in range(2):
         append_unseen(table, scores(spark, (TUE, "02", 99), (WED, "04", 4)), ["id"])
