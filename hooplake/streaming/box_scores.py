@@ -2,88 +2,89 @@
 
 from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hooplake.functions.seasons import real_date
-from hooplake.operators.joins import keys_of
-from hooplake.operators.versions import latest_row
+from hooplake.operators.joins import Keys
+from hooplake.operators.versions import drop_copies
 from hooplake.plans.builds import never_refetched
 from hooplake.plans.staging import stage_gamelog_feed
-from hooplake.plans.standings import STANDINGS_KEY, season_standings
+from hooplake.plans.standings import STANDINGS_KEY, team_records, with_standing
 from hooplake.schemas import BOX_KEY, FETCH_TIME, GAMELOG_FEED, SEASON, STAGED_GAMELOGS, columns
-from hooplake.sources.incremental import append_unseen, upsert
+from hooplake.session import materialize
+from hooplake.sources.incremental import append_unseen, stored_near
 from hooplake.sources.tables import TableSpec
 from hooplake.sources.warehouse import SILVER, STANDINGS, Warehouse
+from hooplake.streaming.changes import append_changes, change_table
 from hooplake.streaming.runner import arriving, drain
 
-_FETCH_KEY = (*BOX_KEY, "fetched_at")
-
+# `delivery` numbers the update of the standings that took a result in, or that last changed a season.
 TEAM_RESULTS = TableSpec(
     SILVER,
     "team_results",
-    {name: STAGED_GAMELOGS[name] for name in (*BOX_KEY, *STANDINGS_KEY, "wl")} | columns("month string"),
-    partition_by=(*SEASON, "month"),
+    {name: STAGED_GAMELOGS[name] for name in (*BOX_KEY, *STANDINGS_KEY, "wl", "game_date")}
+    | columns("delivery bigint"),
+    partition_by=SEASON,
+    cluster_by=("game_date",),
+    sort_by=("game_date", *BOX_KEY),
 )
-LIVE_STANDINGS = replace(STANDINGS, name="live_standings")
-CURRENT_GAMELOGS = TableSpec(
-    SILVER,
-    "current_gamelogs",
-    GAMELOG_FEED | FETCH_TIME | columns("refetches bigint, month string"),
-    partition_by=("month",),
-)
-SEEN_FETCHES = TableSpec(
-    SILVER,
-    "gamelog_fetches",
-    columns("game_id string, team_id bigint, fetched_at timestamp_ntz, month string"),
-    partition_by=("month",),
+LIVE_STANDINGS = replace(
+    STANDINGS, name="live_standings", columns=STANDINGS.columns | columns("wins bigint, losses bigint, delivery bigint")
 )
+GAMELOG_VERSIONS = change_table(SILVER, "gamelog_versions", GAMELOG_FEED | FETCH_TIME, BOX_KEY)
+
+# The rows that the versions start from are never folded again.
+_FEED_LEVEL = -1
 
 
 def update_standings(warehouse: Warehouse, inbox: str) -> DataFrame:
-    """Store the results of newly arrived box scores once, and rank the seasons they fall in afresh."""
+    """Store the results of newly arrived box scores once, add them to the teams' records, and rank those afresh.
+
+    A replayed batch finds its results under an earlier delivery number if they were added, and so adds nothing.
+    """
     results, standings = warehouse.table(TEAM_RESULTS), warehouse.table(LIVE_STANDINGS)
 
-    def handle(batch: DataFrame) -> None:
-        staged = stage_gamelog_feed(batch).withColumn("month", _month(F.col("game_date")))
-        touched = append_unseen(results, staged, BOX_KEY)
-        seasons = {(each.season_id, each.season_type) for each in touched}
-        months = [each for each in results.partitions() if (each.season_id, each.season_type) in seasons]
-        standings.overwrite_partitions(season_standings(results.read(months)))
+    def handle(batch: DataFrame, _: int) -> None:
+        staged = materialize(stage_gamelog_feed(batch).select(*BOX_KEY, *STANDINGS_KEY, "wl", "game_date"))
+        games, seasons = Keys(staged, ["game_id"]), standings.partitions_of(staged)
+        delivery = (standings.read(seasons).agg(F.max("delivery")).first()[0] or 0) + 1
+        numbered = staged.withColumn("delivery", F.lit(delivery))
+        append_unseen(results, numbered, BOX_KEY, stored_near(results, staged, games))
+
+        added = team_records(stored_near(results, staged, games).where(F.col("delivery") == delivery))
+        records = standings.read(seasons).select(added.columns).union(added).groupBy(*STANDINGS_KEY)
+        totals = records.agg(F.sum("wins").alias("wins"), F.sum("losses").alias("losses"))
+        standings.rewrite(with_standing(totals).withColumn("delivery", F.lit(delivery)), seasons)
 
     drain(warehouse, LIVE_STANDINGS.name, arriving(warehouse.spark, inbox, GAMELOG_FEED), handle)
-    return standings.read()
+    return standings.read().select(*STANDINGS.columns)
 
 
 def update_current_gamelogs(warehouse: Warehouse, inbox: str, gamelogs: DataFrame) -> DataFrame:
-    """Upsert newly arrived refetches. The latest fetch wins whenever it arrives, and fetches are counted.
+    """Take in newly arrived refetches as further versions of their rows, and return `current_gamelogs`.
 
     Until the first refetch is taken in, the table starts over from the distinct rows of `gamelogs`.
     """
-    current, fetches = warehouse.table(CURRENT_GAMELOGS), warehouse.table(SEEN_FETCHES)
-    if not fetches.partitions():
-        first_rows = never_refetched(gamelogs.distinct())
-        current.replace(first_rows.withColumns({"refetches": F.lit(0), "month": _game_month()}))
-
-    def handle(batch: DataFrame) -> None:
-        delivered = batch.select(*_FETCH_KEY).distinct()
-        append_unseen(fetches, delivered.withColumn("month", _month(F.col("fetched_at"))), _FETCH_KEY)
+    versions = warehouse.table(GAMELOG_VERSIONS)
+    if versions.partitions() <= {(str(_FEED_LEVEL),)}:
+        versions.replace(_distinct_versions(never_refetched(gamelogs)).withColumn("level", F.lit(_FEED_LEVEL)))
 
-        key, touched = list(BOX_KEY), keys_of(batch, BOX_KEY)
-        months = current.partitions_of(current.read().join(touched, key, "left_semi"))
-        stored = current.read(months).join(touched, key, "left_semi").select(*batch.columns)
-        counts = fetches.read().join(touched, key, "left_semi").groupBy(key).agg(F.count("*").alias("refetches"))
-        newest = latest_row(stored.unionByName(batch), key, "fetched_at").join(counts, key)
-        upsert(current, newest.withColumn("month", _game_month()), key, also_in=months)
+    def handle(batch: DataFrame, number: int) -> None:
+        append_changes(versions, batch, number, _distinct_versions)
 
-    drain(warehouse, CURRENT_GAMELOGS.name, arriving(warehouse.spark, inbox, GAMELOG_FEED | FETCH_TIME), handle)
-    return current.read().drop("month")
+    drain(warehouse, GAMELOG_VERSIONS.name, arriving(warehouse.spark, inbox, GAMELOG_FEED | FETCH_TIME), handle)
+    return current_gamelogs(warehouse)
 
 
-def _month(moment: Column) -> Column:
-    return F.substring(moment.cast("string"), 1, 7)
+def current_gamelogs(warehouse: Warehouse) -> DataFrame:
+    """Each game and team's latest fetch, whenever it arrived, and its number of `refetches`."""
+    values = [name for name in GAMELOG_FEED if name not in BOX_KEY]
+    rows = warehouse.read(GAMELOG_VERSIONS).groupBy(*BOX_KEY).agg(
+        F.max(F.struct("fetched_at", *values)).alias("latest"),
+        F.size(F.collect_set("fetched_at")).cast("bigint").alias("refetches"),
+    )
+    return rows.select(*BOX_KEY, "latest.*", "refetches").select(*GAMELOG_FEED, "fetched_at", "refetches")
 
 
-def _game_month() -> Column:
-    """Refetches come a day at a time, so partitions by month keep each upsert to a few of them."""
-    return F.coalesce(_month(real_date(F.col("game_date"))), F.lit("undated"))
+def _distinct_versions(rows: DataFrame) -> DataFrame:
+    return drop_copies(rows, (*BOX_KEY, "fetched_at"))

@@ -3,55 +3,63 @@
 An event can only be filed once a box score dates its game, so it waits in `held_plays` until then. A later
 box score may date the game earlier, and the game's events then move to that folder. A stream-stream join
 could do neither: it would keep every event in state for good, and could not take back a row.
+
+The job's own tables are only appended to and are sorted by game, so a batch looks up just its own games.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hooplake.ingest.games import accepted_gamelogs, earliest_filing, filed_events, filings
-from hooplake.operators.joins import counted_lookup, keys_of
+from hooplake.ingest.game_folders import FILING, GameFolders
+from hooplake.ingest.games import accepted_gamelogs, earliest_filing, feed_games, filings
+from hooplake.operators.joins import Keys, counted_lookup
+from hooplake.operators.versions import drop_copies
 from hooplake.schemas import FEED_EVENT_KEY, GAMELOG_FEED, LAKE_FOLDERS, PLAY_FEED, columns
-from hooplake.session import materialize
-from hooplake.sources.incremental import append_unseen
-from hooplake.sources.tables import Table, TableSpec
+from hooplake.sources.incremental import append_unseen, stored_near
 from hooplake.sources.warehouse import RAW, RAW_PLAYS, Warehouse
-from hooplake.streaming.runner import arriving, drain, game_bucket
+from hooplake.streaming.changes import append_changes, change_table
+from hooplake.streaming.runner import arriving, drain
 
-# Every folder that some box score asked for. A replayed batch may add a row again, which does no harm.
-GAME_FILINGS = TableSpec(
+# Folders that box scores asked for. A game's earliest one counts.
+GAME_FILINGS = change_table(
     RAW,
     "game_filings",
     columns("game_id string, orig_season_id bigint, game_date string, season string, season_type string"),
+    ["game_id"],
 )
-HELD_PLAYS = TableSpec(
-    RAW, "held_plays", PLAY_FEED | columns("bucket int"), partition_by=("bucket",), sort_by=FEED_EVENT_KEY
-)
+HELD_PLAYS = change_table(RAW, "held_plays", PLAY_FEED, FEED_EVENT_KEY)
+# Games whose held events have reached the lake. Those events leave `held_plays` when it is next folded.
+RELEASED_GAMES = change_table(RAW, "released_games", columns("gameid string"), ["gameid"])
 
 
 def land_arrivals(warehouse: Warehouse, gamelog_inbox: str, play_inbox: str) -> None:
     """Land or hold every newly arrived event, and release the held events of newly dated games."""
-    spark = warehouse.spark
-    lake, held, known = (warehouse.table(spec) for spec in (RAW_PLAYS, HELD_PLAYS, GAME_FILINGS))
+    spark, folders = warehouse.spark, GameFolders(warehouse)
+    known, held, released = (warehouse.table(spec) for spec in (GAME_FILINGS, HELD_PLAYS, RELEASED_GAMES))
     box_scores = filings(accepted_gamelogs(arriving(spark, gamelog_inbox, GAMELOG_FEED)))
     both = box_scores.unionByName(arriving(spark, play_inbox, PLAY_FEED), allowMissingColumns=True)
 
-    def handle(batch: DataFrame) -> None:
+    def handle(batch: DataFrame, number: int) -> None:
         events = batch.where(F.col("gameid").isNotNull()).select(*PLAY_FEED)
-        known.append(batch.where(F.col("game_id").isNotNull()).select(*GAME_FILINGS.columns).distinct())
-        touched = keys_of(batch.select(F.coalesce("game_id", "gameid").alias("game_id")), ["game_id"])
-        candidates = materialize(known.read().join(touched, "game_id", "left_semi"))
-        games = earliest_filing(candidates)
-        dated = counted_lookup(games.select(F.col("game_id").alias("gameid"), *LAKE_FOLDERS))
+        append_changes(known, batch.select(box_scores.columns).dropna(subset="game_id"), number, earliest_filing)
+        touched = Keys(batch.select(F.coalesce("gameid", "game_id").alias("gameid")), ["gameid"])
+        asked = touched.pick(known.read().withColumn("gameid", F.col("game_id"))).select(box_scores.columns)
+        dated = counted_lookup(earliest_filing(asked).withColumnRenamed("game_id", "gameid").select(FILING))
+        folders.move(dated, folders.stored(touched))
 
         # Events reach the lake before they leave the hold, so a stop in between loses nothing.
-        _refile(lake, candidates, dated)
-        released = held.read().join(dated, "gameid", "left_semi")
-        append_unseen(lake, filed_events(events.unionByName(released.drop("bucket")), games), FEED_EVENT_KEY)
-        buckets = held.partitions_of(released)
-        if buckets:
-            held.rewrite(held.read(buckets).join(dated, "gameid", "left_anti"), buckets)
-        undated = events.join(dated, "gameid", "left_anti").distinct()
-        append_unseen(held, undated.withColumn("bucket", game_bucket("gameid")), FEED_EVENT_KEY)
+        waiting = touched.pick(held.read()).join(touched.pick(released.read()), "gameid", "left_anti")
+        due = waiting.join(dated, "gameid", "left_semi").select(*PLAY_FEED)
+        landing = counted_lookup(dated.join(events.union(due).select("gameid").distinct(), "gameid"))
+        folders.note(landing)
+        filed = feed_games(events.union(due)).join(landing).rows()
+        append_unseen(folders.lake, filed, FEED_EVENT_KEY, stored_near(folders.lake, landing, touched))
+        append_changes(released, due.select("gameid"), number, DataFrame.distinct)
+        append_changes(held, events.join(dated, "gameid", "left_anti"), number, still_held)
+
+    def still_held(events: DataFrame) -> DataFrame:
+        gone = Keys(events, ["gameid"]).pick(released.read())
+        return drop_copies(events.join(gone, "gameid", "left_anti"), FEED_EVENT_KEY)
 
     drain(warehouse, "land_arrivals", both, handle)
 
@@ -59,19 +67,7 @@ def land_arrivals(warehouse: Warehouse, gamelog_inbox: str, play_inbox: str) ->
 def landing_status(warehouse: Warehouse) -> DataFrame:
     """Per game: whether it is 'landed' or 'held', its folder if it has one, and its number of events."""
     landed = warehouse.read(RAW_PLAYS).select("gameid", F.lit("landed").alias("status"), *LAKE_FOLDERS)
-    held = warehouse.read(HELD_PLAYS).select("gameid", F.lit("held").alias("status"))
+    waiting = warehouse.read(HELD_PLAYS).join(warehouse.read(RELEASED_GAMES), "gameid", "left_anti")
+    held = waiting.select(*FEED_EVENT_KEY).distinct().select("gameid", F.lit("held").alias("status"))
     games = landed.unionByName(held, allowMissingColumns=True).groupBy(*landed.columns)
     return games.agg(F.count("*").alias("events"))
-
-
-def _refile(lake: Table, candidates: DataFrame, dated: DataFrame) -> None:
-    """Move the games that landed under a filing which an earlier one has since replaced."""
-    placed = ["gameid", *LAKE_FOLDERS]
-    outdated = candidates.withColumnRenamed("game_id", "gameid").join(dated, placed, "left_anti")
-    suspects = lake.partitions_of(outdated) & lake.partitions()
-    misfiled = lake.read(suspects).join(outdated, placed, "left_semi")
-    sources = lake.partitions_of(misfiled) if suspects else set()
-    if sources:
-        moved = misfiled.drop(*LAKE_FOLDERS).join(dated, "gameid")
-        folders = sources | lake.partitions_of(moved)
-        lake.rewrite(lake.read(folders).join(outdated, placed, "left_anti").unionByName(moved), folders)

@@ -4,15 +4,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hooplake.functions.events import HOME, VISITOR, is_clutch_time, running_score
-from hooplake.operators.joins import keys_of
+from hooplake.ingest.game_folders import GameFolders
+from hooplake.ingest.games import index_games
+from hooplake.operators.joins import Keys, broadcast_if_small
 from hooplake.operators.sequences import Sequences
+from hooplake.operators.versions import drop_copies, latest_row
+from hooplake.plans.builds import staged_events
 from hooplake.plans.possessions import CONTEXT_INPUTS, with_possession_ends
-from hooplake.plans.staging import stage_play_feed
+from hooplake.plans.staging import with_staged_play_columns
 from hooplake.schemas import EVENT_KEY, EVENT_ORDER, FEED_EVENT_ORDER, PLAY_FEED, columns
-from hooplake.sources.incremental import append_unseen, upsert
+from hooplake.session import materialize
+from hooplake.sources.incremental import append_unseen, stored_near
 from hooplake.sources.tables import TableSpec
 from hooplake.sources.warehouse import GOLD, SILVER, STAGED_PLAYS, Warehouse
-from hooplake.streaming.runner import arriving, drain, game_bucket
+from hooplake.streaming.changes import append_changes, change_table
+from hooplake.streaming.runner import arriving, drain
 
 _CLOCK = ("quarter", "minutes_left")
 
@@ -26,33 +32,37 @@ LIVE_EVENTS = TableSpec(
     cluster_by=("game_date",),
     sort_by=("game_date", *EVENT_KEY),
 )
-POSSESSION_COUNTS = TableSpec(
+# A game's row with the most events is its current one.
+POSSESSION_COUNTS = change_table(
     GOLD,
     "possession_counts",
     columns(
         """game_id string, events bigint, possessions bigint, home_possessions bigint, away_possessions bigint,
-        clutch_possessions bigint, month string"""
+        clutch_possessions bigint"""
     ),
-    partition_by=("month",),
+    ["game_id"],
 )
-# The last two columns before the bucket say which event the score comes from.
-SCOREBOARD = TableSpec(
+# The last two columns say which event the score comes from.
+SCOREBOARD = change_table(
     GOLD,
     "scoreboard",
     columns(
         """gameid string, actionnumber bigint, period bigint, clock string, home_score bigint, away_score bigint,
-        actionid bigint, scored_actionnumber bigint, scored_actionid bigint, bucket int"""
+        actionid bigint, scored_actionnumber bigint, scored_actionid bigint"""
     ),
-    partition_by=("bucket",),
+    ["gameid"],
 )
 
 
 def update_staged_plays(warehouse: Warehouse, inbox: str, gamelogs: DataFrame) -> DataFrame:
     """Stage the play-by-play files that arrived since the last run, however old their games."""
-    staged = warehouse.table(STAGED_PLAYS)
+    staged, folders = warehouse.table(STAGED_PLAYS), GameFolders(warehouse)
 
-    def handle(batch: DataFrame) -> None:
-        append_unseen(staged, _staged(batch, gamelogs), EVENT_KEY)
+    def handle(batch: DataFrame, _: int) -> None:
+        games = Keys(batch, ["gameid"])
+        index = _index_of(games, gamelogs)
+        folders.note(index.withColumnRenamed("game_id", "gameid"))
+        append_unseen(staged, _staged(batch, index, games), EVENT_KEY, staged_events(staged, folders, games))
 
     drain(warehouse, STAGED_PLAYS.name, arriving(warehouse.spark, inbox, PLAY_FEED), handle)
     return staged.read()
@@ -75,34 +85,47 @@ def update_possession_counts(warehouse: Warehouse, inbox: str, gamelogs: DataFra
     """Recount the games that got new events. A late event can change its neighbours' flags."""
     events, counts = warehouse.table(LIVE_EVENTS), warehouse.table(POSSESSION_COUNTS)
 
-    def handle(batch: DataFrame) -> None:
-        arrived = _staged(batch, gamelogs).withColumn("month", F.substring("game_date", 1, 7))
-        months = append_unseen(events, arrived, EVENT_KEY)
-        touched = keys_of(batch.withColumnRenamed("gameid", "game_id"), ["game_id"])
-        games = Sequences.of(events.read(months).join(touched, "game_id", "left_semi"), ["game_id"], EVENT_ORDER)
-        upsert(counts, count_possessions(games, "month"), ["game_id"])
+    def handle(batch: DataFrame, number: int) -> None:
+        games, month = Keys(batch, ["gameid"]).named("game_id"), F.substring("game_date", 1, 7)
+        index = _index_of(games, gamelogs).withColumn("month", month)
+        append_unseen(events, _staged(batch, index, games), EVENT_KEY, stored_near(events, index, games))
+        whole_games = Sequences.of(stored_near(events, index, games), ["game_id"], EVENT_ORDER)
+        append_changes(counts, count_possessions(whole_games), number, _current_counts)
 
     drain(warehouse, POSSESSION_COUNTS.name, arriving(warehouse.spark, inbox, PLAY_FEED), handle)
-    return counts.read().drop("month")
+    return _current_counts(counts.read().drop("level"))
 
 
 def update_scoreboard(warehouse: Warehouse, inbox: str) -> DataFrame:
-    """Move each game's clock and score on to its latest event by number, whatever the order of arrival."""
+    """Add the latest clock and score that each newly arrived game shows, and return the `scoreboard`."""
     board = warehouse.table(SCOREBOARD)
 
-    def handle(batch: DataFrame) -> None:
-        arrived = _latest_readings(_readings(batch))
-        stored = board.read(board.partitions_of(arrived)).join(keys_of(batch, ["gameid"]), "gameid", "left_semi")
-        upsert(board, _latest_readings(arrived.unionByName(stored)), ["gameid"])
+    def handle(batch: DataFrame, number: int) -> None:
+        append_changes(board, _readings(batch), number, _latest_readings)
 
     drain(warehouse, SCOREBOARD.name, arriving(warehouse.spark, inbox, PLAY_FEED), handle)
-    return board.read().select("gameid", "actionnumber", "period", "clock", "home_score", "away_score")
+    return scoreboard(warehouse)
+
+
+def scoreboard(warehouse: Warehouse) -> DataFrame:
+    """Each game's clock and score at its latest event by number, whatever the order of arrival."""
+    latest = _latest_readings(warehouse.read(SCOREBOARD))
+    return latest.select("gameid", "actionnumber", "period", "clock", "home_score", "away_score")
+
+
+def _index_of(games: Keys, gamelogs: DataFrame) -> DataFrame:
+    """The folders of a batch's games. Only their own box scores are indexed."""
+    return materialize(index_games(games.named("game_id").pick(gamelogs)).drop("orig_season_id"))
+
+
+def _staged(batch: DataFrame, index: DataFrame, games: Keys) -> DataFrame:
+    """The batch's distinct staged events. They leave partitioned by their key, as the search for it needs them."""
+    dated = broadcast_if_small(index.withColumnRenamed("season", "season_id"), games.count)
+    return drop_copies(with_staged_play_columns(batch).join(dated, "game_id"), EVENT_KEY)
 
 
-def _staged(batch: DataFrame, gamelogs: DataFrame) -> DataFrame:
-    """The batch's distinct staged events. Only the box scores of its own games are indexed to date them."""
-    games = keys_of(batch.withColumnRenamed("gameid", "game_id"), ["game_id"])
-    return stage_play_feed(gamelogs.join(games, "game_id", "left_semi"), batch).rows()
+def _current_counts(counts: DataFrame) -> DataFrame:
+    return latest_row(counts, ["game_id"], "events")
 
 
 def _readings(plays: DataFrame) -> DataFrame:
@@ -125,4 +148,4 @@ def _latest_readings(readings: DataFrame) -> DataFrame:
         F.max(F.struct(*FEED_EVENT_ORDER, "period", "clock")).alias("event"),
         F.max(F.struct("scored_actionnumber", "scored_actionid", "home_score", "away_score")).alias("score"),
     )
-    return games.select("gameid", "event.*", "score.*", game_bucket("gameid").alias("bucket"))
+    return games.select("gameid", "event.*", "score.*")

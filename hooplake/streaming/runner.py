@@ -10,8 +10,7 @@ grow for ever. Only aggregates with few keys use streaming state.
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from hooplake.schemas import Columns, ddl
@@ -19,14 +18,12 @@ from hooplake.session import scoped_settings
 from hooplake.sources.tables import TableSpec
 from hooplake.sources.warehouse import Warehouse
 
-Handler = Callable[[DataFrame], None]
+# Takes a batch and its number, which counts from 0 and is the same when the batch is replayed.
+Handler = Callable[[DataFrame, int], None]
 
 # A long backlog is taken in batches of this size, so that a stop costs one batch and not the backlog.
 MAX_BATCH_BYTES = 256 * 2**30
 
-# Tables of games without a date are partitioned by a hash of the id, so an update rewrites a part of them.
-GAME_BUCKETS = 16
-
 # Rows are aggregated before they reach the state, so a few partitions are plenty for a few keys.
 _STATE_PARTITIONS = 4
 
@@ -38,11 +35,6 @@ def arriving(spark: SparkSession, folder: str, declared: Columns) -> DataFrame:
     return reader.option("maxFileAge", "36500d").parquet(folder, recursiveFileLookup=True)
 
 
-def game_bucket(game_id: str) -> Column:
-    """The partition of a game in a table that is bucketed by id."""
-    return F.pmod(F.xxhash64(game_id), F.lit(GAME_BUCKETS))
-
-
 def drain(warehouse: Warehouse, job: str, stream: DataFrame, handle: Handler) -> None:
     """Hand everything that `job` has not processed yet to `handle`, batch by batch, then return."""
     _start(warehouse, job, stream.writeStream, handle).awaitTermination()
@@ -52,16 +44,17 @@ def drain_aggregate(warehouse: Warehouse, layer: str, table: str, totals: DataFr
     """Keep a streaming aggregate with few keys in a table, which every batch replaces whole."""
     stored = warehouse.table(TableSpec(layer, table, dict(totals.dtypes)))
     with scoped_settings(totals.sparkSession, {"spark.sql.shuffle.partitions": str(_STATE_PARTITIONS)}):
-        query = _start(warehouse, table, totals.writeStream.outputMode("complete"), stored.replace)
+        writer = totals.writeStream.outputMode("complete")
+        query = _start(warehouse, table, writer, lambda batch, _: stored.replace(batch))
     query.awaitTermination()
     return stored.read()
 
 
 def _start(warehouse: Warehouse, job: str, writer: DataStreamWriter, handle: Handler) -> StreamingQuery:
-    def handle_batch(batch: DataFrame, _: int) -> None:
+    def handle_batch(batch: DataFrame, number: int) -> None:
         # Stateful streams switch adaptive execution off, but table writes rely on it to size their files.
         with scoped_settings(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
-            handle(batch)
+            handle(batch, number)
 
     checkpoint = f"{warehouse.root}/checkpoints/{job}"
     return writer.foreachBatch(handle_batch).trigger(availableNow=True).start(checkpointLocation=checkpoint)

@@ -6,10 +6,10 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from hooplake.sources.feeds import Feeds
 from hooplake.statements import statement
-from hooplake.streaming import box_scores, landing, plays, totals
+from hooplake.streaming import box_scores, changes, landing, plays, totals
 from tests.compare import assert_matches_sql
 from tests.faults import stopping
-from tests.rows import box, deliver, events, values
+from tests.rows import box, data_files, deliver, events, fetched, frame, values
 
 # The statement of the final table, its input stream, its job, and whether the job also reads the box scores.
 STREAMS = [
@@ -73,8 +73,39 @@ def test_events_wait_for_their_game_and_follow_its_earliest_date(warehouse, tmp_
 
     unknown = ("02", "held", None, None, 1)
     assert arrive(new_events=events("01", 2) + events("02", 1)) == [("01", "held", None, None, 2), unknown]
-    with stopping("rewrite", "held_plays"):
+    with stopping("append", "released_games"):
         arrive([box("01", 1, "2024-10-02")], events("01", 3))
     with stopping("overwrite_partitions", "plays", losing_partitions=True):
         arrive([box("01", 2, "2024-09-30")])
     assert arrive() == [("01", "landed", "2023-24", "2024-09-30", 3), unknown]
+
+
+def test_a_small_delivery_leaves_the_files_of_a_large_table_alone(spark, warehouse, tmp_path):
+    ids = [f"{number:06}" for number in range(20_000)]
+    gamelogs = frame(spark, "gamelog_feed", [box(game, 1, wl="W") for game in ids])
+
+    def arrive(games, count):
+        inbox = deliver(tmp_path / "plays", "play_feed", [row for game in games for row in events(game, count)])
+        boxes = [box(game, count, wl="W") for game in games]
+        refetches = deliver(tmp_path / "refetches", "gamelog_refetch", fetched(boxes, count))
+        landing.land_arrivals(warehouse, deliver(tmp_path / "no boxes", "gamelog_feed", []), inbox)
+        plays.update_possession_counts(warehouse, inbox, gamelogs)
+        box_scores.update_current_gamelogs(warehouse, refetches, gamelogs)
+        standings = box_scores.update_standings(warehouse, deliver(tmp_path / "boxes", "gamelog_feed", boxes))
+        return plays.update_scoreboard(warehouse, inbox), standings
+
+    arrive(ids, 1)
+    before = {path: time for path, time in data_files(warehouse.root).items() if "live_standings" not in path}
+    board, standings = arrive(ids[::334], 2)
+    assert before.items() <= data_files(warehouse.root).items()
+    assert warehouse.read(plays.SCOREBOARD).count() == 20_060
+    assert values(board.groupBy("actionnumber").count(), "*") == [(1, 19_940), (2, 60)]
+    assert values(standings, "rnk", "wl_record") == [(1, "20000-0"), (2, "60-0")]
+
+
+def test_appended_changes_are_folded_into_levels(warehouse, tmp_path, monkeypatch):
+    monkeypatch.setattr(changes, "BATCHES_PER_LEVEL", 2)
+    for count in range(1, 6):
+        board = plays.update_scoreboard(warehouse, deliver(tmp_path / "inbox", "play_feed", events("01", count)))
+        assert values(board, "actionnumber") == [(count,)]
+    assert values(warehouse.read(plays.SCOREBOARD), "level", "actionnumber") == [(0, 5), (2, 4)]
