@@ -7,6 +7,7 @@ import pytest
 
 from hooplake import Warehouse, build_session
 from hooplake.session import scoped_settings
+from tests.compare import assert_same_rows
 from tests.rough_feeds import TIGHT_LIMITS, rough_tables
 from tests.rows import write_feeds
 
@@ -50,6 +51,16 @@ def empty_feeds(tmp_path_factory):
     return write_feeds(tmp_path_factory.mktemp("empty"), {})
 
 
+@pytest.fixture
+def expect(spark, tmp_path):
+    """Asserts that a query returns certain rows over a folder of feeds with only the given tables filled."""
+
+    def check(query, rows, **tables):
+        assert_same_rows(query(spark, write_feeds(tmp_path, tables)).collect(), rows)
+
+    return check
+
+
 @pytest.fixture
 def warehouse(spark):
     return Warehouse.scratch(spark)

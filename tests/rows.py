@@ -54,6 +54,13 @@ def events(game_id: str, count: int, **values) -> list[dict]:
     return [event(game_id, number, **values) for number in range(1, count + 1)]
 
 
+def script(game_id: str, *steps: tuple) -> list[dict]:
+    """A game's events, numbered from 1. Each step is an action, a side, and perhaps a dictionary of more values."""
+    return [
+        event(game_id, number, action, side, **dict(*more)) for number, (action, side, *more) in enumerate(steps, 1)
+    ]
+
+
 def fetched(rows: Iterable[dict], day: int) -> list[dict]:
     """The rows as refetched on a day of May 2026."""
     return [{**row, "fetched_at": datetime(2026, 5, day)} for row in rows]
