@@ -16,7 +16,7 @@ def statement(name: str) -> str:
 
 
 def statement_in(file: Path) -> str:
-    """Like `statement`, for a file that may lie anywhere."""
+    """Like `statement`, for a file that lies elsewhere. It may also use the files beside it."""
     bodies: dict[str, str] = {}
     _gather(file, bodies)
     tables = ",\n".join(f"{used} AS (\n{body}\n)" for used, body in bodies.items())
@@ -32,6 +32,6 @@ def _gather(file: Path, bodies: dict[str, str]) -> None:
     body = file.read_text(encoding="utf-8").strip()
     first_line = body.partition("\n")[0]
     if first_line.startswith(_USES):
-        for used in first_line.removeprefix(_USES).split(","):
-            _gather(_FILES[used.strip()], bodies)
+        for used in first_line.removeprefix(_USES).replace(",", " ").split():
+            _gather(_FILES.get(used) or file.with_stem(used), bodies)
     bodies.setdefault(file.stem, body)
