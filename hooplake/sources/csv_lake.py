@@ -27,12 +27,16 @@ def parsed_lines(lake: Table, partitions: Collection[Partition]) -> DataFrame:
     a file lacks are null, and undeclared ones are ignored.
     """
     levels = "/".join(f"{name}={{}}" for name in LAKE_FOLDERS)
-    reader = lake.spark.read.schema(ddl(dict.fromkeys(("value", *LAKE_FOLDERS), "string")))
     folders = [f"{lake.location}/{levels.format(*partition)}" for partition in partitions]
-    files = reader.option("basePath", lake.location).text(folders, wholetext=True)
+    schema = ddl(dict.fromkeys(("value", *LAKE_FOLDERS), "string"))
+    if folders:
+        reader = lake.spark.read.schema(schema).option("basePath", lake.location)
+        files = reader.text(folders, wholetext=True).withColumn("file_path", file_path())
+    else:
+        files = lake.spark.createDataFrame([], f"{schema}, file_path string").limit(0)
 
     text = F.concat(F.regexp_replace("value", r"\A\x{FEFF}", ""), F.lit("\n"))
     records = F.regexp_extract_all(text, F.lit(_RECORD), 1)
     lines = F.array_remove(F.transform(records, lambda line: F.regexp_replace(line, r"\r\z", "")), "").alias("lines")
-    opened = with_header(files.select(file_path().alias("file_path"), *LAKE_FOLDERS, lines))
+    opened = with_header(files.select("file_path", *LAKE_FOLDERS, lines))
     return typed_lines(opened, lake.spec.data_columns, ("file_path", *LAKE_FOLDERS), spread=False, plain_decimals=False)
