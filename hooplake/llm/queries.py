@@ -27,11 +27,10 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def toxicity_severity(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's expected severity, on the scale of the labels' `toxic` grades."""
+    """Every document's expected severity from 0 to 3. The labels say only whether a document is toxic."""
     documents = read_table(spark, folder, "documents")
     labels = read_table(spark, folder, "labels").select("doc_id", F.col("toxic").alias("grade"))
-    highest = labels.agg(F.greatest(F.max("grade"), F.lit(1))).first()[0]
-    return fit_toxicity(documents, labels, grades=highest + 1).score(documents)
+    return fit_toxicity(documents, labels, grades=2, split_highest=3).score(documents)
 
 
 def katz_scores(spark: SparkSession, folder: str) -> DataFrame:

@@ -53,13 +53,17 @@ def fit_toxicity(
     documents: DataFrame,
     labels: DataFrame,
     grades: int,
+    split_highest: int = 1,
     max_examples: int = 30_000,
     max_features: int = 4_096,
-    l1: float = 0.1,
+    l1: float = 0.3,
     dropout: float = 0.5,
 ) -> ToxicityModel:
     """Learn from `labels`, which give a `doc_id` a `grade` from 0 (harmless) to `grades` - 1.
 
+    Labels are often coarser than the scale that is wanted, such as a plain yes or no. `split_highest` divides the
+    highest grade into so many equally large ones, by how much evidence a first fit finds in each example.
+
     At most `max_examples` labelled documents are used, chosen by hash. Spark first finds the `max_features`
     features that go most clearly with high grades. Only those are collected, and the L1 penalty keeps few of them.
     Each example is also shown with a `dropout` share of its features hidden. Otherwise insults that come in packs
@@ -68,8 +72,8 @@ def fit_toxicity(
     Labels that are null, out of range or without a document are ignored, and copies with one grade count once.
     Without any example all grades are equally likely.
     """
-    if grades < 2:
-        raise ValueError("There must be at least two grades")
+    if grades < 2 or split_highest < 1:
+        raise ValueError("grades must be at least 2, and split_highest at least 1")
     usable = labels.select("doc_id", F.col("grade").cast("int")).dropna().where(F.col("grade").between(0, grades - 1))
     chosen = F.broadcast(bounded_sample(usable, max_examples, usable.count(), "doc_id", "grade"))
     graded = documents.select("doc_id", "text").join(chosen, "doc_id").select("text", "grade").distinct()
@@ -79,9 +83,16 @@ def fit_toxicity(
         encode = per_text(lambda texts: _present(texts, features).to_arrow(), SPARSE_ROW, "text")
         sample = bounded_sample(examples, max_examples, count, encode.alias("row"), "grade").toArrow()
     rows = SparseRows.from_arrow(sample["row"]).thinned(_COPIES, dropout)
-    targets = np.eye(grades)[np.tile(sample["grade"].to_numpy(), _COPIES)] / _COPIES
-    regression = CumulativeLink.fit(rows, targets, len(features), l1=l1, l2=l1 / 100)
-    return ToxicityModel(features, regression)
+    grade = np.tile(sample["grade"].to_numpy(), _COPIES)
+
+    def fit(scale: int, on_scale: np.ndarray) -> CumulativeLink:
+        return CumulativeLink.fit(rows, np.eye(scale)[on_scale] / _COPIES, len(features), l1=l1, l2=l1 / 100)
+
+    if split_highest > 1 and (is_highest := grade == grades - 1).any():
+        evidence = rows.dot(fit(grades, grade).weights)
+        cuts = np.quantile(evidence[is_highest], np.arange(1, split_highest) / split_highest)
+        grade = grade + is_highest * np.searchsorted(cuts, evidence)
+    return ToxicityModel(features, fit(grades + split_highest - 1, grade))
 
 
 def _telling_features(examples: DataFrame, shares_above: list[float], limit: int) -> np.ndarray:

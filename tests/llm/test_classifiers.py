@@ -81,8 +81,8 @@ def test_toxicity_without_examples_or_documents(spark):
 def test_toxicity_on_held_out_labels(spark, data_root):
     documents, labels = (queries.read_table(spark, str(data_root / "sf0.1"), name) for name in ("documents", "labels"))
     labels = labels.select("doc_id", F.col("toxic").alias("grade"))
-    scored = fit_toxicity(documents, labels.where("doc_id % 4 > 0"), grades=2).score(documents).drop("grade")
-    held_out = scored.join(labels.where("doc_id % 4 = 0"), "doc_id")
+    model = fit_toxicity(documents, labels.where("doc_id % 4 > 0"), grades=2, split_highest=3)
+    held_out = model.score(documents).drop("grade").join(labels.where("doc_id % 4 = 0"), "doc_id")
     flagged = dict(held_out.groupBy("grade").agg(F.avg(F.col("toxic").cast("int"))).collect())
     assert flagged[1] > 0.9 and flagged[0] < 0.01
 
@@ -111,4 +111,4 @@ def test_the_quality_query_agrees_with_labels_that_it_never_reads(spark, medium_
 def test_the_toxicity_query_scores_every_document(spark, small_feeds):
     severities = [row.severity for row in queries.toxicity_severity(spark, small_feeds).collect()]
     assert len(severities) == queries.read_table(spark, small_feeds, "documents").count()
-    assert 0 <= min(severities) < 0.5 < max(severities) <= 1
+    assert 0 <= min(severities) < 0.5 and 2 < max(severities) <= 3
