@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hooplake.ingest.game_folders import GameFolders
 from hooplake.operators.joins import broadcast_if_small
 from hooplake.schemas import LAKE_FOLDERS
 from hooplake.session import materialize
@@ -34,6 +35,7 @@ def compact(warehouse: Warehouse, events_per_file: int = EVENTS_PER_FILE) -> Dat
     before = materialize(folder_sizes(lake))
     needed = before.withColumn("needed", F.ceil(F.col("events") / events_per_file))
     _rewrite_folders(lake, needed.where(F.col("files") > F.col("needed")))
+    GameFolders(warehouse).compact()
 
     games = lake.read().groupBy(*LAKE_FOLDERS).agg(F.count_distinct("gameid").alias("games"))
     after = folder_sizes(lake).withColumnRenamed("files", "files_after")

@@ -5,6 +5,7 @@ a game's folder *before* it writes events there. The notes may therefore name fo
 or has left, but they never miss one. They take one narrow row per game, sorted by id.
 """
 
+from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -14,7 +15,7 @@ from hooplake.operators.joins import Keys, counted_lookup
 from hooplake.operators.versions import drop_copies
 from hooplake.schemas import FEED_EVENT_KEY, LAKE_FOLDERS
 from hooplake.session import materialize
-from hooplake.sources.tables import TableSpec
+from hooplake.sources.tables import Partition, TableSpec
 from hooplake.sources.warehouse import RAW, RAW_PLAYS, Warehouse
 
 FILING = ["gameid", *LAKE_FOLDERS]
@@ -28,16 +29,20 @@ def earliest_folders(filings: DataFrame) -> DataFrame:
 
 
 class GameFolders:
-    """The notes of one warehouse. A lake that has none yet is surveyed when they are opened."""
+    """The notes of one warehouse. Lake folders that they know nothing of are surveyed when they are opened."""
 
     def __init__(self, warehouse: Warehouse):
         self.lake, self._notes = warehouse.table(RAW_PLAYS), warehouse.table(GAME_FOLDERS)
-        if self.lake.partitions() and not self._notes.read().inputFiles():
-            self.survey()
+        if (landed := self.lake.partitions()) and (unknown := landed - self.lake.partitions_of(self._notes.read())):
+            self.survey(unknown)
 
-    def survey(self) -> None:
-        """Note the games that something else put in the lake. It scans the lake's id column."""
-        self.note(self.lake.read().select(FILING).subtract(self._notes.read()))
+    def survey(self, folders: Collection[Partition] | None = None) -> None:
+        """Note the games that something else put in these folders, or in any. It scans their id column."""
+        self.note(self.lake.read(folders).select(FILING).distinct().subtract(self._notes.read()))
+
+    def compact(self) -> None:
+        """Gather the small files that each run adds, and drop repeated notes."""
+        self._notes.rewrite(self._notes.read().distinct(), ())
 
     def note(self, filings: DataFrame) -> None:
         """Record folders that games are about to be written to. Noting one again does no harm."""

@@ -14,8 +14,8 @@ def game_plays(warehouse: Warehouse, game_id: str) -> DataFrame:
 
     The game's noted folders say which season and date to read, and the id is pushed into both scans.
     """
-    noted = warehouse.read(GAME_FOLDERS).where(F.col("gameid") == game_id).distinct().collect()
-    filed = F.col("season_id").isin([each.season for each in noted]) & F.col("game_date").isin(
-        [each.game_date for each in noted]
-    )
-    return with_position(warehouse.read(STAGED_PLAYS).where(filed & (F.col("game_id") == game_id)), EVENT_ORDER)
+    plays = warehouse.read(STAGED_PLAYS).where(F.col("game_id") == game_id)
+    if noted := warehouse.read(GAME_FOLDERS).where(F.col("gameid") == game_id).distinct().collect():
+        seasons, dates = [each.season for each in noted], [each.game_date for each in noted]
+        plays = plays.where(F.col("season_id").isin(seasons) & F.col("game_date").isin(dates))
+    return with_position(plays, EVENT_ORDER)

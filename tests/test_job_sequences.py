@@ -8,7 +8,6 @@ import pyarrow.parquet as pq
 
 from hooplake import Warehouse
 from hooplake.ingest import gamelogs, plays
-from hooplake.ingest.game_folders import GameFolders
 from hooplake.ingest.games import filed_events, index_games
 from hooplake.ingest.repair import repair_lake
 from hooplake.plans import builds, runs
@@ -74,9 +73,11 @@ def test_a_game_that_another_tool_filed_twice_is_staged_once(warehouse):
         file_behind_the_loads(game_id, day)
     builds.build_staged_plays(warehouse)
     file_behind_the_loads("01", "2024-10-02")
-    GameFolders(warehouse).survey()
-    builds.build_staged_plays(warehouse)
-    assert games_in(warehouse, STAGED_PLAYS) == [("01", "2024-09-29", 2), ("02", "2024-10-01", 2)]
+    file_behind_the_loads("03", "2024-10-03")
+    for _ in range(2):
+        builds.build_staged_plays(warehouse)
+    staged = [("01", "2024-09-29", 2), ("02", "2024-10-01", 2), ("03", "2024-10-03", 2)]
+    assert games_in(warehouse, STAGED_PLAYS) == staged
 
 
 def test_an_import_a_stopped_repair_and_a_restage(warehouse, tmp_path):
