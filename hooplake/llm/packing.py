@@ -17,13 +17,13 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hooplake.llm.arrays import lists, offsets_of
 from hooplake.llm.text import chunks
-from hooplake.llm.tokens import Vocabulary
+from hooplake.llm.tokens import Encoder, Vocabulary
 
 ID_BYTES = 4
 
@@ -59,7 +59,8 @@ def pack_sequences(
     """
     if capacity < 1 or max_slack < 0:
         raise ValueError("capacity must be positive, and max_slack must not be negative")
-    pack = partial(_pack_partition, vocabulary=vocabulary, capacity=capacity, max_slack=max_slack)
+    encoder = documents.sparkSession.sparkContext.broadcast(Encoder(vocabulary))
+    pack = partial(_pack_partition, encoder=encoder, capacity=capacity, max_slack=max_slack)
     return documents.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(pack, _SEQUENCES)
 
 
@@ -107,21 +108,20 @@ def _tokens_in(sequence: list[Piece]) -> int:
 
 
 def _pack_partition(
-    batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary, capacity: int, max_slack: int
+    batches: Iterator[pa.RecordBatch], encoder: Broadcast[Encoder], capacity: int, max_slack: int
 ) -> Iterator[pa.RecordBatch]:
-    sequences = fill_sequences(_cut_documents(batches, vocabulary, capacity, max_slack), capacity)
+    sequences = fill_sequences(_cut_documents(batches, encoder.value, capacity, max_slack), capacity)
     next_id = TaskContext.get().partitionId() << 32
     while some := list(islice(sequences, max(1, _TOKENS_PER_BATCH // capacity))):
-        yield _as_batch(some, next_id, capacity, vocabulary.pad_id.to_bytes(ID_BYTES, "little"))
+        yield _as_batch(some, next_id, capacity, encoder.value.vocabulary.pad_id.to_bytes(ID_BYTES, "little"))
         next_id += len(some)
 
 
 def _cut_documents(
-    batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary, capacity: int, max_slack: int
+    batches: Iterator[pa.RecordBatch], encode: Encoder, capacity: int, max_slack: int
 ) -> Iterator[Piece]:
-    encode, end = None, vocabulary.end_id.to_bytes(ID_BYTES, "little")
+    end = encode.vocabulary.end_id.to_bytes(ID_BYTES, "little")
     for chunk in chunks(batches, _TEXT_AT_ONCE):
-        encode = encode or vocabulary.encoder()
         encoded = encode(chunk["text"])
         ids, bounds = encoded.values.to_numpy().astype("<u4"), encoded.offsets.to_pylist()
         for row, doc_id in enumerate(chunk["doc_id"].to_pylist()):

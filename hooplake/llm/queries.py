@@ -52,7 +52,7 @@ def harmonic_packing(spark: SparkSession, folder: str) -> DataFrame:
 def packed_pieces(documents: DataFrame, tokenizer_folder: str | None = None) -> DataFrame:
     """The pieces of `harmonic_packing` with their `ids`. The tokenizer's folder defaults to `$TOKENIZER_DIR`."""
     path = os.path.join(tokenizer_folder or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    pieces = pieces_of(pack_sequences(documents, Vocabulary(path, end_id=2, drops_whitespace=True), capacity=4096))
+    pieces = pieces_of(pack_sequences(documents, Vocabulary(path, end_id=2, by_word=True), capacity=4096))
     checksum = F.crc32("ids").alias("ids_crc32")
     return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "ids")
 

@@ -2,6 +2,8 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cached_property
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -12,62 +14,75 @@ from hooplake.llm.arrays import lists
 from hooplake.llm.text import Words
 
 _IDS = pa.list_(pa.uint32())
-_REMEMBERED_WORDS = 2_000_000
+_REMEMBERED_WORDS = 1_000_000
 _WORDS_PER_CALL = 2_000
+# A Latin-1 letter and the ASCII punctuation that ends its word. Brackets are left out, as special tokens use them.
+_CLOSING_MARKS = r"([A-Za-zß-öø-ÿ])([!-/:;?]+)$"
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """A tokenizer file that every executor can open, and the ids that end a document and pad a sequence.
+    """A tokenizer file, and the ids that end a document and pad a sequence.
 
-    Set `drops_whitespace` if the tokenizer splits at white space and gives it no ids. Each distinct word is then
-    encoded once per task, which gives the same ids several times faster.
+    Set `by_word` if the tokenizer drops white space and never joins a letter with the punctuation after it.
+    Each distinct word is then encoded only once, which gives the same ids many times faster.
     """
 
     path: str
     end_id: int
     pad_id: int = 0
-    drops_whitespace: bool = False
+    by_word: bool = False
 
-    def encoder(self) -> Callable[[pa.Array], pa.ListArray]:
-        """A function from texts to their ids, without special tokens. A null text has none."""
-        tokenizer = Tokenizer.from_file(self.path)
+
+class Encoder:
+    """Turns texts into their ids, without special tokens. A null text has none.
+
+    It carries the content of the vocabulary file, a few megabytes, and is meant to be broadcast. Each worker then
+    builds its tokenizer once, and remembers the ids of its first million words from task to task.
+    """
+
+    def __init__(self, vocabulary: Vocabulary):
+        self.vocabulary = vocabulary
+        self._definition = Path(vocabulary.path).read_text(encoding="utf-8")
+        self._words, self._ids = pa.array([], pa.string()), pa.array([], _IDS)
+
+    def __call__(self, texts: pa.Array) -> pa.ListArray:
+        if self.vocabulary.by_word:
+            return _word_by_word(texts, self._without_attached_marks)
+        encoded = (self._tokenizer.encode(text or "", add_special_tokens=False) for text in texts.to_pylist())
+        return pa.array([encoding.ids for encoding in encoded], _IDS)
+
+    @cached_property
+    def _tokenizer(self) -> Tokenizer:
+        tokenizer = Tokenizer.from_str(self._definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        if self.drops_whitespace:
-            return _WordEncoder(tokenizer)
-        return lambda texts: pa.array(
-            [tokenizer.encode(text or "", add_special_tokens=False).ids for text in texts.to_pylist()], _IDS
-        )
+        return tokenizer
 
+    def _without_attached_marks(self, words: pa.Array) -> pa.ListArray:
+        return _word_by_word(pc.replace_substring_regex(words, _CLOSING_MARKS, r"\1 \2"), self._recalled)
 
-class _WordEncoder:
-    """Encodes texts word by word, and remembers the ids of a bounded number of words."""
+    def _recalled(self, words: pa.Array) -> pa.ListArray:
+        """The ids of distinct words, of which only the unknown ones are encoded."""
+        asked_as = pc.fill_null(pc.index_in(self._words, words), -1).to_numpy()
+        known = np.flatnonzero(asked_as >= 0)
+        new = np.delete(np.arange(len(words)), asked_as[known])
+        unknown = words.take(new)
+        learnt = [self._encoded(unknown[at : at + _WORDS_PER_CALL]) for at in range(0, len(new), _WORDS_PER_CALL)]
+        ids = pa.concat_arrays([self._ids.take(known), *learnt]).take(np.argsort(np.append(asked_as[known], new)))
+        if len(self._words) < _REMEMBERED_WORDS:
+            self._words, self._ids = pa.concat_arrays([self._words, unknown]), pa.concat_arrays([self._ids, *learnt])
+        return ids
 
-    def __init__(self, tokenizer: Tokenizer):
-        self._tokenizer = tokenizer
-        self._forget()
+    def _encoded(self, words: pa.Array) -> pa.ListArray:
+        listed = words.to_numpy(zero_copy_only=False).tolist()
+        encoding = self._tokenizer.encode(listed, is_pretokenized=True, add_special_tokens=False)
+        sizes = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(words))
+        return lists(sizes, pa.array(encoding.ids, pa.uint32()))
 
-    def __call__(self, texts: pa.Array) -> pa.ListArray:
-        if len(self._words) > _REMEMBERED_WORDS:
-            self._forget()
-        words = Words.of(texts, lower=False)
-        codes, vocabulary = words.factorize()
-        places = pc.fill_null(pc.index_in(vocabulary, self._words), -1).to_numpy().copy()
-        new = np.flatnonzero(places < 0)
-        places[new] = len(self._words) + np.arange(len(new))
-        self._learn(vocabulary.take(new))
-        ids = self._ids.take(places[codes])
-        return lists(np.diff(ids.offsets.to_numpy()[words.bounds]), ids.values)
-
-    def _learn(self, words: pa.Array) -> None:
-        learnt = [self._ids]
-        for start in range(0, len(words), _WORDS_PER_CALL):
-            some = words[start : start + _WORDS_PER_CALL].cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
-            encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            sizes = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(some))
-            learnt.append(lists(sizes, pa.array(encoding.ids, pa.uint32())))
-        self._words, self._ids = pa.concat_arrays([self._words, words]), pa.concat_arrays(learnt)
-
-    def _forget(self) -> None:
-        self._words, self._ids = pa.array([], pa.binary()), pa.array([], _IDS)
+
+def _word_by_word(texts: pa.Array, encode_distinct: Callable[[pa.Array], pa.ListArray]) -> pa.ListArray:
+    words = Words.of(texts, lower=False)
+    codes, distinct = words.factorize()
+    ids = encode_distinct(distinct.cast(pa.string())).take(codes)
+    return lists(np.diff(ids.offsets.to_numpy()[words.bounds]), ids.values)

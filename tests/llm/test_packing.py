@@ -6,12 +6,13 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from hooplake.llm import queries
 from hooplake.llm.packing import Piece, fill_sequences, pack_sequences, piece_lengths, pieces_of
-from hooplake.llm.tokens import Vocabulary
+from hooplake.llm.tokens import Encoder, Vocabulary
 from tests.llm.corpora import corpus, odd_rows, physical_plan, prose
 
 
@@ -19,12 +20,12 @@ def tokenizer_path(name):
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
-@pytest.mark.parametrize("name, drops_whitespace", [("word_bpe_49k.json", True), ("byte_bpe_50k.json", False)])
-def test_sequences_hold_every_id_once_on_odd_rows(spark, name, drops_whitespace):
+@pytest.mark.parametrize("name, by_word", [("word_bpe_49k.json", True), ("byte_bpe_50k.json", False)])
+def test_sequences_hold_every_id_once_on_odd_rows(spark, name, by_word):
     rng = random.Random(1)
     tricky = "It's  O'Neil's é ́x ΟΔΟΣ 12,5<|endoftext|>tail   \x1c"
     rows = [(n, prose(rng, rng.randint(1, 30))) for n in range(60)] + odd_rows(rng) + [(70, tricky)]
-    vocabulary = Vocabulary(tokenizer_path(name), end_id=2, pad_id=7, drops_whitespace=drops_whitespace)
+    vocabulary = Vocabulary(tokenizer_path(name), end_id=2, pad_id=7, by_word=by_word)
     sequences = pack_sequences(corpus(spark, rows), vocabulary, capacity=200, max_slack=3).collect()
     assert len({sequence.sequence_id for sequence in sequences}) == len(sequences)
 
@@ -44,6 +45,16 @@ def test_sequences_hold_every_id_once_on_odd_rows(spark, name, drops_whitespace)
     assert placed == Counter((i, len(ids), *token) for i, ids in encoded for token in enumerate(ids))
 
 
+def test_encoding_by_word_gives_the_ids_of_whole_texts():
+    rng, vocabulary = random.Random(2), Vocabulary(tokenizer_path("word_bpe_49k.json"), end_id=2, by_word=True)
+    parts = [*"aSstréÉßİΣ1'.,!<=| \n\u0301\u0338\u00a0", "'re", "<|endoftext|>", "<|ENDOFTEXT|>", "<|startoftext|>"]
+    encode, tokenizer = Encoder(vocabulary), Tokenizer.from_file(vocabulary.path)
+    for _ in range(3):
+        texts = ["".join(rng.choices(parts, k=rng.randint(0, 9))) for _ in range(2000)]
+        whole = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+        assert encode(pa.array(texts)).to_pylist() == whole
+
+
 def test_pieces_nearly_fill_their_slots():
     for tokens in range(1, 9000):
         lengths = list(piece_lengths(tokens, 4096, 16))
