@@ -29,6 +29,7 @@ from hooplake.llm.arrays import lists, owners, ranges
 from hooplake.llm.documents import ROW_KEY, ROW_KEY_DDL, keyed_rows, keyed_texts
 from hooplake.llm.storage import store
 from hooplake.llm.text import NOT_ALPHANUMERIC, Words, chunks, hashes
+from hooplake.operators.joins import broadcast_if_small
 
 _BITS_PER_SHINGLE = 1024
 _MAX_BITMAP_BITS = 1 << 28
@@ -67,8 +68,8 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, rule: Overlap
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapRule()) -> DataFrame:
     """The documents that `find_contamination` finds clean, with all their columns."""
-    contaminated = store(_findings(documents, benchmark, rule).where("contaminated").select(*ROW_KEY), "contaminated")
-    return keyed_rows(documents).join(contaminated.rows, ROW_KEY, "left_anti").select("row.*")
+    found = store(_findings(documents, benchmark, rule).where("contaminated").select(*ROW_KEY), "contaminated").rows
+    return keyed_rows(documents).join(broadcast_if_small(found, found.count()), ROW_KEY, "left_anti").select("row.*")
 
 
 def _findings(documents: DataFrame, benchmark: DataFrame, rule: OverlapRule) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from hooplake.llm.documents import ROW_KEY, batch_number, keyed_rows, keyed_texts
 from hooplake.llm.runs import SortedRuns
 from hooplake.llm.storage import store
+from hooplake.operators.joins import broadcast_if_small
 from hooplake.session import scratch_folder
 
 _HASH = ["high", "low"]
@@ -57,7 +58,8 @@ class LineIndex:
             doomed = lines.join(frequent, _HASH, "left_semi").groupBy(*ROW_KEY)
             dropped = store(doomed.agg(F.collect_set("number").alias("dropped")), "dropped-lines").rows
 
-        joined = keyed_rows(documents).join(dropped, ROW_KEY, "left")
+        n_dropped = dropped.agg(F.sum(F.size("dropped"))).first()[0] or 0
+        joined = keyed_rows(documents).join(broadcast_if_small(dropped, n_dropped), ROW_KEY, "left")
         split = joined.withColumn("lines", F.split(F.coalesce("row.text", F.lit("")), "\n"))
         kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "dropped")
         rejoined = F.array_join(F.transform(kept, lambda number: F.col("lines")[number]), "\n")

@@ -18,6 +18,7 @@ from hooplake.llm.documents import ROW_KEY, keyed_rows, keyed_texts
 from hooplake.llm.golay import MAX_DISTANCE, fuzzy_keys
 from hooplake.llm.storage import store
 from hooplake.llm.text import Words, hashes, per_text
+from hooplake.operators.joins import broadcast_if_small
 
 _BITS_OF_BYTE = (np.arange(256)[:, None] >> np.arange(8) & 1).astype(np.float64)
 
@@ -53,7 +54,9 @@ def drop_near_duplicates(documents: DataFrame, shingle_words: int = 3, max_dista
     chosen = rows.groupBy("label").agg(F.min(F.struct("unnamed", *ROW_KEY, "count")).alias("first")).select("first.*")
     chosen = store(chosen, "representatives").rows
 
-    kept = keyed_rows(documents).join(chosen.where(F.col("count") == 1), ROW_KEY, "left_semi")
+    others = members.join(chosen.where(F.col("count") == 1), ROW_KEY, "left_anti").select(*ROW_KEY)
+    others = store(others.distinct(), "duplicates").rows
+    kept = keyed_rows(documents).join(broadcast_if_small(others, others.count()), ROW_KEY, "left_anti")
     # Telling apart rows that are equal in id and text takes an aggregation of whole rows. Mostly there are none.
     repeated = chosen.where(F.col("count") > 1)
     if not repeated.isEmpty():
