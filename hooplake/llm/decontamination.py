@@ -150,7 +150,8 @@ def _hits(occurrences: DataFrame, windows: DataFrame) -> DataFrame:
 
 def _bitmap(shingles: DataFrame) -> Broadcast:
     """A bit for the top bits of each `shingle`, 32 MB at most. A crowded bitmap only lets more through."""
-    slot_bits = (min(max(shingles.count(), 1) * _BITS_PER_SHINGLE, _MAX_BITMAP_BITS) - 1).bit_length()
+    distinct = shingles.agg(F.approx_count_distinct("shingle")).first()[0]
+    slot_bits = (min(max(distinct, 1) * _BITS_PER_SHINGLE, _MAX_BITMAP_BITS) - 1).bit_length()
     slots = shingles.select(F.shiftrightunsigned("shingle", 64 - slot_bits).alias("slot"))
     by_word = slots.groupBy(F.shiftright("slot", 6).alias("word"))
     filled = by_word.agg(F.bit_or(F.expr("shiftleft(1L, int(slot & 63))")).alias("bits")).toArrow()
