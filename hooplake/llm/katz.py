@@ -18,6 +18,7 @@ import math
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +30,10 @@ from hooplake.llm.katz_tasks import BLOCKS, CONTEXT_SUMS, MESSAGES, SHARDS, Shap
 from hooplake.llm.storage import Stored, shuffle_partitions, store_sorted
 
 _SCORES = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double"
-_SHARDS_PER_BUCKET = 2
+_ENTRIES_PER_ROW = 1000
+_BYTES_PER_TOKEN = 6
+_MAX_BLOCK_BYTES = 64 << 20
+_MAX_SHARD_TOKENS = 32_000_000
 
 
 @dataclass(frozen=True)
@@ -39,6 +43,17 @@ class TaskSizes:
     block_bytes: int = 6 << 20
     shard_tokens: int = 750_000
 
+    @classmethod
+    def for_corpus(cls, text_bytes: int) -> Self:
+        """Sizes that grow with the square root of the corpus, up to limits that need about 3 GB in a task.
+
+        Every block sends a row to every shard. This keeps those rows to one per thousand tokens up to 2 TB of text.
+        """
+        balanced = math.isqrt(text_bytes * _ENTRIES_PER_ROW * _BYTES_PER_TOKEN)
+        block_bytes = min(max(balanced, cls.block_bytes), _MAX_BLOCK_BYTES)
+        shard_tokens = _ENTRIES_PER_ROW * text_bytes // block_bytes
+        return cls(block_bytes, min(max(shard_tokens, cls.shard_tokens), _MAX_SHARD_TOKENS))
+
 
 @dataclass(frozen=True)
 class KatzModel:
@@ -59,19 +74,23 @@ class KatzModel:
             # A corpus much larger than the training corpus would ask too much of a shard, so copies share the load.
             copies = math.ceil(_tokens_in(blocks) / (2 * self.sizes.shard_tokens * self.shape.shards))
             encoded = _store(_with_word_ids(blocks, self.tables, self.shape, copies), "encoded-blocks", "block").rows
-        asked = encoded.drop("doc_ids").mapInArrow(partial(tasks.send_ngrams, shape=self.shape, counted=False), MESSAGES)
-        answers = _ask(self.tables.select("shard", "ngrams"), asked, partial(tasks.answer_ngrams, shape=self.shape), copies)
+        answer = partial(tasks.answer_ngrams, shape=self.shape)
+        asked = _sent_ngrams(encoded, self.shape, counted=False)
+        answers = _ask(self.tables.select("shard", "ngrams"), asked, answer, copies)
         evaluate = partial(tasks.evaluate, shape=self.shape, smoothing=self.smoothing)
         return _meet(encoded, answers, ["block"], evaluate, _SCORES)
 
 
-def fit_katz(documents: DataFrame, order: int = 3, max_discounted: int = 5, sizes: TaskSizes = TaskSizes()) -> KatzModel:
+def fit_katz(
+    documents: DataFrame, order: int = 3, max_discounted: int = 5, sizes: TaskSizes | None = None
+) -> KatzModel:
     """Count all n-grams up to `order` in all documents, none pruned, and store the model in the shared folder."""
     if order < 2 or max_discounted < 1:
         raise ValueError("order must be at least 2, and max_discounted at least 1")
+    sizes = sizes or TaskSizes.for_corpus(documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0)
     with _store_blocks(documents, sizes) as blocks:
         tokens = _tokens_in(blocks)
-        fewest_shards = _SHARDS_PER_BUCKET * shuffle_partitions(documents.sparkSession)
+        fewest_shards = documents.sparkSession.sparkContext.defaultParallelism
         shape = Shape(order, max_discounted, max(math.ceil(tokens / sizes.shard_tokens), fewest_shards))
         counted = _count(blocks, shape)
 
@@ -85,10 +104,10 @@ def fit_katz(documents: DataFrame, order: int = 3, max_discounted: int = 5, size
 
 def _count(blocks: DataFrame, shape: Shape) -> Stored:
     by_shard = _sent_words(blocks, shape).repartition(shuffle_partitions(blocks.sparkSession), "shard").groupBy("shard")
-    count_words = tasks.count_words
-    with _store(by_shard.applyInArrow(lambda sent: count_words(sent, shape), SHARDS), "words", "shard") as words:
+    count_words = partial(tasks.count_words, shape=shape)
+    with _store(by_shard.applyInArrow(lambda sent: count_words(sent), SHARDS), "words", "shard") as words:
         with _store(_with_word_ids(blocks, words, shape, copies=1), "encoded-blocks", "block") as encoded:
-            sent = encoded.drop("doc_ids").mapInArrow(partial(tasks.send_ngrams, shape=shape, counted=True), MESSAGES)
+            sent = _sent_ngrams(encoded, shape, counted=True)
             counts = _meet(words, sent, ["shard"], partial(tasks.count_ngrams, shape=shape), SHARDS)
             return _store(counts, "ngram-counts", "shard")
 
@@ -113,6 +132,10 @@ def _sent_words(blocks: DataFrame, shape: Shape) -> DataFrame:
     return blocks.select("block", "words").mapInArrow(partial(tasks.send_words, shape=shape), MESSAGES)
 
 
+def _sent_ngrams(encoded: DataFrame, shape: Shape, counted: bool) -> DataFrame:
+    return encoded.drop("doc_ids").mapInArrow(partial(tasks.send_ngrams, shape=shape, counted=counted), MESSAGES)
+
+
 def _with_word_ids(blocks: DataFrame, tables: DataFrame, shape: Shape, copies: int) -> DataFrame:
     answer = partial(tasks.answer_words, shape=shape)
     answers = _ask(tables.select("shard", "words"), _sent_words(blocks, shape), answer, copies)
