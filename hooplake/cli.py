@@ -251,7 +251,7 @@ def _add_streams(commands: _Commands) -> None:
 def _discover(warehouse: Warehouse, *_: object) -> None:
     for lake in (RAW_GAMELOGS, RAW_PLAYS):
         warehouse.table(lake).discover()
-    GameFolders(warehouse).survey()
+    GameFolders(warehouse).discover()
 
 
 def _import(warehouse: Warehouse, _: Feeds, args: Args) -> None:

@@ -29,14 +29,14 @@ def earliest_folders(filings: DataFrame) -> DataFrame:
 
 
 class GameFolders:
-    """The notes of one warehouse. Lake folders that they know nothing of are surveyed when they are opened."""
+    """The notes of one warehouse. Lake folders that they know nothing of are scanned when they are opened."""
 
     def __init__(self, warehouse: Warehouse):
         self.lake, self._notes = warehouse.table(RAW_PLAYS), warehouse.table(GAME_FOLDERS)
         if (landed := self.lake.partitions()) and (unknown := landed - self.lake.partitions_of(self._notes.read())):
-            self.survey(unknown)
+            self.discover(unknown)
 
-    def survey(self, folders: Collection[Partition] | None = None) -> None:
+    def discover(self, folders: Collection[Partition] | None = None) -> None:
         """Note the games that something else put in these folders, or in any. It scans their id column."""
         self.note(self.lake.read(folders).select(FILING).distinct().subtract(self._notes.read()))
 

@@ -12,6 +12,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hooplake.functions.events import is_readable_clock
 from hooplake.functions.seasons import dated_within, is_later_season, season_of
 from hooplake.ingest.game_folders import FILING, GameFolders, earliest_folders
 from hooplake.ingest.games import accepted_gamelogs, file_games, index_games
@@ -111,17 +112,13 @@ def build_staged_plays(warehouse: Warehouse, since: date | None = None) -> DataF
     table, folders = warehouse.table(STAGED_PLAYS), GameFolders(warehouse)
     with _increment(table, since and folders.clean_cut(since)) as run:
         raw = _first_filing_only(folders, dated_from(folders.lake.read(), run.first))
-        unreadable = warehouse.save(AUDIT, "malformed_clocks", staging.malformed_clocks(raw)).count()
-        if unreadable:
-            log.warning("%d events have a malformed clock and are staged without one", unreadable)
-
-        plays = staging.stage_plays(raw)
+        malformed = staging.malformed_clocks(raw)
         if run.replaces:
-            _restage(table, plays, run.first)
-        elif table.partitions():
-            append_unseen(table, plays, EVENT_KEY, staged_events(table, folders, Keys(raw, ["gameid"])))
-        else:
-            table.append(plays, as_read)
+            _restage(table, staging.stage_plays(raw), run.first)
+        elif _append_new(table, folders, raw) == 0:
+            malformed = malformed.limit(0)
+        if unreadable := warehouse.save(AUDIT, "malformed_clocks", malformed).count():
+            log.warning("%d events have a malformed clock and are staged without one", unreadable)
     return table.read()
 
 
@@ -187,6 +184,17 @@ def _first_filing_only(folders: GameFolders, raw: DataFrame) -> DataFrame:
     return raw.join(counted_lookup(stored.subtract(earliest_folders(stored))), FILING, "left_anti")
 
 
+def _append_new(table: Table, folders: GameFolders, raw: DataFrame) -> int | None:
+    """Stage the events that are not stored yet. The write counts the malformed clocks, so clean data is read once."""
+    watched, unreadable = observed(raw, F.count_if(~is_readable_clock(F.col("clock"))))
+    plays = staging.stage_plays(watched)
+    if table.partitions():
+        append_unseen(table, plays, EVENT_KEY, staged_events(table, folders, Keys(raw, ["gameid"])))
+    else:
+        table.append(plays, as_read)
+    return unreadable()
+
+
 def _restage(table: Table, plays: DataFrame, since: date) -> None:
     """Later seasons are replaced outright. Only the season that `since` cuts in two carries rows over."""
     affected = _seasons_from(table, since)

@@ -1,8 +1,9 @@
-"""The iterative solvers and the neighbour search against dense, brute-force answers."""
+"""The iterative solvers, the interval search and the neighbour search against dense, brute-force answers."""
 
 import numpy as np
 import pytest
 
+from hooplake.operators.intervals import best_covering
 from hooplake.operators.neighbours import candidate_pairs, nearest_neighbours
 from hooplake.operators.propagation import propagate
 from hooplake.operators.ridge import fit_effects
@@ -44,6 +45,16 @@ def test_effects_solve_the_normal_equations(spark, either_limits):
     assert_same_rows(effects.collect(), [*expected, ("level", 1, 0.0), ("level", 2, 0.0)], tolerance=1e-3)
 
 
+def test_few_intervals_are_joined_to_a_position_and_its_best_are_among_them(spark):
+    random = np.random.default_rng(5)
+    spans = [("k", rank, *sorted(ends)) for rank, ends in enumerate(random.integers(0, 300, (2000, 2)).tolist())]
+    intervals = spark.createDataFrame(spans, "key string, rank int, first bigint, end bigint")
+    positions = spark.range(300).selectExpr("'k' AS key", "id AS position", "300 AS length")
+    found = best_covering(positions, intervals, ["key"], [], ["rank"], 3).toPandas().groupby("position")["rank"]
+    best = {at: [rank for _, rank, first, end in spans if first <= at < end][:3] for at in range(299)}
+    assert {at: sorted(ranks)[:3] for at, ranks in found} == best and found.size().max() <= 3 * 9
+
+
 def assert_exact_neighbours(spark, points, k=5):
     rows = spark.createDataFrame([(at, *xy) for at, xy in enumerate(points.tolist())], "id int, x double, y double")
     found = nearest_neighbours(rows, "id", ["x", "y"], k).orderBy("id", "position").toPandas()

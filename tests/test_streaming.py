@@ -109,3 +109,14 @@ def test_appended_changes_are_folded_into_levels(warehouse, tmp_path, monkeypatc
         board = plays.update_scoreboard(warehouse, deliver(tmp_path / "inbox", "play_feed", events("01", count)))
         assert values(board, "actionnumber") == [(count,)]
     assert values(warehouse.read(plays.SCOREBOARD), "level", "actionnumber") == [(0, 5), (2, 4)]
+
+
+def test_results_stored_before_a_stop_are_added_to_the_standings_once(warehouse, tmp_path):
+    def arrive(*games):
+        inbox = deliver(tmp_path / "inbox", "gamelog_feed", [box(game, 1, wl="W") for game in games])
+        return values(box_scores.update_standings(warehouse, inbox), "wl_record")
+
+    assert arrive("01") == [("1-0",)]
+    with stopping("rewrite", "live_standings"):
+        arrive("01", "02")
+    assert arrive() == [("2-0",)]
