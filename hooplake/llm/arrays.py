@@ -48,6 +48,34 @@ def scramble(values: np.ndarray) -> np.ndarray:
     return mixed ^ mixed >> 31
 
 
+def sort_with_order(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Non-negative 64-bit integers sorted, and the place that each came from. Equal ones keep their order.
+
+    NumPy sorts values several times faster than it finds their order. So each value is sorted with its place in
+    its lowest bits, in two passes if it is too wide to leave room for that.
+    """
+    place_bits = len(values).bit_length()
+    room = 63 - place_bits
+    if values.max(initial=0) >> room:
+        _, order = sort_with_order(values & (1 << room) - 1)
+        values = values[order]
+        _, by_upper_bits = sort_with_order(values >> room)
+        return values[by_upper_bits], order[by_upper_bits]
+    tagged = values << place_bits
+    tagged |= np.arange(len(values))
+    tagged.sort()
+    order = tagged & (1 << place_bits) - 1
+    tagged >>= place_bits
+    return tagged, order
+
+
+def inverse(order: np.ndarray) -> np.ndarray:
+    """The place of each item in an order of all of them."""
+    places = np.empty(len(order), np.int32)
+    places[order] = np.arange(len(order), dtype=np.int32)
+    return places
+
+
 def index_in(values: np.ndarray, ascending: np.ndarray) -> np.ndarray:
     """The place of each value in a sorted array, or -1 if it is not there."""
     if not len(ascending):
@@ -58,9 +86,8 @@ def index_in(values: np.ndarray, ascending: np.ndarray) -> np.ndarray:
 
 def take_or(values: np.ndarray, places: np.ndarray, default: float) -> np.ndarray:
     """The values at these places, with `default` where the place is -1."""
-    taken = np.full(len(places), default, values.dtype)
-    found = places >= 0
-    taken[found] = values[places[found]]
+    taken = values[places] if len(values) else np.empty(len(places), values.dtype)
+    taken[places < 0] = default
     return taken
 
 

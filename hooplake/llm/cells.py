@@ -13,28 +13,32 @@ _HEADER_BYTES = struct.calcsize(_HEADER)
 
 def pack(columns: Sequence[np.ndarray]) -> bytes:
     """Compress columns of any lengths. The first bytes of all values are coded together, then the second bytes."""
-    stream, parts = zstandard.ZstdCompressor(level=1).compressobj(), []
+    planes = []
     for column in map(_narrowed, columns):
-        parts.append(stream.compress(struct.pack(_HEADER, column.dtype.char.encode(), len(column))))
-        for plane in column.view(np.uint8).reshape(-1, column.itemsize).T:
-            parts += [stream.compress(plane.tobytes()), stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)]
-    return b"".join([*parts, stream.flush()])
+        first, *others = (plane.copy().tobytes() for plane in column.view(np.uint8).reshape(-1, column.itemsize).T)
+        planes += [struct.pack(_HEADER, column.dtype.char.encode(), len(column)) + first, *others]
+    stream = zstandard.ZstdCompressor(level=1).compressobj(sum(map(len, planes)))
+    blocks = [stream.compress(plane) + stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK) for plane in planes]
+    return b"".join([*blocks, stream.flush()])
 
 
 def unpack(cell: bytes) -> list[np.ndarray]:
     """The columns that were packed, as 64-bit integers or floats."""
-    data, columns, at = zstandard.ZstdDecompressor().decompressobj().decompress(cell), [], 0
+    data, columns, at = zstandard.decompress(cell), [], 0
     while at < len(data):
         code, length = struct.unpack_from(_HEADER, data, at)
         kind = np.dtype(code.decode())
-        planes = np.frombuffer(data, np.uint8, length * kind.itemsize, at + _HEADER_BYTES)
-        values = np.stack(planes.reshape(kind.itemsize, length), axis=1).view(kind).ravel()
-        columns.append(values.astype(np.float64 if kind.kind == "f" else np.int64))
-        at += _HEADER_BYTES + len(planes)
+        values = np.zeros((length, kind.itemsize if kind.kind == "f" else 8), np.uint8)
+        at += _HEADER_BYTES
+        for plane in range(kind.itemsize):
+            values[:, plane] = np.frombuffer(data, np.uint8, length, at)
+            at += length
+        columns.append((values.view(kind).astype(np.float64) if kind.kind == "f" else values.view("<i8")).ravel())
     return columns
 
 
 def _narrowed(column: np.ndarray) -> np.ndarray:
     if column.dtype.kind == "f":
         return column.astype(np.float32)
-    return column.astype(np.int64 if column.min(initial=0) < 0 else np.min_scalar_type(column.max(initial=0)))
+    used_bits = np.bitwise_or.reduce(column)
+    return column.astype(np.int64 if used_bits < 0 else np.min_scalar_type(used_bits))

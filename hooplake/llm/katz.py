@@ -73,9 +73,11 @@ class KatzModel:
         with _store_blocks(documents, self.sizes) as blocks:
             # A corpus much larger than the training corpus would ask too much of a shard, so copies share the load.
             copies = math.ceil(_tokens_in(blocks) / (2 * self.sizes.shard_tokens * self.shape.shards))
-            encoded = _store(_with_word_ids(blocks, self.tables, self.shape, copies), "encoded-blocks", "block").rows
+            ids = _word_answers(blocks, self.tables, self.shape, copies)
+            attached = _meet(blocks, ids, ["block"], partial(tasks.attach_words, shape=self.shape), BLOCKS)
+            encoded = _store(attached, "encoded-blocks", "block").rows
+        asked = encoded.drop("doc_ids").mapInArrow(partial(tasks.ask_for_ngrams, shape=self.shape), MESSAGES)
         answer = partial(tasks.answer_ngrams, shape=self.shape)
-        asked = _sent_ngrams(encoded, self.shape, counted=False)
         answers = _ask(self.tables.select("shard", "ngrams"), asked, answer, copies)
         evaluate = partial(tasks.evaluate, shape=self.shape, smoothing=self.smoothing)
         return _meet(encoded, answers, ["block"], evaluate, _SCORES)
@@ -103,13 +105,13 @@ def fit_katz(
 
 
 def _count(blocks: DataFrame, shape: Shape) -> Stored:
-    by_shard = _sent_words(blocks, shape).repartition(shuffle_partitions(blocks.sparkSession), "shard").groupBy("shard")
     count_words = partial(tasks.count_words, shape=shape)
-    with _store(by_shard.applyInArrow(lambda sent: count_words(sent), SHARDS), "words", "shard") as words:
-        with _store(_with_word_ids(blocks, words, shape, copies=1), "encoded-blocks", "block") as encoded:
-            sent = _sent_ngrams(encoded, shape, counted=True)
-            counts = _meet(words, sent, ["shard"], partial(tasks.count_ngrams, shape=shape), SHARDS)
-            return _store(counts, "ngram-counts", "shard")
+    sent = _sent_words(blocks, shape, counted=True).repartition(shuffle_partitions(blocks.sparkSession), "shard")
+    with _store(sent.groupBy("shard").applyInArrow(lambda got: count_words(got), SHARDS), "words", "shard") as words:
+        ids = _word_answers(blocks, words, shape, copies=1)
+        sent = _meet(blocks, ids, ["block"], partial(tasks.send_counts, shape=shape), MESSAGES)
+        counts = _meet(words, sent, ["shard"], partial(tasks.count_ngrams, shape=shape), SHARDS)
+        return _store(counts, "ngram-counts", "shard")
 
 
 def _histograms(counts: DataFrame, shape: Shape) -> np.ndarray:
@@ -128,18 +130,13 @@ def _tokens_in(blocks: DataFrame) -> int:
     return blocks.agg(F.sum("tokens")).first()[0] or 0
 
 
-def _sent_words(blocks: DataFrame, shape: Shape) -> DataFrame:
-    return blocks.select("block", "words").mapInArrow(partial(tasks.send_words, shape=shape), MESSAGES)
+def _sent_words(blocks: DataFrame, shape: Shape, counted: bool) -> DataFrame:
+    return blocks.select("block", "words").mapInArrow(partial(tasks.send_words, shape=shape, counted=counted), MESSAGES)
 
 
-def _sent_ngrams(encoded: DataFrame, shape: Shape, counted: bool) -> DataFrame:
-    return encoded.drop("doc_ids").mapInArrow(partial(tasks.send_ngrams, shape=shape, counted=counted), MESSAGES)
-
-
-def _with_word_ids(blocks: DataFrame, tables: DataFrame, shape: Shape, copies: int) -> DataFrame:
-    answer = partial(tasks.answer_words, shape=shape)
-    answers = _ask(tables.select("shard", "words"), _sent_words(blocks, shape), answer, copies)
-    return _meet(blocks, answers, ["block"], partial(tasks.attach_words, shape=shape), BLOCKS)
+def _word_answers(blocks: DataFrame, tables: DataFrame, shape: Shape, copies: int) -> DataFrame:
+    asked = _sent_words(blocks, shape, counted=False)
+    return _ask(tables.select("shard", "words"), asked, partial(tasks.answer_words, shape=shape), copies)
 
 
 def _ask(tables: DataFrame, asked: DataFrame, answer: Callable[..., pa.Table], copies: int) -> DataFrame:

@@ -15,10 +15,21 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
 
-from hooplake.llm.arrays import index_in, offsets_of, owners, ranges, take_or
+from hooplake.llm.arrays import factorize, inverse, offsets_of, ranges, sort_with_order, take_or
 from hooplake.llm.cells import pack, unpack
 from hooplake.llm.text import Words, chunks, hashes
-from hooplake.llm.tries import WORD, ShardedTrie, Trie, locate, merge, pack_trie, sharded, spell, unpack_trie
+from hooplake.llm.tries import (
+    WORD,
+    ShardedTrie,
+    Trie,
+    distinct_keys,
+    locate,
+    merge,
+    pack_trie,
+    sharded,
+    spell,
+    unpack_trie,
+)
 
 BLOCKS = "block bigint, doc_ids array<bigint>, tokens bigint, stream binary, words binary"
 SHARDS = "shard int, words binary, ngrams binary, histogram array<bigint>"
@@ -73,68 +84,71 @@ def split_into_blocks(batches: Iterator[pa.RecordBatch], block_bytes: int) -> It
         words = Words.of(chunk["text"])
         codes, vocabulary = words.factorize()
         codes = np.insert(codes, words.bounds[1:], len(vocabulary))
-        by_frequency = np.argsort(-np.bincount(codes), kind="stable")
+        counts = np.bincount(codes)
+        _, by_frequency = sort_with_order(counts.max() - counts)
         hashed = hashes([*vocabulary.to_numpy(zero_copy_only=False), b""]).view(np.int64)
         yield pa.record_batch(
             {
                 "block": [TaskContext.get().partitionId() << 24 | number],
                 "doc_ids": pa.ListArray.from_arrays([0, chunk.num_rows], chunk["doc_id"]),
                 "tokens": [len(codes)],
-                "stream": [pack([np.argsort(by_frequency)[codes], words.counts + 1])],
-                "words": [pack([hashed[by_frequency], np.bincount(codes)[by_frequency]])],
+                "stream": [pack([inverse(by_frequency)[codes], words.counts + 1])],
+                "words": [pack([hashed[by_frequency], counts[by_frequency]])],
             }
         )
 
 
-def send_words(batches: Iterator[pa.RecordBatch], shape: Shape) -> Iterator[pa.RecordBatch]:
-    """Each block's words and their counts, addressed to the words' shards."""
+def send_words(batches: Iterator[pa.RecordBatch], shape: Shape, counted: bool) -> Iterator[pa.RecordBatch]:
+    """Each block's words, if `counted` with their counts, addressed to the words' shards."""
     for block in _rows(batches):
-        hashed, counts = unpack(block["words"])
-        yield _messages(_cells_by_shard(hashed % shape.shards, [hashed, counts]), block["block"])
+        columns = unpack(block["words"])[: 1 + counted]
+        yield _messages(_cells_by_shard(columns[0] % shape.shards, columns), block["block"])
 
 
 def count_words(received: pa.Table, shape: Shape) -> pa.Table:
     """A shard's vocabulary, the most frequent first, so that common words get small ids."""
     hashed, counts = _joined(received["cell"])
-    distinct, places = np.unique(hashed, return_inverse=True)
+    places, distinct = factorize(pa.array(hashed))
     if (len(distinct) + 1) * shape.shards >= 1 << 31:
         raise OverflowError("The vocabulary has more words than 31-bit ids can number")
     totals = _sums(places, counts)
-    order = np.argsort(-totals, kind="stable")
-    words = pack([distinct[order], totals[order], np.ones(len(order))])
+    _, order = sort_with_order(totals.max() - totals)
+    words = pack([distinct.to_numpy()[order], totals[order], np.ones(len(order))])
     return _shard_row(received["shard"][0].as_py(), words, None, _histogram(totals, shape))
 
 
 def answer_words(table: pa.Table, asked: pa.Table, shape: Shape) -> pa.Table:
     """The id, count and backoff weight of the words that blocks ask a shard about."""
+    if not asked.num_rows:
+        return _answers(asked, [])
     hashed, counts, weights = _words_of(table)
-    order = np.argsort(hashed)
-    ascending, answers = hashed[order], []
-    for shard, cell in zip(asked["shard"].to_pylist(), asked["cell"].to_pylist(), strict=True):
-        places = take_or(order, index_in(unpack(cell)[0], ascending), -1)
-        ids = np.where(places < 0, 0, (places + 1) * shape.shards + shard)
-        answers.append(pack([ids, take_or(counts, places, 0), take_or(weights, places, 1)]))
-    return _answers(asked, answers)
+    questions = [unpack(cell.as_py())[0] for cell in asked["cell"]]
+    places = pc.fill_null(pc.index_in(np.concatenate(questions), pa.array(hashed)), -1).to_numpy()
+    ids = np.where(places < 0, 0, (places + 1) * shape.shards + asked["shard"][0].as_py())
+    columns = [ids, take_or(counts, places, 0), take_or(weights, places, 1)]
+    return _answers(asked, [(column, questions) for column in columns])
 
 
 def attach_words(block: pa.Table, answers: pa.Table, shape: Shape) -> pa.Table:
     """Replace the hashes of a block's words by their ids, counts and backoff weights."""
-    asked_order, *_ = sharded(unpack(block["words"][0].as_py())[0] % shape.shards)
-    places = np.argsort(asked_order)
-    words = pack([column[places] for column in _joined(answers.sort_by("shard")["cell"])])
-    return block.drop_columns("words").append_column("words", pa.array([words]))
+    return block.drop_columns("words").append_column("words", pa.array([pack(_answered(block, answers, shape))]))
+
 
+def send_counts(block: pa.Table, answers: pa.Table, shape: Shape) -> pa.Table:
+    """A block's distinct n-grams by shard, with the total counts of their last words and their own counts in it."""
+    (codes, lengths), (ids, word_counts, _) = unpack(block["stream"][0].as_py()), _answered(block, answers, shape)
+    trie = _trie_of(ids, codes, lengths, shape)
+    last_words = np.zeros(len(trie.keys[0]), np.int32)
+    last_words[trie.places[0]] = codes
+    columns = [(0, word_counts[last_words]), *enumerate(map(np.bincount, trie.places))]
+    return pa.table(_messages(trie.cells(columns), block["block"][0].as_py()))
 
-def send_ngrams(batches: Iterator[pa.RecordBatch], shape: Shape, counted: bool) -> Iterator[pa.RecordBatch]:
-    """Each block's distinct n-grams by shard; if `counted`, with their counts and the total counts of last words."""
+
+def ask_for_ngrams(batches: Iterator[pa.RecordBatch], shape: Shape) -> Iterator[pa.RecordBatch]:
+    """Each block's distinct n-grams by shard."""
     for block in _rows(batches):
-        (codes, lengths), (ids, word_counts, _) = unpack(block["stream"]), unpack(block["words"])
-        trie, columns = _trie_of(ids, codes, lengths, shape), []
-        if counted:
-            last_word_counts = np.zeros(len(trie.keys[0]), np.int64)
-            last_word_counts[trie.places[0]] = word_counts[codes]
-            columns = [(0, last_word_counts), *enumerate(map(np.bincount, trie.places))]
-        yield _messages(trie.cells(columns), block["block"])
+        trie = _trie_of(unpack(block["words"])[0], *unpack(block["stream"]), shape)
+        yield _messages(trie.cells(), block["block"])
 
 
 def count_ngrams(table: pa.Table, received: pa.Table, shape: Shape) -> pa.Table:
@@ -167,7 +181,7 @@ def send_context_sums(
             context, own, lower = [words[real] for words in context], counts[order - 1], _lower(trie, counts, level)
             terms = [smoothing.lost(order, own[real]), lower[real], smoothing.lost(order - 1, lower[real])]
             if order == 2:
-                ids, places = np.unique(context[0], return_inverse=True)
+                ids, places = distinct_keys(np.zeros_like(context[0]), context[0])
                 sums = [ids // shape.shards - 1, *(_sums(places, term) for term in terms)]
                 cells = _cells_by_shard(ids % shape.shards, sums)
             else:
@@ -184,11 +198,8 @@ def weigh_contexts(table: pa.Table, received: pa.Table, shape: Shape, smoothing:
     for order in range(1, shape.order):
         own = counts[order - 1] if order > 1 else word_counts
         lower = _lower(trie, counts, order - 2) if order > 1 else smoothing.tokens
-        sums = np.zeros((3, len(own)))
-        for cell in received.filter(pc.field("context_order") == order)["cell"]:
-            contexts, columns = unpack_trie(cell.as_py(), order - 1)
-            sums[:, locate(contexts, trie)[-1] if contexts else columns[0]] += columns[-3:]
-        lost, lower_seen, lower_lost = sums
+        cells = received.filter(pc.field("context_order") == order)["cell"]
+        lost, lower_seen, lower_lost = _context_sums(cells, trie, order, len(own))
         left_over = (lost + RESERVE) / (own + RESERVE)
         unseen_below = (lower - lower_seen + lower_lost + RESERVE) / (lower + RESERVE)
         weights.append(np.where(lower_seen > 0, left_over / unseen_below, 1))
@@ -198,13 +209,15 @@ def weigh_contexts(table: pa.Table, received: pa.Table, shape: Shape, smoothing:
 
 def answer_ngrams(table: pa.Table, asked: pa.Table, shape: Shape) -> pa.Table:
     """The counts at each order, then the backoff weights, of the n-grams that blocks ask a shard about."""
+    if not asked.num_rows:
+        return _answers(asked, [])
     trie, columns = _ngrams_of(table, shape)
-    levels, answers = shape.order - 1, []
-    for cell in asked["cell"]:
-        places = locate(unpack_trie(cell.as_py(), levels)[0], trie)
-        counts = [take_or(columns[level], places[level], 0) for level in range(levels)]
-        weights = [take_or(columns[levels + level], places[level], 1) for level in range(levels - 1)]
-        answers.append(pack(counts + weights))
+    levels = shape.order - 1
+    questions = [unpack_trie(cell.as_py(), levels)[0] for cell in asked["cell"]]
+    places, answers = locate(questions, trie), []
+    for number, level in enumerate([*range(levels), *range(levels - 1)]):
+        values = take_or(columns[number], places[level], default=0 if number < levels else 1)
+        answers.append((values, [question[level] for question in questions]))
     return _answers(asked, answers)
 
 
@@ -237,18 +250,37 @@ def evaluate(block: pa.Table, answers: pa.Table, shape: Shape, smoothing: Smooth
         {
             "doc_id": block["doc_ids"][0].values,
             "n_tokens": lengths,
-            "n_known": np.bincount(owners(lengths)[word_counts[codes] > 0], minlength=len(lengths)),
+            "n_known": np.add.reduceat((word_counts > 0)[codes], starts, dtype=np.int64),
             "base_score": np.add.reduceat(add_one[codes], starts),
             "score": np.add.reduceat(scores, starts),
         }
     )
 
 
+def _answered(block: pa.Table, answers: pa.Table, shape: Shape) -> list[np.ndarray]:
+    """The shards' answers about a block's words, in the block's own order."""
+    places = inverse(sharded(unpack(block["words"][0].as_py())[0] % shape.shards)[0])
+    return [column[places] for column in _joined(answers.sort_by("shard")["cell"])]
+
+
 def _trie_of(ids: np.ndarray, codes: np.ndarray, lengths: np.ndarray, shape: Shape) -> ShardedTrie:
     """A block closes with a text's end, so rolling the stream puts one before its first word too."""
-    stream, words_before = ids[codes], ranges(0, lengths)
-    windows = [np.roll(stream, back) * (words_before >= back - 1) for back in range(shape.order)]
-    return ShardedTrie(windows, shape.shards)
+    ascending, ranks = distinct_keys(np.zeros(len(ids) + 1, np.int64), np.append(ids, 0))
+    stream, starts = ranks[codes], offsets_of(lengths)[:-1]
+    windows = [np.roll(stream, back) for back in range(shape.order)]
+    for back in range(2, shape.order):
+        windows[back][ranges(starts, np.minimum(lengths, back - 1))] = 0
+    return ShardedTrie(windows, shape.shards, ascending)
+
+
+def _context_sums(cells: pa.ChunkedArray, trie: Trie, order: int, contexts: int) -> list[np.ndarray]:
+    """Add up what the shards sent for each context of one order."""
+    if not len(cells):
+        return [np.zeros(contexts)] * 3
+    sent, columns = zip(*(unpack_trie(cell.as_py(), order - 1) for cell in cells), strict=True)
+    columns = list(map(np.concatenate, zip(*columns, strict=True)))
+    places = locate(sent, trie)[-1] if order > 1 else columns[0]
+    return [np.bincount(places, column, contexts) for column in columns[-3:]]
 
 
 def _lower(trie: Trie, counts: list[np.ndarray], level: int) -> np.ndarray:
@@ -293,8 +325,11 @@ def _messages(cells: Iterable[tuple[int, bytes]], sender: int, sender_name: str
     return pa.record_batch({"shard": shards, sender_name: np.full(len(shards), sender), "cell": packed})
 
 
-def _answers(asked: pa.Table, cells: list[bytes]) -> pa.Table:
-    return pa.table({"shard": asked["shard"], "block": asked["block"], "cell": pa.array(cells, pa.binary())})
+def _answers(asked: pa.Table, columns: list[tuple[np.ndarray, list[np.ndarray]]]) -> pa.Table:
+    """Cut columns into the parts that answer each block. Each comes with the keys that the blocks asked it for."""
+    parts = (np.split(values, offsets_of(list(map(len, keys)))[1:-1]) for values, keys in columns)
+    cells = pa.array(map(pack, zip(*parts, strict=True)), pa.binary())
+    return pa.table({"shard": asked["shard"], "block": asked["block"], "cell": cells})
 
 
 def _shard_row(shard: int, words: bytes, ngrams: bytes | None, histogram: Iterable[int]) -> pa.Table:

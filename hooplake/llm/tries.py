@@ -9,37 +9,50 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 
-from hooplake.llm.arrays import index_in, offsets_of, scramble
+from hooplake.llm.arrays import index_in, inverse, offsets_of, sort_with_order
 from hooplake.llm.cells import pack, unpack
 
 WORD = 0xFFFFFFFF
+_ODD_MULTIPLIER = 0x2545F4914F6CDD1D
 
 Trie = list[np.ndarray]
 
 
 def sharded(shard_of: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The stable order that sorts items by shard, the shards in use, and where each starts and the last ends."""
-    order = np.argsort(shard_of.astype(np.min_scalar_type(shard_of.max(initial=0))), kind="stable")
-    cuts = np.flatnonzero(np.diff(shard_of[order], prepend=-1, append=-2))
-    return order, shard_of[order[cuts[:-1]]], cuts
+    ascending, order = sort_with_order(shard_of)
+    starts = np.flatnonzero(np.append(len(order) > 0, ascending[1:] != ascending[:-1]))
+    return order, ascending[starts], np.append(starts, len(order))
+
+
+def distinct_keys(upper: np.ndarray, lower: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys with these halves in order, and the place of each given pair among them."""
+    lower_bits = int(lower.max(initial=0)).bit_length()
+    ascending, order = sort_with_order(upper.astype(np.int64) << lower_bits | lower)
+    is_new = np.ones(len(order), bool)
+    np.not_equal(ascending[1:], ascending[:-1], out=is_new[1:])
+    places, distinct = np.empty(len(order), np.int32), ascending[np.flatnonzero(is_new)]
+    places[order] = np.cumsum(is_new, dtype=np.int32) - 1
+    return distinct >> lower_bits << 32 | distinct & (1 << lower_bits) - 1, places
 
 
 class ShardedTrie:
     """The distinct n-grams among some windows of words, each order arranged by shard.
 
-    `windows` holds the last words, then the words before them, and so on. `places[k][i]` is the place of window
-    i's n-gram of order k + 2.
+    `windows` holds the last words, then the words before them, and so on. If `ids` lists the words' ids in rising
+    order, the windows hold places in that list, which sort faster. `places[k][i]` is the place of window i's n-gram
+    of order k + 2.
     """
 
-    def __init__(self, windows: Sequence[np.ndarray], shards: int):
-        keys, places = np.unique(windows[0] << 32 | windows[1], return_inverse=True)
-        order, self._shards, cuts = sharded((scramble(keys) % shards).astype(np.int64))
-        moved_to = np.empty_like(order)
-        moved_to[order] = np.arange(len(order))
-        self.keys, self.places, self._cuts = [keys[order]], [moved_to[places]], [cuts]
+    def __init__(self, windows: Sequence[np.ndarray], shards: int, ids: np.ndarray | None = None):
+        keys, places = distinct_keys(windows[0], windows[1])
+        if ids is not None:
+            keys = ids[keys >> 32] << 32 | ids[keys & WORD]
+        order, self._shards, cuts = sharded((keys * _ODD_MULTIPLIER >> 32 & WORD) * shards >> 32)
+        self.keys, self.places, self._cuts = [keys[order]], [inverse(order)[places]], [cuts]
         for words in windows[2:]:
-            keys, places = np.unique(self.places[-1] << 32 | words, return_inverse=True)
-            self.keys.append(keys)
+            keys, places = distinct_keys(self.places[-1], words)
+            self.keys.append(keys if ids is None else keys & ~WORD | ids[keys & WORD])
             self.places.append(places)
             self._cuts.append(np.searchsorted(keys, self._cuts[-1] << 32))
 
@@ -68,21 +81,24 @@ def merge(tries: Sequence[Trie]) -> tuple[Trie, list[np.ndarray]]:
     merged, places = [], []
     for level, arrays in enumerate(zip(*tries, strict=True)):
         keys = np.concatenate(arrays)
+        upper = keys >> 32
         if level:
             bases = np.repeat(offsets_of([len(trie[level - 1]) for trie in tries])[:-1], list(map(len, arrays)))
-            keys = places[-1][(keys >> 32) + bases] << 32 | keys & WORD
-        distinct, place = np.unique(keys, return_inverse=True)
+            upper = places[-1][upper + bases]
+        distinct, place = distinct_keys(upper, keys & WORD)
         merged.append(distinct)
         places.append(place)
     return merged, places
 
 
-def locate(wanted: Trie, table: Trie) -> list[np.ndarray]:
-    """For each level of `wanted`, the places of its n-grams in `table`, or -1."""
-    places = []
-    for level, keys in enumerate(wanted):
-        places.append(index_in(places[-1][keys >> 32] << 32 | keys & WORD if level else keys, table[level]))
-    return places
+def locate(wanted: Sequence[Trie], table: Trie) -> list[np.ndarray]:
+    """For each level, the places in `table`, or -1, of the keys of some tries, taken one trie after another."""
+    # Keys are looked up in order, which is several times faster than jumping about in the table.
+    merged, places = merge(wanted)
+    found = []
+    for level, keys in enumerate(merged):
+        found.append(index_in(found[-1][keys >> 32] << 32 | keys & WORD if level else keys, table[level]))
+    return [in_table[in_merged] for in_table, in_merged in zip(found, places, strict=True)]
 
 
 def spell(trie: Trie, level: int) -> list[np.ndarray]:

@@ -7,7 +7,7 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from hooplake.llm.arrays import merge_ranges, whole_groups
+from hooplake.llm.arrays import merge_ranges, sort_with_order, whole_groups
 from hooplake.llm.cells import pack, unpack
 from hooplake.llm.text import NOT_ALPHANUMERIC, Words
 from tests.llm.corpora import lower_ascii, split_words
@@ -47,6 +47,13 @@ def test_cells_round_trip(columns):
     assert [column.tolist() for column in unpack(pack([np.array(c, np.int64) for c in columns]))] == columns
 
 
+@quick
+@given(st.lists(st.integers(0, 2**63 - 1) | st.integers(0, 5)))
+def test_narrow_and_wide_values_are_sorted_stably(numbers):
+    ascending, order = sort_with_order(np.array(numbers, np.int64))
+    assert list(zip(ascending, order, strict=True)) == sorted((number, at) for at, number in enumerate(numbers))
+
+
 def test_no_group_spans_two_batches():
     batches = [pa.record_batch({"k": pa.array(keys, pa.int64())}) for keys in ([1, 1], [1, 2], [], [2, 2], [2, 3, 4])]
     assert [batch["k"].to_pylist() for batch in whole_groups(batches, "k")] == [[1, 1, 1], [2, 2, 2, 2, 3], [4]]
