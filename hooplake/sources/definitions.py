@@ -30,5 +30,5 @@ class Definitions:
 
     @staticmethod
     def _version(folder: Folder) -> int:
-        names = (child.hadoop_path.getName() for child in folder.children())
+        names = (child.name for child in folder.children())
         return max((int(name.removesuffix(".json")) for name in names if name.endswith(".json")), default=0)

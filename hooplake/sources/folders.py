@@ -21,6 +21,11 @@ class Folder:
         self.hadoop_path = self.system.makeQualified(unqualified)
         self.path: str = self.hadoop_path.toString()
 
+    @property
+    def name(self) -> str:
+        """The last level of the path."""
+        return self.path.rpartition("/")[2]
+
     def child(self, name: str) -> Folder:
         """The entry of that name in this folder, whether or not it exists."""
         return Folder(self._spark, f"{self.path}/{name}")
