@@ -14,22 +14,26 @@ or looked up, so the most common n-gram costs a shard no more than one entry per
 the same way, from one partial sum per shard. Entries travel packed, as one row per block and shard.
 """
 
+import json
 import math
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import partial
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from hooplake.llm import katz_tasks as tasks
 from hooplake.llm.katz_tasks import BLOCKS, CONTEXT_SUMS, MESSAGES, SHARDS, Shape, Smoothing
-from hooplake.llm.storage import Stored, shuffle_partitions, store_sorted
+from hooplake.llm.storage import Stored, read_sorted, shuffle_partitions, store_sorted
+from hooplake.sources.folders import Folder
 
 _SCORES = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double"
+_MANIFEST = "model.json"
 _ENTRIES_PER_ROW = 1000
 _BYTES_PER_TOKEN = 6
 _MAX_BLOCK_BYTES = 64 << 20
@@ -64,6 +68,24 @@ class KatzModel:
     smoothing: Smoothing
     sizes: TaskSizes
 
+    def save(self, folder: str) -> None:
+        """Copy the model out of the shared folder into a new one, from which any session can `load` it."""
+        spark = self.tables.sparkSession
+        buckets = shuffle_partitions(spark)
+        written = store_sorted(self.tables.repartition(buckets, "shard"), "shards", ["shard"], buckets, folder)
+        manifest = {name: asdict(getattr(self, name)) for name in ("shape", "smoothing", "sizes")}
+        manifest |= {"table": written.folder.name, "schema": self.tables.schema.jsonValue(), "buckets": buckets}
+        Folder(spark, folder).write_text(_MANIFEST, json.dumps(manifest, default=np.ndarray.tolist))
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> Self:
+        """The model that was saved in a folder."""
+        saved = json.loads(Folder(spark, folder).read_text(_MANIFEST))
+        schema = StructType.fromJson(saved["schema"])
+        tables = read_sorted(spark, f"{folder}/{saved['table']}", schema, ["shard"], saved["buckets"])
+        smoothing = Smoothing(**saved["smoothing"] | {"losses": np.array(saved["smoothing"]["losses"])})
+        return cls(tables, Shape(**saved["shape"]), smoothing, TaskSizes(**saved["sizes"]))
+
     def score(self, documents: DataFrame) -> DataFrame:
         """Every document's `doc_id`, `n_tokens`, `n_known` (seen in training) and two log10 probabilities.
 

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from hooplake.functions.sql_text import quoted_text
 from hooplake.session import scoped_settings, scratch_folder
 from hooplake.sources.folders import Folder
 
@@ -72,7 +73,8 @@ def read_sorted(spark: SparkSession, path: str, schema: StructType, key: Sequenc
     """Open a table that `store_sorted` wrote with this key and number of buckets."""
     table, columns = _table_name(), ", ".join(key)
     layout = f"CLUSTERED BY ({columns}) SORTED BY ({columns}) INTO {buckets} BUCKETS"
-    spark.sql(f"CREATE TABLE {table} ({schema.toDDL()}) USING parquet {layout} LOCATION :path", {"path": path})
+    location = quoted_text(Folder(spark, path).path)
+    spark.sql(f"CREATE TABLE {table} ({schema.toDDL()}) USING parquet {layout} LOCATION {location}")
     return _take_from_catalog(spark, table)
 
 

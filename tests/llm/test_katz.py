@@ -9,7 +9,7 @@ from math import log10
 import pytest
 
 from hooplake.llm import queries
-from hooplake.llm.katz import TaskSizes, fit_katz
+from hooplake.llm.katz import KatzModel, TaskSizes, fit_katz
 from hooplake.llm.katz_tasks import RESERVE
 from tests.llm.corpora import corpus, odd_rows, physical_plan, split_words
 
@@ -78,11 +78,12 @@ def test_every_distribution_of_the_plain_model_sums_to_one():
 
 
 @pytest.mark.parametrize("order, sizes", [(2, TaskSizes()), (3, TaskSizes(2000, 1500)), (4, TaskSizes(5000))])
-def test_scores_match_the_plain_model_on_odd_rows(spark, order, sizes):
+def test_a_saved_model_scores_like_the_plain_one_on_odd_rows(spark, tmp_path, order, sizes):
     rng = random.Random(order)
     training = zipf_rows(rng, 150) + odd_rows(rng, 100) + [(n, "always after") for n in range(200, 209)]
     rows = training + zipf_rows(rng, 40, 300) + odd_rows(rng, 6000)[5:6] + [(400, "always w1"), (401, "novel w1 w2")]
-    result = fit_katz(corpus(spark, training), order, sizes=sizes).score(corpus(spark, rows))
+    fit_katz(corpus(spark, training), order, sizes=sizes).save(str(tmp_path))
+    result = KatzModel.load(spark, str(tmp_path)).score(corpus(spark, rows))
     assert_scores(result, rows, PlainKatz([text for _, text in training], order))
 
 
