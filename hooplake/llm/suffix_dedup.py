@@ -16,11 +16,12 @@ from pyspark.sql import functions as F
 from hooplake.llm.documents import ROW_KEY, ROW_KEY_DDL, batch_number, keyed_texts
 from hooplake.llm.runs import SortedRuns
 from hooplake.llm.storage import store
-from hooplake.llm.suffixes import compare_spans, cut_out, sample_suffixes
+from hooplake.llm.suffixes import DEALT, SHARED, compare_spans, cut_out, deal_strings, match_strings, sample_suffixes
 from hooplake.session import scratch_folder
 from hooplake.sources.folders import Folder
 
 _SORT_DEPTH = 32
+_STRINGS_PER_PART = 500_000
 _PLACE = ["start", "length", "lead"]
 _TIES = f"{ROW_KEY_DDL}, start int, length int, lead int"
 _RESULT = "doc_id bigint, n_bytes bigint, removed array<struct<start: bigint, end: bigint>>, kept binary"
@@ -30,7 +31,7 @@ class SuffixIndex:
     """The suffix arrays of a growing corpus, in a folder that later sessions can reopen with the same `min_length`.
 
     The index holds no texts. At most `max_group` distinct spans with one prefix are compared in one task. Those of
-    a more common prefix are taken apart into their strings, which are counted across the cluster by a digest.
+    a more common prefix are taken apart into their strings, which are dealt across the cluster by a digest.
     """
 
     def __init__(self, spark: SparkSession, folder: str, min_length: int = 200, max_group: int = 500):
@@ -87,31 +88,24 @@ class SuffixIndex:
 
     def _shared_strings(self, spans: DataFrame) -> DataFrame:
         """By the digest of a span, the `first` and `last` offset of its repeated strings, which all overlap."""
-        counted = spans.groupBy("digest", "span", "lead").count()
-        prefixed = counted.withColumn("prefix", F.substring("span", F.col("lead") + 1, F.lit(self._depth)))
-        last_string = F.length("span") - self._min_length
-        with (
-            store(prefixed, "distinct-spans") as distinct,
-            store(distinct.groupBy("prefix").agg(F.count("*").alias("spans")).where("spans > 1"), "groups") as groups,
-        ):
-            copies = distinct.where(F.col("count") > 1).select("digest", F.lit(0), last_string)
-
-            def spans_of(some_groups: DataFrame) -> DataFrame:
-                return distinct.select("prefix", "digest", "span").join(some_groups, "prefix", "left_semi")
-
-            few = spans_of(groups.where(groups.spans <= self._max_group))
-            compared = few.repartition(self.levels.buckets, "prefix").sortWithinPartitions("prefix").mapInArrow(
-                partial(compare_spans, min_length=self._min_length), "digest binary, first int, last int"
-            )
-            with store(self._strings(spans_of(groups.where(groups.spans > self._max_group))), "strings") as strings:
-                return store(compared.union(copies).union(_counted_apart(strings)), "shared-strings").rows
-
-    def _strings(self, spans: DataFrame) -> DataFrame:
-        """The digest of the string `at` each offset of these spans."""
-        offsets = F.sequence(F.lit(0), F.length("span") - self._min_length)
-        placed = spans.repartition(self.levels.buckets, "digest").withColumn("at", F.explode(offsets))
-        string = F.substring("span", F.col("at") + 1, F.lit(self._min_length))
-        return placed.select("digest", "at", _digest(string).alias("string"))
+        prefix = F.substring("span", F.col("lead") + 1, F.lit(self._depth))
+        with store(spans.groupBy("digest", "span", prefix.alias("prefix")).count(), "distinct-spans") as distinct:
+            copies = distinct.where(F.col("count") > 1).select("digest", F.lit(0), F.length("span") - self._min_length)
+            sizes = distinct.groupBy("prefix").agg(F.count("*").alias("spans")).where(F.col("spans") > 1)
+            with store(sizes, "groups") as sizes, store(distinct.join(sizes, "prefix"), "rivals") as rivals:
+                is_few, rivals = F.col("spans") <= self._max_group, rivals.drop("count")
+                found = self._compared(rivals.where(is_few)).union(self._taken_apart(rivals.where(~is_few)))
+                return store(found.union(copies), "shared-strings").rows
+
+    def _compared(self, spans: DataFrame) -> DataFrame:
+        grouped = spans.repartition(self.levels.buckets, "prefix").sortWithinPartitions("prefix")
+        return grouped.mapInArrow(partial(compare_spans, min_length=self._min_length), SHARED)
+
+    def _taken_apart(self, spans: DataFrame) -> DataFrame:
+        parts = max(spans.count() * self._min_length // _STRINGS_PER_PART, self.levels.buckets)
+        deal = partial(deal_strings, min_length=self._min_length, parts=parts)
+        dealt = spans.select("digest", "span").repartition("digest").mapInArrow(deal, DEALT)
+        return dealt.repartition("part").sortWithinPartitions("part").mapInArrow(match_strings, SHARED)
 
 
 def remove_repeated_passages(documents: DataFrame, min_length: int = 200, batches: int = 3) -> DataFrame:

@@ -6,6 +6,7 @@ suffixes that begin alike. The strings that elect one suffix start side by side,
 """
 
 from collections.abc import Callable, Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +16,12 @@ from numpy.lib.stride_tricks import sliding_window_view
 from hooplake.llm.arrays import factorize, lists, merge_ranges, offsets_of, owners, portions, ranges, whole_groups
 from hooplake.llm.text import byte_lengths, chunks, cut, flatten, unflatten
 
+SHARED = "digest binary, first int, last int"
+DEALT = "part bigint, strings array<struct<string: binary, digest: binary, first: int, last: int>>"
+
 _STRINGS_AT_ONCE = 1 << 16
+_STRINGS_PER_DEAL = 1 << 19
+_DIGEST_BYTES = 16
 _TEXT_PER_SAMPLE = 16 << 20
 _ODD_MULTIPLIER = np.uint32(0x9E3779B1)
 
@@ -62,7 +68,8 @@ def compare_spans(batches: Iterator[pa.RecordBatch], min_length: int) -> Iterato
             rows = slice(group_starts[groups.start], group_starts[groups.stop])
             data, offsets = flatten(batch["span"][rows])
             starts = ranges(offsets[:-1], strings[rows])
-            heads = sliding_window_view(np.frombuffer(data, np.uint8), min_length)[starts].view(f"S{min_length}").ravel()
+            windows = sliding_window_view(np.frombuffer(data, np.uint8), min_length)
+            heads = windows[starts].view(f"S{min_length}").ravel()
             order = np.argsort(heads)
             heads = heads[order]
             like_next = np.append(heads[:-1] == heads[1:], False)
@@ -78,6 +85,40 @@ def compare_spans(batches: Iterator[pa.RecordBatch], min_length: int) -> Iterato
             )
 
 
+def deal_strings(batches: Iterator[pa.RecordBatch], min_length: int, parts: int) -> Iterator[pa.RecordBatch]:
+    """Deal the distinct strings of spans into parts by their 128-bit digests, as one row per part.
+
+    Repeats among the spans at hand are settled here. They travel as one entry per span that has no `string`, so
+    even the most common string reaches its part only once.
+    """
+    for batch in batches:
+        counts = byte_lengths(batch["span"]) - min_length + 1
+        for rows in portions(counts, _STRINGS_PER_DEAL):
+            data, offsets = flatten(batch["span"][rows])
+            starts, at = ranges(offsets[:-1], counts[rows]), ranges(0, counts[rows]).astype(np.int32)
+            digests = b"".join(map(_digest, cut(data, starts, starts + min_length)))
+            strings = unflatten(digests, np.arange(len(starts) + 1) * _DIGEST_BYTES)
+            places = pa.table({"digest": batch["digest"][rows].take(owners(counts[rows])), "first": at, "last": at})
+            is_first, is_repeated = _repeats(strings)
+
+            settled = _outermost(places.filter(is_repeated))
+            distinct = places.add_column(0, "string", strings).filter(is_first)
+            entries = pa.concat_tables([distinct, settled], promote_options="default").to_struct_array()
+            part = np.append(np.frombuffer(digests, "<i8")[::2][is_first], np.arange(settled.num_rows)) % parts
+            used, sizes = np.unique(part, return_counts=True)
+            by_part = entries.take(np.argsort(part)).combine_chunks()
+            yield pa.record_batch({"part": used, "strings": lists(sizes, by_part)})
+
+
+def match_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For dealt strings in order of `part`, the same as `compare_spans` gives."""
+    for batch in whole_groups(batches, "part"):
+        entries = pa.RecordBatch.from_struct_array(batch["strings"].flatten())
+        settled, distinct = entries.filter(entries["string"].is_null()), entries.filter(entries["string"].is_valid())
+        repeated = distinct.filter(_repeats(distinct["string"])[1])
+        yield from _outermost(pa.Table.from_batches([settled, repeated])).to_batches()
+
+
 def cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """From `doc_id`, `text` and overlapping `repeats`, make `n_bytes`, the maximal `removed` runs and `kept`."""
     for chunk in chunks(batches):
@@ -139,6 +180,15 @@ def _repeats(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.diff(np.maximum.accumulate(codes), prepend=-1) > 0, np.bincount(codes)[codes] > 1
 
 
+def _digest(string: bytes) -> bytes:
+    return blake2b(string, digest_size=_DIGEST_BYTES).digest()
+
+
+def _outermost(places: pa.Table) -> pa.Table:
+    bounds = places.group_by("digest", use_threads=False).aggregate([("first", "min"), ("last", "max")])
+    return bounds.select(["digest", "first_min", "last_max"]).rename_columns(["digest", "first", "last"])
+
+
 def _rows(
     keys: pa.RecordBatch,
     offsets: np.ndarray,
