@@ -21,10 +21,14 @@ _MANIFEST = "_run.json"
 
 @dataclass(frozen=True)
 class Run:
-    """The sorted rows of consecutive batches. `written` is set if this process made the run and may discard it."""
+    """The sorted rows of consecutive batches, and the names of other tables that were committed with those.
+
+    `written` is set if this process made the run and may discard it.
+    """
 
     first_batch: int
     batches: int
+    attached: list[str]
     rows: DataFrame
     written: Stored | None = None
 
@@ -49,7 +53,7 @@ class SortedRuns:
             if run["first_batch"] == self.batches:
                 self.buckets = run["buckets"]
                 rows = read_sorted(spark, run["path"], StructType.fromJson(run["schema"]), key, self.buckets)
-                self.runs.append(Run(run["first_batch"], run["batches"], rows))
+                self.runs.append(Run(run["first_batch"], run["batches"], run["attached"], rows))
 
     @property
     def batches(self) -> int:
@@ -64,9 +68,9 @@ class SortedRuns:
         """Store rows that are partitioned like the runs as a run that does not count yet."""
         return store_sorted(bucketed, "run", self._key, self.buckets, self._folder)
 
-    def commit(self, written: Stored) -> None:
-        """Make a written run the next batch."""
-        self.runs.append(self._publish(written, self.batches, 1))
+    def commit(self, written: Stored, *attached: str) -> None:
+        """Make a written run the next batch, in one step with the names of other tables that belong to it."""
+        self.runs.append(self._publish(written, self.batches, 1, list(attached)))
 
     def compact(self, combine: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
         """Merge full levels, carrying through several of them in one write. `combine` may fold equal keys."""
@@ -77,12 +81,13 @@ class SortedRuns:
             return
         merged = self.runs[-count:]
         written = self.write(combine(self.bucketed(reduce(DataFrame.unionByName, (run.rows for run in merged)))))
-        self.runs[-count:] = [self._publish(written, merged[0].first_batch, sum(run.batches for run in merged))]
+        attached = [name for run in merged for name in run.attached]
+        self.runs[-count:] = [self._publish(written, merged[0].first_batch, batches, attached)]
         for run in merged:
             if run.written:
                 run.written.discard()
 
-    def _publish(self, written: Stored, first_batch: int, batches: int) -> Run:
-        manifest = {"first_batch": first_batch, "batches": batches, "buckets": self.buckets}
+    def _publish(self, written: Stored, first_batch: int, batches: int, attached: list[str]) -> Run:
+        manifest = {"first_batch": first_batch, "batches": batches, "attached": attached, "buckets": self.buckets}
         written.folder.write_text(_MANIFEST, json.dumps(manifest | {"schema": written.rows.schema.jsonValue()}))
-        return Run(first_batch, batches, written.rows, written)
+        return Run(first_batch, batches, attached, written.rows, written)

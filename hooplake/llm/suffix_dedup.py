@@ -18,7 +18,6 @@ from hooplake.llm.runs import SortedRuns
 from hooplake.llm.storage import store
 from hooplake.llm.suffixes import DEALT, SHARED, compare_spans, cut_out, deal_strings, match_strings, sample_suffixes
 from hooplake.session import scratch_folder
-from hooplake.sources.folders import Folder
 
 _SORT_DEPTH = 32
 _STRINGS_PER_PART = 500_000
@@ -56,8 +55,8 @@ class SuffixIndex:
             for level in self.levels.runs:
                 for own, other in ((array.rows, level.rows), (level.rows, array.rows)):
                     ties.append(own.where(~tied).join(other.hint("merge"), "prefix", "left_semi"))
-            store(reduce(DataFrame.unionByName, ties).select(*ROW_KEY, *_PLACE), "batch", self._ties_folder)
-        self.levels.commit(array)
+            noted = store(reduce(DataFrame.unionByName, ties).select(*ROW_KEY, *_PLACE), "batch", self._ties_folder)
+        self.levels.commit(array, noted.folder.name)
         self.levels.compact()
 
     def remove_repeats(self, documents: DataFrame) -> DataFrame:
@@ -72,10 +71,9 @@ class SuffixIndex:
         return texts.join(repeats, ROW_KEY, "left").select("doc_id", "text", "repeats").mapInArrow(cut_out, _RESULT)
 
     def _ties(self) -> DataFrame:
-        """A stopped `add` may have left ties that its repetition noted again. They do no harm."""
-        if not Folder(self._spark, self._ties_folder).exists():
-            return self._spark.createDataFrame([], _TIES)
-        return self._spark.read.schema(_TIES).parquet(self._ties_folder, recursiveFileLookup=True)
+        """Those of committed batches only. A stopped `add` may have cut the same strings into other spans."""
+        paths = [f"{self._ties_folder}/{name}" for run in self.levels.runs for name in run.attached]
+        return self._spark.read.schema(_TIES).parquet(*paths)
 
     def _spans(self, texts: DataFrame, ties: DataFrame) -> DataFrame:
         """The bytes of every tied suffix's span."""

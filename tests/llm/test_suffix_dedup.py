@@ -60,6 +60,17 @@ def test_levels_double_across_sessions_and_large_groups_are_taken_apart(spark, t
     assert plain(index.remove_repeats(corpus(spark, rows))) == bag(brute_force(rows, 80))
 
 
+def test_the_ties_of_a_stopped_batch_do_not_count(spark, tmp_path, monkeypatch):
+    text = prose(random.Random(6))
+    stopped = SuffixIndex(spark, str(tmp_path))
+    monkeypatch.setattr(stopped.levels, "commit", lambda *_: 1 / 0)
+    with pytest.raises(ZeroDivisionError):
+        stopped.add(corpus(spark, [(1, text), (2, text)]).coalesce(1))
+    index, documents = SuffixIndex(spark, str(tmp_path)), corpus(spark, [(1, text)])
+    index.add(documents)
+    assert index.remove_repeats(documents).first().kept == text.encode()
+
+
 def test_an_empty_table(spark):
     assert remove_repeated_passages(corpus(spark, []), batches=2).count() == 0
 
