@@ -106,7 +106,7 @@ def file_games(plays: DataFrame, games: DataFrame) -> FiledGames:
     shuffle, which both brings copies together and lays the rows out for writing.
     """
     asked = materialize(games.select(F.col("game_id").alias("gameid"), *LAKE_FOLDERS))
-    events = Keys(asked, ["gameid"]).pick(plays.select(*PLAY_FEED))
+    events = Keys(asked, ["gameid"], ready=True).pick(plays.select(*PLAY_FEED))
     sizes = materialize(events.groupBy("gameid").agg(F.count("*").alias("events")).join(asked, "gameid"))
     plan = plan_files(sizes)
     file = F.pmod(F.xxhash64("gameid"), "files").alias("file")

@@ -43,20 +43,16 @@ def land_games(warehouse: Warehouse, plays: DataFrame, games: DataFrame) -> None
     """
     folders = GameFolders(warehouse)
     lake, landed = folders.lake, folders.lake.partitions()
-    asked = games.withColumnRenamed("game_id", "gameid").select(FILING)
-    stored = asked.limit(0)
+    stored = None
     if landed:
-        asked = materialize(asked)
-        stored = folders.stored(Keys(asked, ["gameid"]))
-    wanted = asked.select("gameid", F.col("game_date").alias("asked_date"))
-    staying = earliest_folders(stored.join(wanted, "gameid").where(F.col("game_date") < F.col("asked_date")))
-    settled = asked.join(staying, "gameid", "left_anti").unionByName(staying)
+        asked = materialize(games.withColumnRenamed("game_id", "gameid").select(FILING))
+        stored = folders.stored(Keys(asked, ["gameid"], ready=True))
+        games = _unless_stored_earlier(asked, stored).withColumnRenamed("gameid", "game_id")
 
-    filed = file_games(plays, settled.withColumnRenamed("gameid", "game_id"))
+    filed = file_games(plays, games)
     folders.note(filed.folders)
-    replaced = lake.partitions_of(stored.join(filed.folders, "gameid", "left_semi")) if landed else set()
-    if replaced or (landed and landed & lake.partitions_of(filed.folders)):
-        upsert(lake, filed.events, ["gameid"], also_in=replaced)
+    if occupied := landed and landed & lake.partitions_of(_with_old_folders(filed.folders, stored)):
+        upsert(lake, filed.events, ["gameid"], also_in=occupied)
     else:
         lake.overwrite_partitions(filed.events, as_read)
 
@@ -140,3 +136,14 @@ def import_game_files(warehouse: Warehouse, root: str, listing: DataFrame | None
     A game with several files is taken whole from its newest, and filed as that one is. See `newest_game_files`.
     """
     land_games(warehouse, *newest_game_files(warehouse.spark, root, listing))
+
+
+def _unless_stored_earlier(asked: DataFrame, stored: DataFrame) -> DataFrame:
+    """The folder that each game is asked into, or the one of an earlier date that already holds it."""
+    dates = asked.select("gameid", F.col("game_date").alias("asked_date"))
+    staying = earliest_folders(stored.join(dates, "gameid").where(F.col("game_date") < F.col("asked_date")))
+    return asked.join(staying, "gameid", "left_anti").unionByName(staying)
+
+
+def _with_old_folders(filed: DataFrame, stored: DataFrame) -> DataFrame:
+    return filed.unionByName(stored.join(filed, "gameid", "left_semi"))

@@ -40,11 +40,13 @@ class Keys:
     keys are broadcast, and beyond that limit joined by a shuffle. All three pick the same rows.
     """
 
-    def __init__(self, rows: DataFrame, key: Sequence[str]):
-        distinct = materialize(rows.select(*key).distinct())
-        self._key, self.count = list(key), distinct.count()
+    def __init__(self, rows: DataFrame, key: Sequence[str], ready: bool = False):
+        """`ready` says that `rows` are materialized and unique by key already."""
+        distinct = rows.select(*key) if ready else materialize(rows.select(*key).distinct())
+        first = distinct.take(_MAX_LISTED_IDS + 1)
+        self._ids = [row[0] for row in first] if len(first) <= _MAX_LISTED_IDS else None
+        self._key, self.count = list(key), distinct.count() if self._ids is None else len(first)
         self._lookup = broadcast_if_small(distinct, self.count)
-        self._ids = [row[0] for row in distinct.collect()] if self.count <= _MAX_LISTED_IDS else None
 
     def named(self, *key: str) -> Self:
         """The same keys, for tables that call their columns otherwise."""
