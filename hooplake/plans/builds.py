@@ -12,7 +12,6 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hooplake.functions.events import is_readable_clock
 from hooplake.functions.seasons import dated_within, is_later_season, season_of
 from hooplake.ingest.game_folders import FILING, GameFolders, earliest_folders
 from hooplake.ingest.games import accepted_gamelogs, file_games, index_games
@@ -186,8 +185,9 @@ def _first_filing_only(folders: GameFolders, raw: DataFrame) -> DataFrame:
 
 def _append_new(table: Table, folders: GameFolders, raw: DataFrame) -> int | None:
     """Stage the events that are not stored yet. The write counts the malformed clocks, so clean data is read once."""
-    watched, unreadable = observed(raw, F.count_if(~is_readable_clock(F.col("clock"))))
-    plays = staging.stage_plays(watched)
+    is_unreadable = (F.col("clock").isNotNull() & F.col("minutes_left").isNull()).alias("is_unreadable")
+    marked = staging.with_staged_play_columns(raw).select(*table.spec.columns, is_unreadable)
+    plays, unreadable = observed(marked, F.count_if("is_unreadable"))
     if table.partitions():
         append_unseen(table, plays, EVENT_KEY, staged_events(table, folders, Keys(raw, ["gameid"])))
     else:
