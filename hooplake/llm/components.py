@@ -4,6 +4,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hooplake.llm.storage import store
 from hooplake.session import materialize
 
 
@@ -17,10 +18,14 @@ def connected_components(links: DataFrame) -> DataFrame:
     links = materialize(_proper(links))
     renamings = []
     while not links.isEmpty():
-        ends = links.select(F.explode(F.array("a", "b")).alias("node"), "a", "b")
-        lower = F.least(*(F.struct(F.xxhash64(end, F.lit(len(renamings))), F.col(end).alias("end")) for end in "ab"))
-        ranked = ends.select("node", lower["col1"].alias("rank"), lower["end"].alias("label"))
-        names = materialize(ranked.groupBy("node").agg(F.min_by("label", "rank").alias("label")))
+        rank_a, rank_b = (F.xxhash64(end, F.lit(len(renamings))) for end in "ab")
+        ranked = links.select(
+            F.explode(F.array("a", "b")).alias("node"),
+            F.when(rank_a < rank_b, F.col("a")).otherwise(F.col("b")).alias("label"),
+            F.least(rank_a, rank_b).alias("rank"),
+        )
+        # A table has a real size. A checkpoint would keep Spark's estimate, which the two joins cube every round.
+        names = store(ranked.groupBy("node").agg(F.min_by("label", "rank").alias("label")), "names").rows
         renamings.append(names)
         links = materialize(_proper(_rename(_rename(links, "a", names), "b", names)))
 
