@@ -30,8 +30,8 @@ ID_BYTES = 4
 _PIECE_FIELDS = ("doc_id", "start", "length", "doc_tokens", "offset")
 _PIECES = f"array<struct<{', '.join(f'{name}: bigint' for name in _PIECE_FIELDS)}>>"
 _SEQUENCES = f"sequence_id bigint, n_tokens bigint, ids binary, pieces {_PIECES}"
-_TEXT_AT_ONCE = 4 << 20
-_TOKENS_PER_BATCH = 1 << 21
+_TEXT_AT_ONCE = 2 << 20
+_TOKENS_PER_BATCH = 1 << 19
 
 
 class Piece(NamedTuple):
@@ -123,6 +123,8 @@ def _cut_documents(
     end = encode.vocabulary.end_id.to_bytes(ID_BYTES, "little")
     for chunk in chunks(batches, _TEXT_AT_ONCE):
         encoded = encode(chunk["text"])
+        # Arrow's allocator would otherwise keep the encoder's scratch space for as long as the worker lives.
+        pa.default_memory_pool().release_unused()
         ids, bounds = encoded.values.to_numpy().astype("<u4"), encoded.offsets.to_pylist()
         for row, doc_id in enumerate(chunk["doc_id"].to_pylist()):
             document = ids[bounds[row] : bounds[row + 1]].tobytes() + end

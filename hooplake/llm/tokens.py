@@ -14,7 +14,7 @@ from hooplake.llm.arrays import lists
 from hooplake.llm.text import Words
 
 _IDS = pa.list_(pa.uint32())
-_REMEMBERED_WORDS = 1_000_000
+_REMEMBERED_WORDS = 400_000
 _WORDS_PER_CALL = 2_000
 # A Latin-1 letter and the ASCII punctuation that ends its word. Brackets are left out, as special tokens use them.
 _CLOSING_MARKS = r"([A-Za-zß-öø-ÿ])([!-/:;?]+)$"
@@ -38,7 +38,7 @@ class Encoder:
     """Turns texts into their ids, without special tokens. A null text has none.
 
     It carries the content of the vocabulary file, a few megabytes, and is meant to be broadcast. Each worker then
-    builds its tokenizer once, and remembers the ids of its first million words from task to task.
+    builds its tokenizer once, and remembers the ids of a bounded number of words from task to task.
     """
 
     def __init__(self, vocabulary: Vocabulary):
