@@ -123,11 +123,6 @@ def remove_repeated_passages(documents: DataFrame, min_length: int = 200, batche
     return index.remove_repeats(documents)
 
 
-def _counted_apart(strings: DataFrame) -> DataFrame:
-    repeated = store(strings.groupBy("string").count().where(F.col("count") > 1), "repeated-strings").rows
-    return strings.join(repeated, "string", "left_semi").groupBy("digest").agg(F.min("at"), F.max("at"))
-
-
 def _digest(value: Column) -> Column:
     """The first 128 bits of SHA-256."""
     return F.unhex(F.substring(F.sha2(value, 256), 1, 32))
