@@ -17,7 +17,7 @@ from pyspark import TaskContext
 
 from hooplake.llm.arrays import factorize, inverse, offsets_of, ranges, sort_with_order, take_or
 from hooplake.llm.cells import pack, unpack
-from hooplake.llm.text import Words, chunks, hashes
+from hooplake.llm.text import Words, full_chunks, hashes
 from hooplake.llm.tries import (
     WORD,
     ShardedTrie,
@@ -80,7 +80,7 @@ class Smoothing:
 
 def split_into_blocks(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
     """Turn documents into blocks: a stream of numbers into the block's own words, the most frequent first."""
-    for number, chunk in enumerate(chunks(batches, block_bytes)):
+    for number, chunk in enumerate(full_chunks(batches, block_bytes)):
         words = Words.of(chunk["text"])
         codes, vocabulary = words.factorize()
         codes = np.insert(codes, words.bounds[1:], len(vocabulary))

@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 
 from hooplake.llm.arrays import factorize, lists, merge_ranges, offsets_of, owners, portions, ranges, whole_groups
-from hooplake.llm.text import byte_lengths, chunks, cut, flatten, unflatten
+from hooplake.llm.text import byte_lengths, chunks, cut, flatten, full_chunks, unflatten
 
 SHARED = "digest binary, first int, last int"
 DEALT = "part bigint, strings array<struct<string: binary, digest: binary, first: int, last: int>>"
@@ -35,7 +35,7 @@ def sample_suffixes(batches: Iterator[pa.RecordBatch], min_length: int, depth: i
     * Of suffixes with the same prefix only the first keeps it, and all are marked `tied`.
     * Of nearby equal spans only the first gives a suffix, and all are reported in rows without a `lead`.
     """
-    for chunk in chunks(batches, _TEXT_PER_SAMPLE):
+    for chunk in full_chunks(batches, _TEXT_PER_SAMPLE):
         data, offsets = flatten(chunk["text"], b"\0")
         spans, proven = [np.empty((3, 0), np.int64)], [np.empty((2, 0), np.int64)]
         for first in range(0, len(data) - min_length, _STRINGS_AT_ONCE):

@@ -13,7 +13,7 @@ import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from hooplake.llm.arrays import factorize, owners, portions
+from hooplake.llm.arrays import factorize, offsets_of, owners, portions
 
 WHITESPACE = b" \t\n\v\f\r"
 NOT_ALPHANUMERIC = bytes(code for code in range(128) if not chr(code).isalnum())
@@ -38,6 +38,21 @@ def chunks(batches: Iterable[pa.RecordBatch], limit: int = CHUNK_BYTES) -> Itera
             yield batch[rows]
 
 
+def full_chunks(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """Like `chunks`, but all except the last reach `size`, however small the batches. A text's end counts a byte."""
+    held, missing = [], size
+    for batch in batches:
+        offsets, first = offsets_of(byte_lengths(batch["text"]) + 1), 0
+        while (end := int(np.searchsorted(offsets, offsets[first] + missing))) <= batch.num_rows:
+            yield pa.concat_batches([*held, batch[first:end]])
+            held, missing, first = [], size, end
+        if first < batch.num_rows:
+            held.append(batch[first:])
+            missing -= offsets[-1] - offsets[first]
+    if held:
+        yield pa.concat_batches(held)
+
+
 def per_text(compute: Callable[[pa.Array], pa.Array], returns: str, text: Column | str) -> Column:
     """The column that `compute` makes from a text column, given one chunk of texts at a time."""
 

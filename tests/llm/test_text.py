@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 
 from hooplake.llm.arrays import merge_ranges, sort_with_order, whole_groups
 from hooplake.llm.cells import pack, unpack
-from hooplake.llm.text import NOT_ALPHANUMERIC, Words
+from hooplake.llm.text import NOT_ALPHANUMERIC, Words, full_chunks
 from tests.llm.corpora import lower_ascii, split_words
 
 texts = st.lists(st.none() | st.text("aZé0 _\t\n\x1c\0.🙂", max_size=12), min_size=1, max_size=6)
@@ -57,3 +57,18 @@ def test_narrow_and_wide_values_are_sorted_stably(numbers):
 def test_no_group_spans_two_batches():
     batches = [pa.record_batch({"k": pa.array(keys, pa.int64())}) for keys in ([1, 1], [1, 2], [], [2, 2], [2, 3, 4])]
     assert [batch["k"].to_pylist() for batch in whole_groups(batches, "k")] == [[1, 1, 1], [2, 2, 2, 2, 3], [4]]
+
+
+@quick
+@given(st.lists(texts | st.just([]), max_size=5), st.integers(1, 60))
+def test_full_chunks_end_at_the_first_text_that_fills_them_however_the_batches_are_cut(batched, size):
+    expected, filled = [], size
+    for text in (text for batch in batched for text in batch):
+        if filled >= size:
+            expected.append([])
+            filled = 0
+        expected[-1].append(text)
+        filled += len((text or "").encode()) + 1
+
+    batches = [pa.record_batch({"text": pa.array(batch, pa.string())}) for batch in batched]
+    assert [chunk["text"].to_pylist() for chunk in full_chunks(batches, size)] == expected
