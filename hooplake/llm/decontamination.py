@@ -67,8 +67,12 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, rule: Overlap
 
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapRule()) -> DataFrame:
-    """The documents that `find_contamination` finds clean, with all their columns."""
-    found = store(_findings(documents, benchmark, rule).where("contaminated").select(*ROW_KEY), "contaminated").rows
+    """The documents that `find_contamination` finds clean, with all their columns.
+
+    Item ids are not read, so a window costs the same however many items share it.
+    """
+    unnamed = benchmark.select(F.lit(None).alias("item_id"), "text")
+    found = store(_findings(documents, unnamed, rule).where("contaminated").select(*ROW_KEY), "contaminated").rows
     return keyed_rows(documents).join(broadcast_if_small(found, found.count()), ROW_KEY, "left_anti").select("row.*")
 
 

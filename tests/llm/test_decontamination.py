@@ -85,3 +85,11 @@ def test_empty_tables(spark, rows, items):
 def test_the_query_matches_its_sql(spark, small_feeds):
     result = queries.benchmark_contamination(spark, small_feeds)
     assert_matches_sql(result, statement("benchmark_contamination"), small_feeds)
+
+
+def test_dropping_needs_no_item_ids_and_takes_many_copies_of_an_item(spark):
+    rng = random.Random(5)
+    passage, clean = (" ".join(words(rng, 30)) for _ in range(2))
+    documents = corpus(spark, [(n, f"{passage} {n}") for n in range(300)] + [(300, clean)])
+    benchmark = spark.createDataFrame([(passage,)] * 2000, "text string")
+    assert [row.doc_id for row in drop_contaminated(documents, benchmark).collect()] == [300]
