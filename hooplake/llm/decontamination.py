@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from hooplake.llm.arrays import lists, owners, ranges
 from hooplake.llm.documents import ROW_KEY, ROW_KEY_DDL, keyed_rows, keyed_texts
-from hooplake.llm.storage import store
+from hooplake.llm.storage import prefer_small_batches, store
 from hooplake.llm.text import NOT_ALPHANUMERIC, Words, chunks, hashes
 from hooplake.operators.joins import broadcast_if_small
 
@@ -77,6 +77,7 @@ def drop_contaminated(documents: DataFrame, benchmark: DataFrame, rule: OverlapR
 
 
 def _findings(documents: DataFrame, benchmark: DataFrame, rule: OverlapRule) -> DataFrame:
+    prefer_small_batches(documents.sparkSession)
     texts, items = keyed_texts(documents), benchmark.select(F.col("item_id").cast("string"), "text")
     windows = items.mapInArrow(
         partial(_windows, rule=rule), "item_id string, window string, size bigint, shingles array<bigint>"

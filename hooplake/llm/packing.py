@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hooplake.llm.arrays import lists, offsets_of
+from hooplake.llm.storage import prefer_small_batches
 from hooplake.llm.text import chunks
 from hooplake.llm.tokens import Encoder, Vocabulary
 
@@ -59,6 +60,7 @@ def pack_sequences(
     """
     if capacity < 1 or max_slack < 0:
         raise ValueError("capacity must be positive, and max_slack must not be negative")
+    prefer_small_batches(documents.sparkSession)
     encoder = documents.sparkSession.sparkContext.broadcast(Encoder(vocabulary))
     pack = partial(_pack_partition, encoder=encoder, capacity=capacity, max_slack=max_slack)
     return documents.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(pack, _SEQUENCES)

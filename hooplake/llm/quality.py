@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from hooplake.llm.arrays import scramble
 from hooplake.llm.linear import SPARSE_ROW, CumulativeLink, SparseRows, bounded_sample
+from hooplake.llm.storage import prefer_small_batches
 from hooplake.llm.text import flatten, hashes, per_text, unflatten
 from hooplake.llm.weak_labels import LABELLERS, LabelModel, WordForms, cast_votes
 
@@ -49,6 +50,7 @@ def fit_quality(documents: DataFrame, max_examples: int = 10_000, l2: float = 0.
     Only the counts of vote patterns, at most 3 to the power of the labellers, and the examples' features are
     collected. A model fitted on no documents scores every text with words at one half.
     """
+    prefer_small_batches(documents.sparkSession)
     texts, votes = documents.select("doc_id", "text"), per_text(_packed_votes, "binary", "text").alias("votes")
     patterns = texts.select(votes).groupBy("votes").count().toArrow()
     counts = patterns["count"].to_numpy()

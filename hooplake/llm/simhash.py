@@ -16,7 +16,7 @@ from hooplake.llm.arrays import owners, ranges, whole_groups
 from hooplake.llm.components import connected_components, local_roots
 from hooplake.llm.documents import ROW_KEY, keyed_rows, keyed_texts
 from hooplake.llm.golay import MAX_DISTANCE, fuzzy_keys
-from hooplake.llm.storage import store
+from hooplake.llm.storage import prefer_small_batches, store
 from hooplake.llm.text import Words, hashes, per_text
 from hooplake.operators.joins import broadcast_if_small
 
@@ -86,6 +86,7 @@ def link_fingerprints(fingerprints: DataFrame, max_distance: int = 3, slice_size
 
 def _members(documents: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
     """Each document's key, id and fingerprint, with a label that its group shares."""
+    prefer_small_batches(documents.sparkSession)
     printed = keyed_texts(documents).select(*ROW_KEY, "doc_id", simhash("text", shingle_words).alias("fingerprint"))
     with store(printed, "fingerprints") as printed:
         labels = connected_components(link_fingerprints(printed, max_distance)).toDF("fingerprint", "label")

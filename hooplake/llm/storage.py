@@ -21,6 +21,7 @@ _WHILE_WRITING = {
 }
 # Rows may be megabytes each, so the writer looks at the size of its buffers after every row at first.
 _PARQUET = {"compression": "zstd", "parquet.block.size": str(16 << 20), "parquet.page.size.row.check.min": "1"}
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 @dataclass(frozen=True)
@@ -47,6 +48,15 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Have the session send Python 4 MB at a time, unless the user chose a size.
+
+    Tasks work on a megabyte or two of text at once. Spark's 64 MB would only wait, outside the heap and in the worker.
+    """
+    if spark.conf.get(_ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(_ARROW_BATCH_BYTES, "4m")
+
+
 def store(rows: DataFrame, name: str, parent: str | None = None) -> Stored:
     """Compute `rows` once into a new folder under `parent`, by default the shared folder."""
     spark = rows.sparkSession
