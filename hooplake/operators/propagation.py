@@ -1,17 +1,18 @@
 """Solves sparse equations of the form: value = constant + weighted sum of other values.
 
 Each sweep is a join and an aggregation over the links, so neither nodes nor links have to fit on one machine.
+The values are never broadcast, which would gather all of them in one place for every sweep.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hooplake.operators.joins import broadcast_if_small
-from hooplake.session import materialize
+from hooplake.session import materialize, scoped_settings, shuffle_tasks
 
 _SWEEPS_PER_CHECKPOINT = 8
 _MAX_CHECKPOINTS = 1000
 _NODE = ["system", "node"]
+_SOURCE = ["system", "source"]
 
 
 def propagate(constants: DataFrame, links: DataFrame, tolerance: float = 1e-6, start: float = 0.0) -> DataFrame:
@@ -21,16 +22,26 @@ def propagate(constants: DataFrame, links: DataFrame, tolerance: float = 1e-6, s
     must leak out of every cycle. Sweeps begin with all values at `start`, and stop when a batch of them moves
     no value by more than `tolerance` of itself.
     """
+    spark = constants.sparkSession
     constants = materialize(constants.selectExpr(*_NODE, "double(constant) AS value"))
     links = materialize(links.select(*_NODE, "source", "weight"))
-    nodes, values = constants.count(), constants.withColumn("value", F.lit(float(start)))
+    tasks = shuffle_tasks(spark, constants.count() + links.count())
+    # A checkpoint remembers its partitioning only without adaptive execution. That spares each sweep two shuffles.
+    with scoped_settings(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": str(tasks)}):
+        return _settled_values(constants, materialize(links.repartition(*_SOURCE)), tolerance, start)
+
+
+def _settled_values(constants: DataFrame, links: DataFrame, tolerance: float, start: float) -> DataFrame:
+    """Sweep over links that are partitioned by source. A node's sum ends up in the task that has its links."""
+    constants = materialize(constants.repartition(*_NODE))
+    values = constants.withColumn("value", F.lit(float(start)))
     moved = F.abs(F.col("value") - F.col("earlier")) > tolerance * F.abs("value")
 
     for _ in range(_MAX_CHECKPOINTS):
-        earlier = values.withColumnRenamed("value", "earlier")
+        earlier = values.withColumnRenamed("value", "earlier").hint("shuffle_hash")
         for _ in range(_SWEEPS_PER_CHECKPOINT):
-            sources = broadcast_if_small(values.withColumnRenamed("node", "source"), nodes)
-            received = links.join(sources, ["system", "source"]).selectExpr(*_NODE, "weight * value")
+            sources = values.withColumnRenamed("node", "source").hint("shuffle_hash")
+            received = links.join(sources, _SOURCE).selectExpr(*_NODE, "weight * value")
             values = constants.union(received).groupBy(_NODE).agg(F.sum("value").alias("value"))
         values = materialize(values)
         if values.join(earlier, _NODE).where(moved).isEmpty():

@@ -1,5 +1,6 @@
 """Session set-up, the library's size limits, and the shared folder where lineage is cut."""
 
+import math
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping
@@ -12,6 +13,9 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 MAX_TASK_ROWS = "spark.hooplake.maxTaskRows"
 MAX_BROADCAST_ROWS = "spark.hooplake.maxBroadcastRows"
+SHUFFLE_TASK_ROWS = "spark.hooplake.shuffleTaskRows"
+
+_MAX_SHUFFLE_TASKS = 100_000
 
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -58,6 +62,12 @@ def max_broadcast_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MAX_BROADCAST_ROWS, "1000000"))
 
 
+def shuffle_tasks(spark: SparkSession, rows: int) -> int:
+    """How many tasks to deal so many rows out to, so that more rows make more tasks and not larger ones."""
+    tasks = math.ceil(rows / int(spark.conf.get(SHUFFLE_TASK_ROWS, "250000")))
+    return min(max(tasks, 1), _MAX_SHUFFLE_TASKS)
+
+
 @contextmanager
 def scoped_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply session settings inside the block and restore the earlier ones after it."""

@@ -7,7 +7,9 @@ from hooplake.operators.intervals import best_covering
 from hooplake.operators.neighbours import candidate_pairs, nearest_neighbours
 from hooplake.operators.propagation import propagate
 from hooplake.operators.ridge import fit_effects
+from hooplake.session import SHUFFLE_TASK_ROWS, scoped_settings
 from tests.compare import assert_same_rows
+from tests.usage import usage
 
 
 def test_propagation_solves_each_system(spark, either_limits):
@@ -27,6 +29,15 @@ def test_propagation_solves_each_system(spark, either_limits):
     assert_same_rows(solved.collect(), expected, tolerance=1e-6)
 
 
+def test_propagation_over_several_tasks_broadcasts_nothing(spark):
+    ring = spark.range(30).selectExpr("'ring' AS system", "id AS node", "(id + 1) % 30 AS source", "0.1D AS weight")
+    with scoped_settings(spark, {SHUFFLE_TASK_ROWS: "20"}), usage(spark) as used:
+        solved = propagate(ring.selectExpr("system", "node", "node AS constant"), ring).collect()
+    exact = np.linalg.solve(np.eye(30) - 0.1 * np.roll(np.eye(30), 1, axis=1), np.arange(30))
+    assert_same_rows(solved, [("ring", node, value) for node, value in enumerate(exact.tolist())], tolerance=1e-6)
+    assert used.plans and not any("BroadcastExchange" in plan for plan in used.plans)
+
+
 def test_effects_solve_the_normal_equations(spark, either_limits):
     random, members, ridge = np.random.default_rng(2), 8, 3.0
     picks = [random.permutation(members)[:5].tolist() for _ in range(30)]
