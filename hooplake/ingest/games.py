@@ -17,7 +17,7 @@ from hooplake.functions.seasons import (
     season_type,
 )
 from hooplake.operators.joins import Keys, broadcast_if_small
-from hooplake.operators.sequences import Sequences
+from hooplake.operators.sequences import Sequences, Size
 from hooplake.schemas import FEED_EVENT_ORDER, LAKE_FOLDERS, PLAY_FEED
 from hooplake.session import materialize
 from hooplake.sources.warehouse import EVENTS_PER_FILE
@@ -26,11 +26,11 @@ _FEWEST_EVENTS_PER_FILE = 100_000
 
 
 class FilePlan(NamedTuple):
-    """How many `files` each `game_date` gets, the number of games, and the events of the longest."""
+    """How many `files` each `game_date` gets, the number of games, and their size in events."""
 
     dates: DataFrame
     games: int
-    longest: int
+    size: Size
 
 
 class FiledGames(NamedTuple):
@@ -93,10 +93,11 @@ def plan_files(sizes: DataFrame) -> FilePlan:
     dates = materialize(sizes.groupBy("game_date").agg(*per_date))
     # One row per date, so the calendar bounds what is collected.
     counted = dates.collect()
-    per_task = math.ceil(sum(day.events for day in counted) / sizes.sparkSession.sparkContext.defaultParallelism)
+    size = Size(sum(day.events for day in counted), max((day.longest for day in counted), default=0))
+    per_task = math.ceil(size.rows / sizes.sparkSession.sparkContext.defaultParallelism)
     files = F.ceil(F.col("events") / max(min(per_task, EVENTS_PER_FILE), _FEWEST_EVENTS_PER_FILE))
     lookup = broadcast_if_small(dates.select("game_date", files.alias("files")), len(counted))
-    return FilePlan(lookup, sum(day.games for day in counted), max((day.longest for day in counted), default=0))
+    return FilePlan(lookup, sum(day.games for day in counted), size)
 
 
 def file_games(plays: DataFrame, games: DataFrame) -> FiledGames:
@@ -112,7 +113,7 @@ def file_games(plays: DataFrame, games: DataFrame) -> FiledGames:
     file = F.pmod(F.xxhash64("gameid"), "files").alias("file")
     placed = sizes.join(plan.dates, "game_date").select("gameid", *LAKE_FOLDERS, file)
     filed = events.join(broadcast_if_small(placed, plan.games), "gameid")
-    by_file = Sequences.of(filed, ["gameid"], FEED_EVENT_ORDER, together=["game_date", "file"], longest=plan.longest)
+    by_file = Sequences.of(filed, ["gameid"], FEED_EVENT_ORDER, together=["game_date", "file"], size=plan.size)
     return FiledGames(sizes.drop("events"), by_file.distinct().rows().select(*PLAY_FEED, *LAKE_FOLDERS))
 
 

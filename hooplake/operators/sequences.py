@@ -5,7 +5,7 @@ groups and a stalled job when a bad id gathers a third of the table. `Sequences`
 which reads only the key columns, and then treats two kinds apart:
 
 * Short groups are shuffled once by key. Dropping repeats, joining on the key, every window and any later
-  aggregation by the key all reuse that one shuffle.
+  aggregation by the key all reuse that one shuffle. The count also sets its number of tasks.
 * Long groups, if there are any, are range-partitioned into consecutive pieces. Windows run inside each
   piece, and the little that a piece needs from its neighbours is handed over separately.
 
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from hooplake.operators.joins import broadcast_if_small
 from hooplake.operators.versions import drop_copies
-from hooplake.session import materialize, max_task_rows
+from hooplake.session import materialize, max_task_rows, shuffle_tasks
 
 MAX_PIECES = 20_000
 
@@ -31,6 +31,25 @@ _PIECE = "_piece"
 _BORROWED = "_borrowed"
 
 
+@dataclass(frozen=True)
+class Size:
+    """The rows of all groups together, and those of the longest."""
+
+    rows: int
+    longest: int
+
+
+def dealt_out(rows: DataFrame, keys: Sequence[str], count: int) -> DataFrame:
+    """Shuffle about `count` rows by their keys, to tasks whose size does not grow with that count.
+
+    Spark sizes tasks by compressed bytes, and so hands each millions of narrow rows that take many times those
+    bytes to sort. It is left to choose only while one task per core is enough.
+    """
+    spark = rows.sparkSession
+    tasks = shuffle_tasks(spark, count)
+    return rows.repartition(tasks, *keys) if tasks > spark.sparkContext.defaultParallelism else rows.repartition(*keys)
+
+
 @dataclass(frozen=True)
 class _LongGroups:
     """The keys of the groups that exceed a task, how many they are, and the pieces to cut them into."""
@@ -61,28 +80,29 @@ class Sequences:
         order: Sequence[str],
         together: Sequence[str] = (),
         superset: DataFrame | None = None,
-        longest: int | None = None,
+        size: Size | None = None,
     ) -> Sequences:
         """Group `rows`. Filter them and derive narrow columns before this call, which shuffles them.
 
         `together` names columns that are constant within a group. Short groups that agree in them go to one
         task, so that the same shuffle can lay the rows out for writing. If `rows` were filtered from a
         `superset`, that is counted in their place, which spares reading the filter's columns twice. A caller
-        who has counted the `longest` group already spares the count if that fits in a task.
+        who knows the `size` already spares the count if the longest group fits in a task.
         """
         spark, keys, order = rows.sparkSession, (*together, *keys), tuple(order)
         limit, placement = max_task_rows(spark), together or keys
         counted = rows if superset is None else superset
-        oversized = counted.groupBy(*keys).count().where(F.col("count") > limit)
-        if (longest is not None and longest <= limit) or oversized.isEmpty():
-            return cls(keys, order, rows.repartition(*placement))
+        lengths = counted.groupBy(*keys).count()
+        size = size or Size(*lengths.agg(F.zeroifnull(F.sum("count")), F.zeroifnull(F.max("count"))).first())
+        if size.longest <= limit:
+            return cls(keys, order, dealt_out(rows, placement, size.rows))
 
-        oversized = materialize(oversized)
+        oversized = materialize(lengths.where(F.col("count") > limit))
         groups, total = oversized.agg(F.count("*"), F.sum("count")).first()
         long_keys = broadcast_if_small(oversized.select(*keys), groups)
         pieces = min(max(math.ceil(total / limit), spark.sparkContext.defaultParallelism), MAX_PIECES)
         short, long = (rows.join(long_keys, list(keys), how).select(*rows.columns) for how in ("anti", "semi"))
-        return cls(keys, order, short.repartition(*placement), long, _LongGroups(long_keys, groups, pieces))
+        return cls(keys, order, dealt_out(short, placement, size.rows), long, _LongGroups(long_keys, groups, pieces))
 
     def rows(self) -> DataFrame:
         """All rows as one DataFrame."""

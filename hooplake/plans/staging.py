@@ -106,7 +106,7 @@ def by_file_and_game(plays: DataFrame) -> Sequences:
     """
     plan = plan_files(plays.groupBy("game_date", "game_id").agg(F.count("*").alias("events")))
     filed = with_points(plays).join(plan.dates, "game_date").withColumn("file", F.pmod(F.xxhash64("game_id"), "files"))
-    return Sequences.of(filed, ["game_id"], EVENT_ORDER, together=["game_date", "file"], longest=plan.longest)
+    return Sequences.of(filed, ["game_id"], EVENT_ORDER, together=["game_date", "file"], size=plan.size)
 
 
 def stage_play_feed(gamelogs: DataFrame, plays: DataFrame, where: Column | None = None) -> Sequences:
