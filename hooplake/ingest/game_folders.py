@@ -15,7 +15,7 @@ from hooplake.operators.joins import Keys, counted_lookup
 from hooplake.operators.versions import drop_copies
 from hooplake.schemas import FEED_EVENT_KEY, LAKE_FOLDERS
 from hooplake.session import materialize
-from hooplake.sources.tables import Partition, TableSpec
+from hooplake.sources.tables import Partition, TableSpec, as_read
 from hooplake.sources.warehouse import RAW, RAW_PLAYS, Warehouse
 
 FILING = ["gameid", *LAKE_FOLDERS]
@@ -85,4 +85,5 @@ class GameFolders:
         folders = sources | self.lake.partitions_of(moving)
         events = self.lake.read(folders)
         moved = drop_copies(events.drop(*LAKE_FOLDERS).join(moving, "gameid"), FEED_EVENT_KEY)
-        self.lake.rewrite(events.join(moving, "gameid", "left_anti").unionByName(moved), folders)
+        staying = events.join(moving, "gameid", "left_anti")
+        self.lake.rewrite(staying.unionByName(moved.hint("rebalance", *LAKE_FOLDERS)), folders, as_read)

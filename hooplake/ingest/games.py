@@ -16,10 +16,11 @@ from hooplake.functions.seasons import (
     season_label,
     season_type,
 )
+from hooplake.ingest.transit import packed, unpacked
 from hooplake.operators.joins import Keys, broadcast_if_small
 from hooplake.operators.sequences import Sequences, Size
-from hooplake.schemas import FEED_EVENT_ORDER, LAKE_FOLDERS, PLAY_FEED
-from hooplake.session import materialize
+from hooplake.schemas import FEED_EVENT_KEY, FEED_EVENT_ORDER, LAKE_FOLDERS, PLAY_FEED
+from hooplake.session import materialize, max_task_rows
 from hooplake.sources.warehouse import EVENTS_PER_FILE
 
 _FEWEST_EVENTS_PER_FILE = 100_000
@@ -87,7 +88,8 @@ def feed_games(plays: DataFrame, superset: DataFrame | None = None) -> Sequences
 def plan_files(sizes: DataFrame) -> FilePlan:
     """Plan from each game's `game_date` and number of `events`.
 
-    Files are kept smaller than usual where a busy date would otherwise leave most of the cluster idle.
+    Files are kept smaller than usual where a busy date would otherwise leave most of the cluster idle, or be
+    more than one task can sort in memory.
     """
     per_date = (F.sum("events").alias("events"), F.count("*").alias("games"), F.max("events").alias("longest"))
     dates = materialize(sizes.groupBy("game_date").agg(*per_date))
@@ -95,7 +97,8 @@ def plan_files(sizes: DataFrame) -> FilePlan:
     counted = dates.collect()
     size = Size(sum(day.events for day in counted), max((day.longest for day in counted), default=0))
     per_task = math.ceil(size.rows / sizes.sparkSession.sparkContext.defaultParallelism)
-    files = F.ceil(F.col("events") / max(min(per_task, EVENTS_PER_FILE), _FEWEST_EVENTS_PER_FILE))
+    per_file = min(per_task, max_task_rows(sizes.sparkSession), EVENTS_PER_FILE)
+    files = F.ceil(F.col("events") / max(per_file, _FEWEST_EVENTS_PER_FILE))
     lookup = broadcast_if_small(dates.select("game_date", files.alias("files")), len(counted))
     return FilePlan(lookup, sum(day.games for day in counted), size)
 
@@ -109,12 +112,27 @@ def file_games(plays: DataFrame, games: DataFrame) -> FiledGames:
     asked = materialize(games.select(F.col("game_id").alias("gameid"), *LAKE_FOLDERS))
     events = Keys(asked, ["gameid"], ready=True).pick(plays.select(*PLAY_FEED))
     sizes = materialize(events.groupBy("gameid").agg(F.count("*").alias("events")).join(asked, "gameid"))
+    return FiledGames(sizes.drop("events"), events_by_file(events, sizes))
+
+
+def events_by_file(events: DataFrame, sizes: DataFrame, stored: DataFrame | None = None) -> DataFrame:
+    """The distinct events of the games in `sizes`, which has their folders and numbers of `events`, file by file.
+
+    Events whose key is among the `stored` ones are left out. Those keys go through the same shuffle and count as an
+    event's first copy, since a join would shuffle all events a second time.
+    """
+    events = events.withColumn("is_new", F.lit(True))
+    if stored is not None:
+        keys = stored.select(*FEED_EVENT_KEY, F.lit(False).alias("is_new")).dropna()
+        events = events.unionByName(keys, allowMissingColumns=True)
+        both = sizes.join(keys.groupBy("gameid").count(), "gameid", "left")
+        sizes = materialize(both.withColumn("events", F.col("events") + F.zeroifnull("count")))
     plan = plan_files(sizes)
     file = F.pmod(F.xxhash64("gameid"), "files").alias("file")
     placed = sizes.join(plan.dates, "game_date").select("gameid", *LAKE_FOLDERS, file)
-    filed = events.join(broadcast_if_small(placed, plan.games), "gameid")
+    filed = packed(events.join(broadcast_if_small(placed, plan.games), "gameid"), "file", "is_new")
     by_file = Sequences.of(filed, ["gameid"], FEED_EVENT_ORDER, together=["game_date", "file"], size=plan.size)
-    return FiledGames(sizes.drop("events"), by_file.distinct().rows().select(*PLAY_FEED, *LAKE_FOLDERS))
+    return unpacked(by_file.distinct("is_new").rows().where("is_new"))
 
 
 def filed_events(plays: DataFrame, games: DataFrame) -> DataFrame:

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from hooplake.operators.joins import broadcast_if_small
-from hooplake.operators.versions import drop_copies
+from hooplake.operators.versions import first_rows
 from hooplake.session import materialize, max_task_rows, shuffle_tasks
 
 MAX_PIECES = 20_000
@@ -121,15 +121,16 @@ class Sequences:
         """Add or replace columns that depend on their own row only."""
         return self.transform(lambda rows: rows.withColumns(columns))
 
-    def distinct(self) -> Sequences:
-        """Keep one of the rows that share a place in a group. They must be copies of each other.
+    def distinct(self, *first_by: str) -> Sequences:
+        """Keep one of the rows that share a place in a group. They must be copies, or `first_by` must choose.
 
         Sorting puts a short group's copies side by side, which is several times cheaper than aggregating wide
         rows. A long group may be long because of its copies, so they are merged before any shuffle.
         """
-        place = F.struct(*self.order)
-        marked = self.short.withColumn("_is_copy", place.eqNullSafe(F.lag(place).over(self._window())))
-        long = None if self.long is None else drop_copies(self.long, [*self.keys, *self.order])
+        place, key = F.struct(*self.order), [*self.keys, *self.order]
+        earlier = F.lag(place).over(self._window().orderBy(*self.order, *first_by))
+        marked = self.short.withColumn("_is_copy", place.eqNullSafe(earlier))
+        long = None if self.long is None else first_rows(self.long, key, first_by or key)
         return replace(self, short=marked.where(~F.col("_is_copy")).drop("_is_copy"), long=long)
 
     def ordered_by(self, *order: str) -> Sequences:

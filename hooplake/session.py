@@ -4,7 +4,7 @@ import math
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import Any
 from urllib.parse import urlparse
 
@@ -16,6 +16,7 @@ MAX_BROADCAST_ROWS = "spark.hooplake.maxBroadcastRows"
 SHUFFLE_TASK_ROWS = "spark.hooplake.shuffleTaskRows"
 
 _MAX_SHUFFLE_TASKS = 100_000
+_SORTED_SPLIT_BYTES = 16 * 2**20
 
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -84,6 +85,16 @@ def scoped_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterato
                 spark.conf.set(name, value)
 
 
+def sortable_splits(spark: SparkSession) -> AbstractContextManager[None]:
+    """Inside the block, Parquet is read and written in parts whose rows a task can sort in memory.
+
+    Events take some fifteen times their stored bytes there, so Spark's usual 128 MB would spill to disk.
+    """
+    split = min(spark._jconf.filesMaxPartitionBytes(), _SORTED_SPLIT_BYTES)
+    settings = {"spark.sql.files.maxPartitionBytes": str(split), "parquet.block.size": str(_SORTED_SPLIT_BYTES)}
+    return scoped_settings(spark, settings)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named in `spark.checkpoint.dir`.
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from hooplake.functions.sql_text import quoted_name, quoted_text
 from hooplake.schemas import Columns, ddl
-from hooplake.session import observed, scoped_settings
+from hooplake.session import observed, scoped_settings, sortable_splits
 from hooplake.sources.folders import Folder
 from hooplake.sources.journal import Entry, Journal
 
@@ -193,6 +193,6 @@ class Table:
         if spec.partition_by:
             # Opening a file in each of many small folders takes longer than their bytes suggest.
             settings["spark.sql.adaptive.coalescePartitions.minPartitionSize"] = "1k"
-        with scoped_settings(arranged.sparkSession, settings):
+        with scoped_settings(arranged.sparkSession, settings), sortable_splits(arranged.sparkSession):
             arranged.write.insertInto(self.name, overwrite=overwrite)
         self.spark.catalog.refreshTable(self.name)

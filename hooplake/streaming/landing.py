@@ -11,11 +11,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hooplake.ingest.game_folders import FILING, GameFolders
-from hooplake.ingest.games import accepted_gamelogs, earliest_filing, feed_games, filings
+from hooplake.ingest.games import accepted_gamelogs, earliest_filing, events_by_file, filings
 from hooplake.operators.joins import Keys, counted_lookup
 from hooplake.operators.versions import drop_copies
 from hooplake.schemas import FEED_EVENT_KEY, GAMELOG_FEED, LAKE_FOLDERS, PLAY_FEED, columns
-from hooplake.sources.incremental import append_unseen, stored_near
+from hooplake.session import materialize, sortable_splits
+from hooplake.sources.incremental import stored_near
+from hooplake.sources.tables import as_read
 from hooplake.sources.warehouse import RAW, RAW_PLAYS, Warehouse
 from hooplake.streaming.changes import append_changes, change_table
 from hooplake.streaming.runner import arriving, drain
@@ -50,10 +52,10 @@ def land_arrivals(warehouse: Warehouse, gamelog_inbox: str, play_inbox: str) ->
         # Events reach the lake before they leave the hold, so a stop in between loses nothing.
         waiting = touched.pick(held.read()).join(touched.pick(released.read()), "gameid", "left_anti")
         due = waiting.join(dated, "gameid", "left_semi").select(*PLAY_FEED)
-        landing = counted_lookup(dated.join(events.union(due).select("gameid").distinct(), "gameid"))
+        arrived = events.union(due)
+        landing = materialize(arrived.groupBy("gameid").agg(F.count("*").alias("events")).join(dated, "gameid"))
         folders.note(landing)
-        filed = feed_games(events.union(due)).join(landing).rows()
-        append_unseen(folders.lake, filed, FEED_EVENT_KEY, stored_near(folders.lake, landing, touched))
+        folders.lake.append(events_by_file(arrived, landing, stored_near(folders.lake, landing, touched)), as_read)
         append_changes(released, due.select("gameid"), number, DataFrame.distinct)
         append_changes(held, events.join(dated, "gameid", "left_anti"), number, still_held)
 
@@ -61,7 +63,8 @@ def land_arrivals(warehouse: Warehouse, gamelog_inbox: str, play_inbox: str) ->
         gone = Keys(events, ["gameid"]).pick(released.read())
         return drop_copies(events.join(gone, "gameid", "left_anti"), FEED_EVENT_KEY)
 
-    drain(warehouse, "land_arrivals", both, handle)
+    with sortable_splits(spark):
+        drain(warehouse, "land_arrivals", both, handle)
 
 
 def landing_status(warehouse: Warehouse) -> DataFrame:

@@ -93,3 +93,9 @@ def test_latest_versions(spark):
     newest = [("a", 2, "new"), ("b", 5, "only")]
     assert_same_rows(latest_row(versions, ["key"], "version").collect(), newest)
     assert_same_rows(latest_version(versions, ["key"], "version").collect(), [*newest, newest[1]])
+
+
+def test_the_preferred_row_of_each_place_is_kept(spark, either_limits):
+    versions = spark.range(60).selectExpr("'a' AS key", "id % 20 AS place", "-id AS age")
+    kept = Sequences.of(versions, ["key"], ["place"]).distinct("age").rows()
+    assert_same_rows(kept.collect(), [("a", place, -40 - place) for place in range(20)])
