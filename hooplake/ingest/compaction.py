@@ -1,9 +1,10 @@
 """Compaction of the play-by-play lake, whose folders fragment as small deliveries are appended."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hooplake.ingest.game_folders import GameFolders
+from hooplake.ingest.transit import packed, unpacked
 from hooplake.operators.joins import broadcast_if_small
 from hooplake.schemas import LAKE_FOLDERS
 from hooplake.session import materialize
@@ -50,12 +51,15 @@ def _rewrite_folders(lake: Table, fragmented: DataFrame) -> None:
     if not folders:
         return
     files = fragmented.agg(F.sum("needed")).first()[0]
-    targets = broadcast_if_small(fragmented.select(*LAKE_FOLDERS, "needed"), len(folders))
+    # Every file gets a task of its own; hashing would give some tasks several. The calendar bounds this window.
+    first_task = (F.sum("needed").over(Window.orderBy(*LAKE_FOLDERS)) - F.col("needed")).alias("first_task")
+    targets = broadcast_if_small(fragmented.select(*LAKE_FOLDERS, "needed", first_task), len(folders))
 
     def into_files(events: DataFrame) -> DataFrame:
         spans = (F.floor(F.col(number) / _NUMBER_SPAN) for number in ("actionnumber", "actionid"))
-        file_number = F.pmod(F.xxhash64("gameid", *spans), F.col("needed"))
-        return events.join(targets, list(LAKE_FOLDERS)).repartition(files, *LAKE_FOLDERS, file_number)
+        task = F.col("first_task") + F.pmod(F.xxhash64("gameid", *spans), F.col("needed"))
+        placed = events.join(targets, list(LAKE_FOLDERS)).withColumn("task", task.cast("int"))
+        return unpacked(packed(placed, "task").repartitionById(files, "task"))
 
     def verify(rewritten: DataFrame) -> None:
         counted = rewritten.groupBy(*LAKE_FOLDERS).count()
