@@ -52,7 +52,7 @@ def land_games(warehouse: Warehouse, plays: DataFrame, games: DataFrame) -> None
     filed = file_games(plays, games)
     folders.note(filed.folders)
     if occupied := landed and landed & lake.partitions_of(_with_old_folders(filed.folders, stored)):
-        upsert(lake, filed.events, ["gameid"], also_in=occupied)
+        upsert(lake, filed.events, ["gameid"], also_in=occupied, layout=as_read)
     else:
         lake.overwrite_partitions(filed.events, as_read)
 

@@ -202,6 +202,6 @@ def _restage(table: Table, plays: DataFrame, since: date) -> None:
     if cut:
         in_cut_season = F.col("season_id") == season_of(since)
         kept = table.read(cut).where(F.col("game_date") < since.isoformat())
-        table.rewrite(kept.unionByName(plays.where(in_cut_season)), cut)
+        table.rewrite(kept.unionByName(plays.where(in_cut_season)), cut, as_read)
         plays = plays.where(~in_cut_season)
     table.replace(plays, set(affected) - set(cut), as_read)

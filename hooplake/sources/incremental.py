@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from hooplake.operators.joins import Keys, keys_of
 from hooplake.session import materialize
-from hooplake.sources.tables import Partition, Table
+from hooplake.sources.tables import Layout, Partition, Table
 
 
 class Increment(NamedTuple):
@@ -89,20 +89,23 @@ def partitions_holding(table: Table, rows: DataFrame, key: Sequence[str]) -> set
     return table.partitions_of(Keys(rows, key).pick(table.read()))
 
 
-def upsert(table: Table, rows: DataFrame, key: Sequence[str], also_in: Collection[Partition] = ()) -> None:
+def upsert(
+    table: Table, rows: DataFrame, key: Sequence[str], also_in: Collection[Partition] = (), layout: Layout | None = None
+) -> None:
     """Let `rows` replace all stored rows that share a key with them, and add the rest.
 
     Only the partitions that `rows` belong in are rewritten. Where a key may have changed its partition, pass
-    `partitions_holding` as `also_in`, so that it leaves the old one.
+    `partitions_holding` as `also_in`, so that it leaves the old one. If `rows` arrive folder by folder, the `layout`
+    `as_read` spares them and all the rows that stay a shuffle.
     """
     stored = table.partitions()
     if not stored:
-        table.overwrite_partitions(rows)
+        table.overwrite_partitions(rows, layout)
         return
     rows = materialize(rows.select(*table.spec.columns))
     touched = (table.partitions_of(rows) & stored) | set(also_in)
     if touched:
         kept = table.read(touched).join(keys_of(rows, key), list(key), "left_anti")
-        table.rewrite(kept.unionByName(rows), touched)
+        table.rewrite(kept.unionByName(rows), touched, layout)
     else:
-        table.overwrite_partitions(rows)
+        table.overwrite_partitions(rows, layout)

@@ -136,7 +136,8 @@ class Table:
         The rows are saved in the journal first. `verify` may inspect them there and raise to call it off.
         """
         with self.journal("rewrites").entry() as entry:
-            self._conformed(rows).write.parquet(entry.rows_path)
+            with sortable_splits(rows.sparkSession):
+                self._conformed(rows).write.parquet(entry.rows_path)
             saved = self._saved_rows(entry)
             if verify:
                 verify(saved)

@@ -3,9 +3,10 @@
 from base64 import b64encode
 from random import Random
 
+from hooplake.plans import queries as models
 from hooplake.sources.warehouse import RAW_PLAYS
 from hooplake.streaming.landing import land_arrivals
-from tests.rows import box, deliver, event, values
+from tests.rows import box, deliver, event, fetched, values, write_feeds
 from tests.usage import shuffled_bytes, usage
 
 MON, TUE = "2025-01-06", "2025-01-07"
@@ -17,6 +18,8 @@ PLAYS = [
     for game in ("01", "02")
     for number in range(50)
 ]
+LATE_GAME = [event("03", 1, description="late")]
+FEEDS = {"gamelog_feed": BOXES, "play_feed": PLAYS, "play_refetch": fetched(LATE_GAME, 1)}
 
 
 def trips(used):
@@ -35,3 +38,10 @@ def test_a_stream_shuffles_a_delivery_once_and_lands_only_its_new_events(spark,
         land_arrivals(warehouse, boxes, deliver(tmp_path / "plays", "play_feed", PLAYS))
     assert values(warehouse.read(RAW_PLAYS), "description") == descriptions(PLAYS)
     assert trips(used) < 1.3
+
+
+def test_restaging_shuffles_no_event_that_has_landed(spark, tmp_path):
+    with usage(spark) as used:
+        staged = models.stg_plays_restage_since(spark, write_feeds(tmp_path, FEEDS))
+    assert values(staged, "description") == descriptions(PLAYS + LATE_GAME)
+    assert trips(used) < 1.3
