@@ -45,3 +45,16 @@ def test_restaging_shuffles_no_event_that_has_landed(spark, tmp_path):
         staged = models.stg_plays_restage_since(spark, write_feeds(tmp_path, FEEDS))
     assert values(staged, "description") == descriptions(PLAYS + LATE_GAME)
     assert trips(used) < 1.3
+
+
+def test_a_late_game_is_appended_without_shuffling_its_neighbours(spark, tmp_path):
+    days = {"01": MON, "02": MON, "03": TUE, "04": MON, "05": TUE}
+    tables = {
+        "gamelog_feed": [box(game, 1, day) for game, day in days.items()],
+        "play_feed": [*PLAYS, event("04", 1, description="first"), event("05", 1, description="newest")],
+        "play_refetch": fetched([*LATE_GAME, event("04", 1, description="second")], 1),
+    }
+    with usage(spark) as used:
+        staged = models.stg_plays_incremental(spark, write_feeds(tmp_path, tables))
+    assert values(staged, "description") == descriptions(tables["play_feed"] + LATE_GAME)
+    assert trips(used) < 1.3
