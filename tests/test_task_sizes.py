@@ -2,6 +2,7 @@
 
 import pytest
 
+from hooplake.plans import steps
 from hooplake.quality import queries as audits
 from hooplake.session import SHUFFLE_TASK_ROWS, scoped_settings
 from hooplake.statements import statement
@@ -13,6 +14,7 @@ TASK_ROWS = 1000
 
 QUERIES = [
     audits.validate_plays,
+    steps.is_oreb,
 ]
 
 
