@@ -15,6 +15,7 @@ TASK_ROWS = 1000
 QUERIES = [
     audits.validate_plays,
     steps.is_oreb,
+    steps.is_possession_end,
 ]
 
 
