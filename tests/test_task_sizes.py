@@ -16,6 +16,7 @@ QUERIES = [
     audits.validate_plays,
     steps.is_oreb,
     steps.is_possession_end,
+    steps.lag_context,
 ]
 
 
