@@ -17,6 +17,7 @@ QUERIES = [
     steps.is_oreb,
     steps.is_possession_end,
     steps.lag_context,
+    steps.lead_context,
 ]
 
 
