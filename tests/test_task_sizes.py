@@ -18,6 +18,7 @@ QUERIES = [
     steps.is_possession_end,
     steps.lag_context,
     steps.lead_context,
+    steps.lead2_context,
 ]
 
 
