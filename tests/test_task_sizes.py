@@ -19,6 +19,7 @@ QUERIES = [
     steps.lag_context,
     steps.lead_context,
     steps.lead2_context,
+    audits.frequent_action_sequences,
 ]
 
 
