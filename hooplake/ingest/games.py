@@ -35,7 +35,10 @@ class FilePlan(NamedTuple):
 
 
 class FiledGames(NamedTuple):
-    """The folder of each game that has events, and those events, which arrive file by file."""
+    """The folder of each game that has events, and those events, which arrive file by file.
+
+    `folders` also has each game's number of delivered `events`.
+    """
 
     folders: DataFrame
     events: DataFrame
@@ -112,7 +115,7 @@ def file_games(plays: DataFrame, games: DataFrame) -> FiledGames:
     asked = materialize(games.select(F.col("game_id").alias("gameid"), *LAKE_FOLDERS))
     events = Keys(asked, ["gameid"], ready=True).pick(plays.select(*PLAY_FEED))
     sizes = materialize(events.groupBy("gameid").agg(F.count("*").alias("events")).join(asked, "gameid"))
-    return FiledGames(sizes.drop("events"), events_by_file(events, sizes))
+    return FiledGames(sizes, events_by_file(events, sizes))
 
 
 def events_by_file(events: DataFrame, sizes: DataFrame, stored: DataFrame | None = None) -> DataFrame:

@@ -15,7 +15,7 @@ from hooplake.ingest.games import file_games, index_games
 from hooplake.ingest.load_log import LoadLog
 from hooplake.operators.joins import Keys, keys_of
 from hooplake.operators.versions import latest_version
-from hooplake.session import materialize
+from hooplake.session import materialize, max_task_rows
 from hooplake.sources.game_files import newest_game_files
 from hooplake.sources.incremental import Increment, high_water_mark, resumable, upsert
 from hooplake.sources.tables import as_read
@@ -51,10 +51,13 @@ def land_games(warehouse: Warehouse, plays: DataFrame, games: DataFrame) -> None
 
     filed = file_games(plays, games)
     folders.note(filed.folders)
-    if occupied := landed and landed & lake.partitions_of(_with_old_folders(filed.folders, stored)):
-        upsert(lake, filed.events, ["gameid"], also_in=occupied, layout=as_read)
-    else:
+    occupied = landed and landed & lake.partitions_of(_with_old_folders(filed.folders, stored))
+    if not occupied:
         lake.overwrite_partitions(filed.events, as_read)
+    elif _can_be_appended(filed.folders, stored):
+        lake.append(filed.events, as_read)
+    else:
+        upsert(lake, filed.events, ["gameid"], also_in=occupied, layout=as_read)
 
 
 def load_days(warehouse: Warehouse, gamelogs: DataFrame, plays: DataFrame, first: date, last: date) -> None:
@@ -146,4 +149,10 @@ def _unless_stored_earlier(asked: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def _with_old_folders(filed: DataFrame, stored: DataFrame) -> DataFrame:
-    return filed.unionByName(stored.join(filed, "gameid", "left_semi"))
+    return filed.select(FILING).unionByName(stored.join(filed, "gameid", "left_semi"))
+
+
+def _can_be_appended(filed: DataFrame, stored: DataFrame) -> bool:
+    """Whether every game is new and lands in a single file, so that a stop can't leave a part of one behind."""
+    split = filed.where(F.col("events") > max_task_rows(filed.sparkSession))
+    return stored.join(filed, "gameid", "left_semi").isEmpty() and split.isEmpty()

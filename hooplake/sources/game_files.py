@@ -9,6 +9,7 @@ from hooplake.functions.seasons import POST_SEASON, REGULAR_SEASON, real_date
 from hooplake.operators.joins import counted_lookup
 from hooplake.operators.versions import first_rows
 from hooplake.schemas import LAKE_FOLDERS, PLAY_FEED, ddl
+from hooplake.session import materialize
 from hooplake.sources.folders import Folder, file_path
 from hooplake.sources.listing import data_files
 
@@ -38,19 +39,20 @@ def newest_game_files(spark: SparkSession, root: str, listing: DataFrame | None
     levels_above = len(urlsplit(lake.hadoop_path.toUri().toString()).path.rstrip("/").split("/"))
     key = F.regexp_replace(file_path(), rf"\A[^/]*(?://[^/]*)?(?:[^/]*/){{{levels_above}}}", "")
     plays = lake.child("plays")
-    events = _events(spark, *([plays.path] if plays.exists() else []))
-    described = events.groupBy("gameid", "_metadata").count().select(
-        "gameid",
+    file = F.struct(
         F.col("_metadata.file_path").alias("source"),
         key.alias("object_key"),
         F.col("_metadata.file_size").alias("size_bytes"),
         F.col("_metadata.file_modification_time").alias("modified_at"),
     )
+    # Opening the many small files costs far more than their rows do, so they are read only once.
+    events = materialize(_events(spark, *([plays.path] if plays.exists() else [])).withColumn("file", file))
+    described = events.select("gameid", "file.*").distinct()
     if listing is not None:
         described = described.drop("size_bytes", "modified_at").join(listing, "object_key")
     newest = first_rows(data_files(described), ["gameid"], [F.desc("modified_at"), "object_key"])
     chosen = counted_lookup(newest.select("gameid", "source", *LAKE_FOLDERS))
-    kept = events.withColumn("source", F.col("_metadata.file_path")).join(chosen, ["gameid", "source"], "left_semi")
+    kept = events.withColumn("source", F.col("file.source")).join(chosen, ["gameid", "source"], "left_semi")
     return kept.select(*PLAY_FEED), chosen.withColumnRenamed("gameid", "game_id")
 
 

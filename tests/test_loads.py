@@ -105,6 +105,15 @@ def test_a_rerun_replaces_its_own_games_only(spark, warehouse, week, week_plays)
     assert files_of(warehouse, RAW_PLAYS, MON) == monday
 
 
+def test_a_new_game_joins_a_folder_without_rewriting_it(warehouse, week, week_plays):
+    plays.land_games(warehouse, week_plays.where("gameid = '02'"), index_games(week))
+    tuesday = files_of(warehouse, RAW_PLAYS, TUE)
+    plays.land_games(warehouse, week_plays.where("gameid = '03'"), index_games(week))
+    assert tuesday.items() < files_of(warehouse, RAW_PLAYS, TUE).items()
+    plays.land_games(warehouse, week_plays.where("gameid = '03'"), index_games(week))
+    assert landed_games(warehouse) == [("02", TUE, 3), ("03", TUE, 3)]
+
+
 def test_a_stopped_reload_loses_no_other_game(spark, warehouse, week, week_plays):
     refetches = frame(spark, "play_refetch", fetched(events("02", 5), 1) + fetched(events("02", 1), 2))
     plays.load_week(warehouse, week, week_plays, date(2025, 1, 6))
