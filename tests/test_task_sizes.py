@@ -2,6 +2,7 @@
 
 import pytest
 
+from hooplake.analytics import queries as analytics
 from hooplake.plans import steps
 from hooplake.quality import queries as audits
 from hooplake.session import SHUFFLE_TASK_ROWS, scoped_settings
@@ -20,6 +21,7 @@ QUERIES = [
     steps.lead_context,
     steps.lead2_context,
     audits.frequent_action_sequences,
+    analytics.possession_log,
 ]
 
 
