@@ -3,6 +3,8 @@
 from base64 import b64encode
 from random import Random
 
+from hooplake import Feeds
+from hooplake.ingest.games import filed_events, index_games
 from hooplake.plans import queries as models
 from hooplake.sources.warehouse import RAW_PLAYS
 from hooplake.streaming.landing import land_arrivals
@@ -58,3 +60,13 @@ def test_a_late_game_is_appended_without_shuffling_its_neighbours(spark, tmp_pat
         staged = models.stg_plays_incremental(spark, write_feeds(tmp_path, tables))
     assert values(staged, "description") == descriptions(tables["play_feed"] + LATE_GAME)
     assert trips(used) < 1.3
+
+
+def test_a_load_shuffles_far_fewer_bytes_than_its_rows_would_take(spark, medium_feeds):
+    feeds = Feeds(spark, medium_feeds)
+    events = filed_events(feeds.plays, index_games(feeds.gamelogs))
+    with usage(spark) as load:
+        filed = events.checkpoint()
+    with usage(spark) as plain:
+        filed.repartition(3, "gameid").checkpoint()
+    assert shuffled_bytes(load) < 0.75 * shuffled_bytes(plain)
