@@ -3,6 +3,7 @@
 import pytest
 
 from hooplake.analytics import queries as analytics
+from hooplake.ingest.games import plan_files
 from hooplake.plans import steps
 from hooplake.quality import queries as audits
 from hooplake.session import SHUFFLE_TASK_ROWS, scoped_settings
@@ -41,3 +42,8 @@ def test_events_are_dealt_out_by_their_number(spark, many_games, query):
     with scoped_settings(spark, {SHUFFLE_TASK_ROWS: str(TASK_ROWS)}), usage(spark) as used:
         assert_matches_sql(query(spark, many_games), statement(query.__name__), many_games)
     assert 0 < max(stage.shuffleReadRecords() / stage.numTasks() for stage in used.stages) <= TASK_ROWS
+
+
+def test_a_busy_date_gets_files_that_a_task_can_sort(spark):
+    games = spark.range(80_000).selectExpr("string(id % 10) AS game_date", "500 AS events")
+    assert {day.files for day in plan_files(games).dates.collect()} == {8}
