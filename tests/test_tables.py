@@ -5,13 +5,14 @@ from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from hooplake import Warehouse
 from hooplake.session import materialize, scoped_settings, shared_folder
 from hooplake.sources.incremental import append_unseen, high_water_mark, partitions_holding, upsert
-from hooplake.sources.tables import TableSpec
+from hooplake.sources.tables import TableSpec, as_read
 from tests.faults import stopping, stopping_halfway
 from tests.rows import data_files, values
 
@@ -119,6 +120,14 @@ def test_a_rewrite_that_fails_its_check_changes_nothing(spark, warehouse, table)
     assert content(warehouse.table(SCORES)) == before
 
 
+def test_large_files_are_written_in_parts_that_a_task_can_sort(spark, warehouse):
+    text = "concat(sha2(string(id), 512), sha2(string(-id), 512)) AS id"
+    stored = warehouse.table(SCORES)
+    stored.append(spark.range(150_000, numPartitions=1).selectExpr(f"'{MON}' AS game_date", text, "1 score"), as_read)
+    (file,) = data_files(stored.location)
+    assert pq.read_metadata(local(stored.location) / file).num_row_groups > 1
+
+
 def test_awkward_roots_and_partition_values_survive(spark, tmp_path):
     stored = Warehouse(spark, tmp_path / "it's a lake", "awkward").table(SCORES)
     stored.append(scores(spark, ("a/b=c%20 'd'", "01", 1), ("007", "02", 2)))
