@@ -12,6 +12,7 @@ from hooplake.operators.joins import broadcast_if_small
 from hooplake.session import materialize
 
 _MAX_STEPS = 500
+_MAX_LISTED_ENTRIES = 2**19
 _UNKNOWN = ["system", "member"]
 _STATE = ["diagonal", "residual", "effect", "direction"]
 
@@ -23,7 +24,7 @@ def fit_effects(matchups: DataFrame, ridge: float, tolerance: float = 1e-4) -> D
     side's total `margin` over that weight. `ridge` is the weight of level play imagined for every member,
     which pulls effects towards 0. Steps stop when no residual exceeds `tolerance` times `ridge`.
     """
-    matrix = materialize(_normal_matrix(matchups))
+    matrix = materialize(_listed_by_member(_normal_matrix(matchups)))
     diagonal, residual, effect, direction, product = map(F.col, (*_STATE, "product"))
     sums = signed_members(matchups).groupBy(_UNKNOWN).agg(
         (F.sum("weight") + float(ridge)).alias("diagonal"),
@@ -73,6 +74,17 @@ def _normal_matrix(matchups: DataFrame) -> DataFrame:
     return pairs.groupBy(*_UNKNOWN, "other").agg(F.sum(together * F.col("weight")).alias("entry"))
 
 
+def _listed_by_member(matrix: DataFrame) -> DataFrame:
+    """The matrix with each member's `entries` in a few lists of bounded length.
+
+    Every step reads the whole matrix. Lists are far cheaper to read than a row per entry, and a member's products are
+    summed up before they are shuffled.
+    """
+    part = F.expr(f"monotonically_increasing_id() div {_MAX_LISTED_ENTRIES}")
+    parts = matrix.repartition(*_UNKNOWN).withColumn("part", part).groupBy(*_UNKNOWN, "part")
+    return parts.agg(F.collect_list(F.struct("other", "entry")).alias("entries")).drop("part")
+
+
 def _with_product(state: DataFrame, matrix: DataFrame, ridge: float, unknowns: int) -> DataFrame:
     """The state with `product`, the normal matrix times its direction.
 
@@ -80,6 +92,7 @@ def _with_product(state: DataFrame, matrix: DataFrame, ridge: float, unknowns: i
     at every step, checkpoints or not, until multiplying those numbers took longer than the work.
     """
     directions = broadcast_if_small(state.select("system", F.col("member").alias("other"), "direction"), unknowns)
-    pulls = matrix.join(directions, ["system", "other"]).selectExpr(*_UNKNOWN, "entry * direction AS product")
+    entries = matrix.select(*_UNKNOWN, F.inline("entries"))
+    pulls = entries.join(directions, ["system", "other"]).selectExpr(*_UNKNOWN, "entry * direction AS product")
     parts = state.withColumn("product", ridge * F.col("direction")).unionByName(pulls, allowMissingColumns=True)
     return parts.groupBy(_UNKNOWN).agg(*(F.sum(name).alias(name) for name in (*_STATE, "product")))

@@ -56,6 +56,20 @@ def test_effects_solve_the_normal_equations(spark, either_limits):
     assert_same_rows(effects.collect(), [*expected, ("level", 1, 0.0), ("level", 2, 0.0)], tolerance=1e-3)
 
 
+def test_the_normal_matrix_is_stored_with_a_row_per_member(spark, monkeypatch):
+    stored = []
+
+    def keep(rows):
+        stored.append(rows.checkpoint())
+        return stored[-1]
+
+    monkeypatch.setattr("hooplake.operators.ridge.materialize", keep)
+    lineups = ("sequence(1, 5) AS side", "sequence(6, 10) AS against")
+    effects = fit_effects(spark.range(1).selectExpr("'s' AS system", *lineups, "1D AS weight", "11D AS margin"), 1.0)
+    assert_same_rows(effects.collect(), [("s", member, 1.0 if member <= 5 else -1.0) for member in range(1, 11)])
+    assert max(rows.count() for rows in stored) == 10
+
+
 def test_few_intervals_are_joined_to_a_position_and_its_best_are_among_them(spark):
     random = np.random.default_rng(5)
     spans = [("k", rank, *sorted(ends)) for rank, ends in enumerate(random.integers(0, 300, (2000, 2)).tolist())]
