@@ -2,14 +2,13 @@
 
 There is an unknown per team or player, so the coefficients grow with the data and can't be held in one place
 the way MLlib holds them. The normal equations are solved by preconditioned conjugate gradients instead. Their
-sparse matrix is built once. A step is then a join and one shuffle, and only five numbers are collected from it.
+sparse matrix is built and partitioned once. A step then shuffles only sums, and five numbers are collected from it.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hooplake.operators.joins import broadcast_if_small
-from hooplake.session import materialize
+from hooplake.session import materialize, scoped_settings, shuffle_tasks
 
 _MAX_STEPS = 500
 _MAX_LISTED_ENTRIES = 2**19
@@ -24,14 +23,31 @@ def fit_effects(matchups: DataFrame, ridge: float, tolerance: float = 1e-4) -> D
     side's total `margin` over that weight. `ridge` is the weight of level play imagined for every member,
     which pulls effects towards 0. Steps stop when no residual exceeds `tolerance` times `ridge`.
     """
+    spark = matchups.sparkSession
     matrix = materialize(_listed_by_member(_normal_matrix(matchups)))
-    diagonal, residual, effect, direction, product = map(F.col, (*_STATE, "product"))
     sums = signed_members(matchups).groupBy(_UNKNOWN).agg(
         (F.sum("weight") + float(ridge)).alias("diagonal"),
         F.sum(F.col("sign") * F.col("margin").cast("double")).alias("residual"),
     )
+    lists, entries = matrix.agg(F.count("*"), F.zeroifnull(F.sum(F.size("entries")))).first()
+    # Every task may send a sum for every member, so there are more tasks than cores only for very many members.
+    tasks = max(shuffle_tasks(spark, lists), min(shuffle_tasks(spark, entries), spark.sparkContext.defaultParallelism))
+    # A checkpoint remembers its partitioning only without adaptive execution.
+    with scoped_settings(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": str(tasks)}):
+        return _settled_effects(sums, materialize(matrix.repartition(*_UNKNOWN)), ridge, tolerance)
+
+
+def signed_members(matchups: DataFrame) -> DataFrame:
+    """One row per matchup and `member`, whose `sign` is 1 on the side and -1 against it."""
+    members = matchups.select("*", F.posexplode(F.concat("side", "against")).alias("at", "member"))
+    sign = F.when(F.col("at") < F.size("side"), 1).otherwise(-1)
+    return members.withColumn("sign", sign).drop("at", "side", "against")
+
+
+def _settled_effects(sums: DataFrame, matrix: DataFrame, ridge: float, tolerance: float) -> DataFrame:
+    """Take steps over a matrix that is partitioned by member. A member's state ends up in the task with its lists."""
+    diagonal, residual, effect, direction, product = map(F.col, (*_STATE, "product"))
     state = materialize(sums.withColumns({"effect": F.lit(0.0), "direction": residual / diagonal}))
-    unknowns = state.count()
     # One pass yields the step length and, by expanding the square, the size of the next residual too.
     measures = (
         F.max(F.abs(residual)),
@@ -42,7 +58,7 @@ def fit_effects(matchups: DataFrame, ridge: float, tolerance: float = 1e-4) -> D
     )
 
     for _ in range(_MAX_STEPS):
-        state = materialize(_with_product(state, matrix, ridge, unknowns))
+        state = materialize(_with_product(state, matrix, ridge))
         worst, size, curvature, overlap, product_size = state.agg(*measures).first()
         if not worst or worst <= tolerance * ridge:
             return state.select(*_UNKNOWN, "effect")
@@ -56,43 +72,42 @@ def fit_effects(matchups: DataFrame, ridge: float, tolerance: float = 1e-4) -> D
     raise ArithmeticError(f"Effects still move after {_MAX_STEPS} steps")
 
 
-def signed_members(matchups: DataFrame) -> DataFrame:
-    """One row per matchup and `member`, whose `sign` is 1 on the side and -1 against it."""
-    members = matchups.select("*", F.posexplode(F.concat("side", "against")).alias("at", "member"))
-    sign = F.when(F.col("at") < F.size("side"), 1).otherwise(-1)
-    return members.withColumn("sign", sign).drop("at", "side", "against")
-
-
 def _normal_matrix(matchups: DataFrame) -> DataFrame:
     """For every two members that met, the weight of playing together less that of playing against each other.
 
-    A matchup has as many entries as the square of its members: 4 for teams and 100 for lineups.
+    A matchup has as many entries as the square of its members: 4 for teams and 100 for lineups. Tasks are sized by
+    those entries and get similar sides, so that most entries are summed up before they are shuffled.
     """
-    everyone = matchups.withColumns({"met": F.concat("side", "against"), "side_size": F.size("side")})
+    members = F.size(F.concat("side", "against")).cast("bigint")
+    tasks = shuffle_tasks(matchups.sparkSession, matchups.agg(F.zeroifnull(F.sum(members * members))).first()[0])
+    similar = matchups.repartitionByRange(tasks, "system", "side", "against")
+    everyone = similar.withColumns({"met": F.concat("side", "against"), "side_size": F.size("side")})
     pairs = signed_members(everyone).select("*", F.posexplode("met").alias("at", "other"))
     together = F.when(F.col("at") < F.col("side_size"), F.col("sign")).otherwise(-F.col("sign"))
     return pairs.groupBy(*_UNKNOWN, "other").agg(F.sum(together * F.col("weight")).alias("entry"))
 
 
 def _listed_by_member(matrix: DataFrame) -> DataFrame:
-    """The matrix with each member's `entries` in a few lists of bounded length.
+    """The matrix with the `others` that each member met, and their `entries`, in a few lists of bounded length.
 
-    Every step reads the whole matrix. Lists are far cheaper to read than a row per entry, and a member's products are
-    summed up before they are shuffled.
+    Every step reads the whole matrix, and lists are far cheaper to read than a row per entry.
     """
     part = F.expr(f"monotonically_increasing_id() div {_MAX_LISTED_ENTRIES}")
     parts = matrix.repartition(*_UNKNOWN).withColumn("part", part).groupBy(*_UNKNOWN, "part")
-    return parts.agg(F.collect_list(F.struct("other", "entry")).alias("entries")).drop("part")
+    listed = parts.agg(F.collect_list(F.struct("other", "entry")).alias("met"))
+    return listed.selectExpr(*_UNKNOWN, "met.other AS others", "met.entry AS entries")
 
 
-def _with_product(state: DataFrame, matrix: DataFrame, ridge: float, unknowns: int) -> DataFrame:
+def _with_product(state: DataFrame, matrix: DataFrame, ridge: float) -> DataFrame:
     """The state with `product`, the normal matrix times its direction.
 
+    The matrix is symmetric, so a member's own lists tell what its direction adds to the product of everyone it met.
+
     State and sums meet in a union. With a second join, Spark's size estimate for the state would be squared
     at every step, checkpoints or not, until multiplying those numbers took longer than the work.
     """
-    directions = broadcast_if_small(state.select("system", F.col("member").alias("other"), "direction"), unknowns)
-    entries = matrix.select(*_UNKNOWN, F.inline("entries"))
-    pulls = entries.join(directions, ["system", "other"]).selectExpr(*_UNKNOWN, "entry * direction AS product")
+    directed = matrix.join(state.select(*_UNKNOWN, "direction").hint("shuffle_hash"), _UNKNOWN)
+    met = directed.select("system", "direction", "entries", F.posexplode("others").alias("at", "member"))
+    pulls = met.selectExpr(*_UNKNOWN, "entries[at] * direction AS product")
     parts = state.withColumn("product", ridge * F.col("direction")).unionByName(pulls, allowMissingColumns=True)
     return parts.groupBy(_UNKNOWN).agg(*(F.sum(name).alias(name) for name in (*_STATE, "product")))

@@ -70,6 +70,16 @@ def test_the_normal_matrix_is_stored_with_a_row_per_member(spark, monkeypatch):
     assert max(rows.count() for rows in stored) == 10
 
 
+def test_the_steps_of_a_fit_neither_broadcast_effects_nor_shuffle_the_matrix(spark, either_limits):
+    lineups = ("sequence(1, 100) AS side", "sequence(101, 200) AS against")
+    matchups = spark.range(1).selectExpr("'s' AS system", *lineups, "1D AS weight", "201D AS margin")
+    with usage(spark) as used:
+        effects = fit_effects(matchups, 1.0).collect()
+    assert_same_rows(effects, [("s", member, 1.0 if member <= 100 else -1.0) for member in range(1, 201)])
+    assert not any("Broadcast" in plan for plan in used.plans)
+    assert sum(stage.shuffleWriteRecords() for stage in used.stages) < 2.5 * 200**2
+
+
 def test_few_intervals_are_joined_to_a_position_and_its_best_are_among_them(spark):
     random = np.random.default_rng(5)
     spans = [("k", rank, *sorted(ends)) for rank, ends in enumerate(random.integers(0, 300, (2000, 2)).tolist())]
