@@ -2,11 +2,13 @@
 
 import pytest
 
+from hooplake import Feeds
 from hooplake.analytics import queries as analytics
 from hooplake.ingest.games import plan_files
-from hooplake.plans import steps
+from hooplake.plans import runs, steps
 from hooplake.quality import queries as audits
-from hooplake.session import SHUFFLE_TASK_ROWS, scoped_settings
+from hooplake.session import MAX_TASK_ROWS, SHUFFLE_TASK_ROWS, scoped_settings
+from hooplake.sources.warehouse import POSSESSION_FLAGS, RAW_PLAYS
 from hooplake.statements import statement
 from tests.compare import assert_matches_sql
 from tests.rows import box, script, write_feeds
@@ -47,3 +49,15 @@ def test_events_are_dealt_out_by_their_number(spark, many_games, query):
 def test_a_busy_date_gets_files_that_a_task_can_sort(spark):
     games = spark.range(80_000).selectExpr("string(id % 10) AS game_date", "500 AS events")
     assert {day.files for day in plan_files(games).dates.collect()} == {8}
+
+
+def test_a_full_build_sorts_a_busy_date_in_small_tasks(spark, warehouse, many_games, monkeypatch):
+    monkeypatch.setattr("hooplake.ingest.games._FEWEST_EVENTS_PER_FILE", 1)
+    with scoped_settings(spark, {MAX_TASK_ROWS: "250", SHUFFLE_TASK_ROWS: "250"}):
+        report = runs.build_all(warehouse, Feeds(spark, many_games))
+    assert_matches_sql(report, statement("build_warehouse"), many_games)
+    for spec in (RAW_PLAYS, POSSESSION_FLAGS):
+        files = warehouse.read(spec).selectExpr("input_file_name() AS file").groupBy("file").count()
+        events = [count for _, count in files.collect()]
+        assert sum(events) == 12_000
+        assert max(events) <= 2000
