@@ -3,6 +3,7 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import product
 from pathlib import Path
 
 import numpy as np
@@ -10,7 +11,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from hooplake.llm.arrays import lists
+from hooplake.llm.arrays import inverse, lists
 from hooplake.llm.text import Words
 
 _IDS = pa.list_(pa.uint32())
@@ -18,14 +19,16 @@ _REMEMBERED_WORDS = 400_000
 _WORDS_PER_CALL = 2_000
 # A Latin-1 letter and the ASCII punctuation that ends its word. Brackets are left out, as special tokens use them.
 _CLOSING_MARKS = r"([A-Za-zß-öø-ÿ])([!-/:;?]+)$"
+_LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))
 
 
 @dataclass(frozen=True)
 class Vocabulary:
     """A tokenizer file, and the ids that end a document and pad a sequence.
 
-    Set `by_word` if the tokenizer drops white space and never joins a letter with the punctuation after it.
-    Each distinct word is then encoded only once, which gives the same ids many times faster.
+    Set `by_word` if the tokenizer drops white space, never joins a letter with the punctuation after it, and has no
+    rule that rewrites or splits particular words. Each distinct word is then encoded only once, which gives the same
+    ids many times faster.
     """
 
     path: str
@@ -59,6 +62,21 @@ class Encoder:
         tokenizer.no_padding()
         return tokenizer
 
+    @cached_property
+    def _spelling(self) -> dict[int, str] | None:
+        """How each Latin-1 letter reaches the tokenizer's model; None unless runs of them do so whole and alike."""
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+
+        def pieces(text: str) -> list[str]:
+            normal = text if normalizer is None else normalizer.normalize_str(text)
+            return [normal] if splitter is None else [piece for piece, _ in splitter.pre_tokenize_str(normal)]
+
+        if any(token.content.isalpha() for token in self._tokenizer.get_added_tokens_decoder().values()):
+            return None
+        spelling = {ord(letter): "".join(pieces(letter)) for letter in _LETTERS}
+        all_pairs = "".join(map("".join, product(_LETTERS, repeat=2)))
+        return spelling if all(spelling.values()) and pieces(all_pairs) == [all_pairs.translate(spelling)] else None
+
     def _without_attached_marks(self, words: pa.Array) -> pa.ListArray:
         return _word_by_word(pc.replace_substring_regex(words, _CLOSING_MARKS, r"\1 \2"), self._recalled)
 
@@ -67,13 +85,26 @@ class Encoder:
         asked_as = pc.fill_null(pc.index_in(self._words, words), -1).to_numpy()
         known = np.flatnonzero(asked_as >= 0)
         new = np.delete(np.arange(len(words)), asked_as[known])
-        unknown = words.take(new)
-        learnt = [self._encoded(unknown[at : at + _WORDS_PER_CALL]) for at in range(0, len(new), _WORDS_PER_CALL)]
-        ids = pa.concat_arrays([self._ids.take(known), *learnt]).take(np.argsort(np.append(asked_as[known], new)))
+        is_plain = pc.match_substring_regex(words.take(new), f"^[{_LETTERS}]+$").to_numpy(zero_copy_only=False)
+        is_plain = is_plain & (self._spelling is not None)
+        plain, other = new[is_plain], new[~is_plain]
+        learnt = [*_in_calls(self._modelled, words.take(plain)), *_in_calls(self._encoded, words.take(other))]
+        new = np.append(plain, other)
+        ids = pa.concat_arrays([self._ids.take(known), *learnt]).take(inverse(np.append(asked_as[known], new)))
         if len(self._words) < _REMEMBERED_WORDS:
-            self._words, self._ids = pa.concat_arrays([self._words, unknown]), pa.concat_arrays([self._ids, *learnt])
+            self._words = pa.concat_arrays([self._words, words.take(new)])
+            self._ids = pa.concat_arrays([self._ids, *learnt])
         return ids
 
+    def _modelled(self, words: pa.Array) -> pa.ListArray:
+        """Words of letters alone go straight to the model, as normalizing and splitting cost several times more."""
+        tokenize, spelling, sizes, ids = self._tokenizer.model.tokenize, self._spelling, [], []
+        for word in words.to_numpy(zero_copy_only=False):
+            tokens = tokenize(word.translate(spelling))
+            sizes.append(len(tokens))
+            ids += [token.id for token in tokens]
+        return lists(sizes, pa.array(ids, pa.uint32()))
+
     def _encoded(self, words: pa.Array) -> pa.ListArray:
         listed = words.to_numpy(zero_copy_only=False).tolist()
         encoding = self._tokenizer.encode(listed, is_pretokenized=True, add_special_tokens=False)
@@ -81,6 +112,10 @@ class Encoder:
         return lists(sizes, pa.array(encoding.ids, pa.uint32()))
 
 
+def _in_calls(encode: Callable[[pa.Array], pa.ListArray], words: pa.Array) -> list[pa.ListArray]:
+    return [encode(words[at : at + _WORDS_PER_CALL]) for at in range(0, len(words), _WORDS_PER_CALL)]
+
+
 def _word_by_word(texts: pa.Array, encode_distinct: Callable[[pa.Array], pa.ListArray]) -> pa.ListArray:
     words = Words.of(texts, lower=False)
     codes, distinct = words.factorize()

@@ -8,7 +8,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pyarrow as pa
 import pytest
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, normalizers
 
 from hooplake.llm import queries
 from hooplake.llm.packing import Piece, fill_sequences, pack_sequences, piece_lengths, pieces_of
@@ -55,6 +55,31 @@ def test_encoding_by_word_gives_the_ids_of_whole_texts():
         assert encode(pa.array(texts)).to_pylist() == whole
 
 
+def test_only_words_with_other_signs_than_letters_take_the_whole_tokenizer(monkeypatch):
+    rng, vocabulary = random.Random(3), Vocabulary(tokenizer_path("word_bpe_49k.json"), end_id=2, by_word=True)
+    letters = [chr(code) for code in range(256) if chr(code).isalpha()]
+    others = ["it's", "e\u0301", "ΟΔΟΣ", "r2d2", "<|endoftext|>"]
+    texts = [*letters, *others, *("".join(rng.choices(letters, k=rng.randint(2, 12))) for _ in range(5000))]
+    asked, encoded = [], Encoder._encoded
+    monkeypatch.setattr(Encoder, "_encoded", lambda self, words: asked.append(words) or encoded(self, words))
+    tokenizer = Tokenizer.from_file(vocabulary.path)
+    whole = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+    assert Encoder(vocabulary)(pa.array(texts)).to_pylist() == whole
+    assert pa.concat_arrays(asked).to_pylist() == others
+
+
+@pytest.mark.parametrize("rule", ["added token", "pair of letters"])
+def test_a_tokenizer_with_rules_for_letters_keeps_them(tmp_path, rule):
+    tokenizer, path = Tokenizer.from_file(tokenizer_path("word_bpe_49k.json")), str(tmp_path / "changed.json")
+    if rule == "added token":
+        tokenizer.add_tokens(["assi"])
+    else:
+        tokenizer.normalizer = normalizers.Replace("ss", "z")
+    tokenizer.save(path)
+    encode, text = Encoder(Vocabulary(path, end_id=2, by_word=True)), "a classic pass"
+    assert encode(pa.array([text])).to_pylist() == [tokenizer.encode(text, add_special_tokens=False).ids]
+
+
 def test_pieces_nearly_fill_their_slots():
     for tokens in range(1, 9000):
         lengths = list(piece_lengths(tokens, 4096, 16))
