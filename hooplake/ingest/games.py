@@ -27,10 +27,9 @@ _FEWEST_EVENTS_PER_FILE = 100_000
 
 
 class FilePlan(NamedTuple):
-    """How many `files` each `game_date` gets, the number of games, and their size in events."""
+    """How many `files` each `game_date` gets, and the size of the games in events."""
 
     dates: DataFrame
-    games: int
     size: Size
 
 
@@ -98,12 +97,13 @@ def plan_files(sizes: DataFrame) -> FilePlan:
     dates = materialize(sizes.groupBy("game_date").agg(*per_date))
     # One row per date, so the calendar bounds what is collected.
     counted = dates.collect()
-    size = Size(sum(day.events for day in counted), max((day.longest for day in counted), default=0))
+    longest = max((day.longest for day in counted), default=0)
+    size = Size(sum(day.events for day in counted), longest, sum(day.games for day in counted))
     per_task = math.ceil(size.rows / sizes.sparkSession.sparkContext.defaultParallelism)
     per_file = min(per_task, max_task_rows(sizes.sparkSession), EVENTS_PER_FILE)
     files = F.ceil(F.col("events") / max(per_file, _FEWEST_EVENTS_PER_FILE))
     lookup = broadcast_if_small(dates.select("game_date", files.alias("files")), len(counted))
-    return FilePlan(lookup, sum(day.games for day in counted), size)
+    return FilePlan(lookup, size)
 
 
 def file_games(plays: DataFrame, games: DataFrame) -> FiledGames:
@@ -133,7 +133,7 @@ def events_by_file(events: DataFrame, sizes: DataFrame, stored: DataFrame | None
     plan = plan_files(sizes)
     file = F.pmod(F.xxhash64("gameid"), "files").alias("file")
     placed = sizes.join(plan.dates, "game_date").select("gameid", *LAKE_FOLDERS, file)
-    filed = packed(events.join(broadcast_if_small(placed, plan.games), "gameid"), "file", "is_new")
+    filed = packed(events.join(broadcast_if_small(placed, plan.size.groups), "gameid"), "file", "is_new")
     by_file = Sequences.of(filed, ["gameid"], FEED_EVENT_ORDER, together=["game_date", "file"], size=plan.size)
     return unpacked(by_file.distinct("is_new").rows().where("is_new"))
 

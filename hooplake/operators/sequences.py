@@ -18,7 +18,7 @@ import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from hooplake.operators.joins import broadcast_if_small
@@ -33,21 +33,26 @@ _BORROWED = "_borrowed"
 
 @dataclass(frozen=True)
 class Size:
-    """The rows of all groups together, and those of the longest."""
+    """The rows of all groups together, those of the longest, and the number of groups."""
 
     rows: int
     longest: int
+    groups: int
 
 
-def dealt_out(rows: DataFrame, keys: Sequence[str], count: int) -> DataFrame:
-    """Shuffle about `count` rows by their keys, to tasks whose size does not grow with that count.
+def fixed_tasks(spark: SparkSession, count: int) -> int | None:
+    """How many tasks keep their size from growing with `count` rows; None if Spark may choose.
 
     Spark sizes tasks by compressed bytes, and so hands each millions of narrow rows that take many times those
     bytes to sort. It is left to choose only while one task per core is enough.
     """
-    spark = rows.sparkSession
     tasks = shuffle_tasks(spark, count)
-    return rows.repartition(tasks, *keys) if tasks > spark.sparkContext.defaultParallelism else rows.repartition(*keys)
+    return tasks if tasks > spark.sparkContext.defaultParallelism else None
+
+
+def dealt_out(rows: DataFrame, keys: Sequence[str], tasks: int | None) -> DataFrame:
+    """Shuffle rows by their keys to so many tasks, or to as many as Spark chooses."""
+    return rows.repartition(tasks, *keys) if tasks else rows.repartition(*keys)
 
 
 @dataclass(frozen=True)
@@ -71,6 +76,7 @@ class Sequences:
     short: DataFrame
     long: DataFrame | None = None
     census: _LongGroups | None = None
+    tasks: int | None = None
 
     @classmethod
     def of(
@@ -93,16 +99,19 @@ class Sequences:
         limit, placement = max_task_rows(spark), together or keys
         counted = rows if superset is None else superset
         lengths = counted.groupBy(*keys).count()
-        size = size or Size(*lengths.agg(F.zeroifnull(F.sum("count")), F.zeroifnull(F.max("count"))).first())
+        measures = (F.zeroifnull(F.sum("count")), F.zeroifnull(F.max("count")), F.count("*"))
+        size = size or Size(*lengths.agg(*measures).first())
+        # A join brings each task one more row for every group.
+        tasks = fixed_tasks(spark, size.rows + size.groups)
         if size.longest <= limit:
-            return cls(keys, order, dealt_out(rows, placement, size.rows))
+            return cls(keys, order, dealt_out(rows, placement, tasks), tasks=tasks)
 
         oversized = materialize(lengths.where(F.col("count") > limit))
         groups, total = oversized.agg(F.count("*"), F.sum("count")).first()
         long_keys = broadcast_if_small(oversized.select(*keys), groups)
         pieces = min(max(math.ceil(total / limit), spark.sparkContext.defaultParallelism), MAX_PIECES)
         short, long = (rows.join(long_keys, list(keys), how).select(*rows.columns) for how in ("anti", "semi"))
-        return cls(keys, order, dealt_out(short, placement, size.rows), long, _LongGroups(long_keys, groups, pieces))
+        return cls(keys, order, dealt_out(short, placement, tasks), long, _LongGroups(long_keys, groups, pieces), tasks)
 
     def rows(self) -> DataFrame:
         """All rows as one DataFrame."""
@@ -138,9 +147,14 @@ class Sequences:
         return replace(self.transform(lambda rows: rows.drop(_PIECE)), order=order)
 
     def join(self, per_group: DataFrame) -> Sequences:
-        """Inner join with a narrow frame that has at most one row per group."""
+        """Inner join with a narrow frame that has at most one row per group.
+
+        The frame is dealt out to the tasks of the groups, so each holds only its share and keeps its rows in order.
+        Spark would give every task the whole frame, or shuffle the groups once more into a few large tasks.
+        """
         on = list(self.keys)
-        joined = replace(self, short=self.short.join(per_group, on))
+        shares = dealt_out(per_group, on, self.tasks).hint("shuffle_hash") if self.tasks else per_group
+        joined = replace(self, short=self.short.join(shares, on))
         if self.long is None:
             return joined
         needed = per_group.join(self.census.keys, on, "left_semi")

@@ -28,6 +28,11 @@ QUERIES = [
     analytics.possession_origin_scoring,
 ]
 
+# Queries that join every event with its game's date and season before their windows.
+DATED_QUERIES = [
+    steps.is_oreb,
+]
+
 
 @pytest.fixture(scope="module")
 def many_games(tmp_path_factory):
@@ -46,6 +51,20 @@ def test_events_are_dealt_out_by_their_number(spark, many_games, query):
     assert 0 < max(stage.shuffleReadRecords() / stage.numTasks() for stage in used.stages) <= TASK_ROWS
 
 
+@pytest.mark.parametrize("query", DATED_QUERIES, ids=lambda query: query.__name__)
+def test_tasks_stay_small_when_the_games_are_too_many_to_broadcast(spark, many_games, query):
+    settings = {
+        SHUFFLE_TASK_ROWS: str(TASK_ROWS),
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.shuffle.partitions": "40",
+    }
+    with scoped_settings(spark, settings), usage(spark) as used:
+        assert_matches_sql(query(spark, many_games), statement(query.__name__), many_games)
+    with_events = [stage for stage in used.stages if stage.shuffleReadRecords() >= 12_000]
+    assert len(with_events) == 1
+    assert with_events[0].shuffleReadRecords() / with_events[0].numTasks() <= TASK_ROWS
+
+
 def test_a_busy_date_gets_files_that_a_task_can_sort(spark):
     games = spark.range(80_000).selectExpr("string(id % 10) AS game_date", "500 AS events")
     assert {day.files for day in plan_files(games).dates.collect()} == {8}
