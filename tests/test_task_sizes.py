@@ -32,6 +32,7 @@ QUERIES = [
 DATED_QUERIES = [
     steps.is_oreb,
     steps.is_possession_end,
+    steps.lag_context,
 ]
 
 
