@@ -33,6 +33,7 @@ DATED_QUERIES = [
     steps.is_oreb,
     steps.is_possession_end,
     steps.lag_context,
+    steps.lead_context,
 ]
 
 
