@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from datetime import date
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hooplake.functions.seasons import (
@@ -20,17 +20,34 @@ from hooplake.ingest.transit import packed, unpacked
 from hooplake.operators.joins import Keys, broadcast_if_small
 from hooplake.operators.sequences import Sequences, Size
 from hooplake.schemas import FEED_EVENT_KEY, FEED_EVENT_ORDER, LAKE_FOLDERS, PLAY_FEED
-from hooplake.session import materialize, max_task_rows
+from hooplake.session import materialize, max_task_rows, shuffle_task_rows
 from hooplake.sources.warehouse import EVENTS_PER_FILE
 
 _FEWEST_EVENTS_PER_FILE = 100_000
 
 
 class FilePlan(NamedTuple):
-    """How many `files` each `game_date` gets, and the size of the games in events."""
+    """How many `files` each `game_date` gets, the size of the games in events, and the tasks that write them.
+
+    A date's files are written by consecutive tasks from its `first_task` on, and are numbered like those.
+    """
 
     dates: DataFrame
     size: Size
+    tasks: int
+
+    @staticmethod
+    def file_of(game: str) -> Column:
+        """The `file` of a game, in rows that were joined with `dates`."""
+        return (F.col("first_task") + F.pmod(F.xxhash64(game), "files")).cast("int").alias("file")
+
+    def games_by_file(self, events: DataFrame, game: str, order: Sequence[str]) -> Sequences:
+        """Events in game order, each in the task of its `file`. Hashing would give some tasks several files to sort."""
+
+        def deal(rows: DataFrame) -> DataFrame:
+            return rows.repartitionById(self.tasks, "file")
+
+        return Sequences.of(events, [game], order, together=["game_date", "file"], size=self.size, deal=deal)
 
 
 class FiledGames(NamedTuple):
@@ -91,7 +108,7 @@ def plan_files(sizes: DataFrame) -> FilePlan:
     """Plan from each game's `game_date` and number of `events`.
 
     Files are kept smaller than usual where a busy date would otherwise leave most of the cluster idle, or be
-    more than one task can sort in memory.
+    more than one task can sort in memory. Each file of a busy date gets a task of its own; quiet dates share tasks.
     """
     per_date = (F.sum("events").alias("events"), F.count("*").alias("games"), F.max("events").alias("longest"))
     dates = materialize(sizes.groupBy("game_date").agg(*per_date))
@@ -100,10 +117,16 @@ def plan_files(sizes: DataFrame) -> FilePlan:
     longest = max((day.longest for day in counted), default=0)
     size = Size(sum(day.events for day in counted), longest, sum(day.games for day in counted))
     per_task = math.ceil(size.rows / sizes.sparkSession.sparkContext.defaultParallelism)
-    per_file = min(per_task, max_task_rows(sizes.sparkSession), EVENTS_PER_FILE)
-    files = F.ceil(F.col("events") / max(per_file, _FEWEST_EVENTS_PER_FILE))
-    lookup = broadcast_if_small(dates.select("game_date", files.alias("files")), len(counted))
-    return FilePlan(lookup, size)
+    per_file = max(min(per_task, max_task_rows(sizes.sparkSession), EVENTS_PER_FILE), _FEWEST_EVENTS_PER_FILE)
+    files = F.ceil(F.col("events") / per_file)
+
+    # A date takes up room for its events, or whole tasks if it needs that much. Busy dates go first.
+    room = min(shuffle_task_rows(sizes.sparkSession), per_file)
+    taken = F.when(F.col("events") < room, F.col("events")).otherwise(files * room)
+    total = sum(day.events if day.events < room else math.ceil(day.events / per_file) * room for day in counted)
+    first_task = F.floor((F.sum(taken).over(Window.orderBy(F.desc("events"), "game_date")) - taken) / room)
+    placed = materialize(dates.select("game_date", files.alias("files"), first_task.alias("first_task")))
+    return FilePlan(broadcast_if_small(placed, len(counted)), size, math.ceil(total / room))
 
 
 def file_games(plays: DataFrame, games: DataFrame) -> FiledGames:
@@ -131,10 +154,9 @@ def events_by_file(events: DataFrame, sizes: DataFrame, stored: DataFrame | None
         both = sizes.join(keys.groupBy("gameid").count(), "gameid", "left")
         sizes = materialize(both.withColumn("events", F.col("events") + F.zeroifnull("count")))
     plan = plan_files(sizes)
-    file = F.pmod(F.xxhash64("gameid"), "files").alias("file")
-    placed = sizes.join(plan.dates, "game_date").select("gameid", *LAKE_FOLDERS, file)
+    placed = sizes.join(plan.dates, "game_date").select("gameid", *LAKE_FOLDERS, plan.file_of("gameid"))
     filed = packed(events.join(broadcast_if_small(placed, plan.size.groups), "gameid"), "file", "is_new")
-    by_file = Sequences.of(filed, ["gameid"], FEED_EVENT_ORDER, together=["game_date", "file"], size=plan.size)
+    by_file = plan.games_by_file(filed, "gameid", FEED_EVENT_ORDER)
     return unpacked(by_file.distinct("is_new").rows().where("is_new"))
 
 

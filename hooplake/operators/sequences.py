@@ -17,6 +17,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -87,13 +88,15 @@ class Sequences:
         together: Sequence[str] = (),
         superset: DataFrame | None = None,
         size: Size | None = None,
+        deal: Callable[[DataFrame], DataFrame] | None = None,
     ) -> Sequences:
         """Group `rows`. Filter them and derive narrow columns before this call, which shuffles them.
 
         `together` names columns that are constant within a group. Short groups that agree in them go to one
         task, so that the same shuffle can lay the rows out for writing. If `rows` were filtered from a
         `superset`, that is counted in their place, which spares reading the filter's columns twice. A caller
-        who knows the `size` already spares the count if the longest group fits in a task.
+        who knows the `size` already spares the count if the longest group fits in a task. Where there are more
+        tasks than cores, `deal` takes the place of hashing; it must shuffle by columns in `together`.
         """
         spark, keys, order = rows.sparkSession, (*together, *keys), tuple(order)
         limit, placement = max_task_rows(spark), together or keys
@@ -103,15 +106,16 @@ class Sequences:
         size = size or Size(*lengths.agg(*measures).first())
         # A join brings each task one more row for every group.
         tasks = fixed_tasks(spark, size.rows + size.groups)
+        shuffled = deal if deal and tasks else partial(dealt_out, keys=placement, tasks=tasks)
         if size.longest <= limit:
-            return cls(keys, order, dealt_out(rows, placement, tasks), tasks=tasks)
+            return cls(keys, order, shuffled(rows), tasks=tasks)
 
         oversized = materialize(lengths.where(F.col("count") > limit))
         groups, total = oversized.agg(F.count("*"), F.sum("count")).first()
         long_keys = broadcast_if_small(oversized.select(*keys), groups)
         pieces = min(max(math.ceil(total / limit), spark.sparkContext.defaultParallelism), MAX_PIECES)
         short, long = (rows.join(long_keys, list(keys), how).select(*rows.columns) for how in ("anti", "semi"))
-        return cls(keys, order, dealt_out(short, placement, tasks), long, _LongGroups(long_keys, groups, pieces), tasks)
+        return cls(keys, order, shuffled(short), long, _LongGroups(long_keys, groups, pieces), tasks)
 
     def rows(self) -> DataFrame:
         """All rows as one DataFrame."""

@@ -105,8 +105,8 @@ def by_file_and_game(plays: DataFrame) -> Sequences:
     date and game both sizes the files and tells whether any game is too long for a task.
     """
     plan = plan_files(plays.groupBy("game_date", "game_id").agg(F.count("*").alias("events")))
-    filed = with_points(plays).join(plan.dates, "game_date").withColumn("file", F.pmod(F.xxhash64("game_id"), "files"))
-    return Sequences.of(filed, ["game_id"], EVENT_ORDER, together=["game_date", "file"], size=plan.size)
+    filed = with_points(plays).join(plan.dates, "game_date").withColumn("file", plan.file_of("game_id"))
+    return plan.games_by_file(filed, "game_id", EVENT_ORDER)
 
 
 def stage_play_feed(gamelogs: DataFrame, plays: DataFrame, where: Column | None = None) -> Sequences:

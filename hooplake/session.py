@@ -63,9 +63,14 @@ def max_broadcast_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MAX_BROADCAST_ROWS, "1000000"))
 
 
+def shuffle_task_rows(spark: SparkSession) -> int:
+    """The rows per task that large shuffles aim for."""
+    return int(spark.conf.get(SHUFFLE_TASK_ROWS, "250000"))
+
+
 def shuffle_tasks(spark: SparkSession, rows: int) -> int:
     """How many tasks to deal so many rows out to, so that more rows make more tasks and not larger ones."""
-    tasks = math.ceil(rows / int(spark.conf.get(SHUFFLE_TASK_ROWS, "250000")))
+    tasks = math.ceil(rows / shuffle_task_rows(spark))
     return min(max(tasks, 1), _MAX_SHUFFLE_TASKS)
 
 

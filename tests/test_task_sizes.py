@@ -5,14 +5,15 @@ import pytest
 from hooplake import Feeds
 from hooplake.analytics import queries as analytics
 from hooplake.ingest.games import plan_files
+from hooplake.plans import queries as models
 from hooplake.plans import runs, steps
 from hooplake.quality import queries as audits
 from hooplake.session import MAX_TASK_ROWS, SHUFFLE_TASK_ROWS, scoped_settings
 from hooplake.sources.warehouse import POSSESSION_FLAGS, RAW_PLAYS
 from hooplake.statements import statement
 from tests.compare import assert_matches_sql
-from tests.rows import box, script, write_feeds
-from tests.usage import usage
+from tests.rows import box, events, script, write_feeds
+from tests.usage import most_rows_of_a_task, usage
 
 TASK_ROWS = 1000
 
@@ -40,6 +41,11 @@ DATED_QUERIES = [
     analytics.possession_origin_scoring,
 ]
 
+# Queries that land and flag the events of many dates.
+BUILDS = [
+    models.inspect_warehouse,
+]
+
 
 @pytest.fixture(scope="module")
 def many_games(tmp_path_factory):
@@ -77,6 +83,29 @@ def test_a_busy_date_gets_files_that_a_task_can_sort(spark):
     assert {day.files for day in plan_files(games).dates.collect()} == {8}
 
 
+def test_files_of_busy_dates_get_their_own_tasks_and_quiet_dates_share(spark):
+    sizes = {"busy": 2400, "full": 600, **{f"quiet {number}": 200 for number in range(5)}}
+    games = [(day, 500) for day, count in sizes.items() for _ in range(count)]
+    plan = plan_files(spark.createDataFrame(games, "game_date string, events bigint"))
+    placed = [(day.files, day.first_task) for day in plan.dates.orderBy("game_date").collect()]
+    assert placed == [(3, 0), (1, 3), (1, 4), (1, 4), (1, 4), (1, 5), (1, 5)]
+    assert plan.tasks == 6
+
+
+@pytest.mark.parametrize("query", BUILDS, ids=lambda query: query.__name__)
+def test_no_task_sorts_two_full_files(spark, tmp_path, query):
+    days = {f"{day:02}": f"2025-01-{day:02}" for day in range(1, 13)}
+    tables = {
+        "gamelog_feed": [box(game, 1, day) for game, day in days.items()],
+        "play_feed": [row for game in days for row in events(game, TASK_ROWS)],
+    }
+    with scoped_settings(spark, {SHUFFLE_TASK_ROWS: str(TASK_ROWS)}), usage(spark) as used:
+        assert query(spark, write_feeds(tmp_path, tables)).collect()
+    assert most_rows_of_a_task(spark, used) == TASK_ROWS
+    # One shuffle lands the events and one flags them.
+    assert sum(stage.shuffleReadRecords() == 12 * TASK_ROWS for stage in used.stages) == 2
+
+
 def test_a_full_build_sorts_a_busy_date_in_small_tasks(spark, warehouse, many_games, monkeypatch):
     monkeypatch.setattr("hooplake.ingest.games._FEWEST_EVENTS_PER_FILE", 1)
     with scoped_settings(spark, {MAX_TASK_ROWS: "250", SHUFFLE_TASK_ROWS: "250"}):

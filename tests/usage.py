@@ -22,3 +22,11 @@ def usage(spark):
 def shuffled_bytes(used) -> int:
     """The bytes that all stages wrote for shuffles."""
     return sum(stage.shuffleWriteBytes() for stage in used.stages)
+
+
+def most_rows_of_a_task(spark, used) -> int:
+    """The most rows that any one task read from a shuffle."""
+    store, listed = spark.sparkContext._jsc.sc().statusStore(), spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava
+    reading = (stage for stage in used.stages if stage.shuffleReadRecords())
+    tasks = (listed(store.taskList(stage.stageId(), stage.attemptId(), stage.numTasks())) for stage in reading)
+    return max(task.taskMetrics().get().shuffleReadMetrics().recordsRead() for some in tasks for task in some)
