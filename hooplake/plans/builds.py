@@ -184,14 +184,19 @@ def _first_filing_only(folders: GameFolders, raw: DataFrame) -> DataFrame:
 
 
 def _append_new(table: Table, folders: GameFolders, raw: DataFrame) -> int | None:
-    """Stage the events that are not stored yet. The write counts the malformed clocks, so clean data is read once."""
+    """Stage the events that are not stored yet. The write counts the malformed clocks, which spares a scan for them.
+
+    Only games that have staged events are compared key by key. The others are written as read, without a shuffle.
+    """
     is_unreadable = (F.col("clock").isNotNull() & F.col("minutes_left").isNull()).alias("is_unreadable")
     marked = staging.with_staged_play_columns(raw).select(*table.spec.columns, is_unreadable)
     plays, unreadable = observed(marked, F.count_if("is_unreadable"))
     if table.partitions():
-        append_unseen(table, plays, EVENT_KEY, staged_events(table, folders, Keys(raw, ["gameid"])))
-    else:
-        table.append(plays, as_read)
+        stored = staged_events(table, folders, Keys(raw, ["gameid"]))
+        begun = keys_of(stored, ["game_id"])
+        append_unseen(table, marked.join(begun, "game_id", "left_semi"), EVENT_KEY, stored)
+        plays = plays.join(begun, "game_id", "left_anti")
+    table.append(plays, as_read)
     return unreadable()
 
 

@@ -62,6 +62,15 @@ def test_a_late_game_is_appended_without_shuffling_its_neighbours(spark, tmp_pat
     assert trips(used) < 1.3
 
 
+def test_new_games_on_the_day_of_the_mark_are_staged_without_a_shuffle(spark, tmp_path):
+    boxes = [box(game, 1, TUE) for game in ("01", "02", "03")]
+    tables = {"gamelog_feed": boxes, "play_feed": LATE_GAME, "play_refetch": fetched(PLAYS, 1)}
+    with usage(spark) as used:
+        staged = models.stg_plays_incremental(spark, write_feeds(tmp_path, tables))
+    assert values(staged, "description") == descriptions(PLAYS + LATE_GAME)
+    assert trips(used) < 1.3
+
+
 def test_a_load_shuffles_far_fewer_bytes_than_its_rows_would_take(spark, medium_feeds):
     feeds = Feeds(spark, medium_feeds)
     events = filed_events(feeds.plays, index_games(feeds.gamelogs))
