@@ -1,11 +1,13 @@
 """How often the jobs send the events through a shuffle. Events that stay in their folder need none."""
 
 from base64 import b64encode
+from datetime import date
 from random import Random
 
 from hooplake import Feeds
 from hooplake.ingest.games import filed_events, index_games
 from hooplake.plans import queries as models
+from hooplake.plans import steps
 from hooplake.sources.warehouse import RAW_PLAYS
 from hooplake.streaming.landing import land_arrivals
 from tests.rows import box, deliver, event, fetched, values, write_feeds
@@ -71,6 +73,14 @@ def test_new_games_on_the_day_of_the_mark_are_staged_without_a_shuffle(spark, tm
     assert trips(used) < 1.3
 
 
+def test_games_after_the_mark_are_staged_without_a_shuffle(spark, tmp_path):
+    tables = {"gamelog_feed": [box("01", 1, TUE), box("02", 1, TUE), box("03", 1, MON)], "play_feed": PLAYS + LATE_GAME}
+    with usage(spark) as used:
+        staged = steps.incremental_append(spark, write_feeds(tmp_path, tables), through=date.fromisoformat(MON))
+    assert values(staged, "description") == descriptions(PLAYS + LATE_GAME)
+    assert trips(used) < 1.3
+
+
 def test_a_load_shuffles_far_fewer_bytes_than_its_rows_would_take(spark, medium_feeds):
     feeds = Feeds(spark, medium_feeds)
     events = filed_events(feeds.plays, index_games(feeds.gamelogs))
