@@ -44,6 +44,7 @@ DATED_QUERIES = [
 # Queries that land and flag the events of many dates.
 BUILDS = [
     models.inspect_warehouse,
+    models.nightly_possessions_refresh,
 ]
 
 
