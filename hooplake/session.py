@@ -17,6 +17,7 @@ SHUFFLE_TASK_ROWS = "spark.hooplake.shuffleTaskRows"
 
 _MAX_SHUFFLE_TASKS = 100_000
 _SORTED_SPLIT_BYTES = 16 * 2**20
+_SPLIT_SETTINGS = ("spark.sql.files.maxPartitionBytes", "spark.sql.adaptive.advisoryPartitionSizeInBytes")
 
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -93,11 +94,12 @@ def scoped_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterato
 def sortable_splits(spark: SparkSession) -> AbstractContextManager[None]:
     """Inside the block, Parquet is read and written in parts whose rows a task can sort in memory.
 
-    Events take some fifteen times their stored bytes there, so Spark's usual 128 MB would spill to disk.
+    Events take some fifteen times their stored bytes there, so Spark's usual 128 MB would spill to disk. Shuffled
+    rows are compressed too, and are handed out in parts of the same size.
     """
-    split = min(spark._jconf.filesMaxPartitionBytes(), _SORTED_SPLIT_BYTES)
-    settings = {"spark.sql.files.maxPartitionBytes": str(split), "parquet.block.size": str(_SORTED_SPLIT_BYTES)}
-    return scoped_settings(spark, settings)
+    in_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
+    settings = {name: str(min(in_bytes(spark.conf.get(name)), _SORTED_SPLIT_BYTES)) for name in _SPLIT_SETTINGS}
+    return scoped_settings(spark, settings | {"parquet.block.size": str(_SORTED_SPLIT_BYTES)})
 
 
 def shared_folder(spark: SparkSession) -> str:

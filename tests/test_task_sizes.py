@@ -80,6 +80,16 @@ def test_tasks_stay_small_when_the_games_are_too_many_to_broadcast(spark, many_g
     assert with_events[0].shuffleReadRecords() / with_events[0].numTasks() <= TASK_ROWS
 
 
+def test_a_large_season_of_possessions_is_written_by_several_tasks(spark, many_games, monkeypatch):
+    monkeypatch.setattr("hooplake.session._SORTED_SPLIT_BYTES", 1024)
+    with scoped_settings(spark, {SHUFFLE_TASK_ROWS: str(TASK_ROWS)}):
+        stored = analytics.possession_log(spark, many_games)
+    assert_matches_sql(stored, statement("possession_log"), many_games)
+    files = stored.selectExpr("input_file_name() AS file").groupBy("file").count()
+    possessions = [count for _, count in files.collect()]
+    assert max(possessions) <= sum(possessions) / 2
+
+
 def test_a_busy_date_gets_files_that_a_task_can_sort(spark):
     games = spark.range(80_000).selectExpr("string(id % 10) AS game_date", "500 AS events")
     assert {day.files for day in plan_files(games).dates.collect()} == {8}
