@@ -133,10 +133,11 @@ def file_games(plays: DataFrame, games: DataFrame) -> FiledGames:
     """The distinct events of the indexed `games`, each with its game's lake folder.
 
     The events are counted by their id column alone. They then get their folder and file before their only
-    shuffle, which both brings copies together and lays the rows out for writing.
+    shuffle, which both brings copies together and lays the rows out for writing. Only the counts meet all of
+    `games`, which may be too many to broadcast even where few of them have events.
     """
     asked = materialize(games.select(F.col("game_id").alias("gameid"), *LAKE_FOLDERS))
-    events = Keys(asked, ["gameid"], ready=True).pick(plays.select(*PLAY_FEED))
+    events = Keys(asked, ["gameid"], ready=True).prune(plays.select(*PLAY_FEED))
     sizes = materialize(events.groupBy("gameid").agg(F.count("*").alias("events")).join(asked, "gameid"))
     return FiledGames(sizes, events_by_file(events, sizes))
 

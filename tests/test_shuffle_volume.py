@@ -8,6 +8,7 @@ from hooplake import Feeds
 from hooplake.ingest.games import filed_events, index_games
 from hooplake.plans import queries as models
 from hooplake.plans import steps
+from hooplake.session import MAX_BROADCAST_ROWS, scoped_settings
 from hooplake.sources.warehouse import RAW_PLAYS
 from hooplake.streaming.landing import land_arrivals
 from tests.rows import box, deliver, event, fetched, values, write_feeds
@@ -81,6 +82,20 @@ def test_games_after_the_mark_are_staged_without_a_shuffle(spark, tmp_path):
     assert trips(used) < 1.3
 
 
+def test_an_index_too_long_to_broadcast_costs_the_events_no_further_shuffle(spark, tmp_path):
+    without_events = [box(f"9{number:03}", 1, MON) for number in range(600)]
+    tables = {
+        "gamelog_feed": [*BOXES, *without_events, box("04", 1, "2026-03-28"), box("05", 1, "2026-03-29")],
+        "play_feed": [*PLAYS, event("04", 1), event("05", 1)],
+    }
+    settings = {MAX_BROADCAST_ROWS: "100", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with scoped_settings(spark, settings), usage(spark) as used:
+        games = models.nightly_possessions_refresh(spark, write_feeds(tmp_path, tables), nights=1)
+    assert values(games, "game_id", "flagged_events") == [("01", 50), ("02", 50), ("04", 1), ("05", 1)]
+    # One shuffle lands the events and one flags them.
+    assert trips(used) < 2.6
+
+
 def test_a_load_shuffles_far_fewer_bytes_than_its_rows_would_take(spark, medium_feeds):
     feeds = Feeds(spark, medium_feeds)
     events = filed_events(feeds.plays, index_games(feeds.gamelogs))
