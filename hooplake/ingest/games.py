@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date
 from typing import NamedTuple
 
@@ -21,6 +22,7 @@ from hooplake.operators.joins import Keys, broadcast_if_small
 from hooplake.operators.sequences import Sequences, Size
 from hooplake.schemas import FEED_EVENT_KEY, FEED_EVENT_ORDER, LAKE_FOLDERS, PLAY_FEED
 from hooplake.session import materialize, max_task_rows, shuffle_task_rows
+from hooplake.sources.tables import Layout, as_read, in_order
 from hooplake.sources.warehouse import EVENTS_PER_FILE
 
 _FEWEST_EVENTS_PER_FILE = 100_000
@@ -47,17 +49,25 @@ class FilePlan(NamedTuple):
         def deal(rows: DataFrame) -> DataFrame:
             return rows.repartitionById(self.tasks, "file")
 
-        return Sequences.of(events, [game], order, together=["game_date", "file"], size=self.size, deal=deal)
+        games = Sequences.of(events, [game], order, together=["game_date", "file"], size=self.size, deal=deal)
+        # Windows sort by the keys. With the game first they leave the events in the order that files keep them in.
+        return replace(games, keys=(game, "game_date", "file"))
 
 
 class FiledGames(NamedTuple):
     """The folder of each game that has events, and those events, which arrive file by file.
 
-    `folders` also has each game's number of delivered `events`.
+    `folders` also has each game's number of delivered `events`. `layout` is the one to write them to the lake with.
     """
 
     folders: DataFrame
     events: DataFrame
+    layout: Layout
+
+
+def layout_after_windows(games: Sequences) -> Layout:
+    """How to write `games_by_file` after a window. That has sorted all events, but for those of long games."""
+    return in_order if games.long is None else as_read
 
 
 def accepted_gamelogs(
@@ -139,7 +149,8 @@ def file_games(plays: DataFrame, games: DataFrame) -> FiledGames:
     asked = materialize(games.select(F.col("game_id").alias("gameid"), *LAKE_FOLDERS))
     events = Keys(asked, ["gameid"], ready=True).prune(plays.select(*PLAY_FEED))
     sizes = materialize(events.groupBy("gameid").agg(F.count("*").alias("events")).join(asked, "gameid"))
-    return FiledGames(sizes, events_by_file(events, sizes))
+    by_file = _distinct_by_file(events, sizes)
+    return FiledGames(sizes, by_file.rows(), layout_after_windows(by_file))
 
 
 def events_by_file(events: DataFrame, sizes: DataFrame, stored: DataFrame | None = None) -> DataFrame:
@@ -148,6 +159,10 @@ def events_by_file(events: DataFrame, sizes: DataFrame, stored: DataFrame | None
     Events whose key is among the `stored` ones are left out. Those keys go through the same shuffle and count as an
     event's first copy, since a join would shuffle all events a second time.
     """
+    return _distinct_by_file(events, sizes, stored).rows()
+
+
+def _distinct_by_file(events: DataFrame, sizes: DataFrame, stored: DataFrame | None = None) -> Sequences:
     events = events.withColumn("is_new", F.lit(True))
     if stored is not None:
         keys = stored.select(*FEED_EVENT_KEY, F.lit(False).alias("is_new")).dropna()
@@ -158,7 +173,7 @@ def events_by_file(events: DataFrame, sizes: DataFrame, stored: DataFrame | None
     placed = sizes.join(plan.dates, "game_date").select("gameid", *LAKE_FOLDERS, plan.file_of("gameid"))
     filed = packed(events.join(broadcast_if_small(placed, plan.size.groups), "gameid"), "file", "is_new")
     by_file = plan.games_by_file(filed, "gameid", FEED_EVENT_ORDER)
-    return unpacked(by_file.distinct("is_new").rows().where("is_new"))
+    return by_file.distinct("is_new").transform(lambda rows: unpacked(rows.where("is_new")))
 
 
 def filed_events(plays: DataFrame, games: DataFrame) -> DataFrame:

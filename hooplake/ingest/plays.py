@@ -53,9 +53,9 @@ def land_games(warehouse: Warehouse, plays: DataFrame, games: DataFrame) -> None
     folders.note(filed.folders)
     occupied = landed and landed & lake.partitions_of(_with_old_folders(filed.folders, stored))
     if not occupied:
-        lake.overwrite_partitions(filed.events, as_read)
+        lake.overwrite_partitions(filed.events, filed.layout)
     elif _can_be_appended(filed.folders, stored):
-        lake.append(filed.events, as_read)
+        lake.append(filed.events, filed.layout)
     else:
         upsert(lake, filed.events, ["gameid"], also_in=occupied, layout=as_read)
 

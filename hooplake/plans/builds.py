@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from hooplake.functions.seasons import dated_within, is_later_season, season_of
 from hooplake.ingest.game_folders import FILING, GameFolders, earliest_folders
-from hooplake.ingest.games import accepted_gamelogs, file_games, index_games
+from hooplake.ingest.games import accepted_gamelogs, file_games, index_games, layout_after_windows
 from hooplake.operators.joins import Keys, counted_lookup, keys_of
 from hooplake.operators.versions import latest_row
 from hooplake.plans import staging
@@ -111,12 +111,11 @@ def build_staged_plays(warehouse: Warehouse, since: date | None = None) -> DataF
     table, folders = warehouse.table(STAGED_PLAYS), GameFolders(warehouse)
     with _increment(table, since and folders.clean_cut(since)) as run:
         raw = _first_filing_only(folders, dated_from(folders.lake.read(), run.first))
-        malformed = staging.malformed_clocks(raw)
         if run.replaces:
             _restage(table, staging.stage_plays(raw), run.first)
-        elif _append_new(table, folders, raw) == 0:
-            malformed = malformed.limit(0)
-        if unreadable := warehouse.save(AUDIT, "malformed_clocks", malformed).count():
+        else:
+            _append_new(table, folders, raw)
+        if unreadable := warehouse.save(AUDIT, "malformed_clocks", staging.malformed_clocks(raw)).count():
             log.warning("%d events have a malformed clock and are staged without one", unreadable)
     return table.read()
 
@@ -131,8 +130,8 @@ def build_possession_flags(warehouse: Warehouse, since: date | None = None) -> D
     """Flag staged events, overwriting whole dates, because an event's flags depend on its whole game."""
     table, staged = warehouse.table(POSSESSION_FLAGS), warehouse.table(STAGED_PLAYS)
     with _increment(table, since and GameFolders(warehouse).clean_cut(since)) as run:
-        plays = dated_from(staged.read(_seasons_from(staged, run.first)), run.first)
-        table.replace(possession_flags(staging.by_file_and_game(plays)), _replaced_dates(table, run), as_read)
+        games = staging.by_file_and_game(dated_from(staged.read(_seasons_from(staged, run.first)), run.first))
+        table.replace(possession_flags(games), _replaced_dates(table, run), layout_after_windows(games))
     return table.read()
 
 
@@ -183,21 +182,18 @@ def _first_filing_only(folders: GameFolders, raw: DataFrame) -> DataFrame:
     return raw.join(counted_lookup(stored.subtract(earliest_folders(stored))), FILING, "left_anti")
 
 
-def _append_new(table: Table, folders: GameFolders, raw: DataFrame) -> int | None:
-    """Stage the events that are not stored yet. The write counts the malformed clocks, which spares a scan for them.
+def _append_new(table: Table, folders: GameFolders, raw: DataFrame) -> None:
+    """Stage the events that are not stored yet.
 
     Only games that have staged events are compared key by key. The others are written as read, without a shuffle.
     """
-    is_unreadable = (F.col("clock").isNotNull() & F.col("minutes_left").isNull()).alias("is_unreadable")
-    marked = staging.with_staged_play_columns(raw).select(*table.spec.columns, is_unreadable)
-    plays, unreadable = observed(marked, F.count_if("is_unreadable"))
+    plays = staging.stage_plays(raw)
     if table.partitions():
         stored = staged_events(table, folders, Keys(raw, ["gameid"]))
         begun = keys_of(stored, ["game_id"])
-        append_unseen(table, marked.join(begun, "game_id", "left_semi"), EVENT_KEY, stored)
+        append_unseen(table, plays.join(begun, "game_id", "left_semi"), EVENT_KEY, stored)
         plays = plays.join(begun, "game_id", "left_anti")
     table.append(plays, as_read)
-    return unreadable()
 
 
 def _restage(table: Table, plays: DataFrame, since: date) -> None:

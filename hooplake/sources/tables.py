@@ -24,12 +24,20 @@ from hooplake.sources.journal import Entry, Journal
 Partition = tuple[str, ...]
 Layout = Callable[[DataFrame], DataFrame]
 
+# A task that fills more folders than this sorts its remaining rows by folder.
+_MAX_OPEN_FILES = 16
+
 
 def as_read(rows: DataFrame) -> DataFrame:
     """The layout for rows that already arrive folder by folder and need no shuffle to be written."""
     return rows
 
 
+def in_order(rows: DataFrame) -> DataFrame:
+    """`as_read` for rows that each task also has in the table's `sort_by` order, which spares sorting them again."""
+    return rows
+
+
 @dataclass(frozen=True)
 class TableSpec:
     """A table's name, columns and file layout. Partition columns must never be null or empty.
@@ -112,7 +120,7 @@ class Table:
         # The write itself tells which partitions it fills, so that the rows are computed only once.
         folder = F.array(*(F.col(column).cast("string") for column in self.spec.partition_by))
         arranged, filled = observed((layout or self._balanced)(rows), F.collect_set(folder))
-        self.overwrite_partitions(arranged, as_read)
+        self.overwrite_partitions(arranged, in_order if layout is in_order else as_read)
         self.overwrite_with_nothing(set(partitions) - set(map(tuple, filled() or ())))
 
     def overwrite_with_nothing(self, partitions: Collection[Partition]) -> None:
@@ -186,11 +194,13 @@ class Table:
     def _insert(self, rows: DataFrame, overwrite: bool, layout: Layout | None) -> None:
         spec = self.spec
         arranged = self._conformed((layout or self._balanced)(rows))
-        if spec.sort_by:
-            arranged = arranged.sortWithinPartitions(*spec.partition_by, *spec.sort_by)
         # All jobs stage their files under attempt 0 by default, where a later append would commit the
         # files of a killed job along with its own.
         settings = {"mapreduce.job.application.attempt.id": str(uuid.uuid4().int % 2**31)}
+        if layout is in_order:
+            settings["spark.sql.maxConcurrentOutputFileWriters"] = str(_MAX_OPEN_FILES)
+        elif spec.sort_by:
+            arranged = arranged.sortWithinPartitions(*spec.partition_by, *spec.sort_by)
         if spec.partition_by:
             # Opening a file in each of many small folders takes longer than their bytes suggest.
             settings["spark.sql.adaptive.coalescePartitions.minPartitionSize"] = "1k"

@@ -1,5 +1,9 @@
 """More events must make more tasks, not larger ones."""
 
+from pathlib import Path
+from urllib.parse import urlparse
+
+import pyarrow.parquet as pq
 import pytest
 
 from hooplake import Feeds
@@ -128,3 +132,21 @@ def test_a_full_build_sorts_a_busy_date_in_small_tasks(spark, warehouse, many_ga
         events = [count for _, count in files.collect()]
         assert sum(events) == 12_000
         assert max(events) <= 2000
+
+
+@pytest.mark.parametrize("dates", [2, 100])
+def test_a_full_build_sorts_events_once_per_table_and_keeps_files_in_order(spark, warehouse, tmp_path, dates):
+    days = {f"{game:03}": f"2025-{game % dates // 25 + 1:02}-{game % dates % 25 + 1:02}" for game in range(200)}
+    tables = {
+        "gamelog_feed": [box(game, 1, day) for game, day in days.items()],
+        "play_feed": [row for game in days for row in events(game, 12)][::-1],
+    }
+    with usage(spark) as used:
+        runs.build_all(warehouse, Feeds(spark, write_feeds(tmp_path, tables)), ["stg_plays", "int_possessions"])
+    windowed = [plan.split("== Initial Plan ==")[0] for plan in used.plans if "WriteFiles" in plan and "Window" in plan]
+    assert [plan.count(" Sort (") for plan in windowed] == [1, 1]
+    for spec in (RAW_PLAYS, POSSESSION_FLAGS):
+        files = Path(urlparse(warehouse.table(spec).location).path).rglob("*.parquet")
+        keys = [pq.ParquetFile(file).read(list(spec.sort_by)) for file in files]
+        assert sum(map(len, keys)) == 2400
+        assert all(each == each.sort_by([(name, "ascending") for name in spec.sort_by]) for each in keys)
