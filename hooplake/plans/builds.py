@@ -185,13 +185,16 @@ def _first_filing_only(folders: GameFolders, raw: DataFrame) -> DataFrame:
 def _append_new(table: Table, folders: GameFolders, raw: DataFrame) -> None:
     """Stage the events that are not stored yet.
 
-    Only games that have staged events are compared key by key. The others are written as read, without a shuffle.
+    Games that have staged events are compared by their keys alone, and only those that gained events are shuffled
+    whole. The other games are written as read.
     """
     plays = staging.stage_plays(raw)
     if table.partitions():
         stored = staged_events(table, folders, Keys(raw, ["gameid"]))
         begun = keys_of(stored, ["game_id"])
-        append_unseen(table, plays.join(begun, "game_id", "left_semi"), EVENT_KEY, stored)
+        unseen = plays.join(begun, "game_id", "left_semi").join(stored, list(EVENT_KEY), "left_anti")
+        if (grown := Keys(unseen, ["game_id"])).count:
+            append_unseen(table, grown.pick(plays), EVENT_KEY, grown.pick(stored))
         plays = plays.join(begun, "game_id", "left_anti")
     table.append(plays, as_read)
 

@@ -82,6 +82,14 @@ def test_games_after_the_mark_are_staged_without_a_shuffle(spark, tmp_path):
     assert trips(used) < 1.3
 
 
+def test_games_that_are_staged_already_are_compared_by_their_keys_alone(spark, tmp_path):
+    tables = {"gamelog_feed": [box("01", 1, MON), box("02", 1, MON), box("03", 1, TUE)], "play_feed": PLAYS + LATE_GAME}
+    with scoped_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), usage(spark) as used:
+        staged = steps.incremental_append(spark, write_feeds(tmp_path, tables), through=date.fromisoformat(MON))
+    assert values(staged, "description") == descriptions(PLAYS + LATE_GAME)
+    assert trips(used) < 1.3
+
+
 def test_an_index_too_long_to_broadcast_costs_the_events_no_further_shuffle(spark, tmp_path):
     without_events = [box(f"9{number:03}", 1, MON) for number in range(600)]
     tables = {
