@@ -55,12 +55,14 @@ class Keys:
         return renamed
 
     def prune(self, stored: DataFrame) -> DataFrame:
-        """The stored rows that may have one of the keys. It only filters the scan, for callers that join anyway."""
-        return stored if self._ids is None else stored.where(F.col(self._key[0]).isin(self._ids))
+        """`pick` where that takes no shuffle, and all stored rows otherwise. It is for callers that join anyway."""
+        is_free = self._ids is not None and len(self._key) == 1
+        return self.pick(stored) if is_free or self.count <= max_broadcast_rows(stored.sparkSession) else stored
 
     def pick(self, stored: DataFrame) -> DataFrame:
         """The stored rows that have one of the keys."""
-        stored = self.prune(stored)
-        if self._ids is not None and len(self._key) == 1:
-            return stored
+        if self._ids is not None:
+            stored = stored.where(F.col(self._key[0]).isin(self._ids))
+            if len(self._key) == 1:
+                return stored
         return stored.join(self._lookup, self._key, "left_semi").select(stored.columns)
