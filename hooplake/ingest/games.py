int_possessions_incremental: plan output files once

Symptom: Every load and possession build ran five small stages to decide how many files each date gets.
Evidence: The totals per date were checkpointed, collected, then worked through again by a one-task window and checkpointed again, four times in this query.
Fix: Collect the totals once and number the files from that list, which has one row per date.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 4243 -> 3819 s, shuffle 7.32 -> 7.32 GB, spill 0.00 -> 0.00 GB, read 3.19 -> 3.19 GB, longest task 18 -> 22 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 19372 -> 13339 s, shuffle 43.96 -> 43.96 GB, spill 0.00 -> 0.00 GB, read 18.89 -> 18.89 GB, longest task 30 -> 34 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 3406 -> 2977 s, shuffle 7.49 -> 7.49 GB, spill 0.00 -> 0.00 GB, read 3.22 -> 3.22 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -1,5 +1,6 @@
 """Which games a load accepts, and the lake folder that each is filed under."""
 
+import json
 import math
 from collections.abc import Sequence
 from dataclasses import replace
@@ -120,23 +121,26 @@ def plan_files(sizes: DataFrame) -> FilePlan:
     Files are kept smaller than usual where a busy date would otherwise leave most of the cluster idle, or be
     more than one task can sort in memory. Each file of a busy date gets a task of its own; quiet dates share tasks.
     """
+    spark = sizes.sparkSession
     per_date = (F.sum("events").alias("events"), F.count("*").alias("games"), F.max("events").alias("longest"))
-    dates = materialize(sizes.groupBy("game_date").agg(*per_date))
     # One row per date, so the calendar bounds what is collected.
-    counted = dates.collect()
+    counted = sizes.groupBy("game_date").agg(*per_date).collect()
     longest = max((day.longest for day in counted), default=0)
     size = Size(sum(day.events for day in counted), longest, sum(day.games for day in counted))
-    per_task = math.ceil(size.rows / sizes.sparkSession.sparkContext.defaultParallelism)
-    per_file = max(min(per_task, max_task_rows(sizes.sparkSession), EVENTS_PER_FILE), _FEWEST_EVENTS_PER_FILE)
-    files = F.ceil(F.col("events") / per_file)
+    per_task = math.ceil(size.rows / spark.sparkContext.defaultParallelism)
+    per_file = max(min(per_task, max_task_rows(spark), EVENTS_PER_FILE), _FEWEST_EVENTS_PER_FILE)
 
     # A date takes up room for its events, or whole tasks if it needs that much. Busy dates go first.
-    room = min(shuffle_task_rows(sizes.sparkSession), per_file)
-    taken = F.when(F.col("events") < room, F.col("events")).otherwise(files * room)
-    total = sum(day.events if day.events < room else math.ceil(day.events / per_file) * room for day in counted)
-    first_task = F.floor((F.sum(taken).over(Window.orderBy(F.desc("events"), "game_date")) - taken) / room)
-    placed = materialize(dates.select("game_date", files.alias("files"), first_task.alias("first_task")))
-    return FilePlan(broadcast_if_small(placed, len(counted)), size, math.ceil(total / room))
+    room = min(shuffle_task_rows(spark), per_file)
+    placed, taken = [], 0
+    for day in sorted(counted, key=lambda day: (-day.events, day.game_date or "")):
+        files = math.ceil(day.events / per_file)
+        placed.append({"game_date": day.game_date, "files": files, "first_task": taken // room})
+        taken += day.events if day.events < room else files * room
+    # `createDataFrame` would start Python workers for these few rows.
+    listed = F.from_json(F.lit(json.dumps(placed)), "array<struct<game_date string, files bigint, first_task bigint>>")
+    dates = spark.range(1, numPartitions=1).select(F.inline(listed))
+    return FilePlan(broadcast_if_small(dates, len(placed)), size, math.ceil(taken / room))
 
 
 def file_games(plays: DataFrame, games: DataFrame) -> FiledGames:

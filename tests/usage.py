@@ -24,6 +24,11 @@ def shuffled_bytes(used) -> int:
     return sum(stage.shuffleWriteBytes() for stage in used.stages)
 
 
+def stages_run(used) -> int:
+    """How many stages ran. Those whose stored shuffle was used again don't count."""
+    return sum(stage.numCompleteTasks() > 0 for stage in used.stages)
+
+
 def most_rows_of_a_task(spark, used) -> int:
     """The most rows that any one task read from a shuffle."""
     store, listed = spark.sparkContext._jsc.sc().statusStore(), spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava
