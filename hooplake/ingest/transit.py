int_possessions_incremental: let the JVM compile event unpacking

Symptom: Writing freshly filed events to the staged table took over half of the query's CPU time.
Evidence: The generated method that unpacks and stages a row had 8,177 bytes, and the JVM only interprets methods over 8,000. Its two stages took 61 and 65 CPU seconds on 0.11 GB.
Fix: Look fields up with get(), which generates no handling for an index error that cannot occur. The method now has 7,577 bytes.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 4243 -> 3819 s, shuffle 7.32 -> 7.32 GB, spill 0.00 -> 0.00 GB, read 3.19 -> 3.19 GB, longest task 18 -> 22 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 19372 -> 13339 s, shuffle 43.96 -> 43.96 GB, spill 0.00 -> 0.00 GB, read 18.89 -> 18.89 GB, longest task 30 -> 34 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 3406 -> 2977 s, shuffle 7.49 -> 7.49 GB, spill 0.00 -> 0.00 GB, read 3.22 -> 3.22 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -35,8 +35,10 @@ def packed(events: DataFrame, *carried: str) -> DataFrame:
 def unpacked(events: DataFrame) -> DataFrame:
     """`packed` events as rows of the lake."""
     fields = events.withColumn("fields", F.split("line", _SEPARATOR))
+    # Every line has all its fields. The error handling of `fields[at]` would take the generated method for staged
+    # events past 8,000 bytes, beyond which the JVM only interprets it.
     values = (
-        f"coalesce(verbatim.{name}, CAST(nullif(fields[{at}], '{_NULL}') AS {kind})) AS {name}"
+        f"coalesce(verbatim.{name}, CAST(nullif(get(fields, {at}), '{_NULL}') AS {kind})) AS {name}"
         for at, (name, kind) in enumerate(_VALUES.items())
     )
     return fields.selectExpr(*_PLACE, *values).select(*RAW_PLAYS)

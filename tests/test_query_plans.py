@@ -79,6 +79,13 @@ def test_a_load_shuffles_its_events_once(feeds, plan_of):
     assert shuffles(plan) == ["game_date"]
 
 
+def test_the_code_that_stages_filed_events_is_short_enough_for_the_jvm_to_compile(spark, feeds, capsys):
+    staged = staging.stage_plays(filed_events(feeds.plays, index_games(feeds.gamelogs)))
+    with scoped_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        staged.sortWithinPartitions(*STAGED_PLAYS.partition_by, *STAGED_PLAYS.sort_by).explain("codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8000
+
+
 def test_chosen_game_ids_go_into_the_scan(spark, small_feeds, plan_of):
     assert "In(gameid, [01,02])" in plan_of(scan_plays_by_game(spark, small_feeds, ["01", "02"]))
 
